@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from haulsight.documents.chunking import chunk_documents
 from haulsight.documents.extraction import Reader, extract_text, length_report, staged_pdfs
+from haulsight.documents.labels import LABELS
 from haulsight.functions.pdf import read_pdf
-from haulsight.search.index import CHUNK_LAYOUT, SearchIndex, write_index
+from haulsight.search.index import CHUNK_LAYOUT, SearchIndex, extend_index, reset_index
 from haulsight.search.lexical import search
 from haulsight.search.ranking import DEFAULT_HITS
 from haulsight.sources.stage import Stage
-from haulsight.sources.store import Snapshot, Store
+from haulsight.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +35,26 @@ def search_staged_documents(
 def build_library(stage: Stage, store: Store, reader: Reader = read_pdf) -> SearchIndex:
     """Replace the stored text, its length report, the chunks and their index, all in one step."""
     with store.transaction() as draft:
-        raw_text = draft.replace(RAW_TEXT, extract_text(staged_pdfs(stage), reader))
-        warn_of_unreadable(raw_text)
-        draft.replace(EXTRACTION_REPORT, length_report(raw_text))
-        write_index(draft, draft.replace(CHUNKED_TEXT, chunk_documents(raw_text)), CHUNK_LAYOUT)
+        _reset_library(draft)
+        draft.replace(EXTRACTION_REPORT, length_report(add_documents(draft, staged_pdfs(stage), reader)))
     return SearchIndex(draft)
 
 
+def ensure_library(store: Store) -> None:
+    """Create an empty library unless the store has one."""
+    if RAW_TEXT not in store.snapshot().table_names:
+        with store.transaction() as draft:
+            _reset_library(draft)
+
+
+def add_documents(draft: Transaction, files: DataFrame, reader: Reader = read_pdf) -> DataFrame:
+    """Add new files, as `(relative_path, content)`, to the text, the chunks and the index. Returns their text rows."""
+    raw_text = draft.append(RAW_TEXT, extract_text(files, reader))
+    _warn_of_unreadable(raw_text)
+    extend_index(draft, draft.append(CHUNKED_TEXT, chunk_documents(raw_text)))
+    return raw_text
+
+
 def ask(index: SearchIndex, question: str, columns: Sequence[str] = ANSWER_COLUMNS, limit: int = DEFAULT_HITS) -> DataFrame:
     """The best passages for one question, as `hit_rank` and the chosen columns."""
     query = index.spark.range(1, numPartitions=1).select(
@@ -62,7 +76,15 @@ def document_inventory(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def warn_of_unreadable(raw_text: DataFrame) -> None:
+def _reset_library(draft: Transaction) -> None:
+    document = dict.fromkeys(["relative_path", *LABELS], "string")
+    chunk = {**document, "chunk_index": "int", "chunk_text": "string"}
+    draft.create(RAW_TEXT, {**document, "extracted_text": "string", "error": "string"})
+    draft.create(CHUNKED_TEXT, chunk)
+    reset_index(draft, CHUNK_LAYOUT, chunk)
+
+
+def _warn_of_unreadable(raw_text: DataFrame) -> None:
     failed = raw_text.where(F.col("error").isNotNull())
     count, example = failed.agg(F.count("*"), F.min(F.struct("relative_path", "error"))).first()
     if count:

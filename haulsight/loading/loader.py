@@ -11,17 +11,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import skew_join
 from haulsight.schemas import TABLES, TableDefinition, no_rows
 from haulsight.session import materialize
-from haulsight.sources.csv_records import first_fault, read_records, scan_lines, typed_columns
+from haulsight.sources.csv_records import MAX_LARGE_FILES, first_fault, read_records, typed_columns
 from haulsight.sources.stage import FILE_IDENTITY, Stage
-from haulsight.sources.store import Snapshot, Store, Transaction
+from haulsight.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
 ACCEPTED, REJECTED, SKIPPED = "ACCEPTED", "REJECTED", "SKIPPED"
-FILES_PER_BATCH = 10_000
+FILES_PER_BATCH = MAX_LARGE_FILES
 
 HISTORY = "load_history"
 HISTORY_COLUMNS = {
@@ -60,11 +59,9 @@ def ensure_tables(store: Store, tables: Sequence[TableDefinition] = TABLES) -> N
 
 def reload_tables(stage: Stage, store: Store, tables: Sequence[TableDefinition] = TABLES) -> DataFrame:
     """Replace the tables by what the stage holds, in one step. Returns one history row per file."""
-    files = materialize(table_files(stage, tables))
     with store.transaction() as draft:
         reset_tables(draft, tables)
-        for batch, lines in _file_batches(stage, files, FILES_PER_BATCH):
-            load_files(draft, batch, lines, tables)
+        load_files(draft, stage, table_files(stage.list_files(), tables), tables)
         return draft.read(HISTORY).where(F.col("table_name").isin([table.name for table in tables]))
 
 
@@ -77,66 +74,40 @@ def load_new_files(
     files are tried again. Returns one row per file with this run's `status` for it.
     """
     ensure_tables(store, tables)
-    loaded = loaded_files(store.snapshot()).withColumn("status", F.lit(SKIPPED))
-    files = materialize(table_files(stage, tables).join(loaded, list(FILE_IDENTITY), "left"))
+    accepted = store.read(HISTORY).where(F.col("status") == ACCEPTED)
+    loaded = accepted.select(*FILE_IDENTITY, F.lit(SKIPPED).alias("status"))
+    files = materialize(table_files(stage.list_files(), tables).join(loaded, list(FILE_IDENTITY), "left"))
     outcomes = no_rows(stage.spark, HISTORY_COLUMNS).unionByName(files.where(F.col("status") == SKIPPED), allowMissingColumns=True)
-    for batch, lines in _file_batches(stage, files.where(F.col("status").isNull()).drop("status"), files_per_batch):
+    for batch in _batches(files.where(F.col("status").isNull()).drop("status"), files_per_batch):
         with store.transaction() as draft:
-            outcomes = outcomes.unionByName(load_files(draft, batch, lines, tables))
+            outcomes = outcomes.unionByName(_load_batch(draft, stage, batch, tables))
     return outcomes
 
 
 def validate_stage(stage: Stage, tables: Sequence[TableDefinition] = TABLES) -> DataFrame:
     """The history rows that loading every staged file would give, without touching any table."""
-    batches = _file_batches(stage, materialize(table_files(stage, tables)), FILES_PER_BATCH)
-    verdicts = (materialize(_verdicts(batch, checked_records(lines, tables))) for batch, lines in batches)
+    batches = _batches(table_files(stage.list_files(), tables))
+    verdicts = (materialize(_verdicts(batch, _checked_records(stage, batch, tables))) for batch in batches)
     return reduce(DataFrame.unionByName, verdicts, no_rows(stage.spark, HISTORY_COLUMNS))
 
 
 def staged_records(stage: Stage, table: TableDefinition) -> DataFrame:
     """Query a table's staged files in place: every record's origin, its values as far as they fit, and its `fault`."""
-    shown = [*ORIGIN_COLUMNS, *typed_columns(F.col("fields"), table.columns), "fault"]
-    batches = _file_batches(stage, materialize(table_files(stage, [table])), FILES_PER_BATCH)
-    records = (checked_records(lines, [table]).select(*shown) for _, lines in batches)
+    shown = [*ORIGIN_COLUMNS, *typed_columns(table.columns), "fault"]
+    batches = _batches(table_files(stage.list_files(), [table]))
+    records = (_checked_records(stage, batch, [table]).select(*shown) for batch in batches)
     return reduce(DataFrame.union, records, no_rows(stage.spark, {**ORIGIN_COLUMNS, **table.columns, "fault": "string"}))
 
 
-def load_files(draft: Transaction, files: DataFrame, lines: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
-    """Check the `lines` of `files`, record a verdict on each file and append the sound ones, table by table."""
-    records = checked_records(lines, tables).persist()
-    try:
-        verdicts = draft.append(HISTORY, _verdicts(files, records))
-        accepted = verdicts.where(F.col("status") == ACCEPTED).select("relative_path")
-        sound = skew_join(records, accepted, ["relative_path"], "left_semi")
-        for table in tables:
-            rows = sound.where(F.col("table_name") == table.name)
-            draft.append(table.name, rows.select(*typed_columns(F.col("fields"), table.columns), *ORIGIN_COLUMNS))
-    finally:
-        records.unpersist()
-    _warn_of(verdicts.where(F.col("status") == REJECTED))
-    return verdicts
-
-
-def loaded_files(snapshot: Snapshot) -> DataFrame:
-    """The path, size and modification time of every file that has been accepted."""
-    return snapshot.read(HISTORY).where(F.col("status") == ACCEPTED).select(*FILE_IDENTITY)
-
-
-def table_files(stage: Stage, tables: Sequence[TableDefinition]) -> DataFrame:
-    """The staged files that belong to one of the tables, with its `table_name`."""
-    return stage.list_files().withColumn("table_name", table_of_file(tables)).dropna(subset=["table_name"])
-
-
-def table_of_file(tables: Sequence[TableDefinition]) -> Column:
-    """The table whose file name is exactly the last segment of `relative_path`; null if there is none."""
-    file_name = F.substring_index("relative_path", "/", -1)
-    return F.coalesce(*(F.when(file_name == table.file_name, table.name) for table in tables))
+def load_files(draft: Transaction, stage: Stage, files: DataFrame, tables: Sequence[TableDefinition]) -> None:
+    """Check rows of `table_files`, record a verdict on each in the history, and append the sound ones."""
+    for batch in _batches(files):
+        _load_batch(draft, stage, batch, tables)
 
 
-def checked_records(lines: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
-    """The records in `lines` with their `table_name` and, for those that do not fit it, their `fault`."""
-    faults = (F.when(F.col("table_name") == table.name, first_fault(F.col("fields"), table.columns)) for table in tables)
-    return read_records(lines).withColumn("table_name", table_of_file(tables)).withColumn("fault", F.coalesce(*faults))
+def table_files(files: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
+    """Those of the listed files that belong to one of the tables, with its `table_name`."""
+    return files.withColumn("table_name", _table_of_file(tables)).dropna(subset=["table_name"])
 
 
 def summarise_run(outcomes: DataFrame, stored_counts: DataFrame) -> DataFrame:
@@ -151,6 +122,35 @@ def summarise_run(outcomes: DataFrame, stored_counts: DataFrame) -> DataFrame:
     return stored_counts.join(totals, "table_name", "left").select(*totals.columns, "row_count").fillna(0)
 
 
+def _load_batch(draft: Transaction, stage: Stage, files: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
+    """Parse the files once, fill the tables in the order given, and return the files' history rows."""
+    records = _checked_records(stage, files, tables).persist()
+    try:
+        verdicts = draft.append(HISTORY, _verdicts(files, records))
+        rejected = verdicts.where(F.col("status") == REJECTED)
+        # A batch has at most FILES_PER_BATCH files.
+        sound = records.join(F.broadcast(rejected.select("relative_path")), "relative_path", "left_anti")
+        for table in tables:
+            rows = sound.where(F.col("table_name") == table.name)
+            draft.append(table.name, rows.select(*typed_columns(table.columns), *ORIGIN_COLUMNS))
+    finally:
+        records.unpersist()
+    _warn_of(rejected)
+    return verdicts
+
+
+def _table_of_file(tables: Sequence[TableDefinition]) -> Column:
+    """The table whose file name is exactly the last segment of `relative_path`; null if there is none."""
+    file_name = F.substring_index("relative_path", "/", -1)
+    return F.coalesce(*(F.when(file_name == table.file_name, table.name) for table in tables))
+
+
+def _checked_records(stage: Stage, files: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
+    """The files' records with their `table_name` and, for those that do not fit it, their `fault`."""
+    fault = F.coalesce(*(F.when(F.col("table_name") == table.name, first_fault(table.columns)) for table in tables))
+    return read_records(stage, files).withColumn("table_name", _table_of_file(tables)).withColumn("fault", fault)
+
+
 def _verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
     bad_number = F.when(F.col("fault").isNotNull(), F.col("record_number"))
     findings = records.groupBy("relative_path").agg(
@@ -167,16 +167,16 @@ def _verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _file_batches(stage: Stage, files: DataFrame, files_per_batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """All of `files` and their lines, a bounded number at a time, since Spark's reader takes a list of paths."""
+def _batches(files: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> Iterator[DataFrame]:
+    """All of `files` in order of path, a bounded number at a time."""
     path = F.col("relative_path")
-    last = ""
-    while paths := [row[0] for row in files.select(path).where(path > last).orderBy(path).take(files_per_batch)]:
-        last = paths[-1]
-        lines = scan_lines(stage.spark.read, stage, [stage.locate(name) for name in paths])
-        yield files.where(path.between(paths[0], last)), lines
-        if len(paths) < files_per_batch:
-            return
+    size = min(files_per_batch, FILES_PER_BATCH)
+    count, last = size, ""
+    while count == size:
+        batch = files.where(path > last).orderBy(path).limit(size)
+        count, first, last = batch.agg(F.count("*"), F.min(path), F.max(path)).first()
+        if count:
+            yield files.where(path.between(first, last))
 
 
 def _warn_of(rejected: DataFrame) -> None:

@@ -35,9 +35,8 @@ def segment_dealers(service: DataFrame, segments: int = 4, starts: int = 2) -> D
     if not scaled:
         return dealers.withColumn("segment", F.lit(0))
     points = dealers.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (
-        KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points) for seed in range(starts)
-    )
+    clustering = KMeans(k=segments, solver="row", maxIter=50, tol=1e-3, predictionCol="segment")
+    fits = (clustering.setSeed(seed).fit(points) for seed in range(starts))
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

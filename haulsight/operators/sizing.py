@@ -17,6 +17,11 @@ def broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(rows: DataFrame) -> int:
+    """The session's `spark.sql.files.maxPartitionBytes`: how much input one task is meant to read."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether everything behind `rows` is within the broadcast limit, so that no group can overload a task."""
     return input_bytes(rows) <= broadcast_limit(rows)

@@ -6,7 +6,7 @@ building needs no shuffle, a common term is spread over all files, and Parquet's
 its terms.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,25 +80,26 @@ class SearchIndex:
 def build_index(store: Store, rows: DataFrame, layout: IndexLayout = CHUNK_LAYOUT) -> SearchIndex:
     """Index `rows`, replacing any index in the store."""
     with store.transaction() as draft:
-        write_index(draft, rows, layout)
+        reset_index(draft, layout, dict(rows.dtypes))
+        extend_index(draft, rows)
     return SearchIndex(draft)
 
 
-def write_index(draft: Transaction, rows: DataFrame, layout: IndexLayout) -> None:
-    """Replace the index as part of a larger transaction."""
-    entries = draft.replace(ENTRIES, rows.select(*layout.columns))
-    postings = draft.replace(POSTINGS, _postings(entries, layout))
+def reset_index(draft: Transaction, layout: IndexLayout, column_types: Mapping[str, str]) -> None:
+    """Start an empty index."""
+    draft.create(ENTRIES, {name: column_types[name] for name in layout.columns})
+    key = {name: column_types[name] for name in layout.key}
+    draft.create(POSTINGS, {"term": "string", **key, "frequency": "int", "entry_length": "int"})
     draft.properties.update(index_layout=asdict(layout), index_entry_count=0, index_term_count=0)
-    _count_in(draft, entries, postings)
 
 
-def extend_index(draft: Transaction, rows: DataFrame, layout: IndexLayout) -> None:
-    """Add rows with new keys, creating the index if need be. Nothing that is already indexed is read."""
-    if not draft.has_rows(ENTRIES):
-        write_index(draft, rows, layout)
-        return
+def extend_index(draft: Transaction, rows: DataFrame) -> None:
+    """Add rows with new keys. Nothing that is already indexed is read."""
+    layout = IndexLayout(**draft.properties["index_layout"])
     entries = draft.append(ENTRIES, rows.select(*layout.columns))
-    _count_in(draft, entries, add_postings(draft, entries, layout))
+    postings = add_postings(draft, entries, layout)
+    additions = entries.selectExpr("1 AS entries", "0 AS terms").union(postings.selectExpr("0", "frequency"))
+    adjust_totals(draft, *additions.agg(F.sum("entries"), F.sum("terms")).fillna(0).first())
 
 
 def add_postings(draft: Transaction, entries: DataFrame, layout: IndexLayout) -> DataFrame:
@@ -111,10 +112,6 @@ def adjust_totals(draft: Transaction, entry_change: int, term_change: int) -> No
     draft.properties["index_term_count"] += term_change
 
 
-def _count_in(draft: Transaction, entries: DataFrame, postings: DataFrame) -> None:
-    adjust_totals(draft, entries.count(), postings.agg(F.sum("frequency")).first()[0] or 0)
-
-
 def _postings(entries: DataFrame, layout: IndexLayout) -> DataFrame:
     """`(term, key, frequency, entry_length)`. Terms are counted within each row, as runs in its sorted terms."""
     words, ends = F.col("words"), F.col("run_ends")

@@ -105,7 +105,9 @@ def _learn_centroids(usable: DataFrame, dimensions: int) -> np.ndarray:
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     directions = sample.withColumn("length", length).select(F.transform("embedding", lambda x: x / F.col("length")))
     training = materialize(directions.toDF("unit").hint("rebalance")).select(array_to_vector("unit").alias("features"))
-    return np.array(KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(training).clusterCenters())
+    # The default solver fails when repeated vectors leave fewer than k distinct starting points.
+    clustering = KMeans(k=cells, initMode="random", solver="row", maxIter=6, seed=0)
+    return np.array(clustering.fit(training).clusterCenters())
 
 
 def _closest_cells(centroids: np.ndarray, count: int) -> Column:

@@ -1,28 +1,32 @@
-"""Reading CSV files exactly, with any one file shared among many tasks.
-
-Spark's CSV reader needs `multiLine` for quoted line breaks. It then gives each whole file to a single task,
-rewrites CRLF inside quotes and accepts a quote that never closes. So the files are read as splittable lines of
-text, and windows work out which lines continue a quoted field.
+"""Reading CSV files exactly, whatever their size.
 
 The format: one header record; commas; CRLF or LF; optional double quotes, doubled inside a field. An unquoted
 empty field or `\\N` is null, `""` is the empty string, and nothing is trimmed.
+
+Spark's CSV reader needs `multiLine` for quoted line breaks. It then gives each whole file to a single task,
+rewrites CRLF inside quotes and accepts a quote that never closes. So records are cut with built-in expressions
+instead: a small file at once, without a shuffle, and a large one from splittable lines of text, where windows work
+out which lines continue a quoted field.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from haulsight.operators.sizing import split_bytes
 from haulsight.schemas import length_limit, storage_type
+from haulsight.session import materialize
 from haulsight.sources.stage import Stage
 
 NULL_MARKERS = ("", "\\N")
+MAX_LARGE_FILES = 10_000
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_UNQUOTED_FIELD = r'[^,"][^,]*+|'
-_ENDS_IN_QUOTES = rf'^(?:(?:"{_QUOTED_TEXT}"[^,]*+|{_UNQUOTED_FIELD}),)*+"{_QUOTED_TEXT}\z'
-_FIELD = rf'"{_QUOTED_TEXT}"|{_UNQUOTED_FIELD}'
+_LOOSE_FIELD = rf'(?:"{_QUOTED_TEXT}(?:"|\z))?+[^,\n]*+'
+_RECORD = rf"\G(?!\z)({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)\n?"
+_ENDS_IN_QUOTES = rf'^(?:{_LOOSE_FIELD},)*+"{_QUOTED_TEXT}\z'
+_STRICT_FIELD = rf'"{_QUOTED_TEXT}"|[^,"][^,]*+|'
 
 # What a value must look like. Casts alone would forgive padding, exponents and partial dates.
 _SHAPES = {
@@ -35,59 +39,78 @@ _SHAPES = {
 _SPLIT = ("relative_path", "split_start")
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, stage: Stage, paths: str | list[str]) -> DataFrame:
-    """The lines of staged files, as a table or a stream, each with its file and the split that it was read in."""
-    return reader.text(paths, lineSep="\n").select(
-        stage.relative_path(F.col("_metadata.file_path")).alias("relative_path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_length"),
-        F.col("value").alias("line"),
-    )
-
-
-def read_records(lines: DataFrame) -> DataFrame:
-    """Turn `scan_lines` into `(relative_path, record_number, fields)`, numbering from 1 after the header.
+def read_records(stage: Stage, files: DataFrame) -> DataFrame:
+    """`(relative_path, record_number, fields)` for rows of `Stage.list_files`, numbered from 1 after the header.
 
-    `fields` holds each field as written, quotes included. It is null if a quote stays open or is misplaced.
+    `fields` holds the decoded values, or is null if the record cannot be taken apart. Spark's text reader takes a
+    list of paths, so one call reads at most `MAX_LARGE_FILES` large files.
     """
-    numbered = _number_lines(lines).where(F.col("record_number") > 0)
-    whole = numbered.where("is_whole").select("relative_path", "record_number", "line")
-    pieces = F.sort_array(F.collect_list(F.struct("position", "line")))
-    rejoined = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("relative_path", "record_number")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+    is_large = F.col("size_bytes") > split_bytes(files) // 8
+    records = _records_of_whole_files(stage.read(files.where(~is_large)))
+    large = files.where(is_large).select("relative_path").take(MAX_LARGE_FILES + 1)
+    if len(large) > MAX_LARGE_FILES:
+        raise ValueError(f"read the files in batches of at most {MAX_LARGE_FILES}")
+    if large:
+        records = records.unionByName(_records_of_split_files(stage, [row.relative_path for row in large]))
+    return (
+        records.where(F.col("record_number") > 0)
+        .withColumn("record", F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"))
+        .select("relative_path", "record_number", F.when(F.col("is_utf8"), _fields(F.col("record"))).alias("fields"))
     )
-    line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    records = whole.unionByName(rejoined).withColumn("line", record)
-    return records.select("relative_path", "record_number", _fields(line).alias("fields"))
 
 
-def typed_columns(fields: Column, columns: Mapping[str, str]) -> list[Column]:
-    """The fields of a sound record, bound by position to the declared columns. Extra decimals round half up."""
+def typed_columns(columns: Mapping[str, str]) -> list[Column]:
+    """A record's `fields`, bound by position to the declared columns. Extra decimals round half up."""
     return [
-        _text(fields, position).try_cast(storage_type(sql_type)).alias(name)
+        F.expr(f"try_cast(get(fields, {position}) AS {storage_type(sql_type)}) AS `{name}`")
         for position, (name, sql_type) in enumerate(columns.items())
     ]
 
 
-def first_fault(fields: Column, columns: Mapping[str, str]) -> Column:
-    """What keeps a record from fitting the declared columns; null if it fits."""
-    miscount = F.format_string(f"expected {len(columns)} fields, found %d", F.size(fields))
-    return F.coalesce(
-        F.when(fields.isNull(), "a quote is left open or misplaced, or the text is not UTF-8"),
-        F.when(F.size(fields) != len(columns), miscount),
-        *(
-            F.when(_breaks_type(_text(fields, position), sql_type), f"{name} does not fit {sql_type}")
-            for position, (name, sql_type) in enumerate(columns.items())
-            if sql_type != "string"
-        ),
+def first_fault(columns: Mapping[str, str]) -> Column:
+    """What keeps a record's `fields` from fitting the declared columns; null if they fit."""
+    misfits = " ".join(
+        f"WHEN {_breaks_type(f'fields[{position}]', sql_type)} THEN '{name} does not fit {sql_type}'"
+        for position, (name, sql_type) in enumerate(columns.items())
+        if sql_type != "string"
+    )
+    return F.expr(
+        f"""CASE
+            WHEN fields IS NULL THEN 'a quote is left open or misplaced, or the text is not UTF-8'
+            WHEN size(fields) != {len(columns)} THEN format_string('expected {len(columns)} fields, found %d', size(fields))
+            {misfits}
+        END"""
     )
 
 
+def _records_of_whole_files(files: DataFrame) -> DataFrame:
+    text = F.col("content").cast("string")
+    # Taking a file apart turns its invalid bytes into replacement characters.
+    is_utf8 = F.col("is_utf8") | ~F.col("record").contains("\N{REPLACEMENT CHARACTER}")
+    return (
+        files.withColumn("is_utf8", F.is_valid_utf8(text))
+        .select("*", F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 1)).alias("record_number", "record"))
+        .select("relative_path", F.col("record_number").cast("bigint"), "record", is_utf8.alias("is_utf8"))
+    )
+
+
+def _records_of_split_files(stage: Stage, paths: list[str]) -> DataFrame:
+    lines = stage.spark.read.text([stage.locate(path) for path in paths], lineSep="\n").select(
+        stage.relative_path(F.col("_metadata.file_path")).alias("relative_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )
+    numbered = _number_lines(lines)
+    whole = numbered.where("is_whole").select("relative_path", "record_number", F.col("line").alias("record"))
+    pieces = F.sort_array(F.collect_list(F.struct("split_start", "position", "line")))
+    rejoined = (
+        numbered.where(~F.col("is_whole"))
+        .groupBy("relative_path", "record_number")
+        .agg(F.array_join(pieces["line"], "\n").alias("record"))
+    )
+    return whole.unionByName(rejoined).withColumn("is_utf8", F.is_valid_utf8("record"))
+
+
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Give each line its `record_number`, and say whether it `is_whole`: a record by itself.
 
@@ -99,17 +122,14 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     has_quote = line.contains('"')
     marked = lines.select(
-        *_SPLIT,
-        (F.col("split_start") + F.col("split_length")).alias("split_end"),
-        "size_bytes",
-        "line",
+        "*",
         F.monotonically_increasing_id().alias("position"),
         (has_quote & line.rlike(_ENDS_IN_QUOTES)).alias("open_from_outside"),
         (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)).alias("open_from_inside"),
     )
     summaries = (
-        _accumulate_quotes(marked.where(F.col("split_end") < F.col("size_bytes")), in_split)
-        .groupBy(*_SPLIT, "split_end")
+        _accumulate_quotes(marked, in_split)
+        .groupBy(*_SPLIT)
         .agg(
             F.max_by("open_from_outside", "position").alias("open_from_outside"),
             F.max_by("open_from_inside", "position").alias("open_from_inside"),
@@ -117,23 +137,17 @@ def _number_lines(lines: DataFrame) -> DataFrame:
             F.count_if(~F.col("open_from_inside")).alias("ends_from_inside"),
         )
     )
-    started_open = F.lag("open_from_outside", default=False).over(in_file)
-    handovers = (
+    ends = F.expr("if(starts_open, ends_from_inside, ends_from_outside)")
+    starts = materialize(
         _accumulate_quotes(summaries, in_file)
-        .withColumn("ends", F.when(started_open, F.col("ends_from_inside")).otherwise(F.col("ends_from_outside")))
-        .select(
-            "relative_path",
-            F.col("split_end").alias("split_start"),
-            F.col("open_from_outside").alias("starts_open"),
-            F.sum("ends").over(in_file).alias("records_before"),
-        )
+        .withColumn("starts_open", F.lag("open_from_outside", default=False).over(in_file))
+        .select(*_SPLIT, "starts_open", (F.sum(ends).over(in_file) - ends).alias("records_before"))
     )
-    is_open = F.when(F.col("starts_open"), F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
+    is_open = F.expr("if(starts_open, open_from_inside, open_from_outside)")
     was_open = F.coalesce(F.lag(is_open).over(in_split), "starts_open")
     ends_before = F.count_if(~is_open).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
-    placed = marked.join(handovers, list(_SPLIT), "left").fillna({"starts_open": False, "records_before": 0})
-    return _accumulate_quotes(placed, in_split).select(
-        "relative_path",
+    return _accumulate_quotes(marked.join(starts, list(_SPLIT)), in_split).select(
+        *_SPLIT,
         "position",
         "line",
         (F.col("records_before") + ends_before).alias("record_number"),
@@ -164,22 +178,20 @@ def _accumulate_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
+    def value(field: Column) -> Column:
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unquoted).when(~field.isin(*NULL_MARKERS), field)
+
     closed = F.concat(record, F.lit(","))
-    return (
-        F.when(~F.is_valid_utf8(record), None)
-        .when(~record.contains('"'), F.split(record, ","))
-        .when(closed.rlike(rf"^(?:(?:{_FIELD}),)++\z"), F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1))
+    well_quoted = closed.rlike(rf"^(?:(?:{_STRICT_FIELD}),)++\z")
+    written = F.when(~record.contains('"'), F.split(record, ",")).when(
+        well_quoted, F.regexp_extract_all(closed, F.lit(rf"\G({_STRICT_FIELD}),"), 1)
     )
+    return F.transform(written, value)
 
 
-def _text(fields: Column, position: int) -> Column:
-    field = F.get(fields, position)
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).when(~field.isin(*NULL_MARKERS), field)
-
-
-def _breaks_type(text: Column, sql_type: str) -> Column:
+def _breaks_type(value: str, sql_type: str) -> str:
     if limit := length_limit(sql_type):
-        return F.length(text) > limit
+        return f"length({value}) > {limit}"
     shape = _SHAPES.get(sql_type.partition("(")[0], "")
-    return text.isNotNull() & (~text.rlike(shape) | text.try_cast(sql_type).isNull())
+    return f"{value} IS NOT NULL AND ({value} NOT RLIKE r'{shape}' OR try_cast({value} AS {sql_type}) IS NULL)"

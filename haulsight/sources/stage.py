@@ -16,13 +16,14 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.operators.sizing import spread
+from haulsight.operators.sizing import split_bytes, spread
 from haulsight.session import materialize
 from haulsight.sources.filesystem import Folder
 
 FILE_IDENTITY = ("relative_path", "size_bytes", "modified_at")
-BYTES_PER_TASK = 128 << 20
 
+# By default a stream ignores files a week older than the newest, though an upload may keep a file's old time.
+_ANY_AGE = "36500d"
 _LEVELS_SHARED_OUT = 2
 _BYTES_PER_BATCH = 16 << 20
 _ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("size", pa.int64()), ("millis", pa.int64())])
@@ -59,18 +60,29 @@ class Stage:
         return self
 
     def list_files(self) -> DataFrame:
-        """Every file at any depth, as `(relative_path, size_bytes, modified_at)`."""
-        entries = self.spark.range(1, numPartitions=1).select(
-            F.lit("").alias("path"), F.lit(True).alias("is_folder"), F.col("id").alias("size"), F.col("id").alias("millis")
-        )
+        """Every file at any depth right now, as `(relative_path, size_bytes, modified_at)`."""
+        entries = self.spark.sql("SELECT '' AS path, true AS is_folder, 0L AS size, 0L AS millis")
         for _ in range(_LEVELS_SHARED_OUT):
             entries = self._open_folders(entries, recursive=False)
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
-        return self._open_folders(entries, recursive=True).select(
-            F.col("path").alias("relative_path"),
-            F.col("size").alias("size_bytes"),
-            F.timestamp_millis("millis").alias("modified_at"),
+        files = self._open_folders(entries, recursive=True).select("path", "size", F.timestamp_millis("millis"))
+        return materialize(files.toDF(*FILE_IDENTITY))
+
+    def watch(self, name_pattern: str, files_per_batch: int) -> DataFrame:
+        """A stream with a row like those of `list_files` for each arriving file whose name matches the glob."""
+        arrivals = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .options(recursiveFileLookup=True, pathGlobFilter=name_pattern, maxFilesPerTrigger=files_per_batch)
+            .option("maxFileAge", _ANY_AGE)
+            .load(self.locate())
         )
+        path = self.relative_path(F.col("_metadata.file_path"))
+        return arrivals.select(path, "length", "modificationTime").toDF(*FILE_IDENTITY)
+
+    def unwatched_files(self) -> DataFrame:
+        """The files for which `watch` gives no row: empty ones, and those that Spark takes for hidden."""
+        return self.list_files().where((F.col("size_bytes") == 0) | F.col("relative_path").rlike("(^|/)[._]"))
 
     def read(self, files: DataFrame) -> DataFrame:
         """`(relative_path, content)` for the given rows of `list_files`, in as many tasks as their size calls for."""
@@ -83,9 +95,9 @@ class Stage:
                     contents = [_read_file(system, f"{root}/{path}") for path in paths]
                     yield pa.record_batch({"relative_path": paths, "content": pa.array(contents, pa.binary())})
 
-        listed = materialize(files.select("relative_path", "size_bytes"))
+        listed = files.select("relative_path", "size_bytes")
         total_bytes = listed.agg(F.sum("size_bytes")).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(total_bytes / BYTES_PER_TASK))
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(total_bytes / split_bytes(listed)))
         return listed.repartition(tasks, "relative_path").mapInArrow(fetch, "relative_path string, content binary")
 
     def locate(self, relative_path: str = "") -> str:

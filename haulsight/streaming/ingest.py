@@ -3,45 +3,34 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulsight.documents.chunking import chunk_documents
-from haulsight.documents.extraction import Reader, extract_text
+from haulsight.documents.extraction import Reader
 from haulsight.documents.labels import PDF_SUFFIX, only_pdfs
-from haulsight.documents.library import CHUNKED_TEXT, RAW_TEXT, warn_of_unreadable
+from haulsight.documents.library import RAW_TEXT, add_documents, ensure_library
 from haulsight.functions.pdf import read_pdf
-from haulsight.loading.loader import ensure_tables, load_files, loaded_files
-from haulsight.operators.joins import unseen
+from haulsight.loading.loader import FILES_PER_BATCH, HISTORY, ensure_tables, load_files, table_files
 from haulsight.schemas import SERVICE, TableDefinition
-from haulsight.search.index import CHUNK_LAYOUT, extend_index
 from haulsight.session import materialize
-from haulsight.sources.csv_records import scan_lines
 from haulsight.sources.stage import FILE_IDENTITY, Stage
 from haulsight.sources.store import Store, Transaction
 from haulsight.streaming.sink import start_stream
 
-MAX_FILES_PER_BATCH = 100_000
-
 
 def load_arriving_files(
     stage: Stage,
     store: Store,
     table: TableDefinition = SERVICE,
     every: timedelta | None = None,
-    files_per_batch: int = MAX_FILES_PER_BATCH,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each arriving file of the table wholly or not at all, and record the verdict in the load history."""
     ensure_tables(store, [table])
-    reader = stage.spark.readStream.options(
-        recursiveFileLookup=True, pathGlobFilter=table.file_name, maxFilesPerTrigger=files_per_batch
-    )
 
-    def load(draft: Transaction, lines: DataFrame) -> None:
-        arrived = lines.select(*FILE_IDENTITY, F.lit(table.name).alias("table_name")).distinct()
-        load_files(draft, arrived.join(loaded_files(draft), list(FILE_IDENTITY), "left_anti"), lines, [table])
+    def load(draft: Transaction, arrived: DataFrame) -> None:
+        load_files(draft, stage, table_files(_new_files(stage, arrived, draft.read(HISTORY)), [table]), [table])
 
-    return start_stream(scan_lines(reader, stage, stage.locate()), store, f"load_{table.name.lower()}", load, every)
+    return start_stream(stage.watch(table.file_name, files_per_batch), store, f"load_{table.name.lower()}", load, every)
 
 
 def index_arriving_documents(
@@ -49,29 +38,19 @@ def index_arriving_documents(
     store: Store,
     reader: Reader = read_pdf,
     every: timedelta | None = None,
-    files_per_batch: int = MAX_FILES_PER_BATCH,
+    files_per_batch: int = 100_000,
 ) -> StreamingQuery:
     """Add each arriving PDF to the raw text, the chunks and the index, all three in one step."""
-    arrivals = (
-        stage.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{PDF_SUFFIX}", maxFilesPerTrigger=files_per_batch)
-        .load(stage.locate())
-        .select(stage.relative_path(F.col("_metadata.file_path")).alias("relative_path"), F.col("length").alias("size_bytes"))
-    )
+    ensure_library(store)
 
-    def ingest(draft: Transaction, announced: DataFrame) -> None:
-        files = announced.unionByName(_unannounced(stage))
-        if draft.has_rows(RAW_TEXT):
-            files = unseen(materialize(files), draft.read(RAW_TEXT), ["relative_path"])
-        raw_text = draft.append(RAW_TEXT, extract_text(stage.read(files), reader))
-        warn_of_unreadable(raw_text)
-        extend_index(draft, draft.append(CHUNKED_TEXT, chunk_documents(raw_text)), CHUNK_LAYOUT)
+    def ingest(draft: Transaction, arrived: DataFrame) -> None:
+        add_documents(draft, stage.read(only_pdfs(_new_files(stage, arrived, draft.read(RAW_TEXT)))), reader)
 
-    return start_stream(arrivals, store, "ingest_documents", ingest, every)
+    return start_stream(stage.watch(f"*{PDF_SUFFIX}", files_per_batch), store, "ingest_documents", ingest, every)
 
 
-def _unannounced(stage: Stage) -> DataFrame:
-    """The PDFs for which Spark's file stream gives no row: empty ones and those that it takes for hidden."""
-    passed_over = (F.col("size_bytes") == 0) | F.col("relative_path").rlike(r"(^|/)(\.|_[^/=]*(/|\z))")
-    return only_pdfs(stage.list_files()).where(passed_over).select("relative_path", "size_bytes")
+def _new_files(stage: Stage, arrived: DataFrame, handled: DataFrame) -> DataFrame:
+    """A batch's files and those that the stream passes over, less the ones that any earlier job has handled."""
+    identity = [name for name in FILE_IDENTITY if name in handled.columns]
+    files = arrived.unionByName(stage.unwatched_files()).dropDuplicates(["relative_path"])
+    return materialize(files.join(handled, identity, "left_anti"))

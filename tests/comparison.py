@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from haulsight.search.index import SearchIndex
 from haulsight.sources.dataset import SCHEMAS
 
 
@@ -19,7 +20,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -51,6 +52,12 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(result, rows_of(expected))
 
 
+def assert_same_index(actual: SearchIndex, expected: SearchIndex) -> None:
+    assert (actual.entry_count, actual.term_count) == (expected.entry_count, expected.term_count)
+    assert_rows(actual.entries, rows_of(expected.entries))
+    assert_rows(actual.postings, rows_of(expected.postings))
+
+
 def _canonical_json(text: str | None) -> str | None:
     try:
         return json.dumps(json.loads(text), sort_keys=True)
