@@ -24,4 +24,4 @@ def part_names(parts_list: Column | str) -> Column:
 
 def normalised_note(note: Column | str) -> Column:
     """A note in lower case with its white space collapsed; null if nothing is left."""
-    return F.nullif(F.trim(F.regexp_replace(F.lower(note), r"[ \t\r\n]+", " ")), F.lit(""))
+    return F.nullif(F.trim(F.regexp_replace(F.lower(note), r"[ \t\r\n]{2,}|[\t\r\n]", " ")), F.lit(""))

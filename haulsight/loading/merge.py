@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from haulsight.operators.joins import skew_join
 from haulsight.operators.windows import first_per_group
 from haulsight.schemas import TableDefinition
-from haulsight.session import materialize
 from haulsight.sources.store import Store
 
 
@@ -26,5 +25,5 @@ def merge_records(store: Store, table: TableDefinition, incoming: DataFrame) ->
         merged_keys = draft.upsert(table.name, winners.select(*table.columns), [key]).select(key)
         draft.replace(f"{table.name}_unkeyed", incoming.where(F.col(key).isNull()))
     updated = skew_join(old_keys, merged_keys, [key], "left_semi").distinct().withColumn("merge_action", F.lit("UPDATED"))
-    actions = materialize(merged_keys.join(updated, key, "left").fillna({"merge_action": "INSERTED"}))
+    actions = merged_keys.join(updated, key, "left").fillna({"merge_action": "INSERTED"})
     return skew_join(draft.read(table.name), actions, [key], "left").fillna({"merge_action": "KEPT"})

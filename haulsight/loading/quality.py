@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulsight.operators.joins import enrich, skew_join
 from haulsight.operators.sizing import spread
+from haulsight.operators.windows import with_group_total
 from haulsight.schemas import SERVICE, TABLES, TableDefinition
 from haulsight.session import materialize
 from haulsight.sources.store import Store
@@ -100,16 +101,7 @@ def quarantine_service(store: Store, tables: Tables) -> DataFrame:
     Identical rows collapse into one that counts its `copies`. Returns the rows of both tables, whose `outcome` is
     the first broken rule, or CLEAN.
     """
-    key = SERVICE.primary_key
-    rows = materialize(tables[SERVICE.name].groupBy(*SERVICE.columns).agg(F.count("*").alias("copies")))
-    conflicts = rows.groupBy(key).agg((F.count("*") > 1).alias("_conflicts")).where("_conflicts")
-    lookups = [(conflicts, [key])]
-    outcome = F.when(F.col(key).isNull(), "NULL_KEY").when(F.col("_conflicts"), "CONFLICTING_KEY")
-    for column, parent in SERVICE.foreign_keys.items():
-        keys = tables[parent.name].select(F.col(parent.primary_key).alias(column), F.lit(True).alias(f"_has_{column}"))
-        lookups.append((keys.distinct(), [column]))
-        outcome = outcome.when(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(), ORPHAN_REASONS[column])
-    judged = enrich(rows, lookups).select(*rows.columns, outcome.otherwise(CLEAN).alias("outcome")).persist()
+    judged = _judge_service(tables).persist()
     try:
         with store.transaction() as draft:
             clean = draft.replace("service_clean", judged.where(F.col("outcome") == CLEAN))
@@ -119,6 +111,33 @@ def quarantine_service(store: Store, tables: Tables) -> DataFrame:
     return clean.unionByName(quarantined)
 
 
+def _judge_service(tables: Tables) -> DataFrame:
+    """Finds the troubled ids from the key columns alone; whole rows are compared only where an id repeats."""
+    service, key = tables[SERVICE.name].select(*SERVICE.columns), SERVICE.primary_key
+    parents, reasons = [], []
+    for column, parent in SERVICE.foreign_keys.items():
+        keys = tables[parent.name].select(F.col(parent.primary_key).alias(column), F.lit(True).alias(f"has_{column}"))
+        parents.append((keys.distinct(), [column]))
+        reasons.append(F.when(F.col(column).isNotNull() & F.col(f"has_{column}").isNull(), len(reasons)))
+    troubled = materialize(
+        enrich(service, parents)
+        .groupBy(key)
+        .agg((F.count("*") > 1).alias("is_repeated"), F.min(F.coalesce(*reasons)).alias("orphaned_by"))
+        .where(F.col("is_repeated") | F.col("orphaned_by").isNotNull())
+    )
+    marked = skew_join(service, troubled, [key], "left")
+    may_have_copies = F.col(key).isNull() | F.col("is_repeated").eqNullSafe(True)
+    collapsed = marked.where(may_have_copies).groupBy(*marked.columns).agg(F.count("*").alias("copies"))
+    versions = with_group_total(collapsed.withColumn("one", F.lit(1)), [key], versions="one")
+    orphan_reason = F.get(F.lit([ORPHAN_REASONS[column] for column in SERVICE.foreign_keys]), "orphaned_by")
+    key_reason = F.when(F.col(key).isNull(), "NULL_KEY").when(F.col("versions") > 1, "CONFLICTING_KEY")
+    return versions.unionByName(marked.where(~may_have_copies), allowMissingColumns=True).select(
+        *SERVICE.columns,
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.coalesce(key_reason, orphan_reason, F.lit(CLEAN)).alias("outcome"),
+    )
+
+
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 

@@ -83,7 +83,7 @@ def _peer_amounts(facts: DataFrame) -> Lookup:
     count = F.count("log_amount")
     variance = (F.var_pop("log_amount") * count + _PRIOR_LOG_VARIANCE * _PRIOR_CLAIMS) / (count + _PRIOR_CLAIMS)
     norms = facts.groupBy("peers").agg(F.avg("log_amount").alias("peer_mean"), F.sqrt(variance).alias("peer_spread"))
-    return materialize(norms), ["peers"]
+    return norms, ["peers"]
 
 
 def _odd_parts(facts: DataFrame) -> Lookup:

@@ -1,6 +1,6 @@
 """Which warranty claims get denied."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -38,13 +38,13 @@ class DenialModel(ServiceModel):
         )
 
     def fit(self, examples: DataFrame) -> PipelineModel:
-        decided = materialize(_labelled(examples).select("label", *_INPUTS))
+        hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=256)
+        decided = materialize(hasher.transform(_labelled(examples)).select("label", "features"))
         denial_rate = decided.agg(F.avg("label")).first()[0] or 0.0
         if denial_rate in (0.0, 1.0):
             return self.constant(f"{denial_rate}D")
-        hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=256)
         regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, predictionCol=self.prediction)
-        return Pipeline(stages=[hasher, regression]).fit(decided)
+        return PipelineModel([hasher, regression.fit(decided)])
 
     def quality(self, scores: DataFrame) -> Quality:
         decided = _labelled(scores)

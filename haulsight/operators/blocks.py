@@ -1,9 +1,14 @@
-"""Matching a large table against a set of probes, one bounded block of each at a time."""
+"""Matching a large table against a set of probes, one bounded block of each at a time.
 
-from collections.abc import Callable, Iterator
+A matcher is prepared from a block of probes, and then reduces each block of rows to the few results worth
+keeping. Pairs of rows are never formed.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +20,18 @@ BLOCK_BYTES = 32 << 20
 
 Matcher = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
+_TILE = ["_cell", "_row_block", "_probe_block"]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The `columns` of some rows, hashed into `count` blocks so that rows with the same `key` stay together."""
+
+    rows: DataFrame
+    columns: Sequence[str]
+    key: Sequence[str]
+    count: Column
+
 
 def match_in_blocks(
     rows: DataFrame,
@@ -24,56 +41,60 @@ def match_in_blocks(
     cell: str | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Show every row to every probe exactly once, and return what `matcher(probe_block)(row_block)` keeps.
+    """Show every row to every probe exactly once. Neither side may repeat a row.
 
-    Probes whose measured size is within the broadcast limit are sent to the rows, which are not shuffled.
-    Otherwise both sides are hashed into blocks of about `block_bytes` and each pair of blocks meets in a task of
-    its own. Pairs of rows are never formed, and neither side may repeat a row. If both sides have a column `cell`
-    and the matcher only matches within a cell, naming it keeps other blocks from meeting.
+    Probes whose measured size is within the broadcast limit are sent to the rows, which are not shuffled. Beyond
+    it, both sides meet on a grid of blocks of about `block_bytes`. If both have a column `cell` and the matcher
+    only matches within a cell, naming it gives each cell a grid of its own, sized to fit.
     """
     probe_bytes = probes.agg(F.sum(_row_bytes(probes))).first()[0] or 0
-    if probe_bytes > broadcast_limit(probes):
-        return _match_on_grid(rows, probes, matcher, schema, F.col(cell) if cell else F.lit("all"), block_bytes)
-    shared = rows.sparkSession.sparkContext.broadcast(probes.toArrow())
-
-    def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if shared.value.num_rows:
-            match = matcher(shared.value)
-            for batch in batches:
-                yield from match(pa.Table.from_batches([batch])).to_batches()
-
-    return rows.mapInArrow(match_partition, schema)
-
-
-def _row_bytes(rows: DataFrame) -> Column:
-    return F.octet_length(F.to_json(F.struct(*rows.columns)))
-
+    if probe_bytes <= broadcast_limit(probes):
+        return _match_in_place(rows, probes.toArrow(), matcher, schema)
+    cell_of = F.col(cell) if cell else F.lit("all")
 
-def _match_on_grid(
-    rows: DataFrame, probes: DataFrame, matcher: Matcher, schema: StructType, cell: Column, block_bytes: int
-) -> DataFrame:
     def block_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(cell.alias("_cell")).agg(F.ceil(F.sum(_row_bytes(side)) / block_bytes).alias(name))
+        return side.groupBy(cell_of.alias("_cell")).agg(F.ceil(F.sum(_row_bytes(side)) / block_bytes).alias(name))
+
+    def blocks(side: DataFrame, count: str) -> Blocks:
+        return Blocks(side.join(counts, cell_of == F.col("_cell")), side.columns, side.columns, F.col(count))
 
-    grid = materialize(block_counts(rows, "_row_blocks").join(block_counts(probes, "_probe_blocks"), "_cell"))
-    tile = ["_cell", "_row_block", "_probe_block"]
+    counts = materialize(block_counts(rows, "_row_blocks").join(block_counts(probes, "_probe_blocks"), "_cell"))
+    return match_on_grid(blocks(rows, "_row_blocks"), blocks(probes, "_probe_blocks"), matcher, schema, "_cell")
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            side.withColumn("_cell", cell)
-            .join(grid, "_cell")
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*tile, *side.columns)
-        )
 
+def match_on_grid(rows: Blocks, probes: Blocks, matcher: Matcher, schema: StructType, cell: str | None = None) -> DataFrame:
+    """Run the matcher once for each block of rows and each block of probes in the same cell."""
     nothing = to_arrow_schema(schema).empty_table()
 
+    def tiles(side: Blocks, own: str, other: str, copies: Column) -> GroupedData:
+        return side.rows.select(
+            *side.columns,
+            (F.col(cell) if cell else F.lit("all")).alias("_cell"),
+            F.pmod(F.xxhash64(*side.key), side.count).alias(own),
+            F.explode(F.sequence(F.lit(0), copies.cast("bigint") - 1)).alias(other),
+        ).groupBy(*_TILE)
+
     def match_tile(row_block: pa.Table, probe_block: pa.Table) -> pa.Table:
         if not (row_block.num_rows and probe_block.num_rows):
             return nothing
-        return matcher(probe_block.drop_columns(tile))(row_block.drop_columns(tile))
+        return matcher(probe_block.drop_columns(_TILE))(row_block.drop_columns(_TILE))
 
-    row_tiles = tiled(rows, "_row_block", "_probe_block").groupBy(*tile)
-    probe_tiles = tiled(probes, "_probe_block", "_row_block").groupBy(*tile)
+    row_tiles = tiles(rows, "_row_block", "_probe_block", probes.count)
+    probe_tiles = tiles(probes, "_probe_block", "_row_block", rows.count)
     return row_tiles.cogroup(probe_tiles).applyInArrow(match_tile, schema)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    return F.octet_length(F.to_json(F.struct(*rows.columns)))
+
+
+def _match_in_place(rows: DataFrame, probes: pa.Table, matcher: Matcher, schema: StructType) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(probes)
+
+    def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shared.value.num_rows:
+            match = matcher(shared.value)
+            for batch in batches:
+                yield from match(pa.Table.from_batches([batch])).to_batches()
+
+    return rows.mapInArrow(match_partition, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from haulsight.operators.sizing import input_bytes, is_small
+from haulsight.operators.sizing import input_bytes, is_small, measured
 
 MAX_HOT_KEYS = 1000
 _SAMPLE_BYTES = 16 << 20
@@ -22,18 +22,19 @@ def skew_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str =
 def enrich(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
     """Join each `(table, key columns)` in turn to `facts`, which must hold all the key columns.
 
-    A table within the broadcast limit is left to Spark. For the others, one pass over a sample finds the facts'
-    frequent keys; their rows are spread over all tasks and only their partners are copied. The sample affects
-    the balance, never the result. Adaptive execution alone does not suffice, because it leaves a skewed join as
-    it is when one side is an aggregate on the join key.
+    A table whose size is within the broadcast limit is broadcast. For the others, one pass over a sample finds the
+    facts' frequent keys; their rows are spread over all tasks and only their partners are copied. The sample
+    affects the balance, never the result. Adaptive execution alone would leave the skew in place whenever one
+    side is an aggregate on the join key, or splitting would cost another shuffle.
     """
+    lookups = [(measured(table), on) for table, on in lookups]
     large = [position for position, (table, _) in enumerate(lookups) if not is_small(table)]
     hot_keys = dict(zip(large, _frequent_hashes(facts, [lookups[position][1] for position in large])))
     for position, (table, on) in enumerate(lookups):
-        if hot_keys.get(position):
+        if position in hot_keys:
             facts = _salted_join(facts, table, on, how, hot_keys[position])
         else:
-            facts = facts.join(table, list(on), how)
+            facts = facts.join(F.broadcast(table), list(on), how)
     return facts
 
 

@@ -21,7 +21,7 @@ def with_group_median(
     total = F.col("_total")
     middle = (_first_reaching(total, 2) + _first_reaching(total + 1, 2)) / 2
     medians = _distribution(keyed, ["_peers"], value).groupBy("_peers", total.alias(count_name)).agg(middle.alias(name))
-    return skew_join(keyed, materialize(medians), ["_peers"], "left").drop("_peers", "_total")
+    return skew_join(keyed, medians, ["_peers"], "left").drop("_peers", "_total")
 
 
 def percentiles(rows: DataFrame, groups: Sequence[str], value: str, percent: int, name: str) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Size checks that let an operator choose its plan without running a job."""
+"""Size checks by which operators choose their plan."""
+
+import math
 
 from pyspark.sql import DataFrame
 
-_BYTES_PER_SPLIT = 32 << 20
+from haulsight.session import materialize
+
+_FULL_SHARE_BYTES = 8 << 20
+_SMALLEST_SHARE_BYTES = 32 << 10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -27,7 +32,13 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= broadcast_limit(rows)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The same rows, written down if they come from large inputs, so that `is_small` sees their own size."""
+    return rows if broadcast_limit(rows) < 0 or is_small(rows) else materialize(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits, before costly per-row work. Larger scans stay put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * _BYTES_PER_SPLIT else rows
+    """Share a scan with too few splits among the cores, before costly per-row work. Larger scans stay put."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    shares = min(cores, math.ceil(size / _SMALLEST_SHARE_BYTES))
+    return rows.repartition(shares) if shares > 1 and size < cores * _FULL_SHARE_BYTES else rows

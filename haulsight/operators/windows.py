@@ -37,7 +37,7 @@ def with_group_total(rows: DataFrame, groups: Sequence[str], **totals: str) -> D
         return rows.withColumns({name: F.sum(of).over(Window.partitionBy(*groups)) for name, of in totals.items()})
     keyed = materialize(rows).withColumn("_group", F.struct(*groups))
     sums = keyed.groupBy("_group").agg(*(F.sum(of).alias(name) for name, of in totals.items()))
-    return skew_join(keyed, materialize(sums), ["_group"]).drop("_group")
+    return skew_join(keyed, sums, ["_group"]).drop("_group")
 
 
 def sum_before(rows: DataFrame, groups: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:

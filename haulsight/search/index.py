@@ -62,10 +62,11 @@ class SearchIndex:
     def postings_of(self, wanted: DataFrame) -> DataFrame:
         """The postings of the values in `wanted.term`. A short list of terms is pushed down to the scan."""
         vocabulary = wanted.select("term").distinct()
-        few = [row.term for row in vocabulary.take(_MAX_PUSHED_TERMS + 1)]
-        if len(few) <= _MAX_PUSHED_TERMS:
-            return self.postings.where(F.col("term").isin(few))
-        return skew_join(self.postings, materialize(vocabulary), ["term"], "left_semi")
+        if not is_small(self.postings):
+            few = [row.term for row in vocabulary.take(_MAX_PUSHED_TERMS + 1)]
+            if len(few) <= _MAX_PUSHED_TERMS:
+                return self.postings.where(F.col("term").isin(few))
+        return skew_join(self.postings, vocabulary, ["term"], "left_semi")
 
     def describe(self, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the entries' text or attributes to hits."""

@@ -1,126 +1,60 @@
 """Ranking by shared words: BM25 (Robertson and Zaragoza, 2009) for a whole table of queries at once."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from haulsight.functions.text import distinct_terms
 from haulsight.operators.joins import skew_join
-from haulsight.operators.sizing import is_small
-from haulsight.operators.windows import first_per_group
+from haulsight.search.block_scoring import best_in_blocks
 from haulsight.search.index import SearchIndex
-from haulsight.search.ranking import SCORE_PLACES, best_first, keep_best, with_hit_limit
+from haulsight.search.ranking import keep_best, with_hit_limit
 from haulsight.session import materialize
 
 K1, B = 1.2, 0.75
 
-PRUNE_FROM_MATCHES = 100_000_000
-_MATCHES_PER_TASK = 20_000_000
-_LEADING_SHARE = 0.02
-_TIE_MARGIN = 2 * 10**-SCORE_PLACES
+MAX_REPEATED_MATCHES = 500_000
 
 
 def search(
     index: SearchIndex,
     queries: DataFrame,
     filters: Sequence[str] = (),
-    one_per: Sequence[str] = (),
-    prune_from: int = PRUNE_FROM_MATCHES,
+    one_per_document: bool = False,
+    max_repeated_matches: int = MAX_REPEATED_MATCHES,
 ) -> DataFrame:
     """The best entries for each `(query_id, query_text, max_hits)`, as `(query_id, hit_rank, key, score)`.
 
     One shared term makes a match. `filters` names attributes that are also columns of `queries`: an entry must
-    equal each non-null one, though statistics always cover the whole index. `one_per` names key columns, such as
-    the document, of which only the best entry may be a hit.
+    equal each non-null one, though statistics always cover the whole index. With `one_per_document`, only the best
+    of the entries that share their first key column can be a hit.
 
-    Queries with the same terms and filters are scored once. When common terms would be matched over and over,
-    more than `prune_from` times in all, entries that provably cannot be hits are skipped; the result is the same.
+    Queries with the same terms and filters are one question, scored once. Questions are joined to the postings of
+    their terms. Where many share common terms, that join would come close to pairing every question with every
+    entry; beyond `max_repeated_matches` the same scores are therefore added up block by block instead.
     """
+    key = index.layout.key
     asked = with_hit_limit(queries).select("query_id", "max_hits", distinct_terms("query_text").alias("terms"), *filters)
-    asked = asked.withColumn("question", F.unhex(F.md5(F.to_json(F.struct("terms", *filters)))))
+    asked = asked.withColumn("question", F.md5(F.to_json(F.struct("terms", *filters))))
     question_terms = (
         asked.select("*", F.explode("terms").alias("term"))
         .groupBy("question", "term", *(F.col(name).alias(f"wanted_{name}") for name in filters))
         .agg(F.max("max_hits").alias("max_hits"))
     )
-    key = index.layout.key
     postings = index.postings_of(question_terms).select("term", *key, _saturation(index).alias("saturation"))
-    weights = materialize(skew_join(question_terms, _term_statistics(index, postings), ["term"]))
-    depth, matches, repeated_matches = _workload(weights)
-    tasks = max(index.spark.sparkContext.defaultParallelism, math.ceil(matches / _MATCHES_PER_TASK))
-    scorer = _Scorer(index, postings, filters, one_per, depth, tasks)
-    scores = scorer.contenders(weights) if repeated_matches >= prune_from else scorer.scores(weights)
-    hits = skew_join(asked, scorer.best(scores).drop("max_hits"), ["question"])
-    return hits.where(F.col("hit_rank") <= F.col("max_hits")).select("query_id", "hit_rank", *key, "score")
-
-
-@dataclass
-class _Scorer:
-    """Scores entries for `weights`: one row per question and term, with the term's statistics."""
-
-    index: SearchIndex
-    postings: DataFrame
-    filters: Sequence[str]
-    one_per: Sequence[str]
-    depth: int
-    tasks: int
-
-    @property
-    def key(self) -> list[str]:
-        return list(self.index.layout.key)
-
-    def scores(self, weights: DataFrame) -> DataFrame:
-        """The score, over the given terms, of every eligible entry that holds one of them."""
-        postings = self.postings
-        if is_small(weights):
-            # With the weights broadcast and an entry's postings in one place, matches are never shuffled.
-            postings = postings.join(weights, "term", "left_semi").repartition(self.tasks, *self.key)
-        if self.filters:
-            postings = postings.join(self.index.entries.select(*dict.fromkeys([*self.key, *self.filters])), self.key)
-        matches = skew_join(postings, weights, ["term"])
-        for name in self.filters:
-            matches = matches.where(F.col(f"wanted_{name}").isNull() | (F.col(f"wanted_{name}") == F.col(name)))
-        return matches.groupBy("question", "max_hits", *self.key).agg(F.sum(_term_score()).alias("score"))
-
-    def best(self, scores: DataFrame) -> DataFrame:
-        if self.one_per:
-            scores = first_per_group(scores, ["question", *self.one_per], best_first("score", self.key))
-        return keep_best(scores, "question", "score", self.key, self.depth)
-
-    def contenders(self, weights: DataFrame) -> DataFrame:
-        """The full scores of the entries that can still be hits (MaxScore: Turtle and Flood, 1995).
-
-        A question's rarest terms give a cheap floor for the score of its last hit. Its commonest terms, as far as
-        they cannot reach that floor together, then need not be matched: they are only looked up for the entries
-        that the other terms found.
-        """
-        in_question = Window.partitionBy("question")
-        rarest_first = in_question.orderBy("entry_count", "term")
-        commonest_first = in_question.orderBy(F.desc("entry_count"), F.desc("term"))
-        rarer_matches = F.sum("entry_count").over(rarest_first) - F.col("entry_count")
-        leads = rarer_matches <= _LEADING_SHARE * F.sum("entry_count").over(in_question)
-        floors = (
-            self.best(self.scores(weights.withColumn("leads", leads).where("leads")))
-            .where(F.col("hit_rank") == F.col("max_hits"))
-            .select("question", (F.col("score") - _TIE_MARGIN).alias("floor"))
-        )
-        is_minor = F.sum("ceiling").over(commonest_first) < F.coalesce("floor", F.lit(0.0))
-        weights = materialize(weights.join(floors, "question", "left").withColumn("is_minor", is_minor))
-        minor = weights.where("is_minor").groupBy("question").agg(
-            F.collect_list(F.struct("term", "idf")).alias("minor_terms"),
-            (F.max("floor") - F.sum("ceiling")).alias("needed"),
-        )
-        candidates = skew_join(self.scores(weights.where(~F.col("is_minor"))), minor, ["question"], "left")
-        return (
-            candidates.where(F.col("score") >= F.coalesce("needed", F.lit(0.0)))
-            .select("question", "max_hits", *self.key, "score", F.inline_outer("minor_terms"))
-            .join(self.postings, ["term", *self.key], "left")
-            .groupBy("question", "max_hits", *self.key)
-            .agg((F.max("score") + F.coalesce(F.sum(_term_score()), F.lit(0.0))).alias("score"))
-        )
+    weights = materialize(skew_join(question_terms, _rarities(index, postings), ["term"]))
+    if filters:
+        postings = postings.join(index.entries.select(*dict.fromkeys([*key, *filters])), list(key))
+
+    work = _workload(weights)
+    if work.matches - work.postings <= max_repeated_matches:
+        scores = _joined_scores(postings, weights, key, filters)
+    else:
+        scores = best_in_blocks(postings, work.postings, weights, work.weights, key, filters, one_per_document)
+    best = keep_best(scores, "question", "score", key, max(work.depth, 1), one_per_document).drop("max_hits")
+    hits = skew_join(asked, best, ["question"]).where(F.col("hit_rank") <= F.col("max_hits"))
+    return hits.select("query_id", "hit_rank", *key, "score")
 
 
 def _saturation(index: SearchIndex) -> Column:
@@ -129,25 +63,24 @@ def _saturation(index: SearchIndex) -> Column:
     return frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * F.col("entry_length") / mean_length))
 
 
-def _term_score() -> Column:
-    return F.col("idf") * F.col("saturation")
-
-
-def _term_statistics(index: SearchIndex, postings: DataFrame) -> DataFrame:
-    """Per term: the entries that hold it, its rarity and the most that it adds to any score.
-
-    They are counted from the postings at search time, so they never go stale.
-    """
+def _rarities(index: SearchIndex, postings: DataFrame) -> DataFrame:
+    """Each term's `holders` and `idf`. They are counted at search time, so they never go stale."""
     holders = F.count("*")
     idf = F.log(1 + (index.entry_count - holders + 0.5) / (holders + 0.5))
-    return postings.groupBy("term").agg(
-        holders.alias("entry_count"), idf.alias("idf"), (idf * F.max("saturation")).alias("ceiling")
+    return postings.groupBy("term").agg(holders.alias("holders"), idf.alias("idf"))
+
+
+def _workload(weights: DataFrame) -> Row:
+    """The deepest hit limit, and the numbers of question terms, of their postings and of matches between the two."""
+    per_term = weights.groupBy("term", "holders").agg(F.max("max_hits").alias("depth"), F.count("*").alias("askers"))
+    totals = per_term.selectExpr(
+        "max(depth) AS depth", "sum(askers) AS weights", "sum(holders) AS postings", "sum(holders * askers) AS matches"
     )
+    return totals.fillna(0).first()
 
 
-def _workload(weights: DataFrame) -> tuple[int, int, int]:
-    """The deepest hit limit, the number of question-posting matches, and how many of those revisit a posting."""
-    per_term = weights.groupBy("term", "entry_count").agg(F.max("max_hits").alias("depth"), F.count("*").alias("askers"))
-    matches = F.sum(F.col("entry_count") * F.col("askers"))
-    depth, matches, postings = per_term.agg(F.max("depth"), matches, F.sum("entry_count")).first()
-    return (depth, matches, matches - postings) if depth else (1, 0, 0)
+def _joined_scores(postings: DataFrame, weights: DataFrame, key: Sequence[str], filters: Sequence[str]) -> DataFrame:
+    matches = skew_join(postings, weights, ["term"])
+    for name in filters:
+        matches = matches.where(F.col(f"wanted_{name}").isNull() | (F.col(f"wanted_{name}") == F.col(name)))
+    return matches.groupBy("question", "max_hits", *key).agg(F.sum(F.col("idf") * F.col("saturation")).alias("score"))

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.operators.windows import top_per_group
+from haulsight.operators.windows import first_per_group, top_per_group
 
 DEFAULT_HITS = 3
 SCORE_PLACES = 6
@@ -18,14 +19,27 @@ def with_hit_limit(queries: DataFrame) -> DataFrame:
 
 def best_first(score: str, key: Sequence[str]) -> list[Column | str]:
     """Rounded scores, then keys: noise from the order of a floating-point sum never decides a tie."""
-    return [F.round(score, SCORE_PLACES).desc(), *key]
+    return [F.floor(F.col(score) * 10**SCORE_PLACES + 0.5).desc(), *key]
+
+
+def merits(scores: np.ndarray) -> np.ndarray:
+    """`best_first` for rows of scores in key order: distinct integers, highest first.
+
+    In a row of n scores, `-merit % n` is the position.
+    """
+    count = scores.shape[-1]
+    return np.floor(scores * 10**SCORE_PLACES + 0.5).astype(np.int64) * count - np.arange(count)
 
 
 def deepest_limit(queries: DataFrame) -> int:
     return queries.agg(F.max("max_hits")).first()[0] or 1
 
 
-def keep_best(scored: DataFrame, query: str, score: str, key: Sequence[str], depth: int) -> DataFrame:
+def keep_best(
+    scored: DataFrame, query: str, score: str, key: Sequence[str], depth: int, one_per_document: bool = False
+) -> DataFrame:
     """Each query's first `max_hits` rows with their `hit_rank`, where no `max_hits` exceeds `depth`."""
+    if one_per_document:
+        scored = first_per_group(scored, [query, key[0]], best_first(score, key))
     ranked = top_per_group(scored, [query], best_first(score, key), depth, "hit_rank")
     return ranked.where(F.col("hit_rank") <= F.col("max_hits"))

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulsight.functions.arrays import positions_by_value
 from haulsight.functions.vectors import DIMENSIONS, from_matrix, is_usable, to_matrix, unit_rows
 from haulsight.operators.blocks import match_in_blocks
 from haulsight.schemas import storage_schema
-from haulsight.search.ranking import SCORE_PLACES, deepest_limit, keep_best, with_hit_limit
+from haulsight.search.ranking import deepest_limit, keep_best, merits, with_hit_limit
 from haulsight.session import materialize
 from haulsight.sources.store import Snapshot, Store
 
@@ -23,7 +24,7 @@ CENTROIDS, VECTORS = "vector_centroids", "vector_entries"
 MAX_CELLS = 16_384
 
 _TRAINING_VECTORS_PER_CELL = 64
-_COSINES_AT_ONCE = 4_000_000
+_COSINES_AT_ONCE = 250_000
 
 
 def nearest(entries: DataFrame, queries: DataFrame, key: Sequence[str], dimensions: int = DIMENSIONS) -> DataFrame:
@@ -132,14 +133,14 @@ def _nearest_in_cells(vectors: DataFrame, probes: DataFrame, key: Sequence[str])
 
     def matcher(probe_block: pa.Table) -> Callable[[pa.Table], pa.Table]:
         probe_units = unit_rows(to_matrix(probe_block["embedding"]))
-        probes_in = _positions_by_cell(probe_block)
+        probes_in = positions_by_value(probe_block["cell"])
         depth = pc.max(probe_block["max_hits"]).as_py()
 
         def match(block: pa.Table) -> pa.Table:
             block = block.sort_by([(name, "ascending") for name in key])
             units = unit_rows(to_matrix(block["embedding"]))
             pairs = [np.empty((2, 0), np.int64)]
-            for cell, members in _positions_by_cell(block).items():
+            for cell, members in positions_by_value(block["cell"]).items():
                 if cell in probes_in:
                     best = _best_columns(probe_units[probes_in[cell]], units[members], depth)
                     pairs.append([np.repeat(probes_in[cell], best.shape[1]), members[best].ravel()])
@@ -156,19 +157,11 @@ def _nearest_in_cells(vectors: DataFrame, probes: DataFrame, key: Sequence[str])
     return hits.select("query_id", "hit_rank", *key, "cosine")
 
 
-def _positions_by_cell(block: pa.Table) -> dict[int, np.ndarray]:
-    cells = block["cell"].to_numpy()
-    order = cells.argsort(kind="stable")
-    values, starts = np.unique(cells[order], return_index=True)
-    return dict(zip(values.tolist(), np.split(order, starts[1:])))
-
-
 def _best_columns(askers: np.ndarray, members: np.ndarray, depth: int) -> np.ndarray:
     """For each asker, the positions of its `depth` best members, by rounded cosine and then by position."""
     kept, step = min(depth, len(members)), max(1, _COSINES_AT_ONCE // len(members))
     best = []
     for start in range(0, len(askers), step):
-        rounded = np.rint(askers[start : start + step] @ members.T * 10**SCORE_PLACES)
-        badness = np.arange(len(members)) - rounded * len(members)
-        best.append(badness.argpartition(kept - 1, axis=1)[:, :kept].copy())
+        merit = merits(askers[start : start + step] @ members.T)
+        best.append(-np.partition(merit, -kept)[:, -kept:] % len(members))
     return np.vstack(best)

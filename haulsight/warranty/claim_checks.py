@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.money import MONEY, money_sum
 from haulsight.functions.text import normalised_note
-from haulsight.operators.joins import enrich
+from haulsight.operators.joins import enrich, skew_join
 from haulsight.operators.quantiles import with_group_median
 from haulsight.warranty.records import APPROVED, claims, complete, has_status, holds, is_claim, lookup, with_model
 
@@ -68,9 +68,16 @@ def inflated_amounts(service: DataFrame, vehicles: DataFrame, factor: int = 2) -
 
 def copied_notes(service: DataFrame, min_vehicles: int = 3) -> DataFrame:
     """Notes, ignoring case and spacing, with which one dealer justifies claims on several vehicles."""
-    noted = claims(service, "service_dealer_id", "chassis_number", "technician_notes")
+    noted = (
+        claims(service, "service_dealer_id", "chassis_number", "technician_notes")
+        .withColumn("note_text", normalised_note("technician_notes"))
+        .withColumn("digest", F.xxhash64("service_dealer_id", "note_text"))
+    )
+    # Nearly all notes are written once. Counting their hashes first keeps their text out of the shuffle.
+    recurring = noted.groupBy("digest").count().where(F.col("count") >= min_vehicles).select("digest")
     return (
-        noted.groupBy("service_dealer_id", normalised_note("technician_notes").alias("note_text"))
+        skew_join(noted, recurring, ["digest"], "left_semi")
+        .groupBy("service_dealer_id", "note_text")
         .agg(
             F.count_distinct("chassis_number").alias("vehicle_count"),
             F.count_distinct("technician_id").alias("technician_count"),

@@ -111,7 +111,7 @@ def _guide_checks(chunks: DataFrame, facts: DataFrame) -> Lookup:
         .groupBy(*repair)
         .agg(weakest["is_supported"].alias("parts_supported"), _citation(weakest["passage"]).alias("guide_passage"))
     )
-    return materialize(checks), repair
+    return checks, repair
 
 
 def _findings(policies: DataFrame) -> Column:

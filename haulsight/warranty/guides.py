@@ -58,7 +58,7 @@ def unsupported_parts(service: DataFrame, vehicles: DataFrame, chunks: DataFrame
         .groupBy("service_dealer_id", "model", "fault_code", "part_name")
         .agg(F.count("*").alias("claim_count"), F.count_distinct("chassis_number").alias("vehicle_count"))
     )
-    unsupported = materialize(part_support(chunks, billed).where(~F.col("is_supported")))
+    unsupported = part_support(chunks, billed).where(~F.col("is_supported")).drop("passage")
     return skew_join(billed, unsupported, ["model", "fault_code", "part_name"], "left_semi").select(*billed.columns)
 
 

@@ -38,7 +38,10 @@ def test_a_later_session_can_search_the_stored_index(spark, store, index):
 
 
 @pytest.mark.parametrize("mode", ["plain", "filtered", "one per document"])
-def test_skipping_hopeless_entries_changes_no_hit(spark, store, any_plans, mode):
+@pytest.mark.parametrize("max_repeated_matches", [0, 10**9], ids=["in blocks", "joined"])
+def test_both_ways_of_scoring_equal_brute_force(spark, store, monkeypatch, mode, max_repeated_matches):
+    monkeypatch.setattr("haulsight.search.block_scoring.POSTINGS_PER_BLOCK", 300)
+    monkeypatch.setattr("haulsight.search.block_scoring.WEIGHTS_PER_BLOCK", 50)
     rng = random.Random(5)
 
     def prose(length):
@@ -61,8 +64,10 @@ def test_skipping_hopeless_entries_changes_no_hit(spark, store, any_plans, mode)
         expected += [(query["query_id"], rank, *key, score) for rank, (key, score) in enumerate(ranking[: query["max_hits"]], 1)]
 
     rows = table(spark, "library_chunks", [chunk(*key, text, model_number=models[key]) for key, text in texts.items()])
-    options = {"plain": {}, "filtered": {"filters": ["model_number"]}, "one per document": {"one_per": ["relative_path"]}}
-    assert_rows(search(build_index(store, rows), table(spark, "search_queries", queries), prune_from=0, **options[mode]), expected)
+    options = {"plain": {}, "filtered": {"filters": ["model_number"]}, "one per document": {"one_per_document": True}}
+    asked = table(spark, "search_queries", queries)
+    hits = search(build_index(store, rows), asked, max_repeated_matches=max_repeated_matches, **options[mode])
+    assert_rows(hits, expected)
 
 
 def test_a_response_holds_exactly_the_requested_columns(spark, index):
