@@ -6,13 +6,14 @@ resumes without losing or doubling a row.
 
 import logging
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.schemas import TABLES, TableDefinition, no_rows
-from haulsight.session import materialize
+from haulsight.schemas import FACTS, TABLES, TableDefinition, no_rows
+from haulsight.session import materialize, run_together
 from haulsight.sources.csv_records import MAX_LARGE_FILES, first_fault, read_records, typed_columns
 from haulsight.sources.stage import FILE_IDENTITY, Stage
 from haulsight.sources.store import Store, Transaction
@@ -123,19 +124,23 @@ def summarise_run(outcomes: DataFrame, stored_counts: DataFrame) -> DataFrame:
 
 
 def _load_batch(draft: Transaction, stage: Stage, files: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
-    """Parse the files once, fill the tables in the order given, and return the files' history rows."""
+    """Parse the files once, fill the dimensions and then the facts, and return the files' history rows."""
     records = _checked_records(stage, files, tables).persist()
     try:
         verdicts = draft.append(HISTORY, _verdicts(files, records))
-        rejected = verdicts.where(F.col("status") == REJECTED)
+        rejected = verdicts.where(F.col("status") == REJECTED).select("relative_path")
         # A batch has at most FILES_PER_BATCH files.
-        sound = records.join(F.broadcast(rejected.select("relative_path")), "relative_path", "left_anti")
-        for table in tables:
+        sound = records.join(F.broadcast(rejected), "relative_path", "left_anti")
+
+        def fill(table: TableDefinition) -> None:
             rows = sound.where(F.col("table_name") == table.name)
             draft.append(table.name, rows.select(*typed_columns(table.columns), *ORIGIN_COLUMNS))
+
+        gaining = _report(verdicts)
+        for _, tier in groupby(tables, key=lambda table: table in FACTS):
+            run_together(draft.spark, [partial(fill, table) for table in tier if table.name in gaining])
     finally:
         records.unpersist()
-    _warn_of(rejected)
     return verdicts
 
 
@@ -179,7 +184,14 @@ def _batches(files: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> Iterat
             yield files.where(path.between(first, last))
 
 
-def _warn_of(rejected: DataFrame) -> None:
-    count, example = rejected.agg(F.count("*"), F.min(F.struct("relative_path", "first_bad_record", "error"))).first()
+def _report(verdicts: DataFrame) -> list[str]:
+    """Warn of rejected files, and return the names of the tables that gain rows."""
+    is_rejected = F.col("status") == REJECTED
+    count, example, gaining = verdicts.agg(
+        F.count_if(is_rejected),
+        F.min(F.when(is_rejected, F.struct("relative_path", "first_bad_record", "error"))),
+        F.collect_set(F.when(~is_rejected & (F.col("record_count") > 0), F.col("table_name"))),
+    ).first()
     if count:
-        log.warning("%d files were rejected (see the %s table); for example %s, record %d: %s", count, HISTORY, *example)
+        log.warning("%d files were rejected (see %s); for example %s, record %d: %s", count, HISTORY, *example)
+    return gaining

@@ -34,7 +34,8 @@ def is_small(rows: DataFrame) -> bool:
 
 def measured(rows: DataFrame) -> DataFrame:
     """The same rows, written down if they come from large inputs, so that `is_small` sees their own size."""
-    return rows if broadcast_limit(rows) < 0 or is_small(rows) else materialize(rows)
+    is_stored = rows._jdf.queryExecution().analyzed().children().isEmpty()
+    return rows if is_stored or broadcast_limit(rows) < 0 or is_small(rows) else materialize(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:

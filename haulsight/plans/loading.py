@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulsight.loading import loader
 from haulsight.loading.merge import merge_records
 from haulsight.loading.quality import row_counts
+from haulsight.operators.joins import skew_join
 from haulsight.plans.workspace import csv_files, csv_stage, document_stage, new_stage, new_store
 from haulsight.schemas import SALES, SERVICE, TECHNICIANS, VEHICLES
 from haulsight.session import new_folder
@@ -113,7 +114,7 @@ def service_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     loader.reload_tables(csv_stage(data), landing, [SERVICE])
     # The dataset knows when each file was sent; the stage only knows when it was copied there.
     sent = data["staged_csv_files"].select("relative_path", "modified_at")
-    return merge_records(target, SERVICE, landing.read(SERVICE.name).join(sent, "relative_path"))
+    return merge_records(target, SERVICE, skew_join(landing.read(SERVICE.name), sent, ["relative_path"]))
 
 
 def warranty_audit_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -216,7 +216,7 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.compare_versions(before, after).drop("document_type", "model_number")
 
 
-_CHANGED_LIBRARY = """changed_library AS (
+CHANGED_LIBRARY = """changed_library AS (
     FROM (
         FROM (SELECT *, false AS is_deleted FROM library_chunks UNION ALL BY NAME FROM chunk_changes)
         QUALIFY row_number() OVER (PARTITION BY relative_path, chunk_index ORDER BY change_seq DESC NULLS LAST) = 1
@@ -224,7 +224,7 @@ _CHANGED_LIBRARY = """changed_library AS (
 )"""
 
 SEARCH_INDEX_REFRESH_SQL = f"""
-WITH {_CHANGED_LIBRARY}
+WITH {CHANGED_LIBRARY}
 SELECT relative_path, chunk_index,
     CASE
         WHEN was.chunk_index IS NULL THEN 'ADDED'
@@ -239,17 +239,6 @@ FROM library_chunks was FULL JOIN changed_library now USING (relative_path, chun
 """
 
 
-def search_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a stored index by comparing it with the library as it now stands, and return its vocabulary."""
-    data, store = Dataset(spark, data_dir), new_store(spark)
-    build_index(store, data["library_chunks"])
-    current = refresh.source_after(data["library_chunks"], data["chunk_changes"], CHUNK_LAYOUT)
-    return refresh.refresh_from_source(store, current).vocabulary()
-
-
-SEARCH_INDEX_SYNC_SQL = f"WITH {_CHANGED_LIBRARY} {sql.vocabulary_of('changed_library')}"
-
-
 def search_unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that people search for and no document contains."""
     data = Dataset(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.documents.library import document_inventory
 from haulsight.functions.money import money_sum
 from haulsight.plans import sql_parts as sql
-from haulsight.plans.search import ANSWERED_REQUESTS, SEARCH_INDEX_SYNC_SQL
+from haulsight.plans.search import ANSWERED_REQUESTS, CHANGED_LIBRARY
 from haulsight.plans.workspace import csv_stage, document_stage, library_index, new_store
 from haulsight.schemas import SERVICE
 from haulsight.search.index import SearchIndex, build_index
@@ -46,7 +46,7 @@ def search_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return SearchIndex(store.snapshot()).vocabulary()
 
 
-SEARCH_INDEX_STREAM_SQL = SEARCH_INDEX_SYNC_SQL
+SEARCH_INDEX_STREAM_SQL = f"WITH {CHANGED_LIBRARY} {sql.vocabulary_of('changed_library')}"
 
 
 def search_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

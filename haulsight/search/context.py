@@ -11,8 +11,9 @@ from haulsight.session import materialize
 
 
 def documents_with_context(index: SearchIndex, queries: DataFrame) -> DataFrame:
-    """Each query's best documents, each shown by its best chunk, its number of matching chunks and that chunk's
-    neighbours. The index's key must be a document and a position. Only the winning documents are examined.
+    """Each query's best documents, each with its best chunk, that chunk's neighbours and its number of matches.
+
+    The index's key must be a document and a position in it. Only the winning documents are examined further.
     """
     document, position = index.layout.key
     hits = materialize(search(index, queries, one_per_document=True).join(queries.select("query_id", "query_text"), "query_id"))
@@ -30,7 +31,7 @@ def documents_with_context(index: SearchIndex, queries: DataFrame) -> DataFrame:
     )
     text, step = F.col(index.layout.text), F.col("step")
     neighbours = (
-        around.join(index.entries, [document, position])
+        index.describe(around, [index.layout.text])
         .groupBy(*hit)
         .agg(F.max(F.when(step < 0, text)).alias("previous_text"), F.max(F.when(step > 0, text)).alias("next_text"))
     )

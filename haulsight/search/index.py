@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from haulsight.documents.labels import LABELS
 from haulsight.functions.text import terms
 from haulsight.operators.joins import skew_join
-from haulsight.operators.sizing import is_small, spread
+from haulsight.operators.sizing import is_small, measured, spread
 from haulsight.session import materialize
 from haulsight.sources.store import Snapshot, Store, Transaction
 
@@ -74,8 +74,11 @@ class SearchIndex:
             raise ValueError(f"the index has no column {sorted(unknown)}; it has {self.layout.columns}")
         key = list(self.layout.key)
         details = self.entries.select(*key, *(name for name in columns if name not in key))
-        # Once their size is known, a few hits are sent to the entries instead of the whole library being shuffled.
-        return (hits if is_small(details) else materialize(hits)).join(details, key)
+        if not is_small(details):
+            # Fetch each hit entry once, so that a few hits never cause the whole library to be shuffled.
+            hits = materialize(hits)
+            details = details.join(measured(hits.select(*key).distinct()), key, "left_semi")
+        return skew_join(hits, details, key)
 
 
 def build_index(store: Store, rows: DataFrame, layout: IndexLayout = CHUNK_LAYOUT) -> SearchIndex:

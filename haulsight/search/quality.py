@@ -31,8 +31,9 @@ def passage_recall(store: Store, documents: DataFrame, passages: DataFrame, limi
     index = build_index(store, split_rows(texts, "text"), IndexLayout(("doc_id", "chunk_index"), "chunk_text"))
     queries = passages.select(F.col("item_id").alias("query_id"), F.col("text").alias("query_text"))
     hits = materialize(search(index, queries.withColumn("max_hits", F.lit(limit))).join(queries, "query_id"))
+    hit_documents = documents.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
     outcomes = (
-        hits.join(documents, "doc_id")
+        skew_join(hits, hit_documents, ["doc_id"])
         .groupBy("query_id")
         .agg(
             F.min_by("doc_id", "hit_rank").alias("top_doc_id"),
@@ -41,7 +42,7 @@ def passage_recall(store: Store, documents: DataFrame, passages: DataFrame, limi
     )
     containing = find_phrases(texts, "text", queries, "query_text").groupBy("query_text").count()
     return (
-        queries.join(containing, "query_text", "left")
+        skew_join(queries, containing, ["query_text"], "left")
         .join(outcomes, "query_id", "left")
         .select(
             F.col("query_id").alias("item_id"),

@@ -1,12 +1,14 @@
 """Bringing a stored index up to date, so that it equals a rebuild while only the changed entries are written."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.text import terms
 from haulsight.operators.windows import first_per_group
 from haulsight.search.index import ENTRIES, POSTINGS, IndexLayout, SearchIndex, add_postings, adjust_totals
-from haulsight.session import materialize
+from haulsight.session import materialize, run_together
 from haulsight.sources.store import Store, Transaction
 
 APPLIED_CHANGES = "index_applied_changes"
@@ -97,7 +99,10 @@ def _rewrite(draft: Transaction, layout: IndexLayout, pairs: DataFrame) -> None:
         return
     adjust_totals(draft, *totals)
     reworded = delta.where(~old[layout.text].eqNullSafe(new[layout.text]))
-    draft.delete(ENTRIES, delta.where(old.isNotNull()).select(*layout.key))
-    draft.append(ENTRIES, delta.where(new.isNotNull()).select(*layout.key, "new.*"))
-    draft.delete(POSTINGS, reworded.where(old.isNotNull()).select(*layout.key))
-    add_postings(draft, reworded.select(*layout.key, "new.*"), layout)
+    writes = [
+        partial(draft.delete, ENTRIES, delta.where(old.isNotNull()).select(*layout.key)),
+        partial(draft.append, ENTRIES, delta.where(new.isNotNull()).select(*layout.key, "new.*")),
+        partial(draft.delete, POSTINGS, reworded.where(old.isNotNull()).select(*layout.key)),
+        partial(add_postings, draft, reworded.select(*layout.key, "new.*"), layout),
+    ]
+    run_together(draft.spark, writes)

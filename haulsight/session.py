@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.sources.filesystem import Folder
@@ -16,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library also works in any session that you build yourself."""
@@ -43,11 +49,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a working table in the shared folder, and read that table.
 
-    This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size
-    of the result. The table's folder is made here and is removed when the application ends.
+    This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size of the
+    result. The table's new folder is removed when the application ends, or earlier by `short_lived_tables`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "working")
     rows.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
+    if (made_here := _short_lived.get()) is not None:
+        made_here.append(Folder(spark, path))
+    else:
+        Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the working tables that the block makes when it ends, so that a long-running job does not pile them up."""
+    made_here: list[Folder] = []
+    token = _short_lived.set(made_here)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made_here:
+            folder.remove()
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+    """Run independent Spark jobs at the same time, so that the small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            running.result()

@@ -20,7 +20,7 @@ from haulsight.session import materialize
 from haulsight.sources.stage import Stage
 
 NULL_MARKERS = ("", "\\N")
-MAX_LARGE_FILES = 10_000
+MAX_LARGE_FILES = 100_000
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _LOOSE_FIELD = rf'(?:"{_QUOTED_TEXT}(?:"|\z))?+[^,\n]*+'

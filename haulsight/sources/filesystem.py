@@ -46,6 +46,10 @@ class Folder:
         if self.contains(name) or not self._fs.rename(draft, self._make_path(self._path, name)):
             raise FileExistsError(f"another writer has published {self.uri}/{name}")
 
+    def remove(self) -> None:
+        """Remove the folder. Only for working folders that this run has made."""
+        self._fs.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for folders that this run has made."""
+        """Like `remove`, but when the application ends."""
         self._fs.deleteOnExit(self._path)

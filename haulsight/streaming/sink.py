@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from haulsight.session import short_lived_tables
 from haulsight.sources.store import Store, Transaction
 
 COMPACT_FROM_FOLDERS = 500
@@ -34,7 +35,7 @@ def start_stream(
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as draft:
+        with short_lived_tables(), store.transaction() as draft:
             apply_batch(draft, batch)
             draft.compact(COMPACT_FROM_FOLDERS)
             draft.properties[progress] = number

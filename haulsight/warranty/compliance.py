@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haulsight.documents.labels import WARRANTY_POLICY
 from haulsight.functions.text import normalised_note, part_names
-from haulsight.operators.joins import Lookup, enrich
+from haulsight.operators.joins import Lookup, enrich, skew_join
 from haulsight.operators.windows import first_per_group
 from haulsight.session import materialize
 from haulsight.warranty.claim_checks import falling_odometers
@@ -107,7 +107,7 @@ def _guide_checks(chunks: DataFrame, facts: DataFrame) -> Lookup:
     billed = materialize(repairs.withColumn("part_name", F.explode_outer("parts")).fillna({"part_name": ""}))
     weakest = F.min(F.struct("is_supported", "passage"))
     checks = (
-        billed.join(part_support(chunks, billed), ["model", "fault_code", "part_name"])
+        skew_join(billed, part_support(chunks, billed), ["model", "fault_code", "part_name"])
         .groupBy(*repair)
         .agg(weakest["is_supported"].alias("parts_supported"), _citation(weakest["passage"]).alias("guide_passage"))
     )

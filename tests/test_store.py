@@ -1,10 +1,11 @@
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 
-from haulsight.session import materialize, shared_folder
+from haulsight.session import materialize, shared_folder, short_lived_tables
 from haulsight.sources.store import Store
 from tests.comparison import assert_rows
 
@@ -81,3 +82,11 @@ def test_tables_can_be_queried_by_name(spark, store, pairs):
 def test_working_tables_lie_in_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_only_the_working_tables_of_a_block_end_with_it(spark):
+    outside = materialize(spark.range(3))
+    with short_lived_tables():
+        inside = materialize(outside).inputFiles()
+    assert inside and not any(Path(urlsplit(path).path).exists() for path in inside)
+    assert outside.count() == 3
