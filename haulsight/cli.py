@@ -1,6 +1,7 @@
 """The command line: `python -m haulsight --help`, or `spark-submit haulsight/__main__.py ...` on a cluster."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -81,6 +82,9 @@ _COMMANDS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
+    if not options:
+        print(*(f"{name:32}{inspect.getdoc(query)}" for name, query in QUERIES.items()), sep="\n")
+        return
     command, output, shown_rows = (options.pop(name) for name in ("command", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("haulsight").setLevel(logging.INFO)
@@ -101,4 +105,5 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(name, **_ARGUMENTS[name])
         options.add_argument("--output", help="write the whole result to this new Parquet folder")
         options.add_argument("--show", type=int, default=20, help="the number of rows to print otherwise")
+    commands.add_parser("queries", help="List the ready-made queries.")
     return parser

@@ -55,7 +55,9 @@ def add_documents(draft: Transaction, files: DataFrame, reader: Reader = read_pd
     return raw_text
 
 
-def ask(index: SearchIndex, question: str, columns: Sequence[str] = ANSWER_COLUMNS, limit: int = DEFAULT_HITS) -> DataFrame:
+def ask(
+    index: SearchIndex, question: str, columns: Sequence[str] = ANSWER_COLUMNS, limit: int = DEFAULT_HITS
+) -> DataFrame:
     """The best passages for one question, as `hit_rank` and the chosen columns."""
     query = index.spark.range(1, numPartitions=1).select(
         F.col("id").alias("query_id"), F.lit(question).alias("query_text"), F.lit(limit).alias("max_hits")

@@ -19,5 +19,7 @@ def dense_ranks(keys: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     for column in keys.columns:
         encoded = column.combine_chunks().dictionary_encode()
         places = pc.rank(encoded.dictionary).to_numpy().astype(np.int64)[encoded.indices.to_numpy()]
-        _, first_rows, ranks = np.unique(ranks * len(encoded.dictionary) + places, return_index=True, return_inverse=True)
+        _, first_rows, ranks = np.unique(
+            ranks * len(encoded.dictionary) + places, return_index=True, return_inverse=True
+        )
     return ranks, first_rows

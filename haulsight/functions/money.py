@@ -17,7 +17,7 @@ def money_sum(amount: str, where: Column | None = None) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """`100 * part / whole` to two places, halves away from zero; null unless `whole` is positive.
 
-    Integer division rounds once. Decimal division would round twice, which can tip a value over a threshold.
+    Integer division is exact. A decimal quotient would be rounded twice, which can tip a value over a threshold.
     """
     hundredths = F.call_function("div", F.abs(part) * 20000 + whole, whole * 2)
     signed = F.when(part < 0, -hundredths).otherwise(hundredths)

@@ -78,7 +78,8 @@ def load_new_files(
     accepted = store.read(HISTORY).where(F.col("status") == ACCEPTED)
     loaded = accepted.select(*FILE_IDENTITY, F.lit(SKIPPED).alias("status"))
     files = materialize(table_files(stage.list_files(), tables).join(loaded, list(FILE_IDENTITY), "left"))
-    outcomes = no_rows(stage.spark, HISTORY_COLUMNS).unionByName(files.where(F.col("status") == SKIPPED), allowMissingColumns=True)
+    skipped = files.where(F.col("status") == SKIPPED)
+    outcomes = no_rows(stage.spark, HISTORY_COLUMNS).unionByName(skipped, allowMissingColumns=True)
     for batch in _batches(files.where(F.col("status").isNull()).drop("status"), files_per_batch):
         with store.transaction() as draft:
             outcomes = outcomes.unionByName(_load_batch(draft, stage, batch, tables))
@@ -97,7 +98,9 @@ def staged_records(stage: Stage, table: TableDefinition) -> DataFrame:
     shown = [*ORIGIN_COLUMNS, *typed_columns(table.columns), "fault"]
     batches = _batches(table_files(stage.list_files(), [table]))
     records = (_checked_records(stage, batch, [table]).select(*shown) for batch in batches)
-    return reduce(DataFrame.union, records, no_rows(stage.spark, {**ORIGIN_COLUMNS, **table.columns, "fault": "string"}))
+    return reduce(
+        DataFrame.union, records, no_rows(stage.spark, {**ORIGIN_COLUMNS, **table.columns, "fault": "string"})
+    )
 
 
 def load_files(draft: Transaction, stage: Stage, files: DataFrame, tables: Sequence[TableDefinition]) -> None:

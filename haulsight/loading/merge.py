@@ -24,6 +24,10 @@ def merge_records(store: Store, table: TableDefinition, incoming: DataFrame) ->
         old_keys = draft.read(table.name).select(key)
         merged_keys = draft.upsert(table.name, winners.select(*table.columns), [key]).select(key)
         draft.replace(f"{table.name}_unkeyed", incoming.where(F.col(key).isNull()))
-    updated = skew_join(old_keys, merged_keys, [key], "left_semi").distinct().withColumn("merge_action", F.lit("UPDATED"))
+    updated = (
+        skew_join(old_keys, merged_keys, [key], "left_semi")
+        .distinct()
+        .withColumn("merge_action", F.lit("UPDATED"))
+    )
     actions = merged_keys.join(updated, key, "left").fillna({"merge_action": "INSERTED"})
     return skew_join(draft.read(table.name), actions, [key], "left").fillna({"merge_action": "KEPT"})

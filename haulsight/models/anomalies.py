@@ -21,7 +21,9 @@ ODD_PART_SHARE = 0.02
 
 _PRIOR_CLAIMS = 10
 _PRIOR_LOG_VARIANCE = 0.1
-_CLAIM = ("service_id", "chassis_number", "service_dealer_id", "technician_id", "service_date", "fault_code", "service_amount")
+_CLAIM = (
+    "service_id", "chassis_number", "service_dealer_id", "technician_id", "service_date", "fault_code", "service_amount"
+)
 
 
 def anomaly_scores(service: DataFrame, vehicles: DataFrame, sales: DataFrame, technicians: DataFrame) -> DataFrame:
@@ -112,6 +114,10 @@ def _claim_appetite(service: DataFrame, party: str, name: str) -> Lookup:
         complete(service, party).groupBy(party).agg(F.count("*").alias("jobs"), F.count_if(is_claim()).alias("claims"))
     ).withColumn("share", F.col("claims") / F.col("jobs"))
     jobs, share = F.col("jobs"), F.col("share")
-    mean, square = shares.agg(*(F.sum(jobs * value) / F.sum(jobs) for value in (share, share * share))).fillna(0).first()
+    mean, square = (
+        shares.agg(*(F.sum(jobs * value) / F.sum(jobs) for value in (share, share * share)))
+        .fillna(0)
+        .first()
+    )
     variance = max(square - mean**2, 0.0) + mean * (1 - mean) / jobs
     return shares.select(party, F.try_divide(share - mean, F.sqrt(variance)).alias(name)), [party]

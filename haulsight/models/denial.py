@@ -12,7 +12,9 @@ from haulsight.models.supervised import Quality, ServiceModel
 from haulsight.session import materialize
 from haulsight.warranty.records import APPROVED, DENIED, claims, has_status, plausible_mileage
 
-_INPUTS = ["miles", "miles_unknown", "log_amount", "amount_unknown", "no_notes", "no_code", "part_count", "warranty_type"]
+_INPUTS = [
+    "miles", "miles_unknown", "log_amount", "amount_unknown", "no_notes", "no_code", "part_count", "warranty_type"
+]
 
 
 class DenialModel(ServiceModel):
@@ -55,4 +57,5 @@ class DenialModel(ServiceModel):
 
 
 def _labelled(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("claim_status").isin(APPROVED, DENIED)).withColumn("label", has_status(DENIED).cast("double"))
+    decided = rows.where(F.col("claim_status").isin(APPROVED, DENIED))
+    return decided.withColumn("label", has_status(DENIED).cast("double"))

@@ -45,4 +45,9 @@ class FaultCodeModel(ServiceModel):
 
     def quality(self, scores: DataFrame) -> Quality:
         agrees = F.upper("fault_code").eqNullSafe(F.col(self.prediction)).cast("double")
-        return complete(scores, "fault_code").agg(F.count("*").alias("coded_rows"), F.avg(agrees).alias("accuracy")).first().asDict()
+        return (
+            complete(scores, "fault_code")
+            .agg(F.count("*").alias("coded_rows"), F.avg(agrees).alias("accuracy"))
+            .first()
+            .asDict()
+        )

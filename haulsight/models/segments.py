@@ -16,12 +16,13 @@ def claim_behaviour(service: DataFrame) -> DataFrame:
     """The `FEATURES` of every dealer with a claim."""
     claim_count = F.count_if(is_claim())
     priced_count = F.count_if(is_claim() & F.col("service_amount").isNotNull())
+    mean_amount = ratio(money_sum("service_amount", is_claim()), priced_count)
     return (
         complete(service, "service_dealer_id")
         .groupBy("service_dealer_id")
         .agg(
             ratio(claim_count, F.count("*")).alias("claim_share"),
-            F.coalesce(ratio(money_sum("service_amount", is_claim()), priced_count), F.lit(0.0)).alias("mean_claim_amount"),
+            F.coalesce(mean_amount, F.lit(0.0)).alias("mean_claim_amount"),
             ratio(F.count_if(is_claim() & has_status(DENIED)), claim_count).alias("denied_share"),
         )
         .where(F.col("claim_share") > 0)

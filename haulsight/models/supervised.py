@@ -47,7 +47,8 @@ class ServiceModel(ABC):
             folder = f"models/{self.name}-{uuid.uuid4().hex[:12]}"
             model.save(f"{store.root}/{folder}")
             draft.properties[f"{self.name}_model"] = folder
-            scores = draft.replace(f"{self.name}_scores", self._apply(model, examples.where(F.col("service_date") >= cutoff)))
+            later = examples.where(F.col("service_date") >= cutoff)
+            scores = draft.replace(f"{self.name}_scores", self._apply(model, later))
             report_quality(draft, self.name, self.quality(scores))
         return scores
 

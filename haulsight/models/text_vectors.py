@@ -37,7 +37,9 @@ def learn_text_vectors(store: Store, rows: DataFrame, key: Sequence[str], text:
     model = pa.table({"bucket": np.arange(BUCKETS, dtype=np.int32), "weights": from_matrix(weights)})
     with store.transaction() as draft:
         draft.replace(MODEL, store.spark.createDataFrame(model))
-        vectors = bags.select(*key, (F.size("buckets") > 0).alias("has_terms"), _encoder(store.spark, weights, F.col("buckets")))
+        vectors = bags.select(
+            *key, (F.size("buckets") > 0).alias("has_terms"), _encoder(store.spark, weights, F.col("buckets"))
+        )
         return draft.replace(TEXT_VECTORS, vectors)
 
 
@@ -58,7 +60,9 @@ def _inverse_frequencies(bags: DataFrame) -> np.ndarray:
     return np.log((bags.count() + 1) / (holders + 0.5))
 
 
-def _sparse_times(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int) -> np.ndarray:
+def _sparse_times(
+    targets: np.ndarray, sources: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int
+) -> np.ndarray:
     """The product of a sparse matrix with `size` rows, given as its cells, and a dense one."""
     return np.column_stack([np.bincount(targets, values * column[sources], size) for column in dense.T.copy()])
 

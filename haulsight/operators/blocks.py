@@ -62,7 +62,9 @@ def match_in_blocks(
     return match_on_grid(blocks(rows, "_row_blocks"), blocks(probes, "_probe_blocks"), matcher, schema, "_cell")
 
 
-def match_on_grid(rows: Blocks, probes: Blocks, matcher: Matcher, schema: StructType, cell: str | None = None) -> DataFrame:
+def match_on_grid(
+    rows: Blocks, probes: Blocks, matcher: Matcher, schema: StructType, cell: str | None = None
+) -> DataFrame:
     """Run the matcher once for each block of rows and each block of probes in the same cell."""
     nothing = to_arrow_schema(schema).empty_table()
 

@@ -73,7 +73,7 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def unseen(fresh: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a batch, one per key, whose key is not in a large table. The table is not shuffled for a small one."""
+    """The rows of a batch, one per key, whose key is not yet in a large table."""
     return fresh.join(matching(stored.select(*on), fresh.select(*on)), list(on), "left_anti")
 
 

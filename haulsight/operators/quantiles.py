@@ -32,7 +32,11 @@ def percentiles(rows: DataFrame, groups: Sequence[str], value: str, percent: int
 
 def _distribution(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with the numbers of equal, smaller and all values."""
-    counts = rows.dropna(subset=[value]).groupBy(*groups, F.col(value).alias("_value")).agg(F.count("*").alias("_equal"))
+    counts = (
+        rows.dropna(subset=[value])
+        .groupBy(*groups, F.col(value).alias("_value"))
+        .agg(F.count("*").alias("_equal"))
+    )
     return sum_before(with_group_total(counts, groups, _total="_equal"), groups, ["_value"], F.col("_equal"), "_below")
 
 

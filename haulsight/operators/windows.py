@@ -80,10 +80,11 @@ def _aggregate_before(
         return rows.withColumn(name, combine(F.lit(None), aggregate(value).over(_earlier(groups, order))))
     slice_id = F.struct(F.struct(*groups).alias("group"), F.spark_partition_id().alias("number"))
     sliced = materialize(rows.repartitionByRange(*groups, *order).withColumn("_slice", slice_id))
+    earlier_slices = _earlier(["_slice.group"], ["_slice.number"])
     carried = (
         sliced.groupBy("_slice")
         .agg(aggregate(value).alias("_whole"))
-        .select("_slice", aggregate(F.col("_whole")).over(_earlier(["_slice.group"], ["_slice.number"])).alias("_carry"))
+        .select("_slice", aggregate(F.col("_whole")).over(earlier_slices).alias("_carry"))
     )
     within = aggregate(value).over(_earlier(["_slice"], order))
     return sliced.join(carried, "_slice").withColumn(name, combine(F.col("_carry"), within)).drop("_slice", "_carry")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulsight.documents.labels import POLICY_PATTERN
 from haulsight.functions.money import MONEY, money_sum
+from haulsight.operators.joins import enrich
 from haulsight.plans import sql_parts as sql
 from haulsight.plans.workspace import new_store
 from haulsight.sources.dataset import Dataset
@@ -26,7 +27,8 @@ TABLE_SCAN_SQL = "FROM library_chunks"
 def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the warranty claims as a table of their own, replacing any earlier one, and read it back."""
     claim_rows = claims(Dataset(spark, data_dir)["service_records"])
-    return new_store(spark).replace("claims", claim_rows.select("service_id", "service_date", "fault_code", "service_amount"))
+    billed = claim_rows.select("service_id", "service_date", "fault_code", "service_amount")
+    return new_store(spark).replace("claims", billed)
 
 
 CREATE_TABLE_AS_SQL = f"WITH {sql.CLAIMS} SELECT service_id, service_date, fault_code, service_amount FROM claims"
@@ -64,7 +66,8 @@ SELECT service_id, chassis_number, service_amount, mileage FROM claims WHERE ser
 def filter_like(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged PDFs that are named like a policy. `%` matches any run of characters and `_` any one."""
     path = F.col("relative_path")
-    return Dataset(spark, data_dir)["staged_documents"].where(path.like(POLICY_PATTERN) & path.like("%.pdf")).select(path)
+    files = Dataset(spark, data_dir)["staged_documents"]
+    return files.select(path).where(path.like(POLICY_PATTERN) & path.like("%.pdf"))
 
 
 FILTER_LIKE_SQL = r"""
@@ -77,12 +80,15 @@ def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
     amount = F.col("service_amount")
     payer = F.when(F.col("customer_pay") == "Y", "CUSTOMER").when(is_claim(), "MANUFACTURER").otherwise("OTHER")
     bill_size = F.when(amount >= 5000, "LARGE").when(amount >= 1000, "MEDIUM").when(amount > 0, "SMALL")
-    return Dataset(spark, data_dir)["service_records"].select("service_id", payer.alias("payer"), bill_size.alias("bill_size"))
+    return Dataset(spark, data_dir)["service_records"].select(
+        "service_id", payer.alias("payer"), bill_size.alias("bill_size")
+    )
 
 
 CASE_WHEN_SQL = """
 SELECT service_id,
-    CASE WHEN customer_pay = 'Y' THEN 'CUSTOMER' WHEN service_type = 'WARRANTY' THEN 'MANUFACTURER' ELSE 'OTHER' END AS payer,
+    CASE WHEN customer_pay = 'Y' THEN 'CUSTOMER' WHEN service_type = 'WARRANTY' THEN 'MANUFACTURER'
+        ELSE 'OTHER' END AS payer,
     CASE WHEN service_amount >= 5000 THEN 'LARGE' WHEN service_amount >= 1000 THEN 'MEDIUM'
         WHEN service_amount > 0 THEN 'SMALL' END AS bill_size
 FROM service_records
@@ -126,9 +132,9 @@ NAMED_SUBQUERIES_SQL = _SALES_AND_CLAIMS_BY_YEAR.format(sales="vehicle_sales", s
 def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dealer row with its numbers of sales and service jobs, null where it has none."""
     data = Dataset(spark, data_dir)
-    sales = data["vehicle_sales"].groupBy(F.col("sales_dealer_id").alias("dealer_id")).agg(F.count("*").alias("sales"))
-    jobs = data["service_records"].groupBy(F.col("service_dealer_id").alias("dealer_id")).agg(F.count("*").alias("jobs"))
-    return data["dealers"].join(sales, "dealer_id", "left").join(jobs, "dealer_id", "left")
+    sales = data["vehicle_sales"].groupBy("sales_dealer_id").count().toDF("dealer_id", "sales")
+    jobs = data["service_records"].groupBy("service_dealer_id").count().toDF("dealer_id", "jobs")
+    return enrich(data["dealers"], [(sales, ["dealer_id"]), (jobs, ["dealer_id"])], "left")
 
 
 LEFT_JOIN_SQL = """
@@ -186,7 +192,9 @@ SELECT * EXCLUDE (sales_revenue, total_revenue) FROM (
 
 def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The library's chunks by document type, then model. Spark puts nulls first unless told otherwise."""
-    chunks = Dataset(spark, data_dir)["library_chunks"].select("document_type", "model_number", "relative_path", "chunk_index")
+    chunks = Dataset(spark, data_dir)["library_chunks"].select(
+        "document_type", "model_number", "relative_path", "chunk_index"
+    )
     return chunks.orderBy(*(F.asc_nulls_last(name) for name in chunks.columns))
 
 
@@ -199,7 +207,11 @@ def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten costliest warranty claims, found without sorting the table."""
     billed = claims(Dataset(spark, data_dir)["service_records"], "service_amount")
     ties = (F.asc_nulls_last(name) for name in ("service_id", "service_dealer_id"))
-    return billed.select("service_id", "service_dealer_id", "service_amount").orderBy(F.desc("service_amount"), *ties).limit(10)
+    return (
+        billed.select("service_id", "service_dealer_id", "service_amount")
+        .orderBy(F.desc("service_amount"), *ties)
+        .limit(10)
+    )
 
 
 TOP_K_SQL = f"""
@@ -212,7 +224,9 @@ ORDER BY service_amount DESC, service_id NULLS LAST, service_dealer_id NULLS LAS
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and service visits as one list of events. Columns bind by position and repeated rows stay."""
     data = Dataset(spark, data_dir)
-    sales = data["vehicle_sales"].select("chassis_number", F.col("sale_date").alias("event_date"), F.lit("SALE").alias("event"))
+    sales = data["vehicle_sales"].select(
+        "chassis_number", F.col("sale_date").alias("event_date"), F.lit("SALE").alias("event")
+    )
     return sales.union(data["service_records"].select("chassis_number", "service_date", "service_type"))
 
 
@@ -228,7 +242,9 @@ def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir)["vehicle_sales"].select("chassis_number", "sale_date", price)
 
 
-COALESCE_DEFAULT_SQL = "SELECT chassis_number, sale_date, ifnull(sale_price, 0)::DECIMAL(20, 2) AS price FROM vehicle_sales"
+COALESCE_DEFAULT_SQL = (
+    "SELECT chassis_number, sale_date, ifnull(sale_price, 0)::DECIMAL(20, 2) AS price FROM vehicle_sales"
+)
 
 
 def nullif_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +253,9 @@ def nullif_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir)["service_records"].select("service_id", per_mile.alias("cost_per_mile"))
 
 
-NULLIF_GUARD_SQL = "SELECT service_id, service_amount::DOUBLE / nullif(mileage, 0) AS cost_per_mile FROM service_records"
+NULLIF_GUARD_SQL = (
+    "SELECT service_id, service_amount::DOUBLE / nullif(mileage, 0) AS cost_per_mile FROM service_records"
+)
 
 
 def decimal_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +316,9 @@ STRING_LENGTH_SQL = "SELECT service_id, length(technician_notes)::INT AS note_le
 
 def object_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved question as the JSON request that would ask it."""
-    request = F.struct(F.col("query_text").alias("query"), F.lit(["chunk_text"]).alias("columns"), F.col("max_hits").alias("limit"))
+    request = F.struct(
+        F.col("query_text").alias("query"), F.lit(["chunk_text"]).alias("columns"), F.col("max_hits").alias("limit")
+    )
     as_json = F.to_json(request, {"ignoreNullFields": "false"})
     return Dataset(spark, data_dir)["search_queries"].select("query_id", as_json.alias("request_json"))
 
@@ -318,7 +338,8 @@ def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
 _PARSER_ANSWERS = "(SELECT *, if(json_valid(parser_output), parser_output, NULL)::JSON AS answer FROM parsed_documents)"
 
 PARSE_JSON_SQL = f"""
-SELECT relative_path, if(json_type(answer) = 'OBJECT', list_sort(json_keys(answer)), NULL) AS members FROM {_PARSER_ANSWERS}
+SELECT relative_path, if(json_type(answer) = 'OBJECT', list_sort(json_keys(answer)), NULL) AS members
+FROM {_PARSER_ANSWERS}
 """
 
 

@@ -16,7 +16,8 @@ def repeat_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 REPEAT_REPAIRS_SQL = f"""
 WITH {sql.CLAIMS},
 repairs AS (
-    SELECT chassis_number, fault_code, service_date, min(service_dealer_id) AS service_dealer_id FROM claims GROUP BY ALL
+    SELECT chassis_number, fault_code, service_date, min(service_dealer_id) AS service_dealer_id
+    FROM claims GROUP BY ALL
 )
 SELECT now.*, past.service_date AS previous_date, past.service_dealer_id AS previous_dealer_id,
     (now.service_date - past.service_date)::INT AS days_between,
@@ -156,7 +157,9 @@ SELECT model, fault_code, hit_rank, claim_count, key.*, score FROM ({sql.top_hit
 def fault_guide_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which claimed fault codes each model's guides cover, and what is spent on those they don't."""
     data = Dataset(spark, data_dir)
-    return guides.guide_coverage(data["library_chunks"], guides.claimed_faults(data["service_records"], data["vehicles"]))
+    return guides.guide_coverage(
+        data["library_chunks"], guides.claimed_faults(data["service_records"], data["vehicles"])
+    )
 
 
 FAULT_GUIDE_COVERAGE_SQL = f"""
@@ -189,4 +192,6 @@ FROM billed JOIN unsupported USING (model, fault_code, part_name) GROUP BY ALL
 def claim_policy_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim judged against the policy's terms and the guides, with the passages cited."""
     data = Dataset(spark, data_dir)
-    return compliance.judge_claims(data["service_records"], data["vehicles"], data["vehicle_sales"], data["library_chunks"])
+    return compliance.judge_claims(
+        data["service_records"], data["vehicles"], data["vehicle_sales"], data["library_chunks"]
+    )

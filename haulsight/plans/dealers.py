@@ -64,7 +64,8 @@ def region_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REGION_REVENUE_ROLLUP_SQL = f"""
 WITH {sql.REVENUE_FACTS}
-SELECT * EXCLUDE (maintenance_revenue, repair_revenue), {sql.percent("warranty_revenue", "total_revenue")} AS warranty_pct
+SELECT * EXCLUDE (maintenance_revenue, repair_revenue),
+    {sql.percent("warranty_revenue", "total_revenue")} AS warranty_pct
 FROM (
     SELECT CASE grouping(region, revenue_year) WHEN 0 THEN 'REGION_YEAR' WHEN 1 THEN 'REGION' ELSE 'ALL' END
             AS rollup_level,
@@ -101,7 +102,8 @@ def dealer_staffing_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 DEALER_STAFFING_RISK_SQL = f"""
 WITH {sql.DEALER_SHARES},
 staff AS (
-    SELECT technician_id, min(current_dealer_id) AS dealer_id, min(hire_date) AS hired, min(performance_rating) AS rating
+    SELECT technician_id, min(current_dealer_id) AS dealer_id, min(hire_date) AS hired,
+        min(performance_rating) AS rating
     FROM technicians WHERE technician_id IS NOT NULL GROUP BY ALL
 )
 SELECT dealer_id, warranty_pct, risk_flag, count(technician_id) AS technician_count, avg(rating) AS mean_rating,
@@ -169,7 +171,8 @@ WITH totals AS (
     SELECT sales_dealer_id, model, count(*) AS sale_count,
         {sql.total("sale_price")} AS sales_revenue, {sql.total("msrp")} AS list_value
     FROM vehicle_sales
-    JOIN (SELECT chassis_number, min(model) AS model, min(msrp) AS msrp FROM vehicles GROUP BY ALL) USING (chassis_number)
+    JOIN (SELECT chassis_number, min(model) AS model, min(msrp) AS msrp FROM vehicles GROUP BY ALL)
+        USING (chassis_number)
     WHERE sales_dealer_id IS NOT NULL AND sale_price > 0 AND msrp > 0 GROUP BY 1, 2
 )
 SELECT *, {sql.percent("list_value - sales_revenue", "list_value")} AS discount_pct,

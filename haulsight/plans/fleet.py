@@ -74,7 +74,8 @@ SELECT *, product(1 - first_claims / at_risk) OVER (PARTITION BY model ORDER BY
 """
 
 _VISITS = """visits AS (
-    SELECT *, struct_pack(service_date, service_id, service_dealer_id, service_type, fault_code, service_amount) AS visit,
+    SELECT *,
+        struct_pack(service_date, service_id, service_dealer_id, service_type, fault_code, service_amount) AS visit,
         row_number() OVER (
             PARTITION BY chassis_number
             ORDER BY service_date NULLS FIRST, service_id NULLS FIRST, service_dealer_id NULLS FIRST,
@@ -126,7 +127,8 @@ def service_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SERVICE_MART_BUILD_SQL = """
 WITH shops AS (
-    SELECT dealer_id AS service_dealer_id, min(dealer_name) AS dealer_name, min(region) AS region FROM dealers GROUP BY 1
+    SELECT dealer_id AS service_dealer_id, min(dealer_name) AS dealer_name, min(region) AS region
+    FROM dealers GROUP BY 1
 ),
 fleet AS (SELECT chassis_number, min(model) AS model, min(year) AS model_year FROM vehicles GROUP BY 1),
 staff AS (

@@ -118,5 +118,5 @@ def service_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warranty_audit_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From staged CSV files to five typed tables, verified counts and the ten dealers with the highest warranty share."""
+    """From staged CSV files to five typed tables, verified counts and the ten highest warranty shares."""
     return audit_warranty(spark, csv_stage(Dataset(spark, data_dir)).root, new_folder(spark, "store"))

@@ -32,7 +32,8 @@ def documentation_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOCUMENTATION_SEARCH_SQL = f"""
-WITH {sql.LIBRARY}, queries AS (SELECT 0 AS query_id, '{SAMPLE_QUESTION}' AS query_text, 3 AS max_hits), {sql.BM25_SCORES}
+WITH {sql.LIBRARY}, queries AS (SELECT 0 AS query_id, '{SAMPLE_QUESTION}' AS query_text, 3 AS max_hits),
+{sql.BM25_SCORES}
 SELECT hit_rank, entry.chunk_text, entry.document_title, entry.model_number FROM ({sql.top_hits("scored")})
 """
 
@@ -81,8 +82,10 @@ best_chunks AS (
 hits AS (SELECT query_id, hit_rank, key.*, score, matching_chunks FROM ({sql.top_hits("best_chunks")}))
 SELECT hits.*, earlier.chunk_text AS previous_text, later.chunk_text AS next_text
 FROM hits
-LEFT JOIN library_chunks earlier ON earlier.relative_path = hits.relative_path AND earlier.chunk_index = hits.chunk_index - 1
-LEFT JOIN library_chunks later ON later.relative_path = hits.relative_path AND later.chunk_index = hits.chunk_index + 1
+LEFT JOIN library_chunks earlier
+    ON earlier.relative_path = hits.relative_path AND earlier.chunk_index = hits.chunk_index - 1
+LEFT JOIN library_chunks later
+    ON later.relative_path = hits.relative_path AND later.chunk_index = hits.chunk_index + 1
 """
 
 
@@ -199,7 +202,8 @@ SEARCH_RESPONSE_SQL = f"""
 WITH {ANSWERED_REQUESTS},
 answers AS (
     SELECT request_id, list(key.relative_path || '#' || key.chunk_index ORDER BY hit_rank) AS found,
-        list(map(result_columns, [json_extract(to_json(entry), c) FOR c IN result_columns]) ORDER BY hit_rank) AS results
+        list(map(result_columns, [json_extract(to_json(entry), c) FOR c IN result_columns]) ORDER BY hit_rank)
+            AS results
     FROM hits GROUP BY request_id
 )
 SELECT request_id, coalesce(len(found), 0)::INT AS hit_count, coalesce(found, []) AS hit_keys,

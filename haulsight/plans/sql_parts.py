@@ -19,7 +19,8 @@ REVENUE_FACTS = """facts AS (
 PATH_LABELS = """relative_path,
     if(regexp_matches(relative_path, '(?s)WARRANTY.POLICY'), 'WARRANTY_POLICY', 'SERVICE_GUIDE') AS document_type,
     if(document_type = 'WARRANTY_POLICY', 'Warranty Policy',
-       relative_path.replace('_Service_Guide.pdf', '').replace('MODEL-', 'Model ') || ' Service Guide') AS document_title,
+       relative_path.replace('_Service_Guide.pdf', '').replace('MODEL-', 'Model ') || ' Service Guide')
+        AS document_title,
     [m FOR m IN ['T2000', 'T4000', 'T6000', 'T8000', 'T9000'] IF contains(relative_path, m)][1] AS model_number"""
 
 
@@ -65,7 +66,9 @@ shares AS (
     WHERE total_revenue > 0
 )"""
 
-LIBRARY = "entries AS (SELECT struct_pack(relative_path, chunk_index) AS key, chunk_text AS text, * FROM library_chunks)"
+LIBRARY = """entries AS (
+    SELECT struct_pack(relative_path, chunk_index) AS key, chunk_text AS text, * FROM library_chunks
+)"""
 
 # From `entries(key, text, ...)` and `queries(query_id, query_text, ...)` to `scored(query_id, key, score, entry)`.
 BM25_SCORES = f"""bags AS (SELECT key, {terms("text")} AS words FROM entries),

@@ -40,7 +40,8 @@ def best_in_blocks(
     def matcher(weight_block: pa.Table) -> partial:
         return partial(_best_in_block, weight_block, list(key), list(filters), one_per_document)
 
-    to_fill_cores = min(4 * postings.sparkSession.sparkContext.defaultParallelism, posting_count // _FEWEST_POSTINGS_PER_BLOCK)
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(4 * cores, posting_count // _FEWEST_POSTINGS_PER_BLOCK)
     entry_blocks = max(1, to_fill_cores, math.ceil(posting_count / POSTINGS_PER_BLOCK))
     question_blocks = max(1, math.ceil(weight_count / WEIGHTS_PER_BLOCK))
     columns = dict([*weights.select("question", "max_hits").dtypes, *postings.select(*key).dtypes, ("score", "double")])
@@ -52,7 +53,9 @@ def best_in_blocks(
     )
 
 
-def _best_in_block(weights: pa.Table, key: list[str], filters: list[str], one_per_document: bool, postings: pa.Table) -> pa.Table:
+def _best_in_block(
+    weights: pa.Table, key: list[str], filters: list[str], one_per_document: bool, postings: pa.Table
+) -> pa.Table:
     entry_of, first_postings = dense_ranks(postings.select(key))
     entries = postings.take(first_postings)
     _, contest_starts = dense_ranks(entries.select(key[:1] if one_per_document else key))
@@ -76,7 +79,9 @@ def _best_in_block(weights: pa.Table, key: list[str], filters: list[str], one_pe
         found_scores.append(scores[best])
     questions = weights.select(["question", "max_hits"]).take(np.concatenate(asking))
     keys = entries.select(key).take(np.concatenate(found))
-    return pa.table([*questions.columns, *keys.columns, np.concatenate(found_scores)], [*questions.column_names, *key, "score"])
+    return pa.table(
+        [*questions.columns, *keys.columns, np.concatenate(found_scores)], [*questions.column_names, *key, "score"]
+    )
 
 
 def _best_matches(scores: np.ndarray, contest_starts: np.ndarray, limit: int) -> np.ndarray:

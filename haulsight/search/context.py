@@ -16,7 +16,9 @@ def documents_with_context(index: SearchIndex, queries: DataFrame) -> DataFrame:
     The index's key must be a document and a position in it. Only the winning documents are examined further.
     """
     document, position = index.layout.key
-    hits = materialize(search(index, queries, one_per_document=True).join(queries.select("query_id", "query_text"), "query_id"))
+    hits = materialize(
+        search(index, queries, one_per_document=True).join(queries.select("query_id", "query_text"), "query_id")
+    )
     hit = ["query_id", "hit_rank"]
 
     sought = hits.select(*hit, document, F.explode(distinct_terms("query_text")).alias("term"))

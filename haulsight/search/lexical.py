@@ -35,7 +35,9 @@ def search(
     entry; beyond `max_repeated_matches` the same scores are therefore added up block by block instead.
     """
     key = index.layout.key
-    asked = with_hit_limit(queries).select("query_id", "max_hits", distinct_terms("query_text").alias("terms"), *filters)
+    asked = with_hit_limit(queries).select(
+        "query_id", "max_hits", distinct_terms("query_text").alias("terms"), *filters
+    )
     asked = asked.withColumn("question", F.md5(F.to_json(F.struct("terms", *filters))))
     question_terms = (
         asked.select("*", F.explode("terms").alias("term"))

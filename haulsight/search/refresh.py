@@ -40,7 +40,11 @@ def apply_changes(draft: Transaction, changes: DataFrame) -> None:
     layout, key = index.layout, list(index.layout.key)
     latest = materialize(latest_changes(changes, layout))
     if draft.has_rows(APPLIED_CHANGES):
-        applied = draft.read(APPLIED_CHANGES).withColumnRenamed("change_seq", "applied_seq").join(latest, key, "left_semi")
+        applied = (
+            draft.read(APPLIED_CHANGES)
+            .withColumnRenamed("change_seq", "applied_seq")
+            .join(latest, key, "left_semi")
+        )
         is_newer = F.col("applied_seq").isNull() | (F.col("change_seq") > F.col("applied_seq"))
         latest = materialize(latest.join(applied, key, "left").where(is_newer))
     draft.upsert(APPLIED_CHANGES, latest.select(*key, "change_seq"), key)
@@ -51,7 +55,9 @@ def apply_changes(draft: Transaction, changes: DataFrame) -> None:
 
 def latest_changes(changes: DataFrame, layout: IndexLayout) -> DataFrame:
     """Each key's change with the highest sequence."""
-    return first_per_group(changes.select("change_seq", "is_deleted", *layout.columns), layout.key, [F.desc("change_seq")])
+    return first_per_group(
+        changes.select("change_seq", "is_deleted", *layout.columns), layout.key, [F.desc("change_seq")]
+    )
 
 
 def source_after(source: DataFrame, changes: DataFrame, layout: IndexLayout) -> DataFrame:
@@ -64,7 +70,9 @@ def source_after(source: DataFrame, changes: DataFrame, layout: IndexLayout) ->
 def compare_versions(before: SearchIndex, after: SearchIndex) -> DataFrame:
     """Per key in either version: its `change_kind`, and the attributes and term counts that `after` holds."""
     layout, key = after.layout, list(after.layout.key)
-    counts = after.postings.groupBy(*key).agg(F.sum("frequency").alias("term_count"), F.count("*").alias("distinct_terms"))
+    counts = after.postings.groupBy(*key).agg(
+        F.sum("frequency").alias("term_count"), F.count("*").alias("distinct_terms")
+    )
     old, new = (index.entries.withColumn(layout.text, F.sha2(layout.text, 256)) for index in (before, after))
     return (
         _side_by_side(old, new, layout)
@@ -79,13 +87,18 @@ def _content(layout: IndexLayout) -> Column:
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, layout: IndexLayout) -> DataFrame:
-    key = list(layout.key)
-    return old.select(*key, _content(layout).alias("old")).join(new.select(*key, _content(layout).alias("new")), key, "full")
+    key, content = list(layout.key), _content(layout)
+    return old.select(*key, content.alias("old")).join(new.select(*key, content.alias("new")), key, "full")
 
 
 def _change_kind() -> Column:
     old, new = F.col("old"), F.col("new")
-    return F.when(old.eqNullSafe(new), UNCHANGED).when(old.isNull(), ADDED).when(new.isNull(), DELETED).otherwise(CHANGED)
+    return (
+        F.when(old.eqNullSafe(new), UNCHANGED)
+        .when(old.isNull(), ADDED)
+        .when(new.isNull(), DELETED)
+        .otherwise(CHANGED)
+    )
 
 
 def _rewrite(draft: Transaction, layout: IndexLayout, pairs: DataFrame) -> None:

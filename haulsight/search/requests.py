@@ -73,7 +73,9 @@ def respond(index: SearchIndex, parsed: DataFrame) -> DataFrame:
     """
     layout = index.layout
     accepted = parsed.where(is_ok()).select("request_id", "result_columns")
-    values = F.map_from_arrays(F.lit(layout.columns), F.array(*(F.col(name).cast("variant") for name in layout.columns)))
+    values = F.map_from_arrays(
+        F.lit(layout.columns), F.array(*(F.col(name).cast("variant") for name in layout.columns))
+    )
     result = F.map_from_arrays("result_columns", F.transform("result_columns", lambda name: values[name]))
     hit = F.struct("hit_rank", F.concat_ws("#", *layout.key).alias("key"), F.to_json(result).alias("json"))
     answers = (

@@ -73,13 +73,19 @@ class VectorIndex:
         return int(np.searchsorted(np.cumsum(np.sort(self.cell_sizes)), hits)) + 1
 
 
-def build_vector_index(store: Store, entries: DataFrame, key: Sequence[str], dimensions: int = DIMENSIONS) -> VectorIndex:
+def build_vector_index(
+    store: Store, entries: DataFrame, key: Sequence[str], dimensions: int = DIMENSIONS
+) -> VectorIndex:
     """Index every usable vector, replacing any vector index in the store. Only the centroids come from a sample."""
     usable = entries.where(is_usable("embedding", dimensions)).select(*key, "embedding")
     centroids = _learn_centroids(usable, dimensions)
     with store.transaction() as draft:
         placed = usable.withColumn("cell", _closest_cells(centroids, 1)[0])
-        sizes = draft.replace(VECTORS, placed.sortWithinPartitions("cell")).groupBy("cell").agg(F.count("*").alias("size"))
+        sizes = (
+            draft.replace(VECTORS, placed.sortWithinPartitions("cell"))
+            .groupBy("cell")
+            .agg(F.count("*").alias("size"))
+        )
         cells = pa.table({"cell": pa.array(range(len(centroids)), pa.int32()), "centroid": from_matrix(centroids)})
         draft.replace(CENTROIDS, store.spark.createDataFrame(cells).join(sizes, "cell", "left").fillna(0))
         draft.properties.update(vector_key=list(key), vector_cells_probed=math.ceil(math.sqrt(len(centroids))))
@@ -123,7 +129,9 @@ def _closest_cells(centroids: np.ndarray, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def closest_cells(vectors: pa.Array) -> pa.Array:
         units = unit_rows(to_matrix(vectors))
-        return from_matrix(np.vstack([closest(units[at : at + step]) for at in range(0, len(units), step)], dtype=np.int32))
+        return from_matrix(
+            np.vstack([closest(units[at : at + step]) for at in range(0, len(units), step)], dtype=np.int32)
+        )
 
     return closest_cells("embedding")
 

@@ -77,7 +77,8 @@ def first_fault(columns: Mapping[str, str]) -> Column:
     return F.expr(
         f"""CASE
             WHEN fields IS NULL THEN 'a quote is left open or misplaced, or the text is not UTF-8'
-            WHEN size(fields) != {len(columns)} THEN format_string('expected {len(columns)} fields, found %d', size(fields))
+            WHEN size(fields) != {len(columns)}
+                THEN format_string('expected {len(columns)} fields, found %d', size(fields))
             {misfits}
         END"""
     )

@@ -28,7 +28,9 @@ def maintain_index(
     return start_stream(changes, store, "maintain_index", apply_changes, target_lag / 2 if keep_running else None)
 
 
-def answer_requests(requests: DataFrame, index: SearchIndex, store: Store, every: timedelta | None = None) -> StreamingQuery:
+def answer_requests(
+    requests: DataFrame, index: SearchIndex, store: Store, every: timedelta | None = None
+) -> StreamingQuery:
     """Answer each distinct `request_id` once, however late it is repeated, and set rejected requests aside."""
 
     def answer(draft: Transaction, batch: DataFrame) -> None:

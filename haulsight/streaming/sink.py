@@ -40,7 +40,7 @@ def start_stream(
             draft.compact(COMPACT_FROM_FOLDERS)
             draft.properties[progress] = number
 
-    trigger = {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"} if every else {"availableNow": True}
+    trigger = {"processingTime": f"{every.total_seconds():.3f} seconds"} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/streams/{name}")

@@ -59,7 +59,8 @@ def judge_claims(service: DataFrame, vehicles: DataFrame, sales: DataFrame, chun
     judged = enrich(
         facts, [(terms, ["model", "warranty_type"]), (general_terms, ["warranty_type"]), _guide_checks(chunks, facts)]
     )
-    judged = judged.withColumn("cover", F.coalesce("cover", "general_cover")).withColumn("findings", _findings(policies))
+    judged = judged.withColumn("cover", F.coalesce("cover", "general_cover"))
+    judged = judged.withColumn("findings", _findings(policies))
     unknowns = (F.col(name).isNull() for name in ("cover", "sale_date", "service_date", "mileage"))
     verdict = (
         F.when(F.arrays_overlap("findings.finding", F.lit(list(BREACHES))), "NOT_COVERED")

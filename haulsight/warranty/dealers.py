@@ -31,7 +31,9 @@ OUTLIER_Z = 3.5
 
 def peer_outliers(shares: DataFrame, cutoff: float = OUTLIER_Z) -> DataFrame:
     """Rate each row of `dealer_shares` against the median of its region, in median absolute deviations."""
-    centred = with_group_median(shares.select("dealer_id", "region", "warranty_pct"), ["region"], "warranty_pct", "median")
+    centred = with_group_median(
+        shares.select("dealer_id", "region", "warranty_pct"), ["region"], "warranty_pct", "median"
+    )
     offset = F.col("warranty_pct") - F.col("median")
     scaled = with_group_median(centred.withColumn("distance", F.abs(offset)), ["region"], "distance", "mad")
     robust_z = MAD_TO_Z * ratio(offset, F.col("mad"))
@@ -77,7 +79,9 @@ def technician_profiles(service: DataFrame, technicians: DataFrame) -> DataFrame
             money_sum("service_amount", is_claim()).alias("claim_amount"),
         )
     )
-    levels = billing.groupBy(dealer, "claim_amount").agg(F.count("*").alias("tied"), F.sum("claim_amount").alias("billed"))
+    levels = billing.groupBy(dealer, "claim_amount").agg(
+        F.count("*").alias("tied"), F.sum("claim_amount").alias("billed")
+    )
     levels = with_group_total(levels, [dealer], dealer_amount="billed")
     standings = sum_before(levels, [dealer], [F.desc("claim_amount")], F.col("tied"), "ahead").select(
         dealer,

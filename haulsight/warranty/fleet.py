@@ -119,7 +119,9 @@ def service_mart(
 ) -> DataFrame:
     """Exactly one row per service record, with its dealer, vehicle, technician and latest earlier sale."""
     lookups = [
-        lookup(dealers.withColumnRenamed("dealer_id", "service_dealer_id"), "service_dealer_id", "dealer_name", "region"),
+        lookup(
+            dealers.withColumnRenamed("dealer_id", "service_dealer_id"), "service_dealer_id", "dealer_name", "region"
+        ),
         lookup(technicians, "technician_id", "certification_level", "performance_rating"),
         lookup(vehicles, "chassis_number", "model", "year"),
         latest_sales(service, sales),

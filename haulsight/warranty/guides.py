@@ -65,7 +65,9 @@ def unsupported_parts(service: DataFrame, vehicles: DataFrame, chunks: DataFrame
 def code_mentions(chunks: DataFrame, faults: DataFrame) -> DataFrame:
     """One row per `(model, fault_code)` in `faults` and guide chunk of that model with the code as a whole term."""
     codes = faults.select("model", "fault_code", F.lower("fault_code").alias("term")).distinct()
-    words = _guide_chunks(chunks).select("model", *_CHUNK, F.explode(F.array_distinct(terms("chunk_text"))).alias("term"))
+    words = _guide_chunks(chunks).select(
+        "model", *_CHUNK, F.explode(F.array_distinct(terms("chunk_text"))).alias("term")
+    )
     return skew_join(words, codes, ["model", "term"]).drop("term")
 
 
@@ -80,7 +82,8 @@ def part_support(chunks: DataFrame, billed: DataFrame) -> DataFrame:
     passages = materialize(code_mentions(chunks, wanted))
     first_passage = F.min(F.struct(*_CHUNK))
     covered = passages.groupBy(*fault).agg(first_passage.alias("on_fault"))
-    named = find_phrases(_guide_chunks(chunks).select(*_CHUNK, F.lower("chunk_text").alias("text")), "text", wanted, "part_name")
+    texts = _guide_chunks(chunks).select(*_CHUNK, F.lower("chunk_text").alias("text"))
+    named = find_phrases(texts, "text", wanted, "part_name")
     supported = passages.join(named, _CHUNK).groupBy(*fault, "part_name").agg(first_passage.alias("on_part"))
     return (
         wanted.join(covered, fault)

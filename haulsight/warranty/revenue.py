@@ -53,8 +53,8 @@ def risk_flag(pct: str, threshold: Decimal = RISK_THRESHOLD) -> Column:
 
 def with_risk(revenue: DataFrame, threshold: Decimal = RISK_THRESHOLD) -> DataFrame:
     """Keep the rows with positive total revenue, and add their `warranty_pct` and `risk_flag`."""
-    earning = revenue.where(F.col("total_revenue") > 0)
-    return earning.withColumn("warranty_pct", warranty_pct()).withColumn("risk_flag", risk_flag("warranty_pct", threshold))
+    earning = revenue.where(F.col("total_revenue") > 0).withColumn("warranty_pct", warranty_pct())
+    return earning.withColumn("risk_flag", risk_flag("warranty_pct", threshold))
 
 
 def revenue_by_dealer(sales: DataFrame, service: DataFrame) -> DataFrame:
@@ -116,5 +116,7 @@ def region_rollup(dealers: DataFrame, sales: DataFrame, service: DataFrame) -> D
             F.count_distinct("dealer_id").alias("dealer_count"),
             *(money_sum(name).alias(name) for name in amounts),
         )
-        .select("rollup_level", "region", "revenue_year", "dealer_count", *amounts, warranty_pct().alias("warranty_pct"))
+        .select(
+            "rollup_level", "region", "revenue_year", "dealer_count", *amounts, warranty_pct().alias("warranty_pct")
+        )
     )

@@ -17,8 +17,12 @@ TECHNICIANS = ["T1", "T1", "T2", "T3", "T4", "T5", "t1", "", None]
 MODELS = ["T2000", "T2000", "T4000", "t2000", None]
 FAULTS = ["P0420"] * 4 + ["p0420", "U1", "B2", " B2", "B-2", "", None]
 AMOUNTS = ["100.00"] * 5 + ["0", "-40.05", "0.01", "250.55", "999.99", "1234.56", None]
-PARTS = ["valve, pump", "Pump,VALVE , valve", "seal,pump,valve,hose,belt", " , ,", "", "o2 sensor,é", "a.c,\tseal", None]
-WORDS = ["the", "the", "the", "P0420", "valve", "Pump", "sensor", "test", "U1", "diagnostic", "Prüfung", "検査", "b2", "a.c"]
+PARTS = [
+    "valve, pump", "Pump,VALVE , valve", "seal,pump,valve,hose,belt", " , ,", "", "o2 sensor,é", "a.c,\tseal", None
+]
+WORDS = [
+    "the", "the", "the", "P0420", "valve", "Pump", "sensor", "test", "U1", "diagnostic", "Prüfung", "検査", "b2", "a.c"
+]
 NOTES = ["Replaced  the valve.", "replaced the\r\nVALVE. ", "replaced the valve", "pump test 🚚", " \t", "", None]
 NOON = datetime(2026, 1, 31, 12)
 
@@ -110,7 +114,9 @@ def _network(rng: random.Random) -> dict[str, list[dict]]:
     )
     one_note = {"service_type": "WARRANTY", "service_dealer_id": "D4", "fault_code": "U1"}
     return {
-        "dealers": _draw(rng, 24, dealer_id=[*DEALERS, "IDLE"], dealer_name=["A", 'B, "b"', None], region=["N", "n", None]),
+        "dealers": _draw(
+            rng, 24, dealer_id=[*DEALERS, "IDLE"], dealer_name=["A", 'B, "b"', None], region=["N", "n", None]
+        ),
         "vehicles": _draw(
             rng,
             60,
@@ -131,7 +137,12 @@ def _network(rng: random.Random) -> dict[str, list[dict]]:
             performance_rating=[1, 2, 5, None],
         ),
         "vehicle_sales": _draw(
-            rng, 90, chassis_number=CHASSIS, sales_dealer_id=DEALERS, sale_date=days, sale_price=[*AMOUNTS, "90005", "-90005"]
+            rng,
+            90,
+            chassis_number=CHASSIS,
+            sales_dealer_id=DEALERS,
+            sale_date=days,
+            sale_price=[*AMOUNTS, "90005", "-90005"],
         ),
         "service_records": service + [one_note] * 25,
     }
@@ -142,9 +153,15 @@ def _library(rng: random.Random) -> dict[str, list[dict]]:
     unusable = [None, [], [0.0] * 32, [1.0] * 31, *([odd] + [1.0] * 31 for odd in (None, math.nan, math.inf))]
     vectors = [*directions, *directions, [4 * x for x in directions[0]], *unusable]
     texts = [_prose(rng, rng.randint(1, 25)) for _ in range(20)] + ["", "--- ???"] + ["the valve test"] * 10
-    labels = {"document_type": ["SERVICE_GUIDE"] * 3 + ["WARRANTY_POLICY"], "document_title": ["A", "B"], "model_number": MODELS}
+    labels = {
+        "document_type": ["SERVICE_GUIDE"] * 3 + ["WARRANTY_POLICY"],
+        "document_title": ["A", "B"],
+        "model_number": MODELS,
+    }
     keys = [{"relative_path": path, "chunk_index": index} for path in PATHS for index in (0, 1, 2, 4, 10)]
-    chunks = [{**key, **row} for key, row in zip(keys[5:], _draw(rng, 50, **labels, chunk_text=texts, embedding=vectors))]
+    chunks = [
+        {**key, **row} for key, row in zip(keys[5:], _draw(rng, 50, **labels, chunk_text=texts, embedding=vectors))
+    ]
 
     changes = []
     for sequence, row in enumerate(_draw(rng, 60, **labels, chunk_text=[*texts, None])):
@@ -189,10 +206,22 @@ def _files(rng: random.Random) -> dict[str, list[dict]]:
         "x" * 1499 + "\n#" + " z" * 50,
         *["the valve test", "the valve test", " \n ", "", None],
     ]
-    answers = [json.dumps({"content": text, "metadata": {"pageCount": 2}}, ensure_ascii=bool(n % 2)) for n, text in enumerate(texts)]
-    answers += ['{"error": "locked"}', '{"content": 7}', '{"Content": "x"}', '{"a": {"content": "x"}}', '{"content": "cut', "[]", None]
+    answers = [
+        json.dumps({"content": text, "metadata": {"pageCount": 2}}, ensure_ascii=bool(n % 2))
+        for n, text in enumerate(texts)
+    ]
+    answers += [
+        '{"error": "locked"}',
+        '{"content": 7}',
+        '{"Content": "x"}',
+        '{"a": {"content": "x"}}',
+        '{"content": "cut',
+        "[]",
+        None,
+    ]
+    long_lines = texts[1].replace("検査", "x").split("\r\n")
     documents = [
-        pdf([page(("Guide", 16), "", "Test the (P0420) sensor \\ 90 °C"), page(*texts[1].replace("検査", "x").split("\r\n"))]),
+        pdf([page(("Guide", 16), "", "Test the (P0420) sensor \\ 90 °C"), page(*long_lines)]),
         pdf([page("The valve"), page(), page("test")], compress=True),
         pdf([page("Secret")], trailer=b"/Encrypt 9 0 R"),
         pdf([page("Cut short")])[:-10],
@@ -208,7 +237,8 @@ def _files(rng: random.Random) -> dict[str, list[dict]]:
         "a/sales.csv": "h\nC1,D1,2024-02-29,940.05\nC2,D2,,1\n",
         "a/vehicles.csv": "",
         "a/technicians.csv": "only a header\n",
-        "a/service.csv": 'h\n7,C1,D1,T1,2025-01-02,WARRANTY,59.945,"",\\n é,P1,,,N,5\n,,,,,,,,"\\N",,,,,\n9001,,,,,,,,,,,,,\n',
+        "a/service.csv": 'h\n7,C1,D1,T1,2025-01-02,WARRANTY,59.945,"",\\n é,P1,,,N,5\n'
+        ',,,,,,,,"\\N",,,,,\n9001,,,,,,,,,,,,,\n',
         "_b/service.csv": "h\n7,C2,,,,,,,,,,,,\n7,C3,,,,,,,,,,,,\n",
         "c/service.csv": "h\n8,,,,,,,,,,,,,\n8,,,,2025-02-30,,,,,,,,,\n",
         "c/SERVICE.CSV": "h\nignored",
@@ -217,14 +247,18 @@ def _files(rng: random.Random) -> dict[str, list[dict]]:
         "documents": [{"doc_id": number, "text": text} for number, text in enumerate(texts)],
         "benchmark": [
             {"item_id": number, "text": text}
-            for number, text in enumerate([texts[0][203:300], "the valve test", "the valve test", "The valve", "x", "", None])
+            for number, text in enumerate(
+                [texts[0][203:300], "the valve test", "the valve test", "The valve", "x", "", None]
+            )
         ],
         "parsed_documents": [
-            {"relative_path": f"{number}/{PATHS[number % 7]}", "parser_output": answer} for number, answer in enumerate(answers)
+            {"relative_path": f"{number}/{PATHS[number % 7]}", "parser_output": answer}
+            for number, answer in enumerate(answers)
         ]
         + [{"relative_path": path, "parser_output": answers[0]} for path in PATHS[7:]],
         "staged_documents": [
-            {"relative_path": path, "modified_at": NOON, "file_bytes": content} for path, content in zip(PATHS, documents)
+            {"relative_path": path, "modified_at": NOON, "file_bytes": content}
+            for path, content in zip(PATHS, documents)
         ],
         "staged_csv_files": [
             {"relative_path": path, "modified_at": NOON + timedelta(days=number % 2), "file_text": text}

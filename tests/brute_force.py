@@ -45,7 +45,9 @@ def csv_records(text: str) -> list[list[str | None] | None]:
 def typed_record(fields: list[str | None] | None, table: TableDefinition) -> dict | None:
     """The record's values by column, or None if it does not fit the table."""
     try:
-        return {name: _typed(text, kind) for (name, kind), text in zip(table.columns.items(), fields or [], strict=True)}
+        return {
+            name: _typed(text, kind) for (name, kind), text in zip(table.columns.items(), fields or [], strict=True)
+        }
     except ValueError:
         return None
 
@@ -84,7 +86,9 @@ def markdown_chunks(text: str | None) -> list[str]:
     chunks = []
     while text and len(text) > 1500:
         patterns = ("(?<=\n)#", "(?<=\n\n)", "(?<=\n)", "(?<= )")
-        last_cuts = [max((found.start() for found in re.finditer(pattern, text[:1500])), default=0) for pattern in patterns]
+        last_cuts = [
+            max((found.start() for found in re.finditer(pattern, text[:1500])), default=0) for pattern in patterns
+        ]
         cut = next((cut for cut in last_cuts if cut > 750), 1500)
         chunks.append(text[:cut])
         text = text[next((at + 1 for at in range(cut - 200, cut) if text[at] in " \n"), cut - 200) :]

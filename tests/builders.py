@@ -24,7 +24,9 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
             return Decimal(value)
         return date.fromisoformat(value) if isinstance(value, str) and pa.types.is_date(kind) else value
 
-    return pa.Table.from_pylist([{column: typed(column, value) for column, value in row.items()} for row in rows], schema)
+    return pa.Table.from_pylist(
+        [{column: typed(column, value) for column, value in row.items()} for row in rows], schema
+    )
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:

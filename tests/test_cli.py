@@ -17,7 +17,8 @@ def test_files_can_be_checked_loaded_audited_and_queried(spark, tmp_path, capsys
 
 
 def test_documents_can_be_indexed_and_searched(spark, tmp_path, capsys):
-    stage, store = write_files(tmp_path / "stage", {"T2000.pdf": pdf([page("Bleed the brakes")])}), str(tmp_path / "store")
+    stage = write_files(tmp_path / "stage", {"T2000.pdf": pdf([page("Bleed the brakes")])})
+    store = str(tmp_path / "store")
     main(["index", stage, store])
     main(["search", store, "brakes", "--limit", "1"])
     assert "Bleed the brakes" in capsys.readouterr().out
@@ -26,3 +27,8 @@ def test_documents_can_be_indexed_and_searched(spark, tmp_path, capsys):
 def test_a_query_can_be_written_to_parquet(spark, empty_dir, tmp_path):
     main(["query", "count_rows", empty_dir, "--output", str(tmp_path / "result")])
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(0,)])
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    main(["queries"])
+    assert "odometer_rollbacks              Visits at which" in capsys.readouterr().out

@@ -24,7 +24,8 @@ def read(request, spark, tmp_path, configure):
 
 
 def test_quoting_nulls_and_line_ends(read):
-    text = '"a\nheader",x\r\n"a ""b"", c",\\N\r\n"one\r\ntwo\n\nthree, and a line longer than any split",""\n,"\\N"\n 5" pipe ,C:\\new'
+    text = '"a\nheader",x\r\n"a ""b"", c",\\N\r\n'
+    text += '"one\r\ntwo\n\nthree, and a line longer than any split",""\n,"\\N"\n 5" pipe ,C:\\new'
     assert_rows(
         read({"_in [box]/é%20+.csv": text}),
         [
@@ -47,7 +48,9 @@ def test_random_text_is_cut_like_a_sequential_reader_cuts_it(read):
     rng = random.Random(1)
     pieces = ['"', '"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "a", "bc", "\\N", "é", " "]
     files = {f"{number}.csv": "".join(rng.choices(pieces, k=rng.randint(0, 120))) for number in range(30)}
-    expected = [(name, number, fields) for name, text in files.items() for number, fields in enumerate(csv_records(text), 1)]
+    expected = [
+        (name, number, fields) for name, text in files.items() for number, fields in enumerate(csv_records(text), 1)
+    ]
     assert_rows(read(files), expected)
 
 
@@ -64,10 +67,19 @@ def test_a_very_long_quoted_field_is_kept_whole(spark, tmp_path):
         ("bigint", {"2147483648": 2**31}, ["9223372036854775808", "12k"]),
         (
             "decimal(10,2)",
-            {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), ".5": Decimal("0.5"), "99999999.994": Decimal("99999999.99")},
+            {
+                "1.005": Decimal("1.01"),
+                "-1.005": Decimal("-1.01"),
+                ".5": Decimal("0.5"),
+                "99999999.994": Decimal("99999999.99"),
+            },
             ["99999999.995", "1e2", "n/a", "1,5", "."],
         ),
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024", "2024-02-29 10:00", "0000-01-01"]),
+        (
+            "date",
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2023-02-29", "2024-2-9", "2024", "2024-02-29 10:00", "0000-01-01"],
+        ),
         ("varchar(2)", {"🚚🚚": "🚚🚚", "": ""}, ["abc", "ab "]),
     ],
 )

@@ -24,7 +24,9 @@ def folder(request):
 @pytest.fixture
 def texts(folder):
     files = table_rows(folder, "staged_documents")
-    return {file["relative_path"]: pdf_text(file["file_bytes"]) for file in files if file["relative_path"].endswith(".pdf")}
+    return {
+        file["relative_path"]: pdf_text(file["file_bytes"]) for file in files if file["relative_path"].endswith(".pdf")
+    }
 
 
 def _files(spark, **contents):
@@ -55,7 +57,9 @@ def test_all_ways_to_show_a_string_are_read():
         b"% (a comment) Tj\n/F1 9.5 Tf (nested (brackets) \\(\\n\\101\\\n) Tj <48 69 2> Tj [(k]) -20 <65> (rn)] TJ "
         b"(next) ' /Span << /Alt (unseen) >> BDC BI /W 1 ID (pixels) Tj EI 1 2 (last) \""
     )
-    assert read_pdf(pdf([content])) == [[(text, 9.5) for text in ("nested (brackets) (\nA", "Hi ", "k]ern", "next", "last")]]
+    assert read_pdf(pdf([content])) == [
+        [(text, 9.5) for text in ("nested (brackets) (\nA", "Hi ", "k]ern", "next", "last")]
+    ]
 
 
 # These files are corrupted on purpose.
@@ -82,7 +86,10 @@ def test_another_reader_can_be_plugged_in_and_may_fail(spark):
         return [[(str(1 // len(content)), 10.0)]]
 
     extracted = extract_text(_files(spark, good=b"x", bad=b""), reader)
-    assert_rows(extracted.selectExpr("relative_path", "extracted_text", "error IS NULL"), [("good", "1", True), ("bad", None, False)])
+    assert_rows(
+        extracted.selectExpr("relative_path", "extracted_text", "error IS NULL"),
+        [("good", "1", True), ("bad", None, False)],
+    )
 
 
 def test_staged_text_is_extracted(spark, folder, texts):
@@ -91,13 +98,17 @@ def test_staged_text_is_extracted(spark, folder, texts):
 
 
 def test_files_of_any_name_can_be_extracted(spark, folder):
-    expected = [(file["relative_path"], pdf_text(file["file_bytes"])) for file in table_rows(folder, "staged_documents")]
+    expected = [
+        (file["relative_path"], pdf_text(file["file_bytes"])) for file in table_rows(folder, "staged_documents")
+    ]
     assert_rows(documents.document_extract(spark, folder).drop("error"), expected)
 
 
 def test_layout_becomes_markdown(spark):
     first = page(("Guide", 16), "", ("Limits", 12), "Item    Limit", "a|b     5 kPa")
-    last = page("pump    7 kPa", "", "1. A step that is longer than all the headings.", "• a point", "Two  spaces are no table.")
+    last = page(
+        "pump    7 kPa", "", "1. A step that is longer than all the headings.", "• a point", "Two  spaces are no table."
+    )
     markdown = (
         "# Guide\n\n## Limits\n| Item | Limit |\n| --- | --- |\n| a\\|b | 5 kPa |\n| pump | 7 kPa |\n\n"
         "1. A step that is longer than all the headings.\n- a point\nTwo  spaces are no table."
@@ -111,7 +122,9 @@ def test_layout_becomes_markdown(spark):
 
 def test_markdown_keeps_every_word_in_order(spark, folder, texts):
     result = documents.document_layout_extract(spark, folder).collect()
-    assert {row.relative_path: words(row.markdown) for row in result} == {path: words(text) for path, text in texts.items()}
+    assert {row.relative_path: words(row.markdown) for row in result} == {
+        path: words(text) for path, text in texts.items()
+    }
 
 
 def test_only_a_content_string_in_valid_json_counts(spark):
@@ -122,7 +135,9 @@ def test_only_a_content_string_in_valid_json_counts(spark):
         '{"content": "a", "pages": NaN}': None,
         '{"content": ["a"]}': None,
     }
-    rows = table(spark, "parsed_documents", [{"relative_path": f"{text}.pdf", "parser_output": text} for text in answers])
+    rows = table(
+        spark, "parsed_documents", [{"relative_path": f"{text}.pdf", "parser_output": text} for text in answers]
+    )
     extracted = text_from_parser(rows).select("relative_path", "extracted_text")
     assert_rows(extracted, [(f"{answer}.pdf", text) for answer, text in answers.items()])
 
@@ -150,7 +165,9 @@ def test_chunks_cover_the_text_within_size_and_overlap(text, size, data):
     spans = list(chunk_spans(text, MARKDOWN_BOUNDARIES, size, overlap))
     assert (spans[0][0], spans[-1][1]) == (0, len(text))
     assert all(0 < end - start <= size for start, end in spans)
-    assert all(start < next_start and 0 <= end - next_start <= overlap for (start, end), (next_start, _) in pairwise(spans))
+    assert all(
+        start < next_start and 0 <= end - next_start <= overlap for (start, end), (next_start, _) in pairwise(spans)
+    )
 
 
 def test_the_overlap_must_be_smaller_than_the_size(spark):
@@ -165,9 +182,14 @@ def test_staged_files_answer_the_question(spark, folder, texts):
 
 
 def test_a_rerun_replaces_the_library(spark, store, tmp_path):
-    stage = write_files(tmp_path / "stage", {"MODEL-T2000_Service_Guide.pdf": pdf([page("oxygen sensor")]), "bad.pdf": b""})
+    stage = write_files(
+        tmp_path / "stage", {"MODEL-T2000_Service_Guide.pdf": pdf([page("oxygen sensor")]), "bad.pdf": b""}
+    )
     for _ in range(2):
-        assert_rows(search_staged_documents(spark, stage, store.root), [(1, "oxygen sensor", "Model T2000 Service Guide", "T2000")])
+        assert_rows(
+            search_staged_documents(spark, stage, store.root),
+            [(1, "oxygen sensor", "Model T2000 Service Guide", "T2000")],
+        )
         assert store.read(CHUNKED_TEXT).count() == 1
 
 

@@ -35,7 +35,9 @@ def test_service_files_load_with_every_value_intact(spark, folder, files):
 
 
 def test_all_tables_are_counted(spark, folder, files):
-    assert_rows(loading.load_staged_tables(spark, folder), [(table.name, len(loaded_rows(files, table))) for table in TABLES])
+    assert_rows(
+        loading.load_staged_tables(spark, folder), [(table.name, len(loaded_rows(files, table))) for table in TABLES]
+    )
 
 
 def test_validation_finds_each_bad_record(spark, folder, files):
@@ -52,12 +54,17 @@ def test_files_can_be_scanned_in_place_or_copied_in(spark, data_dir):
     files = table_rows(data_dir, "staged_csv_files")
     sound = [tuple(row.values()) for _, of, rows in staged_tables(files) if of is TECHNICIANS for row in rows if row]
     assert_rows(loading.csv_scan(spark, data_dir).where("fault IS NULL").select(*TECHNICIANS.columns), sound)
-    assert_rows(loading.copy_into(spark, data_dir).select(*SALES.columns), [row.values() for _, row in loaded_rows(files, SALES)])
+    assert_rows(
+        loading.copy_into(spark, data_dir).select(*SALES.columns),
+        [row.values() for _, row in loaded_rows(files, SALES)],
+    )
 
 
 def test_the_audit_ranks_what_was_loaded(spark, folder, files, tmp_path):
     loaded = {name: [row for _, row in loaded_rows(files, table)] for name, table in TYPED_TABLES.items()}
-    assert_matches_sql(loading.warranty_audit_from_files(spark, folder), DEALER_WARRANTY_RISK_SQL, write_dataset(tmp_path, loaded))
+    assert_matches_sql(
+        loading.warranty_audit_from_files(spark, folder), DEALER_WARRANTY_RISK_SQL, write_dataset(tmp_path, loaded)
+    )
 
 
 def test_three_runs_load_each_file_once(spark, folder, files):
@@ -91,7 +98,9 @@ def test_the_stream_loads_the_same_files(spark, folder, files):
             days = [row["service_date"] for row in rows if row["service_date"]]
             amount = sum(row["service_amount"] or 0 for row in rows)
             notes = sum(len(row["technician_notes"] or "") for row in rows)
-            expected.append((file["relative_path"], len(rows), amount, min(days, default=None), max(days, default=None), notes))
+            expected.append(
+                (file["relative_path"], len(rows), amount, min(days, default=None), max(days, default=None), notes)
+            )
     assert_rows(streams.load_file_stream(spark, folder), expected)
 
 
@@ -144,7 +153,9 @@ def test_a_merge_is_atomic_and_repeatable(spark, store):
         merge_records(store, DEALERS, incoming)
     assert_rows(store.read(DEALERS.name), before)
     for _ in range(2):
-        assert_rows(merge_records(store, DEALERS, incoming), [("a", "last", None, "UPDATED"), (None, "no key", None, "KEPT")])
+        assert_rows(
+            merge_records(store, DEALERS, incoming), [("a", "last", None, "UPDATED"), (None, "no key", None, "KEPT")]
+        )
     assert_rows(store.read("DEALERS_unkeyed").select("dealer_name"), [("aside",)])
 
 

@@ -37,9 +37,14 @@ def _with_later_rows_changed(service, **values):
 def test_denials_are_predicted_on_later_claims(data, data_dir, store):
     scores = DenialModel().train_and_score(store, data["service_records"])
     later = "FROM service_records WHERE service_type = 'WARRANTY' AND service_date >= '2025-01-01'"
-    assert_rows(scores.drop("denial_probability"), rows_of(run_sql(f"SELECT service_id, service_date, claim_status {later}", data_dir)))
+    assert_rows(
+        scores.drop("denial_probability"),
+        rows_of(run_sql(f"SELECT service_id, service_date, claim_status {later}", data_dir)),
+    )
     scored = scores.toPandas()
-    denied, approved = (scored.denial_probability[scored.claim_status == status].to_numpy() for status in ("DENIED", "APPROVED"))
+    denied, approved = (
+        scored.denial_probability[scored.claim_status == status].to_numpy() for status in ("DENIED", "APPROVED")
+    )
     area = (denied[:, None] > approved).mean()
     assert scored.denial_probability.between(0, 1).all() and area >= 0.75
     assert store.snapshot().properties["claim_denial_quality"]["area_under_roc"] == pytest.approx(area, abs=0.005)
@@ -48,7 +53,9 @@ def test_denials_are_predicted_on_later_claims(data, data_dir, store):
 def test_costs_are_predicted_far_better_than_by_the_median(data, data_dir, store):
     scored = CostModel(data["vehicles"]).train_and_score(store, data["service_records"]).toPandas()
     priced = "FROM service_records WHERE service_type = 'WARRANTY' AND service_amount > 0 AND service_date"
-    median = statistics.median(row[0] for row in rows_of(run_sql(f"SELECT service_amount {priced} < '2025-01-01'", data_dir)))
+    median = statistics.median(
+        row[0] for row in rows_of(run_sql(f"SELECT service_amount {priced} < '2025-01-01'", data_dir))
+    )
     amounts = scored.service_amount.astype(float)
     assert len(scored) == run_sql(f"{priced} >= '2025-01-01'", data_dir).num_rows
     assert (amounts - scored.expected_amount).abs().mean() <= 0.7 * (amounts - float(median)).abs().mean()
@@ -58,7 +65,9 @@ def test_fault_codes_are_read_from_notes_in_any_case(data, store):
     scored = FaultCodeModel().train_and_score(store, data["service_records"])
     coded = scored.dropna(subset=["fault_code"]).toPandas()
     assert (coded.fault_code.str.upper() == coded.predicted_code).mean() >= 0.65
-    shouted = data["service_records"].where("service_date >= '2025-01-01'").withColumn("technician_notes", F.upper("technician_notes"))
+    shouted = data["service_records"].where("service_date >= '2025-01-01'").withColumn(
+        "technician_notes", F.upper("technician_notes")
+    )
     assert_rows(FaultCodeModel().score(store, shouted), rows_of(scored))
 
 
@@ -70,7 +79,9 @@ def test_outcomes_of_scored_claims_do_not_leak_and_stored_models_score_alike(spa
         outcomes["service_amount"] = F.col("service_amount") * 3
     service = data["service_records"]
     expected = rows_of(model.train_and_score(store, service).select(model.prediction))
-    assert_rows(model.train_and_score(store, _with_later_rows_changed(service, **outcomes)).select(model.prediction), expected)
+    assert_rows(
+        model.train_and_score(store, _with_later_rows_changed(service, **outcomes)).select(model.prediction), expected
+    )
     rescored = model.score(Store(spark, store.root), service.where("service_date >= '2025-01-01'"))
     assert_rows(rescored.select(model.prediction), expected)
 
@@ -79,7 +90,11 @@ def test_outcomes_of_scored_claims_do_not_leak_and_stored_models_score_alike(spa
 def test_models_cope_with_next_to_no_training_data(spark, store, history):
     past = claim(service_date="2024-01-01", claim_status="APPROVED", fault_code="p1", technician_notes="42")
     earlier = [{**past, "service_amount": "50"}, {**past, "service_amount": "200", "claim_status": "DENIED"}][:history]
-    service = table(spark, "service_records", [*earlier, claim(service_date="2025-01-01", service_amount="9", technician_notes="new")])
+    service = table(
+        spark,
+        "service_records",
+        [*earlier, claim(service_date="2025-01-01", service_amount="9", technician_notes="new")],
+    )
     trained = (DenialModel(), CostModel(table(spark, "vehicles", [])), FaultCodeModel())
     probability, amount, code = (model.train_and_score(store, service).first()[model.prediction] for model in trained)
     assert 0 <= probability <= 1 and 0 < amount <= 200 and code == ("P1" if history else None)
@@ -102,8 +117,12 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(data, store):
 
 def test_a_short_history_is_forecast_as_its_mean_with_empty_months(spark, store):
     vehicles = table(spark, "vehicles", [{"chassis_number": name, "model": name} for name in ("old", "old", "new")])
-    spent = [("old", "2024-10-31", "300"), ("old", "2025-02-01", "7"), ("old", "2026-01-01", "9"), ("new", "2025-01-01", "1")]
-    service = table(spark, "service_records", [claim(chassis_number=c, service_date=d, service_amount=a) for c, d, a in spent])
+    spent = [
+        ("old", "2024-10-31", "300"), ("old", "2025-02-01", "7"), ("old", "2026-01-01", "9"), ("new", "2025-01-01", "1")
+    ]
+    service = table(
+        spark, "service_records", [claim(chassis_number=c, service_date=d, service_amount=a) for c, d, a in spent]
+    )
     expected = [("old", date(2025, month, 1), 7 if month == 2 else 0, 100.0) for month in range(1, 13)]
     assert_rows(forecast_cost(store, service, vehicles), expected)
 
@@ -119,14 +138,20 @@ def test_segments_are_tight_and_their_features_exact(spark, data_dir):
     dealers = segments.toPandas()
     points = (dealers[list(FEATURES)] - dealers[list(FEATURES)].mean()) / dealers[list(FEATURES)].std()
     own = ((points - points.groupby(dealers.segment).transform("mean")) ** 2).sum(axis=1)
-    closest = ((points.to_numpy()[:, None] - points.groupby(dealers.segment).mean().to_numpy()) ** 2).sum(axis=2).min(axis=1)
+    closest = (
+        ((points.to_numpy()[:, None] - points.groupby(dealers.segment).mean().to_numpy()) ** 2)
+        .sum(axis=2)
+        .min(axis=1)
+    )
     assert set(dealers.segment) == {0, 1, 2, 3}
     assert (own <= closest + 1e-9).mean() >= 0.95 and own.sum() <= 0.6 * (points**2).to_numpy().sum()
 
 
 @pytest.mark.parametrize("amounts, sizes", [([], []), (["1", "1"], [2]), (["1", "1", "5"], [1, 2])])
 def test_equal_dealers_share_a_segment(spark, amounts, sizes):
-    service = table(spark, "service_records", [claim(service_dealer_id=str(n), service_amount=a) for n, a in enumerate(amounts)])
+    service = table(
+        spark, "service_records", [claim(service_dealer_id=str(n), service_amount=a) for n, a in enumerate(amounts)]
+    )
     assert_rows(segment_dealers(service).groupBy("segment").count().drop("segment"), zip(sizes))
 
 
@@ -152,8 +177,15 @@ def test_the_stored_model_encodes_new_text(spark, store):
 
 def test_planted_oddities_get_the_highest_anomaly_scores(spark):
     def ordinary(number, **changes):
-        people = {"service_dealer_id": f"D{number % 3}", "technician_id": f"T{number % 3}", "chassis_number": f"C{number}"}
-        work = {"fault_code": "P1", "parts_replaced": "pump", "technician_notes": f"note {number}", "service_date": "2024-06-01"}
+        people = {
+            "service_dealer_id": f"D{number % 3}", "technician_id": f"T{number % 3}", "chassis_number": f"C{number}"
+        }
+        work = {
+            "fault_code": "P1",
+            "parts_replaced": "pump",
+            "technician_notes": f"note {number}",
+            "service_date": "2024-06-01",
+        }
         return claim(**{"service_id": number, "service_amount": str(500 + number), **people, **work, **changes})
 
     odd = {
@@ -163,7 +195,9 @@ def test_planted_oddities_get_the_highest_anomaly_scores(spark):
         "timing": [ordinary(103)],
         "billing": [ordinary(104), ordinary(104, service_id=107)],
     }
-    service = table(spark, "service_records", [*map(ordinary, range(100)), *(row for rows in odd.values() for row in rows)])
+    service = table(
+        spark, "service_records", [*map(ordinary, range(100)), *(row for rows in odd.values() for row in rows)]
+    )
     sales = table(spark, "vehicle_sales", [{"chassis_number": "C103", "sale_date": "2024-07-01"}])
     scores = anomaly_scores(service, table(spark, "vehicles", []), sales, table(spark, "technicians", [])).collect()
     assert len(scores) == 108

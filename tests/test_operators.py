@@ -55,7 +55,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, configure, l
 
 
 def test_as_of_takes_the_latest_row_not_after_the_day(stored):
-    history = stored([("a", 2, "x"), ("a", 5, None), ("b", 1, "y"), ("a", None, "z")], "key string, day int, seller string")
+    history = stored(
+        [("a", 2, "x"), ("a", 5, None), ("b", 1, "y"), ("a", None, "z")], "key string, day int, seller string"
+    )
     events = stored([("a", day) for day in (1, 2, 2, 4, 9, None)] + [("c", 3), (None, 3)], "key string, day int")
     assert_rows(latest_as_of(events, history, "key", "day"), [("a", 2, "x"), ("a", 4, "x"), ("a", 9, None)])
 
@@ -94,7 +96,9 @@ def test_top_rows_within_and_beyond_sparks_group_limit(stored, skewed_rows, conf
 
 
 def test_medians_and_percentiles_are_exact(stored, skewed_rows, any_plans):
-    amounts = [(key, Decimal(value) / 100) for key, _, value in skewed_rows] + [("two", Decimal("0.01")), ("two", Decimal(0))]
+    amounts = (
+        [(key, Decimal(value) / 100) for key, _, value in skewed_rows] + [("two", Decimal("0.01")), ("two", Decimal(0))]
+    )
     groups = {key: sorted(amount for other, amount in amounts if other == key) for key, _ in amounts}
     rows = stored([*amounts, ("two", None)], "key string, amount decimal(10,2)")
     assert_rows(
@@ -109,7 +113,9 @@ def test_medians_and_percentiles_are_exact(stored, skewed_rows, any_plans):
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(stored):
     chain = random.Random(3).sample(range(200), 200)
-    edges = [*pairwise(chain), *((599, leaf) for leaf in range(500, 599)), (900, 901), (901, 902), (902, 900), (950, 950)]
+    edges = [
+        *pairwise(chain), *((599, leaf) for leaf in range(500, 599)), (900, 901), (901, 902), (902, 900), (950, 950)
+    ]
     expected = [(node, first) for first, last in ((0, 199), (500, 599), (900, 902)) for node in range(first, last + 1)]
     assert_rows(connected_components(stored(edges, "source int, target int")), expected)
 
@@ -138,13 +144,19 @@ def test_every_row_meets_every_probe_once_in_small_blocks(spark, any_plans):
 
         return match
 
-    met = match_in_blocks(spark.range(30), spark.range(7), matcher, StructType.fromDDL("row long, probe long"), block_bytes=20)
+    met = match_in_blocks(
+        spark.range(30), spark.range(7), matcher, StructType.fromDDL("row long, probe long"), block_bytes=20
+    )
     assert_rows(met, [(row, probe) for row in range(30) for probe in range(7)])
 
 
 @pytest.mark.parametrize("phrases", [["a.c", "bc", "bc", "abc abc", "🚚", "B", "", None], [""], []])
 def test_phrases_are_found_verbatim(stored, any_plans, phrases):
     texts = ["abc abc", "a.c 🚚", "", None]
-    found = find_phrases(stored(enumerate(texts), "id int, text string"), "text", stored(zip(phrases), "phrase string"), "phrase")
-    pairs = {(number, text, phrase) for number, text in enumerate(texts) for phrase in phrases if None not in (text, phrase)}
+    found = find_phrases(
+        stored(enumerate(texts), "id int, text string"), "text", stored(zip(phrases), "phrase string"), "phrase"
+    )
+    pairs = {
+        (number, text, phrase) for number, text in enumerate(texts) for phrase in phrases if None not in (text, phrase)
+    }
     assert_rows(found, [(number, phrase) for number, text, phrase in pairs if phrase in text])

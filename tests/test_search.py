@@ -27,7 +27,9 @@ def index(spark, store):
 
 
 def _changes(spark, *rows):
-    return table(spark, "chunk_changes", [{"change_seq": sequence, "is_deleted": False, **row} for sequence, row in rows])
+    return table(
+        spark, "chunk_changes", [{"change_seq": sequence, "is_deleted": False, **row} for sequence, row in rows]
+    )
 
 
 def test_a_later_session_can_search_the_stored_index(spark, store, index):
@@ -61,7 +63,9 @@ def test_both_ways_of_scoring_equal_brute_force(spark, store, monkeypatch, mode,
             ranking = [hit for hit in ranking if models[hit[0]] == "T2000"]
         if mode == "one per document":
             ranking = [hit for at, hit in enumerate(ranking) if all(key[0] != hit[0][0] for key, _ in ranking[:at])]
-        expected += [(query["query_id"], rank, *key, score) for rank, (key, score) in enumerate(ranking[: query["max_hits"]], 1)]
+        expected += [
+            (query["query_id"], rank, *key, score) for rank, (key, score) in enumerate(ranking[: query["max_hits"]], 1)
+        ]
 
     rows = table(spark, "library_chunks", [chunk(*key, text, model_number=models[key]) for key, text in texts.items()])
     options = {"plain": {}, "filtered": {"filters": ["model_number"]}, "one per document": {"one_per_document": True}}
@@ -85,7 +89,9 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, awkward_dir, stor
     rebuilt = build_index(Store(spark, str(tmp_path / "rebuilt")), source)
     build_index(store, data["library_chunks"])
     for _ in range(2):
-        refreshed = refresh_from_changes(store, data["chunk_changes"]) if by == "changes" else refresh_from_source(store, source)
+        refreshed = refresh_from_changes(
+            store, data["chunk_changes"]
+        ) if by == "changes" else refresh_from_source(store, source)
         assert_same_index(refreshed, rebuilt)
     assert_rows(search(refreshed, data["search_queries"]), rows_of(search(rebuilt, data["search_queries"])))
 
@@ -94,7 +100,9 @@ def test_unchanged_text_is_not_indexed_again(spark, store, index):
     before = store.snapshot().folders()
     relabelled = {**LIBRARY[0], "document_title": "New title"}
     refreshed = refresh_from_changes(store, _changes(spark, (1, relabelled), (2, chunk("a.pdf", 1, "valve"))))
-    written = [f"{store.root}/data/{name}" for name in store.snapshot().folders() - before if name.startswith(f"{POSTINGS}-0")]
+    written = [
+        f"{store.root}/data/{name}" for name in store.snapshot().folders() - before if name.startswith(f"{POSTINGS}-0")
+    ]
     assert_rows(spark.read.parquet(*written).select("term"), [("valve",)])
     assert_rows(ask(refreshed, "sensor pump", ["document_title"]), [(1, "New title")])
 
@@ -102,7 +110,9 @@ def test_unchanged_text_is_not_indexed_again(spark, store, index):
 def test_a_late_change_neither_overwrites_nor_revives(spark, store, index):
     deletion = {"relative_path": "a.pdf", "chunk_index": 0, "is_deleted": True}
     refresh_from_changes(store, _changes(spark, (8, deletion), (9, chunk("a.pdf", 1, "new"))))
-    refreshed = refresh_from_changes(store, _changes(spark, (1, chunk("a.pdf", 0, "late")), (2, chunk("a.pdf", 1, "late"))))
+    refreshed = refresh_from_changes(
+        store, _changes(spark, (1, chunk("a.pdf", 0, "late")), (2, chunk("a.pdf", 1, "late")))
+    )
     assert_rows(refreshed.entries.select("chunk_text"), [("new",), ("???",)])
 
 
@@ -114,7 +124,11 @@ def test_a_stopped_refresh_leaves_the_earlier_index(spark, store, index):
 
 def _directions(rows, key):
     vectors = {key(row): np.array(row["embedding"] or [], float) for row in rows}
-    usable = {name: vector for name, vector in vectors.items() if len(vector) == 32 and np.isfinite(vector).all() and vector.any()}
+    usable = {
+        name: vector
+        for name, vector in vectors.items()
+        if len(vector) == 32 and np.isfinite(vector).all() and vector.any()
+    }
     return {name: vector / np.linalg.norm(vector) for name, vector in usable.items()}
 
 
@@ -134,8 +148,12 @@ def test_approximate_hits_are_nearly_always_the_closest(spark, request, folder):
 @pytest.mark.parametrize("size", [0, 1, 7, 120])
 def test_probing_every_cell_of_a_reopened_index_is_exact(spark, store, large_plans, size):
     rng = np.random.default_rng(6)
-    chunks = table(spark, "library_chunks", [chunk("a.pdf", at, "", embedding=rng.normal(size=32).tolist()) for at in range(size)])
-    queries = table(spark, "search_queries", [{"query_id": 1, "max_hits": 10, "embedding": rng.normal(size=32).tolist()}])
+    chunks = table(
+        spark, "library_chunks", [chunk("a.pdf", at, "", embedding=rng.normal(size=32).tolist()) for at in range(size)]
+    )
+    queries = table(
+        spark, "search_queries", [{"query_id": 1, "max_hits": 10, "embedding": rng.normal(size=32).tolist()}]
+    )
     build_vector_index(store, chunks, CHUNK_LAYOUT.key)
     exact = rows_of(nearest(chunks, queries, CHUNK_LAYOUT.key))
     assert len(exact) == min(size, 10)

@@ -86,7 +86,9 @@ def test_repair_episodes(store, shuffled, awkward_dir):
 def test_a_late_visit_joins_two_episodes_across_compactions(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr("haulsight.streaming.sink.COMPACT_FROM_FOLDERS", 2)
     feed = Feed(spark, tmp_path, "service_records")
-    for days, episodes in ((["01-01", "01-31", "04-01", "04-02"], [(2,), (2,)]), (["03-02"], [(5,)]), (["03-02"], [(5,)])):
+    for days, episodes in (
+        (["01-01", "01-31", "04-01", "04-02"], [(2,), (2,)]), (["03-02"], [(5,)]), (["03-02"], [(5,)])
+    ):
         feed.send(*(claim(chassis_number="C", service_date=f"2025-{day}") for day in days))
         warranty.track_repair_episodes(feed.stream, store).awaitTermination()
         assert_rows(store.read(warranty.REPAIR_EPISODES).select("visit_days"), episodes)
@@ -114,7 +116,9 @@ def test_a_running_stream_picks_up_changes_on_its_own(spark, store, tmp_path):
 
 def test_requests_are_answered_once(spark, store, shuffled, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
-    index, requests = build_index(Store(spark, str(tmp_path / "index")), data["library_chunks"]), shuffled("search_requests")
+    index, requests = (
+        build_index(Store(spark, str(tmp_path / "index")), data["library_chunks"]), shuffled("search_requests")
+    )
     run_with_stops(lambda: search.answer_requests(requests, index, store))
     assert_matches_sql(store.read(search.REQUEST_HITS), streams.SEARCH_REQUEST_STREAM_SQL, awkward_dir)
     rejected = parse_requests(data["search_requests"]).where("status != 'OK'").select("request_id", "status")

@@ -17,14 +17,28 @@ from tests.comparison import assert_rows, rows_of, run_sql, table_rows
 
 
 def test_the_flag_follows_the_rounded_share(spark):
-    sold = [("at 6", "940.05"), ("below", "900"), ("below", "40.06"), ("sales only", "5"), ("refunded", "-1"), ("unknown", "1")]
-    serviced = [("at 6", "59.95"), ("below", "50"), ("below", "9"), ("below", "0.94"), ("claims only", "1"), ("refunded", "1")]
-    uncounted = [{"service_dealer_id": "below", "service_type": kind, "service_amount": "99"} for kind in ("warranty", "RECALL", None)]
+    sold = [
+        ("at 6", "940.05"),
+        ("below", "900"),
+        ("below", "40.06"),
+        ("sales only", "5"),
+        ("refunded", "-1"),
+        ("unknown", "1"),
+    ]
+    serviced = [
+        ("at 6", "59.95"), ("below", "50"), ("below", "9"), ("below", "0.94"), ("claims only", "1"), ("refunded", "1")
+    ]
+    uncounted = [
+        {"service_dealer_id": "below", "service_type": kind, "service_amount": "99"}
+        for kind in ("warranty", "RECALL", None)
+    ]
     names = ["at 6", "below", "sales only", "claims only", "refunded", "idle"]
     books = (
         table(spark, "dealers", [{"dealer_id": name, "dealer_name": name} for name in names]),
         table(spark, "vehicle_sales", [{"sales_dealer_id": name, "sale_price": price} for name, price in sold]),
-        table(spark, "service_records", [claim(service_dealer_id=n, service_amount=a) for n, a in serviced] + uncounted),
+        table(
+            spark, "service_records", [claim(service_dealer_id=n, service_amount=a) for n, a in serviced] + uncounted
+        ),
     )
     assert rows_of(warranty_risk(*books).select("dealer_name", "total_revenue", "warranty_pct", "risk_flag")) == [
         ("claims only", 1, 100, "🚨 SUSPICIOUS"),
@@ -32,14 +46,20 @@ def test_the_flag_follows_the_rounded_share(spark):
         ("below", 1000, Decimal("5.99"), "Normal"),
         ("sales only", 5, 0, "Normal"),
     ]
-    assert rows_of(warranty_risk(*books, threshold=Decimal(50), limit=2).select("risk_flag")) == [("🚨 SUSPICIOUS",), ("Normal",)]
+    assert rows_of(warranty_risk(*books, threshold=Decimal(50), limit=2).select("risk_flag")) == [
+        ("🚨 SUSPICIOUS",), ("Normal",)
+    ]
 
 
 def test_percentages_are_rounded_exactly_once(spark):
     amounts = [("-59.95", "1000"), ("1", "3"), ("1", "0"), ("1", "-1"), ("5994999999999999.99", "100000000000000000")]
     rows = [(Decimal(part), Decimal(whole)) for part, whole in amounts]
-    result = spark.createDataFrame(rows, "part decimal(20,2), whole decimal(20,2)").select("*", percent(F.col("part"), F.col("whole")))
-    assert_rows(result, [(p, w, (100 * p / w).quantize(Decimal("0.01"), ROUND_HALF_UP) if w > 0 else None) for p, w in rows])
+    result = spark.createDataFrame(rows, "part decimal(20,2), whole decimal(20,2)").select(
+        "*", percent(F.col("part"), F.col("whole"))
+    )
+    assert_rows(
+        result, [(p, w, (100 * p / w).quantize(Decimal("0.01"), ROUND_HALF_UP) if w > 0 else None) for p, w in rows]
+    )
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
@@ -61,13 +81,16 @@ def test_small_vehicle_counts_are_exact(spark, request, folder):
     folder = request.getfixturevalue(folder)
     exact = """
         SELECT service_dealer_id, year(service_date), count(*), count(DISTINCT chassis_number) FROM service_records
-        WHERE chassis_number IS NOT NULL AND service_dealer_id IS NOT NULL AND service_date IS NOT NULL GROUP BY CUBE (1, 2)"""
+        WHERE chassis_number IS NOT NULL AND service_dealer_id IS NOT NULL AND service_date IS NOT NULL
+        GROUP BY CUBE (1, 2)"""
     assert_rows(vehicles_served_approx(spark, folder), rows_of(run_sql(exact, folder)))
 
 
 def test_large_vehicle_counts_are_close_and_ignore_repeats(spark):
     service = spark.range(120_000).selectExpr(
-        "string(id) AS chassis_number", "if(id < 10000, 'A', 'B') AS service_dealer_id", "date'2024-01-01' AS service_date"
+        "string(id) AS chassis_number",
+        "if(id < 10000, 'A', 'B') AS service_dealer_id",
+        "date'2024-01-01' AS service_date",
     )
     estimates = vehicles_served(service)
     assert all(row.vehicle_estimate == pytest.approx(row.record_count, rel=0.04) for row in estimates.collect())
@@ -112,12 +135,16 @@ def test_claims_are_judged_by_the_terms_in_the_library(spark):
         ({"mileage": 9_999_999}, "UNDETERMINED", []),
     ]
     judged = judge_claims(
-        table(spark, "service_records", [claim(service_id=number, **usual | case[0]) for number, case in enumerate(cases)]),
+        table(
+            spark, "service_records", [claim(service_id=number, **usual | case[0]) for number, case in enumerate(cases)]
+        ),
         table(spark, "vehicles", [{"chassis_number": chassis, "model": model} for chassis, model in fleet.items()]),
         table(spark, "vehicle_sales", [{"chassis_number": chassis, "sale_date": "2023-01-01"} for chassis in fleet]),
         table(spark, "library_chunks", library),
     )
-    assert [(row.verdict, row.findings) for row in judged.orderBy("service_id").collect()] == [case[1:] for case in cases]
+    assert [(row.verdict, row.findings) for row in judged.orderBy("service_id").collect()] == [
+        case[1:] for case in cases
+    ]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
