@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +60,7 @@ def ask(
     index: SearchIndex, question: str, columns: Sequence[str] = ANSWER_COLUMNS, limit: int = DEFAULT_HITS
 ) -> DataFrame:
     """The best passages for one question, as `hit_rank` and the chosen columns."""
-    query = index.spark.range(1, numPartitions=1).select(
-        F.col("id").alias("query_id"), F.lit(question).alias("query_text"), F.lit(limit).alias("max_hits")
-    )
+    query = index.spark.createDataFrame(pa.table({"query_id": [0], "query_text": [question], "max_hits": [limit]}))
     return index.describe(search(index, query), columns).select("hit_rank", *columns).orderBy("hit_rank")
 
 

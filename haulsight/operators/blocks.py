@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from haulsight.operators.joins import skew_join
 from haulsight.operators.sizing import broadcast_limit
 from haulsight.session import materialize
 
@@ -50,16 +51,22 @@ def match_in_blocks(
     probe_bytes = probes.agg(F.sum(_row_bytes(probes))).first()[0] or 0
     if probe_bytes <= broadcast_limit(probes):
         return _match_in_place(rows, probes.toArrow(), matcher, schema)
-    cell_of = F.col(cell) if cell else F.lit("all")
-
-    def block_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(cell_of.alias("_cell")).agg(F.ceil(F.sum(_row_bytes(side)) / block_bytes).alias(name))
-
-    def blocks(side: DataFrame, count: str) -> Blocks:
-        return Blocks(side.join(counts, cell_of == F.col("_cell")), side.columns, side.columns, F.col(count))
-
-    counts = materialize(block_counts(rows, "_row_blocks").join(block_counts(probes, "_probe_blocks"), "_cell"))
-    return match_on_grid(blocks(rows, "_row_blocks"), blocks(probes, "_probe_blocks"), matcher, schema, "_cell")
+    if cell is None:
+        sizes = (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0, probe_bytes)
+        row_count, probe_count = (F.lit(size // block_bytes + 1) for size in sizes)
+        grid_rows, grid_probes = rows, probes
+    else:
+        row_sizes, probe_sizes = (side.groupBy(cell).agg(F.sum(_row_bytes(side))) for side in (rows, probes))
+        sizes = materialize(row_sizes.join(probe_sizes, cell).toDF(cell, "_row_bytes", "_probe_bytes"))
+        row_count, probe_count = (F.ceil(F.col(name) / block_bytes) for name in sizes.columns[1:])
+        grid_rows, grid_probes = (skew_join(side, sizes, [cell]) for side in (rows, probes))
+    return match_on_grid(
+        Blocks(grid_rows, rows.columns, rows.columns, row_count),
+        Blocks(grid_probes, probes.columns, probes.columns, probe_count),
+        matcher,
+        schema,
+        cell,
+    )
 
 
 def match_on_grid(

@@ -1,14 +1,18 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from haulsight.operators.sizing import input_bytes, is_small, measured
+from haulsight.session import materialize
 
 MAX_HOT_KEYS = 1000
+MAX_PUSHED_VALUES = 500
 _SAMPLE_BYTES = 16 << 20
 
 Lookup = tuple[DataFrame, Sequence[str]]
@@ -61,15 +65,16 @@ def latest_as_of(events: DataFrame, history: DataFrame, key: str, day: str) -> D
 
 
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that have one of the distinct, non-null `keys` of a smaller batch.
+    """The rows of a table that match a row of `keys`, read with as little of a large table as possible.
 
-    The range of each key column is pushed down to the scan, so files of other times or ids are skipped.
+    The values of the first key column are pushed down to the scan if they are few, and otherwise the range of
+    every key column, so that Parquet skips the files and pages that cannot match.
     """
-    ranged = [field.name for field in keys.schema if isinstance(field.dataType, AtomicType)]
-    extremes = keys.agg(*(F.array(F.min(name), F.max(name)) for name in ranged)).first()
-    for name, (low, high) in zip(ranged, extremes):
-        stored = stored.where(F.col(name).between(low, high))
-    return stored.join(keys, keys.columns, "left_semi")
+    keys = keys.distinct()
+    if not is_small(stored):
+        keys = materialize(keys)
+        stored = stored.where(_covering_filter(keys))
+    return skew_join(stored, keys, keys.columns, "left_semi")
 
 
 def unseen(fresh: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -77,6 +82,15 @@ def unseen(fresh: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     return fresh.join(matching(stored.select(*on), fresh.select(*on)), list(on), "left_anti")
 
 
+def _covering_filter(keys: DataFrame) -> Column:
+    plain = [field.name for field in keys.schema if isinstance(field.dataType, AtomicType)]
+    few = [row[0] for row in keys.select(plain[0]).distinct().take(MAX_PUSHED_VALUES + 1)]
+    if len(few) <= MAX_PUSHED_VALUES:
+        return F.col(plain[0]).isin(few)
+    extremes = keys.agg(*(F.array(F.min(name), F.max(name)) for name in plain)).first()
+    return reduce(and_, (F.col(name).between(low, high) for name, (low, high) in zip(plain, extremes)))
+
+
 def _task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -8,9 +8,11 @@ from haulsight.models.denial import DenialModel
 from haulsight.models.fault_codes import FaultCodeModel
 from haulsight.models.forecast import forecast_cost
 from haulsight.models.segments import segment_dealers
-from haulsight.models.text_vectors import learn_text_vectors
-from haulsight.plans.workspace import new_store
+from haulsight.models.text_vectors import encode, learn_text_vectors
+from haulsight.plans.workspace import library_index, new_store
+from haulsight.search.hybrid import hybrid_search
 from haulsight.search.index import CHUNK_LAYOUT
+from haulsight.session import materialize
 from haulsight.sources.dataset import Dataset
 
 
@@ -47,6 +49,14 @@ def chunk_vectors_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_text_vectors(new_store(spark), chunks, CHUNK_LAYOUT.key, CHUNK_LAYOUT.text)
 
 
+def search_learned_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best passages for every saved question by words and by learned meaning, with no outside vectors."""
+    data, store = Dataset(spark, data_dir), new_store(spark)
+    vectors = learn_text_vectors(store, data["library_chunks"], CHUNK_LAYOUT.key, CHUNK_LAYOUT.text)
+    questions = materialize(data["search_queries"].withColumn("embedding", encode(store.snapshot(), "query_text")))
+    return hybrid_search(library_index(data), vectors.withColumnRenamed("text_vector", "embedding"), questions)
+
+
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every claim is in amount, parts, notes, timing, billing, technician and dealer."""
     data = Dataset(spark, data_dir)

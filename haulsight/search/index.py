@@ -1,9 +1,10 @@
 """A stored inverted index over one text column.
 
-An index is two tables in a store. `entries` holds each row's key, attributes and text; `postings` holds one row
-per entry and distinct term. Postings are written where their entries were read, sorted by term within each file:
-building needs no shuffle, a common term is spread over all files, and Parquet's statistics let a search skip to
-its terms.
+An index is two tables in a store. `entries` holds each row's key, attributes and text, with the text's digest and
+length so that a refresh never has to read stored text. `postings` holds one row per entry and distinct term.
+
+Both are written where the rows were read, each file sorted by key or by term. So building needs no shuffle, a
+common term is spread over all files, and Parquet's page statistics let a search skip to its terms and its hits.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,15 +15,13 @@ from pyspark.sql import functions as F
 
 from haulsight.documents.labels import LABELS
 from haulsight.functions.text import terms
-from haulsight.operators.joins import skew_join
-from haulsight.operators.sizing import is_small, measured, spread
-from haulsight.session import materialize
+from haulsight.operators.joins import matching, skew_join
+from haulsight.operators.sizing import is_small, spread
+from haulsight.session import materialize, run_together
 from haulsight.sources.store import Snapshot, Store, Transaction
 
 ENTRIES, POSTINGS = "index_entries", "index_postings"
 
-_MAX_PUSHED_TERMS = 100
-
 
 @dataclass(frozen=True)
 class IndexLayout:
@@ -36,6 +35,10 @@ class IndexLayout:
     def columns(self) -> list[str]:
         return [*self.key, *self.attributes, self.text]
 
+    @property
+    def text_digest(self) -> Column:
+        return F.unhex(F.sha2(self.text, 256)).alias("text_digest")
+
 
 CHUNK_LAYOUT = IndexLayout(key=("relative_path", "chunk_index"), text="chunk_text", attributes=LABELS)
 
@@ -47,7 +50,7 @@ class SearchIndex:
         self.spark = snapshot.spark
         self.entries = snapshot.read(ENTRIES)
         self.postings = snapshot.read(POSTINGS)
-        self.layout = IndexLayout(**snapshot.properties["index_layout"])
+        self.layout = _layout(snapshot)
         self.entry_count = snapshot.properties["index_entry_count"]
         self.term_count = snapshot.properties["index_term_count"]
 
@@ -60,24 +63,18 @@ class SearchIndex:
         )
 
     def postings_of(self, wanted: DataFrame) -> DataFrame:
-        """The postings of the values in `wanted.term`. A short list of terms is pushed down to the scan."""
-        vocabulary = wanted.select("term").distinct()
-        if not is_small(self.postings):
-            few = [row.term for row in vocabulary.take(_MAX_PUSHED_TERMS + 1)]
-            if len(few) <= _MAX_PUSHED_TERMS:
-                return self.postings.where(F.col("term").isin(few))
-        return skew_join(self.postings, vocabulary, ["term"], "left_semi")
+        """The postings of the values in `wanted.term`."""
+        return matching(self.postings, wanted.select("term"))
 
     def describe(self, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add the entries' text or attributes to hits."""
+        """Add the entries' text or attributes to rows that have the index's key."""
         if unknown := set(columns) - set(self.layout.columns):
             raise ValueError(f"the index has no column {sorted(unknown)}; it has {self.layout.columns}")
         key = list(self.layout.key)
-        details = self.entries.select(*key, *(name for name in columns if name not in key))
+        details = self.entries.select(*dict.fromkeys([*key, *columns]))
         if not is_small(details):
-            # Fetch each hit entry once, so that a few hits never cause the whole library to be shuffled.
             hits = materialize(hits)
-            details = details.join(measured(hits.select(*key).distinct()), key, "left_semi")
+            details = matching(details, hits.select(*key))
         return skew_join(hits, details, key)
 
 
@@ -91,39 +88,35 @@ def build_index(store: Store, rows: DataFrame, layout: IndexLayout = CHUNK_LAYOU
 
 def reset_index(draft: Transaction, layout: IndexLayout, column_types: Mapping[str, str]) -> None:
     """Start an empty index."""
-    draft.create(ENTRIES, {name: column_types[name] for name in layout.columns})
-    key = {name: column_types[name] for name in layout.key}
-    draft.create(POSTINGS, {"term": "string", **key, "frequency": "int", "entry_length": "int"})
+    key, columns = ({name: column_types[name] for name in names} for names in (layout.key, layout.columns))
+    draft.create(ENTRIES, {**columns, "text_digest": "binary", "entry_length": "int"}, sorted_by=layout.key)
+    draft.create(POSTINGS, {"term": "string", **key, "frequency": "int", "entry_length": "int"}, sorted_by=["term"])
     draft.properties.update(index_layout=asdict(layout), index_entry_count=0, index_term_count=0)
 
 
 def extend_index(draft: Transaction, rows: DataFrame) -> None:
     """Add rows with new keys. Nothing that is already indexed is read."""
-    layout = IndexLayout(**draft.properties["index_layout"])
-    entries = draft.append(ENTRIES, rows.select(*layout.columns))
-    postings = add_postings(draft, entries, layout)
-    additions = entries.selectExpr("1 AS entries", "0 AS terms").union(postings.selectExpr("0", "frequency"))
-    adjust_totals(draft, *additions.agg(F.sum("entries"), F.sum("terms")).fillna(0).first())
-
+    entries = add_entries(draft, rows)
+    run_together(draft.spark, [lambda: add_postings(draft, entries), lambda: count_entries(draft, entries, +1)])
 
-def add_postings(draft: Transaction, entries: DataFrame, layout: IndexLayout) -> DataFrame:
-    return draft.append(POSTINGS, _postings(entries, layout))
 
+def add_entries(draft: Transaction, rows: DataFrame) -> DataFrame:
+    """Append rows to `entries` only, and return them as stored."""
+    layout = _layout(draft)
+    entries = spread(rows.select(*layout.columns))
+    length = F.size(terms(layout.text)).alias("entry_length")
+    return draft.append(ENTRIES, entries.select("*", layout.text_digest, length))
 
-def adjust_totals(draft: Transaction, entry_change: int, term_change: int) -> None:
-    """Keep the totals that scoring needs, so that no search has to scan the index for them."""
-    draft.properties["index_entry_count"] += entry_change
-    draft.properties["index_term_count"] += term_change
 
-
-def _postings(entries: DataFrame, layout: IndexLayout) -> DataFrame:
-    """`(term, key, frequency, entry_length)`. Terms are counted within each row, as runs in its sorted terms."""
+def add_postings(draft: Transaction, entries: DataFrame) -> None:
+    """Append the entries' postings. Terms are counted within each row, as the runs in its sorted terms."""
+    layout = _layout(draft)
     words, ends = F.col("words"), F.col("run_ends")
 
     def ends_run(position: Column) -> Column:
         return ~F.get(words, position - 1).eqNullSafe(F.get(words, position))
 
-    return (
+    postings = (
         spread(entries.select(*layout.key, layout.text))
         .select(*layout.key, F.sort_array(terms(layout.text)).alias("words"))
         .withColumn("run_ends", F.filter(F.sequence(F.lit(1), F.size(words)), ends_run))
@@ -135,5 +128,16 @@ def _postings(entries: DataFrame, layout: IndexLayout) -> DataFrame:
             (F.col("end") - F.coalesce(F.get(ends, F.col("run") - 1), F.lit(0))).alias("frequency"),
             F.size(words).alias("entry_length"),
         )
-        .sortWithinPartitions("term")
     )
+    draft.append(POSTINGS, postings)
+
+
+def count_entries(draft: Transaction, entries: DataFrame, sign: int) -> None:
+    """Add entries to the totals that scoring needs, or take them off, so that no search has to scan for those."""
+    count, length = entries.agg(F.count("*"), F.sum("entry_length")).first()
+    draft.properties["index_entry_count"] += sign * count
+    draft.properties["index_term_count"] += sign * (length or 0)
+
+
+def _layout(snapshot: Snapshot) -> IndexLayout:
+    return IndexLayout(**snapshot.properties["index_layout"])

@@ -55,7 +55,7 @@ def search(
     else:
         scores = best_in_blocks(postings, work.postings, weights, work.weights, key, filters, one_per_document)
     best = keep_best(scores, "question", "score", key, max(work.depth, 1), one_per_document).drop("max_hits")
-    hits = skew_join(asked, best, ["question"]).where(F.col("hit_rank") <= F.col("max_hits"))
+    hits = skew_join(asked, materialize(best), ["question"]).where(F.col("hit_rank") <= F.col("max_hits"))
     return hits.select("query_id", "hit_rank", *key, "score")
 
 

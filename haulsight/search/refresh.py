@@ -1,13 +1,11 @@
 """Bringing a stored index up to date, so that it equals a rebuild while only the changed entries are written."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.text import terms
+from haulsight.operators.joins import matching
 from haulsight.operators.windows import first_per_group
-from haulsight.search.index import ENTRIES, POSTINGS, IndexLayout, SearchIndex, add_postings, adjust_totals
+from haulsight.search.index import ENTRIES, POSTINGS, IndexLayout, SearchIndex, add_entries, add_postings, count_entries
 from haulsight.session import materialize, run_together
 from haulsight.sources.store import Store, Transaction
 
@@ -23,10 +21,17 @@ def refresh_from_changes(store: Store, changes: DataFrame) -> SearchIndex:
 
 
 def refresh_from_source(store: Store, source: DataFrame) -> SearchIndex:
-    """Make the index hold exactly the rows of `source`, for sources that have no change feed."""
+    """Make the index hold exactly the rows of `source`, for sources that have no change feed.
+
+    The two are compared by digest, so only the text of changed rows is shuffled.
+    """
     with store.transaction() as draft:
         index = SearchIndex(draft)
-        _rewrite(draft, index.layout, _side_by_side(index.entries, source, index.layout))
+        layout, key = index.layout, list(index.layout.key)
+        pairs = _side_by_side(index.entries, source.select(*key, *layout.attributes, layout.text_digest), layout)
+        differing = materialize(pairs.where(_change_kind() != UNCHANGED))
+        texts = matching(source.select(*key, layout.text), differing.select(*key))
+        _rewrite(draft, layout, differing.join(texts, key, "left"))
     return SearchIndex(draft)
 
 
@@ -40,24 +45,19 @@ def apply_changes(draft: Transaction, changes: DataFrame) -> None:
     layout, key = index.layout, list(index.layout.key)
     latest = materialize(latest_changes(changes, layout))
     if draft.has_rows(APPLIED_CHANGES):
-        applied = (
-            draft.read(APPLIED_CHANGES)
-            .withColumnRenamed("change_seq", "applied_seq")
-            .join(latest, key, "left_semi")
-        )
-        is_newer = F.col("applied_seq").isNull() | (F.col("change_seq") > F.col("applied_seq"))
+        applied = matching(draft.read(APPLIED_CHANGES), latest.select(*key)).withColumnRenamed("change_seq", "applied")
+        is_newer = F.col("applied").isNull() | (F.col("change_seq") > F.col("applied"))
         latest = materialize(latest.join(applied, key, "left").where(is_newer))
     draft.upsert(APPLIED_CHANGES, latest.select(*key, "change_seq"), key)
-    old = index.entries.join(latest, key, "left_semi").select(*key, _content(layout).alias("old"))
-    new = latest.select(*key, F.when(~F.col("is_deleted"), _content(layout)).alias("new"))
-    _rewrite(draft, layout, new.join(old, key, "left"))
+    old = _old_side(matching(index.entries, latest.select(*key)), layout)
+    new = F.when(~F.col("is_deleted"), F.struct(*layout.attributes, layout.text_digest))
+    _rewrite(draft, layout, latest.select(*key, layout.text, new.alias("new")).join(old, key, "left"))
 
 
 def latest_changes(changes: DataFrame, layout: IndexLayout) -> DataFrame:
     """Each key's change with the highest sequence."""
-    return first_per_group(
-        changes.select("change_seq", "is_deleted", *layout.columns), layout.key, [F.desc("change_seq")]
-    )
+    relevant = changes.select("change_seq", "is_deleted", *layout.columns)
+    return first_per_group(relevant, layout.key, [F.desc("change_seq")])
 
 
 def source_after(source: DataFrame, changes: DataFrame, layout: IndexLayout) -> DataFrame:
@@ -73,49 +73,49 @@ def compare_versions(before: SearchIndex, after: SearchIndex) -> DataFrame:
     counts = after.postings.groupBy(*key).agg(
         F.sum("frequency").alias("term_count"), F.count("*").alias("distinct_terms")
     )
-    old, new = (index.entries.withColumn(layout.text, F.sha2(layout.text, 256)) for index in (before, after))
     return (
-        _side_by_side(old, new, layout)
+        _side_by_side(before.entries, after.entries, layout)
         .select(*key, _change_kind().alias("change_kind"), *(f"new.{name}" for name in layout.attributes))
         .join(counts, key, "left")
         .fillna(0, ["term_count", "distinct_terms"])
     )
 
 
-def _content(layout: IndexLayout) -> Column:
-    return F.struct(*layout.attributes, layout.text)
+def _old_side(entries: DataFrame, layout: IndexLayout) -> DataFrame:
+    return entries.select(*layout.key, F.struct(*layout.attributes, "text_digest").alias("old"), "entry_length")
 
 
-def _side_by_side(old: DataFrame, new: DataFrame, layout: IndexLayout) -> DataFrame:
-    key, content = list(layout.key), _content(layout)
-    return old.select(*key, content.alias("old")).join(new.select(*key, content.alias("new")), key, "full")
+def _side_by_side(entries: DataFrame, newer: DataFrame, layout: IndexLayout) -> DataFrame:
+    new_side = newer.select(*layout.key, F.struct(*layout.attributes, "text_digest").alias("new"))
+    return _old_side(entries, layout).join(new_side, list(layout.key), "full")
 
 
 def _change_kind() -> Column:
     old, new = F.col("old"), F.col("new")
-    return (
-        F.when(old.eqNullSafe(new), UNCHANGED)
-        .when(old.isNull(), ADDED)
-        .when(new.isNull(), DELETED)
-        .otherwise(CHANGED)
-    )
+    differing = F.when(old.isNull(), ADDED).when(new.isNull(), DELETED).otherwise(CHANGED)
+    return F.when(old.eqNullSafe(new), UNCHANGED).otherwise(differing)
 
 
 def _rewrite(draft: Transaction, layout: IndexLayout, pairs: DataFrame) -> None:
-    """Turn each key's `old` content into its `new` one. Text that stays the same keeps its postings."""
-    old, new = F.col("old"), F.col("new")
+    """Turn each key's `old` entry into its `new` one. Text that stays the same keeps its postings.
+
+    `pairs` has the key, the attributes and digest of both sides, the old `entry_length` and the new text.
+    """
     delta = materialize(pairs.where(_change_kind() != UNCHANGED))
-    entry_change = F.count(new) - F.count(old)
-    term_change = F.sum(F.size(terms(new[layout.text])) - F.size(terms(old[layout.text])))
-    changed, *totals = delta.agg(F.count("*"), entry_change, term_change).first()
-    if not changed:
+    if delta.isEmpty():
         return
-    adjust_totals(draft, *totals)
-    reworded = delta.where(~old[layout.text].eqNullSafe(new[layout.text]))
+    delta = delta.withColumn("is_reworded", ~F.col("old.text_digest").eqNullSafe(F.col("new.text_digest")))
+    leaving = delta.where(F.col("old").isNotNull())
+    arriving = delta.where(F.col("new").isNotNull()).select(*layout.key, "new.*", layout.text, "is_reworded")
+
+    def swap_entries() -> None:
+        count_entries(draft, leaving, -1)
+        count_entries(draft, add_entries(draft, arriving), +1)
+
     writes = [
-        partial(draft.delete, ENTRIES, delta.where(old.isNotNull()).select(*layout.key)),
-        partial(draft.append, ENTRIES, delta.where(new.isNotNull()).select(*layout.key, "new.*")),
-        partial(draft.delete, POSTINGS, reworded.where(old.isNotNull()).select(*layout.key)),
-        partial(add_postings, draft, reworded.select(*layout.key, "new.*"), layout),
+        swap_entries,
+        lambda: draft.delete(ENTRIES, leaving.select(*layout.key)),
+        lambda: draft.delete(POSTINGS, leaving.where("is_reworded").select(*layout.key)),
+        lambda: add_postings(draft, arriving.where("is_reworded")),
     ]
     run_together(draft.spark, writes)

@@ -36,7 +36,7 @@ def nearest(entries: DataFrame, queries: DataFrame, key: Sequence[str], dimensio
     usable = is_usable("embedding", dimensions)
     everywhere = F.lit(0).alias("cell")
     probes = with_hit_limit(queries).where(usable).select("query_id", "max_hits", "embedding", everywhere)
-    return _nearest_in_cells(entries.where(usable).select(*key, "embedding", everywhere), probes, key)
+    return _nearest_in_cells(entries.where(usable).select(*key, "embedding", everywhere), probes, key, None)
 
 
 class VectorIndex:
@@ -59,7 +59,7 @@ class VectorIndex:
             )
         )
         probed = [row.cell for row in probes.select("cell").distinct().take(MAX_CELLS)]
-        return _nearest_in_cells(self.vectors.where(F.col("cell").isin(probed)), probes, self.key)
+        return _nearest_in_cells(self.vectors.where(F.col("cell").isin(probed)), probes, self.key, "cell")
 
     def cells_for_recall(self, sample_queries: DataFrame, recall: float) -> int:
         """How many cells must be probed to find that share of the sample's true hits."""
@@ -136,7 +136,7 @@ def _closest_cells(centroids: np.ndarray, count: int) -> Column:
     return closest_cells("embedding")
 
 
-def _nearest_in_cells(vectors: DataFrame, probes: DataFrame, key: Sequence[str]) -> DataFrame:
+def _nearest_in_cells(vectors: DataFrame, probes: DataFrame, key: Sequence[str], grid_by: str | None) -> DataFrame:
     """Each query's best vectors among those that share a `cell` with one of its probes."""
 
     def matcher(probe_block: pa.Table) -> Callable[[pa.Table], pa.Table]:
@@ -160,7 +160,7 @@ def _nearest_in_cells(vectors: DataFrame, probes: DataFrame, key: Sequence[str])
         return match
 
     columns = dict([*probes.select("query_id", "max_hits").dtypes, *vectors.select(*key).dtypes, ("cosine", "double")])
-    candidates = match_in_blocks(vectors, probes, matcher, StructType.fromDDL(storage_schema(columns)), cell="cell")
+    candidates = match_in_blocks(vectors, probes, matcher, StructType.fromDDL(storage_schema(columns)), grid_by)
     hits = keep_best(candidates, "query_id", "cosine", key, deepest_limit(probes))
     return hits.select("query_id", "hit_rank", *key, "cosine")
 

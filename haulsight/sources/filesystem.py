@@ -53,3 +53,8 @@ class Folder:
     def remove_on_exit(self) -> None:
         """Like `remove`, but when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take its brackets and stars for a pattern."""
+    return "".join(f"\\{character}" if character in "\\[]{}*?" else character for character in path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from haulsight.operators.sizing import split_bytes, spread
 from haulsight.session import materialize
-from haulsight.sources.filesystem import Folder
+from haulsight.sources.filesystem import Folder, literal_path
 
 FILE_IDENTITY = ("relative_path", "size_bytes", "modified_at")
 
@@ -101,9 +101,8 @@ class Stage:
         return listed.repartition(tasks, "relative_path").mapInArrow(fetch, "relative_path string, content binary")
 
     def locate(self, relative_path: str = "") -> str:
-        """The address of a staged file for Spark's readers, which would take brackets and stars for a pattern."""
-        address = f"{unquote(self.uri)}/{relative_path}"
-        return "".join(f"\\{character}" if character in "\\[]{}*?" else character for character in address)
+        """The address of a staged file, or of the stage, for Spark's readers."""
+        return literal_path(f"{unquote(self.uri)}/{relative_path}")
 
     def relative_path(self, file_path: Column) -> Column:
         """The path below the stage for the URL-encoded `_metadata.file_path` of Spark's readers."""

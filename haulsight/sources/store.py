@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulsight.schemas import length_limit, no_rows, storage_schema
-from haulsight.sources.filesystem import Folder
+from haulsight.sources.filesystem import Folder, literal_path
 
 _WRITTEN_IN = "_written_in"
 
 
 @dataclass
 class _Table:
-    """A table's declared columns, its row folders, and folders of keys whose earlier rows no longer count."""
+    """A table's columns, the order within its files, its row folders, and folders of keys that have been deleted."""
 
     columns: dict[str, str]
+    sorted_by: list[str] = field(default_factory=list)
     row_folders: list[str] = field(default_factory=list)
     deletion_key: list[str] = field(default_factory=list)
     deletion_folders: list[str] = field(default_factory=list)
@@ -68,15 +69,19 @@ class Snapshot:
         stored = {**columns, _WRITTEN_IN: "int"}
         if not folders:
             return no_rows(self.spark, stored)
-        return self.spark.read.schema(storage_schema(stored)).parquet(*(f"{self.root}/data/{name}" for name in folders))
+        paths = (literal_path(f"{self.root}/data/{name}") for name in folders)
+        return self.spark.read.schema(storage_schema(stored)).parquet(*paths)
 
 
 class Transaction(Snapshot):
     """The next version of a store while it is being written. It reads its own writes."""
 
-    def create(self, name: str, columns: Mapping[str, str]) -> None:
-        """Create a table, or reset it to empty. The types and lengths in `columns` bind all later appends."""
-        self._tables[name] = _Table(dict(columns))
+    def create(self, name: str, columns: Mapping[str, str], sorted_by: Sequence[str] = ()) -> None:
+        """Create a table, or reset it to empty. The types and lengths in `columns` bind all later appends.
+
+        Each file is written in the order of `sorted_by`, which lets filters on those columns skip most of it.
+        """
+        self._tables[name] = _Table(dict(columns), list(sorted_by))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, columns included, and return them as stored."""
@@ -90,7 +95,7 @@ class Transaction(Snapshot):
         else:
             self.create(name, dict(rows.dtypes))
         table = self._tables[name]
-        folder = self._write(name, rows)
+        folder = self._write(name, rows, table.sorted_by)
         table.row_folders.append(folder)
         return self._scan([folder], table.columns).drop(_WRITTEN_IN)
 
@@ -119,14 +124,17 @@ class Transaction(Snapshot):
         """Rewrite every table that is spread over `min_folders` folders or more into one."""
         for name, table in list(self._tables.items()):
             if len(table.row_folders) + len(table.deletion_folders) >= min_folders:
-                self._tables[name] = _Table(table.columns, [self._write(name, self.read(name))])
+                rows = self.read(name)
+                self.create(name, table.columns, table.sorted_by)
+                self.append(name, rows)
 
     def marker(self) -> dict:
         return {"properties": self.properties, "tables": {name: asdict(t) for name, t in self._tables.items()}}
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> str:
         folder = f"{name.lower()}-{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn(_WRITTEN_IN, F.lit(self.version)).write.parquet(f"{self.root}/data/{folder}")
+        ordered = rows.sortWithinPartitions(*sorted_by) if sorted_by else rows
+        ordered.withColumn(_WRITTEN_IN, F.lit(self.version)).write.parquet(f"{self.root}/data/{folder}")
         return folder
 
 

@@ -1,8 +1,10 @@
 """Comparing query results with what DuckDB or plain Python says they should be."""
 
+import io
 import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*columns))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows, as often, in any order; doubles may differ by rounding noise."""
     actual, wanted = sorted(rows_of(result), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)

@@ -48,7 +48,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+    return Store(spark, str(tmp_path / "a store"))
 
 
 @pytest.fixture

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from haulsight.functions.vectors import is_usable, unit_rows
 from haulsight.models.anomalies import anomaly_scores
 from haulsight.models.cost import CostModel
 from haulsight.models.denial import DenialModel
@@ -175,6 +176,20 @@ def test_the_stored_model_encodes_new_text(spark, store):
     assert known == learned[0].text_vector and np.linalg.norm(unheard) == pytest.approx(1) and missing is None
 
 
+def test_learned_meaning_finds_passages_on_the_topic_of_the_question(spark, data, data_dir):
+    hits = models.search_learned_hybrid(spark, data_dir).where("lexical_rank IS NOT NULL")
+    # The tables' own vectors take no part in this search, so they are an independent judge of topic.
+    judged = (
+        hits.join(data["search_queries"].selectExpr("query_id", "embedding AS asked"), "query_id")
+        .join(data["library_chunks"], list(CHUNK_LAYOUT.key))
+        .where(is_usable("asked") & is_usable("embedding"))
+        .toPandas()
+    )
+    asked, found = (unit_rows(np.stack(judged[name])) for name in ("asked", "embedding"))
+    assert judged.vector_rank.notna().mean() > 0.9
+    assert (asked * found).sum(axis=1).mean() > (asked @ found.T).mean() + 0.3
+
+
 def test_planted_oddities_get_the_highest_anomaly_scores(spark):
     def ordinary(number, **changes):
         people = {

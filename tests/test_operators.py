@@ -62,7 +62,9 @@ def test_as_of_takes_the_latest_row_not_after_the_day(stored):
     assert_rows(latest_as_of(events, history, "key", "day"), [("a", 2, "x"), ("a", 4, "x"), ("a", 9, None)])
 
 
-def test_unseen_keeps_only_new_keys(stored):
+@pytest.mark.parametrize("pushed_values", [1, 10], ids=["by range", "by value"])
+def test_unseen_keeps_only_new_keys(stored, any_plans, monkeypatch, pushed_values):
+    monkeypatch.setattr("haulsight.operators.joins.MAX_PUSHED_VALUES", pushed_values)
     seen = stored([(1,), (2,), (2,), (9,)], "key int")
     assert_rows(unseen(stored([(2, "old"), (3, "new")], "key int, note string"), seen, ["key"]), [(3, "new")])
     assert_rows(unseen(stored([], "key int"), seen, ["key"]), [])

@@ -1,9 +1,11 @@
 """Every query that SQL can state gives DuckDB's answer, under the plans for small and for large inputs."""
 
+import re
+
 import pytest
 
 from haulsight.plans.catalog import QUERIES, SQL_STATEMENTS
-from tests.comparison import assert_matches_sql, rows_of, run_sql
+from tests.comparison import assert_matches_sql, plan_of, rows_of, run_sql
 
 
 @pytest.mark.parametrize("name", SQL_STATEMENTS)
@@ -13,7 +15,9 @@ def test_on_the_sample_tables(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", SQL_STATEMENTS)
 def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, large_plans, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL_STATEMENTS[name], awkward_dir)
+    result = QUERIES[name](spark, awkward_dir)
+    assert_matches_sql(result, SQL_STATEMENTS[name], awkward_dir)
+    assert not re.search("CartesianProduct|BroadcastExchange|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize(

@@ -90,3 +90,7 @@ def test_only_the_working_tables_of_a_block_end_with_it(spark):
         inside = materialize(outside).inputFiles()
     assert inside and not any(Path(urlsplit(path).path).exists() for path in inside)
     assert outside.count() == 3
+
+
+def test_a_root_may_look_like_a_pattern(spark, tmp_path, pairs):
+    assert_rows(Store(spark, str(tmp_path / "[2026] {a}*")).replace("t", pairs(("a", 1))), [("a", 1)])
