@@ -9,19 +9,20 @@ from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import groupby
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.schemas import FACTS, TABLES, TableDefinition, no_rows
 from haulsight.session import materialize, run_together
-from haulsight.sources.csv_records import MAX_LARGE_FILES, first_fault, read_records, typed_columns
+from haulsight.sources.csv_records import first_fault, read_records, typed_columns
 from haulsight.sources.stage import FILE_IDENTITY, Stage
 from haulsight.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
 ACCEPTED, REJECTED, SKIPPED = "ACCEPTED", "REJECTED", "SKIPPED"
-FILES_PER_BATCH = MAX_LARGE_FILES
+FILES_PER_BATCH = 100_000
 
 HISTORY = "load_history"
 HISTORY_COLUMNS = {
@@ -128,7 +129,7 @@ def summarise_run(outcomes: DataFrame, stored_counts: DataFrame) -> DataFrame:
 
 def _load_batch(draft: Transaction, stage: Stage, files: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
     """Parse the files once, fill the dimensions and then the facts, and return the files' history rows."""
-    records = _checked_records(stage, files, tables).persist()
+    records = _checked_records(stage, files, tables).persist(StorageLevel.DISK_ONLY)
     try:
         verdicts = draft.append(HISTORY, _verdicts(files, records))
         rejected = verdicts.where(F.col("status") == REJECTED).select("relative_path")
@@ -160,12 +161,16 @@ def _checked_records(stage: Stage, files: DataFrame, tables: Sequence[TableDefin
 
 
 def _verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
-    bad_number = F.when(F.col("fault").isNotNull(), F.col("record_number"))
-    findings = records.groupBy("relative_path").agg(
-        F.count("*").alias("record_count"),
-        F.count("fault").alias("bad_records"),
-        F.min(bad_number).alias("first_bad_record"),
-        F.min_by("fault", bad_number).alias("error"),
+    # Counting per fault first keeps text out of the large aggregation, which Spark could then only do by sorting.
+    tallies = records.groupBy("relative_path", "fault").agg(
+        F.count("*").alias("records"), F.min("record_number").alias("first")
+    )
+    is_bad = F.col("fault").isNotNull()
+    findings = tallies.groupBy("relative_path").agg(
+        F.sum("records").alias("record_count"),
+        F.sum(F.when(is_bad, F.col("records"))).alias("bad_records"),
+        F.min(F.when(is_bad, F.col("first"))).alias("first_bad_record"),
+        F.min_by("fault", F.when(is_bad, F.col("first"))).alias("error"),
     )
     return (
         files.join(findings, "relative_path", "left")

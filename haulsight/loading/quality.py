@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def quarantine_service(store: Store, tables: Tables) -> DataFrame:
     Identical rows collapse into one that counts its `copies`. Returns the rows of both tables, whose `outcome` is
     the first broken rule, or CLEAN.
     """
-    judged = _judge_service(tables).persist()
+    judged = _judge_service(tables).persist(StorageLevel.DISK_ONLY)
     try:
         with store.transaction() as draft:
             clean = draft.replace("service_clean", judged.where(F.col("outcome") == CLEAN))

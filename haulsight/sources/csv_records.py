@@ -4,29 +4,22 @@ The format: one header record; commas; CRLF or LF; optional double quotes, doubl
 empty field or `\\N` is null, `""` is the empty string, and nothing is trimmed.
 
 Spark's CSV reader needs `multiLine` for quoted line breaks. It then gives each whole file to a single task,
-rewrites CRLF inside quotes and accepts a quote that never closes. So records are cut with built-in expressions
-instead: a small file at once, without a shuffle, and a large one from splittable lines of text, where windows work
-out which lines continue a quoted field.
+rewrites CRLF inside quotes and accepts a quote that never closes. So a large file is first divided into byte
+ranges that hold whole records, and built-in expressions take each range apart. No record is ever shuffled.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.operators.sizing import split_bytes
 from haulsight.schemas import length_limit, storage_type
-from haulsight.session import materialize
+from haulsight.sources.csv_ranges import QUOTED_TEXT, RECORD, record_ranges
 from haulsight.sources.stage import Stage
 
 NULL_MARKERS = ("", "\\N")
-MAX_LARGE_FILES = 100_000
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_LOOSE_FIELD = rf'(?:"{_QUOTED_TEXT}(?:"|\z))?+[^,\n]*+'
-_RECORD = rf"\G(?!\z)({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)\n?"
-_ENDS_IN_QUOTES = rf'^(?:{_LOOSE_FIELD},)*+"{_QUOTED_TEXT}\z'
-_STRICT_FIELD = rf'"{_QUOTED_TEXT}"|[^,"][^,]*+|'
+_FIELD = rf'"{QUOTED_TEXT}"|[^,"][^,]*+|'
 
 # What a value must look like. Casts alone would forgive padding, exponents and partial dates.
 _SHAPES = {
@@ -36,26 +29,24 @@ _SHAPES = {
     "date": r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
-_SPLIT = ("relative_path", "split_start")
-
 
 def read_records(stage: Stage, files: DataFrame) -> DataFrame:
     """`(relative_path, record_number, fields)` for rows of `Stage.list_files`, numbered from 1 after the header.
 
-    `fields` holds the decoded values, or is null if the record cannot be taken apart. Spark's text reader takes a
-    list of paths, so one call reads at most `MAX_LARGE_FILES` large files.
+    `fields` holds the decoded values, or is null if the record cannot be taken apart.
     """
-    is_large = F.col("size_bytes") > split_bytes(files) // 8
-    records = _records_of_whole_files(stage.read(files.where(~is_large)))
-    large = files.where(is_large).select("relative_path").take(MAX_LARGE_FILES + 1)
-    if len(large) > MAX_LARGE_FILES:
-        raise ValueError(f"read the files in batches of at most {MAX_LARGE_FILES}")
-    if large:
-        records = records.unionByName(_records_of_split_files(stage, [row.relative_path for row in large]))
+    text, record = F.col("content").cast("string"), F.col("record")
+    records = F.regexp_extract_all(text, F.lit(rf"\G(?!\z)({RECORD})\n?"), 1)
+    # Taking text apart turns its invalid bytes into replacement characters.
+    is_utf8 = F.col("is_utf8") | ~record.contains("\N{REPLACEMENT CHARACTER}")
     return (
-        records.where(F.col("record_number") > 0)
+        stage.read_ranges(record_ranges(stage, files))
+        .withColumn("is_utf8", F.is_valid_utf8(text))
+        .select("*", F.posexplode(records).alias("position", "record"))
+        .withColumn("record_number", F.col("records_before") + F.col("position"))
+        .where(F.col("record_number") > 0)
         .withColumn("record", F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"))
-        .select("relative_path", "record_number", F.when(F.col("is_utf8"), _fields(F.col("record"))).alias("fields"))
+        .select("relative_path", "record_number", F.when(is_utf8, _fields(record)).alias("fields"))
     )
 
 
@@ -84,109 +75,15 @@ def first_fault(columns: Mapping[str, str]) -> Column:
     )
 
 
-def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    text = F.col("content").cast("string")
-    # Taking a file apart turns its invalid bytes into replacement characters.
-    is_utf8 = F.col("is_utf8") | ~F.col("record").contains("\N{REPLACEMENT CHARACTER}")
-    return (
-        files.withColumn("is_utf8", F.is_valid_utf8(text))
-        .select("*", F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 1)).alias("record_number", "record"))
-        .select("relative_path", F.col("record_number").cast("bigint"), "record", is_utf8.alias("is_utf8"))
-    )
-
-
-def _records_of_split_files(stage: Stage, paths: list[str]) -> DataFrame:
-    lines = stage.spark.read.text([stage.locate(path) for path in paths], lineSep="\n").select(
-        stage.relative_path(F.col("_metadata.file_path")).alias("relative_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
-    numbered = _number_lines(lines)
-    whole = numbered.where("is_whole").select("relative_path", "record_number", F.col("line").alias("record"))
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "position", "line")))
-    rejoined = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("relative_path", "record_number")
-        .agg(F.array_join(pieces["line"], "\n").alias("record"))
-    )
-    return whole.unionByName(rejoined).withColumn("is_utf8", F.is_valid_utf8("record"))
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its `record_number`, and say whether it `is_whole`: a record by itself.
-
-    A split cannot know whether it starts inside quotes, so it is worked through for both cases. One summary row
-    per split then settles which case holds, and how many records came before.
-    """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    in_file = Window.partitionBy("relative_path").orderBy("split_start")
-    line = F.col("line")
-    has_quote = line.contains('"')
-    marked = lines.select(
-        "*",
-        F.monotonically_increasing_id().alias("position"),
-        (has_quote & line.rlike(_ENDS_IN_QUOTES)).alias("open_from_outside"),
-        (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)).alias("open_from_inside"),
-    )
-    summaries = (
-        _accumulate_quotes(marked, in_split)
-        .groupBy(*_SPLIT)
-        .agg(
-            F.max_by("open_from_outside", "position").alias("open_from_outside"),
-            F.max_by("open_from_inside", "position").alias("open_from_inside"),
-            F.count_if(~F.col("open_from_outside")).alias("ends_from_outside"),
-            F.count_if(~F.col("open_from_inside")).alias("ends_from_inside"),
-        )
-    )
-    ends = F.expr("if(starts_open, ends_from_inside, ends_from_outside)")
-    starts = materialize(
-        _accumulate_quotes(summaries, in_file)
-        .withColumn("starts_open", F.lag("open_from_outside", default=False).over(in_file))
-        .select(*_SPLIT, "starts_open", (F.sum(ends).over(in_file) - ends).alias("records_before"))
-    )
-    is_open = F.expr("if(starts_open, open_from_inside, open_from_outside)")
-    was_open = F.coalesce(F.lag(is_open).over(in_split), "starts_open")
-    ends_before = F.count_if(~is_open).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
-    return _accumulate_quotes(marked.join(starts, list(_SPLIT)), in_split).select(
-        *_SPLIT,
-        "position",
-        "line",
-        (F.col("records_before") + ends_before).alias("record_number"),
-        (~is_open & ~was_open).alias("is_whole"),
-    )
-
-
-def _accumulate_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Restate `open_from_outside` and `open_from_inside` for everything up to and including each piece of text.
-
-    They say whether a quote is open after the text, had it started outside or inside quotes. A piece keeps the
-    state, flips it or forces it, so the outcome is the last forced state combined with the flips since then.
-    """
-    outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    flipped, start = F.col("_flipped"), F.col("_equivalent_start")
-    return (
-        pieces.withColumn("_flipped", F.bit_xor((outside & ~inside).cast("int")).over(so_far) == 1)
-        .withColumn("_equivalent_start", F.last(F.when(outside == inside, outside != flipped), True).over(so_far))
-        .withColumns(
-            {
-                "open_from_outside": F.coalesce(start, F.lit(False)) != flipped,
-                "open_from_inside": F.coalesce(start, F.lit(True)) != flipped,
-            }
-        )
-        .drop("_flipped", "_equivalent_start")
-    )
-
-
 def _fields(record: Column) -> Column:
     def value(field: Column) -> Column:
         unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), unquoted).when(~field.isin(*NULL_MARKERS), field)
 
     closed = F.concat(record, F.lit(","))
-    well_quoted = closed.rlike(rf"^(?:(?:{_STRICT_FIELD}),)++\z")
+    well_quoted = closed.rlike(rf"^(?:(?:{_FIELD}),)++\z")
     written = F.when(~record.contains('"'), F.split(record, ",")).when(
-        well_quoted, F.regexp_extract_all(closed, F.lit(rf"\G({_STRICT_FIELD}),"), 1)
+        well_quoted, F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1)
     )
     return F.transform(written, value)
 

@@ -7,7 +7,8 @@ Spark's own file index is held by one process, and it passes over empty files an
 import math
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from haulsight.operators.sizing import split_bytes, spread
 from haulsight.session import materialize
@@ -25,9 +28,15 @@ FILE_IDENTITY = ("relative_path", "size_bytes", "modified_at")
 # By default a stream ignores files a week older than the newest, though an upload may keep a file's old time.
 _ANY_AGE = "36500d"
 _LEVELS_SHARED_OUT = 2
-_BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_BATCH = 8 << 20
 _ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("size", pa.int64()), ("millis", pa.int64())])
 
+RangeReader = Callable[[pa.NativeFile, int, int], object]
+
+
+def _read_bytes(file: pa.NativeFile, start: int, size: int) -> bytes:
+    return file.read_at(size, start)
+
 
 class Stage:
     """The files below `root`, on a file system that both Hadoop and Arrow know (a shared mount, HDFS, S3, GCS)."""
@@ -75,9 +84,9 @@ class Stage:
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(recursiveFileLookup=True, pathGlobFilter=name_pattern, maxFilesPerTrigger=files_per_batch)
             .option("maxFileAge", _ANY_AGE)
-            .load(self.locate())
+            .load(literal_path(unquote(self.uri)))
         )
-        path = self.relative_path(F.col("_metadata.file_path"))
+        path = self._relative_path(F.col("_metadata.file_path"))
         return arrivals.select(path, "length", "modificationTime").toDF(*FILE_IDENTITY)
 
     def unwatched_files(self) -> DataFrame:
@@ -85,26 +94,35 @@ class Stage:
         return self.list_files().where((F.col("size_bytes") == 0) | F.col("relative_path").rlike("(^|/)[._]"))
 
     def read(self, files: DataFrame) -> DataFrame:
-        """`(relative_path, content)` for the given rows of `list_files`, in as many tasks as their size calls for."""
+        """`(relative_path, content)` for the given rows of `list_files`."""
+        ranges = files.select("relative_path", F.lit(0).alias("start"), "size_bytes")
+        return self.read_ranges(ranges).select("relative_path", "content")
+
+    def read_ranges(
+        self, ranges: DataFrame, read: RangeReader = _read_bytes, content_type: pa.DataType = pa.binary()
+    ) -> DataFrame:
+        """Add the `content` of each `(relative_path, start, size_bytes)`, in as many tasks as the bytes call for.
+
+        The content is the range's bytes, or whatever `read(file, start, size)` makes of the range.
+        """
         uri = self.uri
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = _connect(uri)
-            for batch in batches:
-                for paths in _by_size(batch["relative_path"].to_pylist(), batch["size_bytes"].to_pylist()):
-                    contents = [_read_file(system, f"{root}/{path}") for path in paths]
-                    yield pa.record_batch({"relative_path": paths, "content": pa.array(contents, pa.binary())})
-
-        listed = files.select("relative_path", "size_bytes")
-        total_bytes = listed.agg(F.sum("size_bytes")).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(total_bytes / split_bytes(listed)))
-        return listed.repartition(tasks, "relative_path").mapInArrow(fetch, "relative_path string, content binary")
-
-    def locate(self, relative_path: str = "") -> str:
-        """The address of a staged file, or of the stage, for Spark's readers."""
-        return literal_path(f"{unquote(self.uri)}/{relative_path}")
-
-    def relative_path(self, file_path: Column) -> Column:
+            for part in chain.from_iterable(map(_by_size, batches)):
+                contents = []
+                for row in part.to_pylist():
+                    with system.open_input_file(f"{root}/{row['relative_path']}") as file:
+                        contents.append(read(file, row["start"], row["size_bytes"]))
+                yield part.append_column("content", pa.array(contents, content_type))
+
+        total_bytes = ranges.agg(F.sum("size_bytes")).first()[0] or 0
+        cores = self.spark.sparkContext.defaultParallelism
+        waves = max(1, math.ceil(total_bytes / split_bytes(ranges) / cores))
+        schema = StructType([*ranges.schema]).add("content", from_arrow_type(content_type))
+        return ranges.repartition(waves * cores).mapInArrow(fetch, schema)
+
+    def _relative_path(self, file_path: Column) -> Column:
         """The path below the stage for the URL-encoded `_metadata.file_path` of Spark's readers."""
         encoded = F.regexp_replace(file_path, "^[^:/]+:(//[^/]*)?", "")
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -150,19 +168,12 @@ def _entries(found: list[fs.FileInfo], root: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _ENTRY)
 
 
-def _by_size(paths: list[str], sizes: list[int]) -> Iterator[list[str]]:
-    """Runs of paths whose files fit in memory together."""
-    run, run_bytes = [], 0
-    for path, size in zip(paths, sizes):
-        if run and run_bytes + size > _BYTES_PER_BATCH:
-            yield run
-            run, run_bytes = [], 0
-        run.append(path)
+def _by_size(ranges: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of ranges whose contents fit in memory together."""
+    first, run_bytes = 0, 0
+    for row, size in enumerate(ranges["size_bytes"].to_pylist()):
+        if run_bytes and run_bytes + size > _BYTES_PER_BATCH:
+            yield ranges[first:row]
+            first, run_bytes = row, 0
         run_bytes += size
-    if run:
-        yield run
-
-
-def _read_file(system: fs.FileSystem, path: str) -> bytes:
-    with system.open_input_file(path) as stream:
-        return stream.read()
+    yield ranges[first:]

@@ -11,14 +11,14 @@ from tests.builders import write_files
 from tests.comparison import assert_rows
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def read(request, spark, tmp_path, configure):
+@pytest.fixture(params=[None, 1, 7, 23], ids=lambda size: f"ranges of {size}" if size else "whole files")
+def read(request, spark, tmp_path, monkeypatch):
+    if request.param:
+        monkeypatch.setattr("haulsight.sources.csv_ranges.RANGE_BYTES", request.param)
+
     def records_of(files):
         stage = Stage(spark, write_files(tmp_path / "a stage [50%+]", files))
-        listing = spark.createDataFrame(stage.list_files().toArrow())
-        if request.param == "split files":
-            configure("spark.sql.files.maxPartitionBytes", 23)
-        return read_records(stage, listing)
+        return read_records(stage, stage.list_files())
 
     return records_of
 
