@@ -17,7 +17,7 @@ from haulsight.operators.joins import skew_join
 from haulsight.operators.sizing import broadcast_limit
 from haulsight.session import materialize
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 Matcher = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 

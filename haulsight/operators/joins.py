@@ -34,12 +34,15 @@ def enrich(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> Da
     lookups = [(measured(table), on) for table, on in lookups]
     large = [position for position, (table, _) in enumerate(lookups) if not is_small(table)]
     hot_keys = dict(zip(large, _frequent_hashes(facts, [lookups[position][1] for position in large])))
+    if hot_keys:
+        # Unlike a random number, the partition id is the same when a task is retried; unlike a hash, it parts copies.
+        facts = facts.withColumn("_origin", F.spark_partition_id())
     for position, (table, on) in enumerate(lookups):
         if position in hot_keys:
             facts = _salted_join(facts, table, on, how, hot_keys[position])
         else:
             facts = facts.join(F.broadcast(table), list(on), how)
-    return facts
+    return facts.drop("_origin")
 
 
 def latest_as_of(events: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
@@ -112,7 +115,6 @@ def _salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str
     salts = _task_count(facts)
     key_types = dict(facts.dtypes)
     is_hot = F.xxhash64(*(F.col(name).try_cast(key_types[name]) for name in on)).isin(hot)
-    # Unlike a random number, the partition id is the same when a task is retried; unlike a hash, it parts copies.
-    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0))
+    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod("_origin", F.lit(salts))).otherwise(0))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.text import distinct_terms
-from haulsight.operators.joins import skew_join
+from haulsight.operators.joins import Lookup, enrich, skew_join
 from haulsight.search.index import SearchIndex
 from haulsight.search.lexical import search
 from haulsight.session import materialize
@@ -13,28 +13,35 @@ from haulsight.session import materialize
 def documents_with_context(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """Each query's best documents, each with its best chunk, that chunk's neighbours and its number of matches.
 
-    The index's key must be a document and a position in it. Only the winning documents are examined further.
+    The index's key must be a document and a position in it. Only the winning documents are examined further, and
+    only once for equal queries.
     """
+    asked = queries.select("query_id", distinct_terms("query_text").alias("terms"))
+    best = search(index, queries, one_per_document=True)
+    hits = materialize(best.join(asked, "query_id"))
+    described = enrich(hits, [_match_counts(index, hits), _neighbours(index, hits)])
+    return described.select(*best.columns, "matching_chunks", "previous_text", "next_text")
+
+
+def _match_counts(index: SearchIndex, hits: DataFrame) -> Lookup:
     document, position = index.layout.key
-    hits = materialize(
-        search(index, queries, one_per_document=True).join(queries.select("query_id", "query_text"), "query_id")
-    )
-    hit = ["query_id", "hit_rank"]
+    sought = hits.select(document, "terms").distinct().withColumn("term", F.explode("terms"))
+    matches = skew_join(index.postings_of(sought), sought, [document, "term"])
+    counts = matches.groupBy(document, "terms").agg(F.count_distinct(position).alias("matching_chunks"))
+    return counts, [document, "terms"]
 
-    sought = hits.select(*hit, document, F.explode(distinct_terms("query_text")).alias("term"))
-    matching = (
-        skew_join(index.postings_of(sought), sought, [document, "term"])
-        .groupBy(*hit)
-        .agg(F.count_distinct(position).alias("matching_chunks"))
-    )
 
-    around = hits.withColumn("step", F.explode(F.lit([-1, 1]))).select(
-        *hit, document, "step", (F.col(position).cast("bigint") + F.col("step")).alias(position)
-    )
+def _neighbours(index: SearchIndex, hits: DataFrame) -> Lookup:
+    document, position = index.layout.key
     text, step = F.col(index.layout.text), F.col("step")
+    around = (
+        hits.select(document, F.col(position).alias("centre"), F.explode(F.lit([-1, 1])).alias("step"))
+        .distinct()
+        .withColumn(position, F.try_add("centre", step))
+    )
     neighbours = (
         index.describe(around, [index.layout.text])
-        .groupBy(*hit)
+        .groupBy(document, F.col("centre").alias(position))
         .agg(F.max(F.when(step < 0, text)).alias("previous_text"), F.max(F.when(step > 0, text)).alias("next_text"))
     )
-    return hits.drop("query_text").join(matching, hit).join(neighbours, hit, "left")
+    return neighbours, [document, position]

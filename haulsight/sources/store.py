@@ -120,10 +120,11 @@ class Transaction(Snapshot):
         """False if the table is known to be empty, or absent, without reading it."""
         return name in self._tables and bool(self._tables[name].row_folders)
 
-    def compact(self, min_folders: int = 2) -> None:
-        """Rewrite every table that is spread over `min_folders` folders or more into one."""
+    def compact(self, min_deletions: int = 0) -> None:
+        """Rewrite each table into one folder of live rows, if it has had at least that many deletions."""
         for name, table in list(self._tables.items()):
-            if len(table.row_folders) + len(table.deletion_folders) >= min_folders:
+            deletions = len(table.deletion_folders)
+            if deletions >= min_deletions and deletions + len(table.row_folders) > 1:
                 rows = self.read(name)
                 self.create(name, table.columns, table.sorted_by)
                 self.append(name, rows)

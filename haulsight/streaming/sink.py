@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from haulsight.session import short_lived_tables
 from haulsight.sources.store import Store, Transaction
 
-COMPACT_FROM_FOLDERS = 500
+# Every deletion makes reading a table a little dearer, until it is rewritten. Append-only tables never are.
+COMPACT_AFTER_DELETIONS = 200
 
 
 def start_stream(
@@ -37,7 +38,7 @@ def start_stream(
             return
         with short_lived_tables(), store.transaction() as draft:
             apply_batch(draft, batch)
-            draft.compact(COMPACT_FROM_FOLDERS)
+            draft.compact(COMPACT_AFTER_DELETIONS)
             draft.properties[progress] = number
 
     trigger = {"processingTime": f"{every.total_seconds():.3f} seconds"} if every else {"availableNow": True}

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from haulsight.operators.blocks import match_in_blocks
 from haulsight.operators.graph import connected_components, spread_scores
 from haulsight.operators.itemsets import frequent_itemsets
-from haulsight.operators.joins import latest_as_of, skew_join, unseen
+from haulsight.operators.joins import enrich, latest_as_of, skew_join, unseen
 from haulsight.operators.quantiles import percentiles, with_group_median
 from haulsight.operators.substrings import find_phrases
 from haulsight.operators.windows import min_before, sum_before, top_per_group, with_group_total, with_previous
@@ -51,6 +51,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, configure, l
     other = spark.range(30_000).groupBy(F.col("id").cast("int").alias("key")).agg(F.max("id").alias("detail"))
     assert _largest_task_share(facts.join(other, "key")) > 0.33
     assert _largest_task_share(skew_join(facts.select("key"), other, ["key"])) < 0.12
+    assert _largest_task_share(enrich(facts, [(other.select("key"), ["key"])] * 6)) < 0.12
     assert _largest_task_share(sum_before(facts, ["key"], ["id"], F.lit(1), "n").where("n >= 0")) < 0.12
 
 

@@ -13,6 +13,7 @@ from haulsight.search.index import SearchIndex, build_index
 from haulsight.session import materialize
 from haulsight.sources.dataset import Dataset
 from haulsight.sources.store import Store
+from haulsight.warranty.records import claims, with_model
 from tests.comparison import plan_of
 
 
@@ -23,6 +24,12 @@ def test_dealer_risk_reads_three_service_columns_and_never_sorts_fully(spark, sm
     assert "TakeOrderedAndProject" in plan and plan.count("hashpartitioning") == 1 and "Python" not in plan
 
 
+def test_salting_keeps_column_pruning_and_pushdown(spark, small_dir, large_plans):
+    data = Dataset(spark, small_dir)
+    plan = plan_of(with_model(claims(data["service_records"]), data["vehicles"]).select("model", "fault_code"))
+    assert "_salt" in plan and "EqualTo(service_type,WARRANTY)" in plan and "technician_notes" not in plan
+
+
 def test_cataloguing_reads_no_file_content(spark, small_dir):
     assert "file_bytes" not in plan_of(document_metadata(spark, small_dir))
 

@@ -84,7 +84,7 @@ def test_repair_episodes(store, shuffled, awkward_dir):
 
 
 def test_a_late_visit_joins_two_episodes_across_compactions(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr("haulsight.streaming.sink.COMPACT_FROM_FOLDERS", 2)
+    monkeypatch.setattr("haulsight.streaming.sink.COMPACT_AFTER_DELETIONS", 1)
     feed = Feed(spark, tmp_path, "service_records")
     for days, episodes in (
         (["01-01", "01-31", "04-01", "04-02"], [(2,), (2,)]), (["03-02"], [(5,)]), (["03-02"], [(5,)])
