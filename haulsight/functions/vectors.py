@@ -1,5 +1,7 @@
 """Helpers for columns of embedding vectors."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 32
 
+_PRODUCTS_AT_ONCE = 250_000
+
 
 def is_usable(vector: str, dimensions: int = DIMENSIONS) -> Column:
     """Whether a vector has a direction: exactly `dimensions` finite numbers, not all zero."""
@@ -28,3 +32,10 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def dot_products(left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
+    """The products of each left row with every right row, in runs of left rows that stay within the CPU cache."""
+    step = max(1, _PRODUCTS_AT_ONCE // len(right))
+    for start in range(0, len(left), step):
+        yield left[start : start + step] @ right.T

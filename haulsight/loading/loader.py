@@ -6,7 +6,7 @@ resumes without losing or doubling a row.
 
 import logging
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 
 from pyspark import StorageLevel
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 ACCEPTED, REJECTED, SKIPPED = "ACCEPTED", "REJECTED", "SKIPPED"
 FILES_PER_BATCH = 100_000
+BATCH_BYTES_PER_CORE = 1 << 30
 
 HISTORY = "load_history"
 HISTORY_COLUMNS = {
@@ -89,19 +90,14 @@ def load_new_files(
 
 def validate_stage(stage: Stage, tables: Sequence[TableDefinition] = TABLES) -> DataFrame:
     """The history rows that loading every staged file would give, without touching any table."""
-    batches = _batches(table_files(stage.list_files(), tables))
-    verdicts = (materialize(_verdicts(batch, _checked_records(stage, batch, tables))) for batch in batches)
-    return reduce(DataFrame.unionByName, verdicts, no_rows(stage.spark, HISTORY_COLUMNS))
+    files = table_files(stage.list_files(), tables)
+    return _verdicts(files, _checked_records(stage, files, tables))
 
 
 def staged_records(stage: Stage, table: TableDefinition) -> DataFrame:
     """Query a table's staged files in place: every record's origin, its values as far as they fit, and its `fault`."""
-    shown = [*ORIGIN_COLUMNS, *typed_columns(table.columns), "fault"]
-    batches = _batches(table_files(stage.list_files(), [table]))
-    records = (_checked_records(stage, batch, [table]).select(*shown) for batch in batches)
-    return reduce(
-        DataFrame.union, records, no_rows(stage.spark, {**ORIGIN_COLUMNS, **table.columns, "fault": "string"})
-    )
+    records = _checked_records(stage, table_files(stage.list_files(), [table]), [table])
+    return records.select(*ORIGIN_COLUMNS, *typed_columns(table.columns), "fault")
 
 
 def load_files(draft: Transaction, stage: Stage, files: DataFrame, tables: Sequence[TableDefinition]) -> None:
@@ -181,15 +177,22 @@ def _verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _batches(files: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> Iterator[DataFrame]:
-    """All of `files` in order of path, a bounded number at a time."""
+    """All of `files` in order of path, in batches that are few enough to list and small enough for local disks."""
     path = F.col("relative_path")
-    size = min(files_per_batch, FILES_PER_BATCH)
-    count, last = size, ""
-    while count == size:
-        batch = files.where(path > last).orderBy(path).limit(size)
-        count, first, last = batch.agg(F.count("*"), F.min(path), F.max(path)).first()
+    max_bytes = BATCH_BYTES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    limit = max_files = min(files_per_batch, FILES_PER_BATCH)
+    done = ""
+    while True:
+        batch = files.where(path > done).orderBy(path).limit(limit)
+        count, size, last = batch.agg(F.count("*"), F.sum("size_bytes"), F.max(path)).first()
+        if count > 1 and size > max_bytes:
+            limit = count // 2
+            continue
         if count:
-            yield files.where(path.between(first, last))
+            yield files.where((path > done) & (path <= last))
+        if count < limit:
+            return
+        done, limit = last, min(max_files, 2 * limit)
 
 
 def _report(verdicts: DataFrame) -> list[str]:

@@ -117,6 +117,42 @@ WHERE before_sale OR before_hire OR foreign_technician OR paid_twice
 """
 
 
+def claims_without_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims on vehicles that had gone more than a year without maintenance."""
+    data = Dataset(spark, data_dir)
+    return claim_checks.neglected_vehicles(data["service_records"], data["vehicle_sales"])
+
+
+CLAIMS_WITHOUT_MAINTENANCE_SQL = f"""
+WITH {sql.CLAIMS},
+care AS (
+    SELECT chassis_number AS cared_for, service_date AS day FROM service_records WHERE service_type = 'MAINTENANCE'
+    UNION SELECT chassis_number, min(sale_date) FROM vehicle_sales GROUP BY 1
+)
+SELECT *, (service_date - last_care_date)::INT AS days_without_maintenance
+FROM (
+    SELECT service_id, chassis_number, service_date, service_dealer_id, service_amount,
+        (SELECT max(day) FROM care WHERE cared_for = chassis_number AND day <= service_date) AS last_care_date
+    FROM claims
+)
+WHERE days_without_maintenance > 365
+"""
+
+
+def technician_double_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a technician is named on claims of more than one dealer."""
+    return claim_checks.double_presence(Dataset(spark, data_dir)["service_records"])
+
+
+TECHNICIAN_DOUBLE_PRESENCE_SQL = f"""
+WITH {sql.CLAIMS}
+SELECT technician_id, service_date, count(DISTINCT service_dealer_id) AS dealer_count, count(*) AS claim_count,
+    {sql.total("service_amount")} AS claim_amount
+FROM claims WHERE technician_id IS NOT NULL AND service_date IS NOT NULL AND service_dealer_id IS NOT NULL
+GROUP BY 1, 2 HAVING dealer_count > 1
+"""
+
+
 def claim_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the extreme claim amounts per fault code, as limits for new claims."""
     return claim_checks.amount_limits(Dataset(spark, data_dir)["service_records"])

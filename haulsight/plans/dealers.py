@@ -57,6 +57,21 @@ GROUP BY 1, 2, 3, 4
 """
 
 
+def dealer_flag_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells during which each dealer's trailing warranty share stayed at 6% or more."""
+    return revenue.flag_spells(dealer_warranty_trend(spark, data_dir))
+
+
+DEALER_FLAG_SPELLS_SQL = f"""
+WITH trend AS ({DEALER_WARRANTY_TREND_SQL}),
+normal AS (SELECT dealer_id AS cleared_id, month_start AS cleared_month FROM trend WHERE risk_flag = 'Normal')
+SELECT dealer_id, min(month_start) AS first_month, max(month_start) AS last_month, cleared_month,
+    max(trailing_pct) AS peak_pct, {sql.total("warranty_revenue")} AS warranty_revenue
+FROM trend ASOF LEFT JOIN normal ON dealer_id = cleared_id AND month_start < cleared_month
+WHERE risk_flag <> 'Normal' GROUP BY dealer_id, cleared_month
+"""
+
+
 def region_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and warranty share by region and year, with subtotals and a network total."""
     return revenue.region_rollup(*_books(Dataset(spark, data_dir)))

@@ -48,6 +48,26 @@ FROM faults WINDOW ranked AS (PARTITION BY model ORDER BY claim_amount DESC, fau
 """
 
 
+def fault_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a fault code is claimed far more often than in the half year before."""
+    return fleet.fault_spikes(Dataset(spark, data_dir)["service_records"])
+
+
+FAULT_SPIKE_ALERTS_SQL = f"""
+WITH {sql.CLAIMS},
+weekly AS (
+    SELECT fault_code, date_trunc('week', service_date)::DATE AS week_start, count(*) AS claim_count,
+        {sql.total("service_amount")} AS claim_amount
+    FROM claims WHERE fault_code IS NOT NULL AND service_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT now.*, coalesce(sum(past.claim_count), 0) / 26 AS usual_count,
+    (now.claim_count - usual_count) / sqrt(greatest(usual_count, 1)) AS z_score
+FROM weekly now LEFT JOIN weekly past
+    ON past.fault_code = now.fault_code AND now.week_start - past.week_start BETWEEN 7 AND 182
+GROUP BY 1, 2, 3, 4 HAVING now.claim_count >= 5 AND z_score >= 3
+"""
+
+
 def first_claim_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each model's vehicles still free of claims as the time since sale grows."""
     data = Dataset(spark, data_dir)

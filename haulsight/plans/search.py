@@ -13,6 +13,7 @@ from haulsight.search.hybrid import hybrid_search
 from haulsight.search.index import CHUNK_LAYOUT, build_index
 from haulsight.search.lexical import search
 from haulsight.search.notes import build_notes_index
+from haulsight.search.vector_index import build_vector_index, tune_vector_index
 from haulsight.sources.dataset import Dataset
 
 _SAVED_QUESTIONS = f"{sql.LIBRARY}, queries AS (FROM search_queries), {sql.BM25_SCORES}"
@@ -136,8 +137,8 @@ def search_vector_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a vector index, tune it on some of the saved questions, and find ten close passages for all of them."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     queries = data["search_queries"].select("query_id", "embedding", F.lit(10).alias("max_hits"))
-    semantic.build_vector_index(store, data["library_chunks"], CHUNK_LAYOUT.key)
-    return semantic.tune_vector_index(store, queries).search(queries)
+    build_vector_index(store, data["library_chunks"], CHUNK_LAYOUT.key)
+    return tune_vector_index(store, queries).search(queries)
 
 
 def search_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:

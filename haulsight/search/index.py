@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from haulsight.documents.labels import LABELS
 from haulsight.functions.text import terms
 from haulsight.operators.joins import matching, skew_join
-from haulsight.operators.sizing import is_small, spread
-from haulsight.session import materialize, run_together
+from haulsight.operators.sizing import measured, spread
+from haulsight.session import run_together
 from haulsight.sources.store import Snapshot, Store, Transaction
 
 ENTRIES, POSTINGS = "index_entries", "index_postings"
@@ -71,10 +71,8 @@ class SearchIndex:
         if unknown := set(columns) - set(self.layout.columns):
             raise ValueError(f"the index has no column {sorted(unknown)}; it has {self.layout.columns}")
         key = list(self.layout.key)
-        details = self.entries.select(*dict.fromkeys([*key, *columns]))
-        if not is_small(details):
-            hits = materialize(hits)
-            details = matching(details, hits.select(*key))
+        hits = measured(hits)
+        details = matching(self.entries.select(*dict.fromkeys([*key, *columns])), hits.select(*key))
         return skew_join(hits, details, key)
 
 

@@ -1,30 +1,17 @@
-"""Ranking by meaning: cosine similarity of `embedding` vectors, exactly or through a stored index."""
+"""Ranking by meaning: the exact cosine similarity of `embedding` vectors."""
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from haulsight.functions.arrays import positions_by_value
-from haulsight.functions.vectors import DIMENSIONS, from_matrix, is_usable, to_matrix, unit_rows
+from haulsight.functions.vectors import DIMENSIONS, dot_products, is_usable, to_matrix, unit_rows
 from haulsight.operators.blocks import match_in_blocks
 from haulsight.schemas import storage_schema
 from haulsight.search.ranking import deepest_limit, keep_best, merits, with_hit_limit
-from haulsight.session import materialize
-from haulsight.sources.store import Snapshot, Store
-
-CENTROIDS, VECTORS = "vector_centroids", "vector_entries"
-MAX_CELLS = 16_384
-
-_TRAINING_VECTORS_PER_CELL = 64
-_COSINES_AT_ONCE = 250_000
 
 
 def nearest(entries: DataFrame, queries: DataFrame, key: Sequence[str], dimensions: int = DIMENSIONS) -> DataFrame:
@@ -34,142 +21,47 @@ def nearest(entries: DataFrame, queries: DataFrame, key: Sequence[str], dimensio
     only each block's best rows leave a task; for a library too large for that, use a `VectorIndex`.
     """
     usable = is_usable("embedding", dimensions)
-    everywhere = F.lit(0).alias("cell")
-    probes = with_hit_limit(queries).where(usable).select("query_id", "max_hits", "embedding", everywhere)
-    return _nearest_in_cells(entries.where(usable).select(*key, "embedding", everywhere), probes, key, None)
-
-
-class VectorIndex:
-    """Vectors grouped into cells around centroids. A query is compared only with the cells closest to it."""
-
-    def __init__(self, snapshot: Snapshot):
-        self.vectors = snapshot.read(VECTORS)
-        self.key = snapshot.properties["vector_key"]
-        self.cells_probed = snapshot.properties["vector_cells_probed"]
-        cells = snapshot.read(CENTROIDS).orderBy("cell").limit(MAX_CELLS).toArrow()
-        self.centroids, self.cell_sizes = to_matrix(cells["centroid"]), cells["size"].to_numpy()
-
-    def search(self, queries: DataFrame, cells_probed: int | None = None) -> DataFrame:
-        """Like `nearest`, with true cosines, but a close entry in a cell that is not probed is missed."""
-        wanted = with_hit_limit(queries).where(is_usable("embedding", self.centroids.shape[1]))
-        cells = max(cells_probed or self.cells_probed, self._cells_holding(deepest_limit(wanted)))
-        probes = materialize(
-            wanted.withColumn("cells", _closest_cells(self.centroids, cells)).select(
-                "query_id", "max_hits", "embedding", F.explode_outer("cells").alias("cell")
-            )
-        )
-        probed = [row.cell for row in probes.select("cell").distinct().take(MAX_CELLS)]
-        return _nearest_in_cells(self.vectors.where(F.col("cell").isin(probed)), probes, self.key, "cell")
-
-    def cells_for_recall(self, sample_queries: DataFrame, recall: float) -> int:
-        """How many cells must be probed to find that share of the sample's true hits."""
-        truth = materialize(nearest(self.vectors, sample_queries, self.key, self.centroids.shape[1]))
-        located = truth.join(self.vectors.drop("embedding"), self.key).join(sample_queries, "query_id")
-        position = F.array_position(_closest_cells(self.centroids, len(self.centroids)), F.col("cell"))
-        return located.select(position.alias("position")).agg(F.percentile_approx("position", recall)).first()[0] or 1
-
-    def _cells_holding(self, hits: int) -> int:
-        """A number of cells that holds `hits` vectors whichever cells they are."""
-        return int(np.searchsorted(np.cumsum(np.sort(self.cell_sizes)), hits)) + 1
-
+    probes = with_hit_limit(queries).where(usable).select("query_id", "max_hits", "embedding")
+    return nearest_in_cells(entries.where(usable).select(*key, "embedding"), probes, key, cell=None)
 
-def build_vector_index(
-    store: Store, entries: DataFrame, key: Sequence[str], dimensions: int = DIMENSIONS
-) -> VectorIndex:
-    """Index every usable vector, replacing any vector index in the store. Only the centroids come from a sample."""
-    usable = entries.where(is_usable("embedding", dimensions)).select(*key, "embedding")
-    centroids = _learn_centroids(usable, dimensions)
-    with store.transaction() as draft:
-        placed = usable.withColumn("cell", _closest_cells(centroids, 1)[0])
-        sizes = (
-            draft.replace(VECTORS, placed.sortWithinPartitions("cell"))
-            .groupBy("cell")
-            .agg(F.count("*").alias("size"))
-        )
-        cells = pa.table({"cell": pa.array(range(len(centroids)), pa.int32()), "centroid": from_matrix(centroids)})
-        draft.replace(CENTROIDS, store.spark.createDataFrame(cells).join(sizes, "cell", "left").fillna(0))
-        draft.properties.update(vector_key=list(key), vector_cells_probed=math.ceil(math.sqrt(len(centroids))))
-    return VectorIndex(draft)
 
+def nearest_in_cells(vectors: DataFrame, probes: DataFrame, key: Sequence[str], cell: str | None) -> DataFrame:
+    """Each query's best vectors; if `cell` names a column, among those that share it with one of the query's probes."""
 
-def tune_vector_index(store: Store, queries: DataFrame, recall: float = 0.98, sample_size: int = 64) -> VectorIndex:
-    """Measure on a sample of typical queries how many cells that recall takes, and probe at least those from now on."""
-    with store.transaction() as draft:
-        index = VectorIndex(draft)
-        usable = queries.where(is_usable("embedding", index.centroids.shape[1]))
-        sample = usable.orderBy(F.xxhash64("query_id")).limit(sample_size)
-        index.cells_probed = max(index.cells_probed, index.cells_for_recall(sample, recall))
-        draft.properties["vector_cells_probed"] = index.cells_probed
-    return index
-
-
-def _learn_centroids(usable: DataFrame, dimensions: int) -> np.ndarray:
-    count = usable.count()
-    cells = min(MAX_CELLS, math.isqrt(count))
-    if cells < 2:
-        return np.eye(1, dimensions)
-    sample = usable.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / count), seed=0)
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    directions = sample.withColumn("length", length).select(F.transform("embedding", lambda x: x / F.col("length")))
-    training = materialize(directions.toDF("unit").hint("rebalance")).select(array_to_vector("unit").alias("features"))
-    # The default solver fails when repeated vectors leave fewer than k distinct starting points.
-    clustering = KMeans(k=cells, initMode="random", solver="row", maxIter=6, seed=0)
-    return np.array(clustering.fit(training).clusterCenters())
-
-
-def _closest_cells(centroids: np.ndarray, count: int) -> Column:
-    """The `count` cells whose centroids are closest to the direction of `embedding`, closest first."""
-    step = max(1, _COSINES_AT_ONCE // len(centroids))
-    half_squares = (centroids**2).sum(axis=1) / 2
-
-    def closest(units: np.ndarray) -> np.ndarray:
-        distances = half_squares - units @ centroids.T
-        return distances.argmin(axis=1, keepdims=True) if count == 1 else distances.argsort(kind="stable")[:, :count]
-
-    @F.arrow_udf("array<int>")
-    def closest_cells(vectors: pa.Array) -> pa.Array:
-        units = unit_rows(to_matrix(vectors))
-        return from_matrix(
-            np.vstack([closest(units[at : at + step]) for at in range(0, len(units), step)], dtype=np.int32)
-        )
-
-    return closest_cells("embedding")
-
-
-def _nearest_in_cells(vectors: DataFrame, probes: DataFrame, key: Sequence[str], grid_by: str | None) -> DataFrame:
-    """Each query's best vectors among those that share a `cell` with one of its probes."""
+    def by_cell(block: pa.Table) -> dict:
+        return positions_by_value(block[cell]) if cell else {None: np.arange(block.num_rows)}
 
     def matcher(probe_block: pa.Table) -> Callable[[pa.Table], pa.Table]:
         probe_units = unit_rows(to_matrix(probe_block["embedding"]))
-        probes_in = positions_by_value(probe_block["cell"])
-        depth = pc.max(probe_block["max_hits"]).as_py()
+        probes_in, limits = by_cell(probe_block), probe_block["max_hits"].to_numpy()
 
         def match(block: pa.Table) -> pa.Table:
             block = block.sort_by([(name, "ascending") for name in key])
-            units = unit_rows(to_matrix(block["embedding"]))
+            units, members_in = unit_rows(to_matrix(block["embedding"])), by_cell(block)
             pairs = [np.empty((2, 0), np.int64)]
-            for cell, members in positions_by_value(block["cell"]).items():
-                if cell in probes_in:
-                    best = _best_columns(probe_units[probes_in[cell]], units[members], depth)
-                    pairs.append([np.repeat(probes_in[cell], best.shape[1]), members[best].ravel()])
+            for shared in members_in.keys() & probes_in.keys():
+                members, askers = members_in[shared], probes_in[shared]
+                for limit in np.unique(limits[askers]):
+                    alike = askers[limits[askers] == limit]
+                    best = _best_members(probe_units[alike], units[members], limit)
+                    pairs.append([np.repeat(alike, best.shape[1]), members[best].ravel()])
             asking, found = np.hstack(pairs)
+            queries, keys = (
+                probe_block.select(["query_id", "max_hits"]).take(asking), block.select(list(key)).take(found)
+            )
             cosines = np.einsum("ij,ij->i", probe_units[asking], units[found])
-            sides = probe_block.select(["query_id", "max_hits"]).take(asking), block.select(list(key)).take(found)
-            return pa.table([*sides[0].columns, *sides[1].columns, cosines], list(columns))
+            return pa.table([*queries.columns, *keys.columns, cosines], list(columns))
 
         return match
 
     columns = dict([*probes.select("query_id", "max_hits").dtypes, *vectors.select(*key).dtypes, ("cosine", "double")])
-    candidates = match_in_blocks(vectors, probes, matcher, StructType.fromDDL(storage_schema(columns)), grid_by)
+    candidates = match_in_blocks(vectors, probes, matcher, StructType.fromDDL(storage_schema(columns)), cell)
     hits = keep_best(candidates, "query_id", "cosine", key, deepest_limit(probes))
     return hits.select("query_id", "hit_rank", *key, "cosine")
 
 
-def _best_columns(askers: np.ndarray, members: np.ndarray, depth: int) -> np.ndarray:
-    """For each asker, the positions of its `depth` best members, by rounded cosine and then by position."""
-    kept, step = min(depth, len(members)), max(1, _COSINES_AT_ONCE // len(members))
-    best = []
-    for start in range(0, len(askers), step):
-        merit = merits(askers[start : start + step] @ members.T)
-        best.append(-np.partition(merit, -kept)[:, -kept:] % len(members))
-    return np.vstack(best)
+def _best_members(askers: np.ndarray, members: np.ndarray, limit: int) -> np.ndarray:
+    """For each asker, the positions of its `limit` best members, by rounded cosine and then by position."""
+    kept = min(limit, len(members))
+    best = [-np.partition(merits(cosines), -kept)[:, -kept:] for cosines in dot_products(askers, members)]
+    return np.vstack(best) % len(members)

@@ -44,10 +44,13 @@ def _divide(stage: Stage, files: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("relative_path").orderBy("start")
     is_open = F.col("starts_open")
     ends = F.when(is_open, F.col("inside.ends")).otherwise(F.col("outside.ends"))
-    range_end = F.coalesce(F.lead("start").over(in_file), "file_end")
+    # A quote that never closes spoils the rest of the file, which then need not be read into one task.
+    never_closes = F.last("ends_open").over(in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    range_end = F.coalesce(F.lead("start").over(in_file), "early_end", "file_end")
     return (
         _with_quote_state(summaries, in_file)
         .withColumn("records_before", F.sum(ends).over(in_file) - ends + is_open.cast("int"))
+        .withColumn("early_end", F.when(never_closes, F.lead("begin").over(in_file)))
         .where(~is_open | (ends > 0))
         .withColumn("start", F.col("begin") + F.when(is_open, F.col("inside.first_length")).otherwise(0))
         .select("relative_path", "start", (range_end - F.col("start")).alias("size_bytes"), "records_before")

@@ -5,9 +5,20 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.money import MONEY, money_sum
 from haulsight.functions.text import normalised_note
-from haulsight.operators.joins import enrich, skew_join
+from haulsight.operators.joins import enrich, latest_as_of, skew_join
 from haulsight.operators.quantiles import with_group_median
-from haulsight.warranty.records import APPROVED, claims, complete, has_status, holds, is_claim, lookup, with_model
+from haulsight.warranty.records import (
+    APPROVED,
+    MAINTENANCE,
+    claims,
+    complete,
+    dimension,
+    has_status,
+    holds,
+    is_claim,
+    lookup,
+    with_model,
+)
 
 CONTRADICTIONS = ("before_sale", "before_hire", "foreign_technician", "paid_twice")
 
@@ -140,6 +151,34 @@ def contradictions(service: DataFrame, sales: DataFrame, technicians: DataFrame)
     )
 
 
+def neglected_vehicles(service: DataFrame, sales: DataFrame, max_days: int = 365) -> DataFrame:
+    """Claims on vehicles that had gone more than `max_days` without maintenance, counting from the sale at first."""
+    vehicle_day = ["chassis_number", "service_date"]
+    maintained = service.where(F.col("service_type") == MAINTENANCE).select(*vehicle_day)
+    fresh_starts = maintained.union(dimension(sales, "chassis_number", "sale_date")).distinct()
+    dated = claims(service, *vehicle_day)
+    last_care = latest_as_of(dated, fresh_starts.withColumn("last_care_date", F.col("service_date")), *vehicle_day)
+    return (
+        skew_join(dated, last_care.where(F.datediff("service_date", "last_care_date") > max_days), vehicle_day)
+        .select("service_id", *vehicle_day, "service_dealer_id", "service_amount", "last_care_date")
+        .withColumn("days_without_maintenance", F.datediff("service_date", "last_care_date"))
+    )
+
+
+def double_presence(service: DataFrame) -> DataFrame:
+    """Days on which one technician's name is on warranty claims of several dealers."""
+    return (
+        claims(service, "technician_id", "service_date", "service_dealer_id")
+        .groupBy("technician_id", "service_date")
+        .agg(
+            F.count_distinct("service_dealer_id").alias("dealer_count"),
+            F.count("*").alias("claim_count"),
+            money_sum("service_amount").alias("claim_amount"),
+        )
+        .where(F.col("dealer_count") > 1)
+    )
+
+
 def amount_limits(service: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """The approximate median, 90th and 99th percentile amount per fault code, and overall under a null code."""
     levels = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}

@@ -58,6 +58,25 @@ def costliest_faults(service: DataFrame, vehicles: DataFrame, limit: int = 10) -
     )
 
 
+def fault_spikes(service: DataFrame, baseline_weeks: int = 26, min_claims: int = 5, min_z: int = 3) -> DataFrame:
+    """Weeks in which a fault code is claimed far more often than in its preceding weeks, empty ones included.
+
+    Counts are taken to vary as by chance (Poisson), but by at least one claim.
+    """
+    weekly = (
+        claims(service, "fault_code", "service_date")
+        .groupBy("fault_code", F.trunc("service_date", "week").alias("week_start"))
+        .agg(F.count("*").alias("claim_count"), money_sum("service_amount").alias("claim_amount"))
+    )
+    before = Window.partitionBy("fault_code").orderBy(F.unix_date("week_start")).rangeBetween(-7 * baseline_weeks, -1)
+    usual = F.col("usual_count")
+    return (
+        weekly.withColumn("usual_count", F.coalesce(F.sum("claim_count").over(before), F.lit(0)) / baseline_weeks)
+        .withColumn("z_score", (F.col("claim_count") - usual) / F.sqrt(F.greatest(usual, F.lit(1.0))))
+        .where((F.col("claim_count") >= min_claims) & (F.col("z_score") >= min_z))
+    )
+
+
 def claim_free_survival(vehicles: DataFrame, sales: DataFrame, service: DataFrame, period_days: int = 30) -> DataFrame:
     """The Kaplan-Meier share of each model's vehicles without a claim, by periods since their first sale.
 

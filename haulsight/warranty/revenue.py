@@ -99,6 +99,26 @@ def warranty_trend(dealers: DataFrame, sales: DataFrame, service: DataFrame, mon
     ).withColumn("risk_flag", risk_flag("trailing_pct"))
 
 
+def flag_spells(trend: DataFrame) -> DataFrame:
+    """Each unbroken run of flagged rows in a dealer's `warranty_trend`: when it began, peaked and was cleared."""
+    by_month = Window.partitionBy("dealer_id").orderBy("month_start")
+    is_flagged = F.col("risk_flag") == SUSPICIOUS
+    return (
+        trend.withColumn("spell", F.count_if(~is_flagged).over(by_month))
+        .withColumn("next_month", F.lead("month_start").over(by_month))
+        .where(is_flagged)
+        .groupBy("dealer_id", "spell")
+        .agg(
+            F.min("month_start").alias("first_month"),
+            F.max("month_start").alias("last_month"),
+            F.max_by("next_month", "month_start").alias("cleared_month"),
+            F.max("trailing_pct").alias("peak_pct"),
+            money_sum("warranty_revenue").alias("warranty_revenue"),
+        )
+        .drop("spell")
+    )
+
+
 def region_rollup(dealers: DataFrame, sales: DataFrame, service: DataFrame) -> DataFrame:
     """The known dealers' revenue by region and year, by region, and for the whole network."""
     yearly = (

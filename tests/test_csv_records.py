@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from haulsight.sources.csv_ranges import record_ranges
 from haulsight.sources.csv_records import first_fault, read_records, typed_columns
 from haulsight.sources.stage import Stage
 from tests.brute_force import csv_records
@@ -54,6 +55,16 @@ def test_random_text_is_cut_like_a_sequential_reader_cuts_it(read):
     assert_rows(read(files), expected)
 
 
+def test_a_quote_that_never_closes_makes_no_range_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("haulsight.sources.csv_ranges.RANGE_BYTES", 100)
+    stage = Stage(spark, write_files(tmp_path, {"a.csv": "a,b\n" * 500 + '"open\n' + "a,b\n" * 500}))
+    files = stage.list_files()
+    assert max(row.size_bytes for row in record_ranges(stage, files).collect()) < 200
+    assert_rows(
+        read_records(stage, files).where("record_number >= 499"), [("a.csv", 499, ["a", "b"]), ("a.csv", 500, None)]
+    )
+
+
 def test_a_very_long_quoted_field_is_kept_whole(spark, tmp_path):
     note = 'say "hi",\n' * 50_000
     stage = Stage(spark, write_files(tmp_path, {"a.csv": 'h\n1,"' + note.replace('"', '""') + '"'}))

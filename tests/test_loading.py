@@ -119,6 +119,15 @@ def test_a_stopped_load_resumes_without_losing_or_doubling(spark, store, tmp_pat
     assert _dealer_ids(store) == ["a", "b", "c"]
 
 
+def test_batches_are_bounded_by_bytes_too(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(loader, "BATCH_BYTES_PER_CORE", 12 / spark.sparkContext.defaultParallelism)
+    names = ["a", "b", "c is too large", "d"]
+    stage = Stage(spark, write_files(tmp_path / "stage", {f"{name}/dealers.csv": f"h\n{name},," for name in names}))
+    loader.reload_tables(stage, store, [DEALERS])
+    assert _dealer_ids(store) == names
+    assert sum(folder.startswith("dealers") for folder in store.snapshot().folders()) == 3
+
+
 def test_changed_and_repaired_files_load_again(spark, store, tmp_path):
     root = tmp_path / "stage"
     stage = Stage(spark, write_files(root, {"a/dealers.csv": "h\na,,", "b/dealers.csv": "h\nb,,\ntoo few"}))

@@ -10,7 +10,8 @@ from haulsight.search.index import CHUNK_LAYOUT, POSTINGS, SearchIndex, build_in
 from haulsight.search.lexical import search
 from haulsight.search.refresh import refresh_from_changes, refresh_from_source, source_after
 from haulsight.search.requests import parse_requests, respond
-from haulsight.search.semantic import VectorIndex, build_vector_index, nearest
+from haulsight.search.semantic import nearest
+from haulsight.search.vector_index import VectorIndex, build_vector_index
 from haulsight.sources.dataset import Dataset
 from haulsight.sources.store import Store
 from tests.brute_force import bm25_ranking
