@@ -1,4 +1,4 @@
-"""The command line: `python -m haulsight --help`, or `spark-submit haulsight/__main__.py ...` on a cluster."""
+"""The command line: `python -m haulsight --help`."""
 
 import argparse
 import inspect

@@ -24,7 +24,10 @@ def load_arriving_files(
     every: timedelta | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append each arriving file of the table wholly or not at all, and record the verdict in the load history."""
+    """Read each arriving file with the table's declared schema, and append it wholly or not at all.
+
+    Every verdict goes to the load history, and a rejected file does not stop the stream.
+    """
     ensure_tables(store, [table])
 
     def load(draft: Transaction, arrived: DataFrame) -> None:
