@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.text import normalised_note, part_names
 from haulsight.operators.joins import Lookup, enrich, skew_join
+from haulsight.operators.sizing import spread
 from haulsight.session import materialize
 from haulsight.warranty.claim_checks import CONTRADICTIONS, repeated_repairs, with_contradictions
 from haulsight.warranty.records import claims, complete, is_claim, with_model
@@ -53,7 +54,8 @@ def anomaly_scores(service: DataFrame, vehicles: DataFrame, sales: DataFrame, te
         _claim_appetite(service, "service_dealer_id", "dealer_z"),
     ]
     points = {name: F.least(F.greatest(value, F.lit(0.0)), F.lit(MAX_POINTS)) for name, value in _signals().items()}
-    scored = enrich(facts, evidence).select(*_CLAIM, *(value.alias(f"{name}_points") for name, value in points.items()))
+    examined = enrich(spread(facts), evidence)
+    scored = examined.select(*_CLAIM, *(value.alias(f"{name}_points") for name, value in points.items()))
     signals = [F.struct(F.col(f"{name}_points").alias("points"), F.lit(name).alias("name")) for name in points]
     strong = F.filter(F.sort_array(F.array(*signals), asc=False), lambda signal: signal["points"] >= 1)
     total = reduce(add, (F.col(f"{name}_points") for name in points))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from haulsight.documents.labels import WARRANTY_POLICY
 from haulsight.functions.text import normalised_note, part_names
 from haulsight.operators.joins import Lookup, enrich, skew_join
+from haulsight.operators.sizing import spread
 from haulsight.operators.windows import first_per_group
 from haulsight.session import materialize
 from haulsight.warranty.claim_checks import falling_odometers
@@ -56,9 +57,8 @@ def judge_claims(service: DataFrame, vehicles: DataFrame, sales: DataFrame, chun
     )
     terms = materialize(cover_terms(policies))
     general_terms = terms.where(F.col("model").isNull()).select("warranty_type", F.col("cover").alias("general_cover"))
-    judged = enrich(
-        facts, [(terms, ["model", "warranty_type"]), (general_terms, ["warranty_type"]), _guide_checks(chunks, facts)]
-    )
+    standards = [(terms, ["model", "warranty_type"]), (general_terms, ["warranty_type"]), _guide_checks(chunks, facts)]
+    judged = enrich(spread(facts), standards)
     judged = judged.withColumn("cover", F.coalesce("cover", "general_cover"))
     judged = judged.withColumn("findings", _findings(policies))
     unknowns = (F.col(name).isNull() for name in ("cover", "sale_date", "service_date", "mileage"))
