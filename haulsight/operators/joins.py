@@ -6,7 +6,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BinaryType, DatetimeType, DecimalType, IntegralType, StringType
 
 from haulsight.operators.sizing import input_bytes, is_small, measured
 from haulsight.session import materialize
@@ -14,6 +14,8 @@ from haulsight.session import materialize
 MAX_HOT_KEYS = 1000
 MAX_PUSHED_VALUES = 100
 _SAMPLE_BYTES = 16 << 20
+_SALT_COLUMNS = 4
+_EXACT_TYPES = (IntegralType, DecimalType, StringType, BinaryType, DatetimeType)
 
 Lookup = tuple[DataFrame, Sequence[str]]
 
@@ -26,18 +28,17 @@ def skew_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str =
 def enrich(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
     """Join each `(table, key columns)` in turn to `facts`, which must hold all the key columns.
 
-    A table whose size is within the broadcast limit is broadcast. For the others, one pass over a sample finds the
+    A table proven to be within the broadcast limit is broadcast. For the others, one pass over a sample finds the
     facts' frequent keys; their rows are spread over all tasks and only their partners are copied. The sample
     affects the balance, never the result. Adaptive execution alone would leave the skew in place whenever one
     side is an aggregate on the join key, or splitting would cost another shuffle.
     """
-    lookups = [(measured(table), on) for table, on in lookups]
-    large = [position for position, (table, _) in enumerate(lookups) if not is_small(table)]
-    hot_keys = dict(zip(large, _frequent_hashes(facts, [lookups[position][1] for position in large])))
+    sized = [(*measured(table), on) for table, on in lookups]
+    large = {position: on for position, (_, fits, on) in enumerate(sized) if not fits}
+    hot_keys = dict(zip(large, _frequent_hashes(facts, list(large.values()))))
     if hot_keys:
-        # Unlike a random number, the partition id is the same when a task is retried; unlike a hash, it parts copies.
-        facts = facts.withColumn("_origin", F.spark_partition_id())
-    for position, (table, on) in enumerate(lookups):
+        facts = facts.withColumn("_origin", _row_origin(facts, list(large.values())))
+    for position, (table, _, on) in enumerate(sized):
         if position in hot_keys:
             facts = _salted_join(facts, table, on, how, hot_keys[position])
         else:
@@ -111,6 +112,20 @@ def _frequent_hashes(facts: DataFrame, keys: Sequence[Sequence[str]]) -> list[li
     return list(sample.freqItems(hashes.columns, share).first())
 
 
+def _row_origin(facts: DataFrame, keys: Sequence[Sequence[str]]) -> Column:
+    """A number that differs among the rows of one key and, unlike a random one, is the same when a task is retried.
+
+    The partition id parts exact copies, and other columns part the rows of one partition. Only the leading ones
+    are used, so that a wide table can still be pruned, and no floats, whose last digits may vary between tries.
+    """
+    others = [
+        F.col(f"`{field.name}`")
+        for field in facts.schema
+        if isinstance(field.dataType, _EXACT_TYPES) and not all(field.name in on for on in keys)
+    ]
+    return F.hash(F.spark_partition_id(), *others[:_SALT_COLUMNS])
+
+
 def _salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
     salts = _task_count(facts)
     key_types = dict(facts.dtypes)

@@ -1,6 +1,7 @@
 """Size checks by which operators choose their plan."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +9,12 @@ from haulsight.session import materialize
 
 _FULL_SHARE_BYTES = 8 << 20
 _SMALLEST_SHARE_BYTES = 32 << 10
+_USUAL_COMPRESSION = 10
+
+# The steps of a logical plan that can give out more than they take in.
+_GROWING_STEP = re.compile(
+    r"^[ :+-]*(?:Generate|Expand|Union|LateralJoin|Join (?!LeftSemi|LeftAnti)|MapIn|FlatMap)", re.MULTILINE
+)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -32,10 +39,20 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= broadcast_limit(rows)
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """The same rows, written down if they come from large inputs, so that `is_small` sees their own size."""
-    is_stored = rows._jdf.queryExecution().analyzed().children().isEmpty()
-    return rows if is_stored or broadcast_limit(rows) < 0 or is_small(rows) else materialize(rows)
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The same rows, and whether they may be broadcast.
+
+    Small inputs prove that only if no step multiplies their rows. Anything else is written down and measured. Its
+    rows are counted as well, since repeated values take almost no room in Parquet.
+    """
+    limit, plan = broadcast_limit(rows), rows._jdf.queryExecution().analyzed()
+    if limit < 0 or plan.children().isEmpty():
+        return rows, is_small(rows)
+    if is_small(rows) and not _GROWING_STEP.search(plan.treeString()):
+        return rows, True
+    stored = materialize(rows)
+    row_bytes = stored._jdf.schema().defaultSize()
+    return stored, is_small(stored) and stored.count() * row_bytes <= _USUAL_COMPRESSION * limit
 
 
 def spread(rows: DataFrame) -> DataFrame:

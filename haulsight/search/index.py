@@ -71,7 +71,7 @@ class SearchIndex:
         if unknown := set(columns) - set(self.layout.columns):
             raise ValueError(f"the index has no column {sorted(unknown)}; it has {self.layout.columns}")
         key = list(self.layout.key)
-        hits = measured(hits)
+        hits, _ = measured(hits)
         details = matching(self.entries.select(*dict.fromkeys([*key, *columns])), hits.select(*key))
         return skew_join(hits, details, key)
 

@@ -46,16 +46,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/haulsight/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, outlive_block: bool = False) -> DataFrame:
     """Compute `rows` once into a working table in the shared folder, and read that table.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size of the
-    result. The table's new folder is removed when the application ends, or earlier by `short_lived_tables`.
+    result. The table's new folder is removed when the application ends, or earlier by a surrounding
+    `short_lived_tables`, unless it is to `outlive_block`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "working")
     rows.write.parquet(path)
-    if (made_here := _short_lived.get()) is not None:
+    if (made_here := _short_lived.get()) is not None and not outlive_block:
         made_here.append(Folder(spark, path))
     else:
         Folder(spark, path).remove_on_exit()
