@@ -68,10 +68,11 @@ class TextRun:
         starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
         if not len(starts):
             return starts, starts.astype(np.uint64)
-        # A polynomial hash: each word's sum is shifted to a common power, which makes it independent of its place.
+        # A polynomial hash. Each word's sum is divided by its first power, so that its place does not matter.
         powers = np.cumprod(np.full(len(folded), GOLDEN_RATIO, np.uint64))
         sums = np.add.reduceat(powers * (folded * in_word), starts)
-        return self.owner[starts].astype(np.intp), scramble(sums * powers[len(folded) - starts])
+        inverses = powers[len(folded) - starts] * np.uint64(pow(GOLDEN_RATIO, -len(folded) - 2, 1 << 64))
+        return self.owner[starts].astype(np.intp), scramble(sums * inverses)
 
 
 def text_runs(texts: pa.Array) -> Iterator[TextRun]:
