@@ -22,15 +22,15 @@ from haulsight.session import materialize
 # Among unnamed containers with one path, those scoring less than this share of the best are not the article.
 _SIBLING_SHARE = 0.25
 
-# A page's vote is shared among its containers that score at least this share of its best.
-_CONTENDER_SHARE = 0.5
+# A page's vote is shared among this many of its best containers.
+_BALLOT_PLACES = 3
 
 
 def winning_paths(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
     """`(host, paths)`: the paths with at least `min_share` of the votes of a host's `pages(url, html)`, best first.
 
-    There are at most `1 / min_share` of them. A path needs votes from `min_pages` pages, and not the same text on all of
-    them, which would make it part of the template. Pages without a host do not vote.
+    There are at most `1 / min_share` of them, and each needs votes from `min_pages` pages. A path with the same text on
+    all those pages is part of the template, and its votes are void. Pages without a host do not vote.
     """
     vote_type = pa.list_(pa.struct([("path", pa.string()), ("share", pa.float64()), ("checksum", pa.int64())]))
 
@@ -44,12 +44,14 @@ def winning_paths(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2)
         voters.select("host", F.inline_outer(votes_of("html")))
         .groupBy("host", "path")
         .agg(
-            F.sum(F.col("share").cast("decimal(7, 6)")).alias("votes"),
-            ((F.count("*") >= min_pages) & (F.min("checksum") < F.max("checksum"))).alias("is_eligible"),
+            F.sum(F.col("share").cast("decimal(13, 12)")).alias("votes"),
+            (F.count("*") >= min_pages).alias("is_common"),
+            (F.min("checksum") < F.max("checksum")).alias("varies"),
         )
+        .where(F.col("varies") | ~F.col("is_common"))
     )
     totals = counted.groupBy("host").agg(F.sum("votes").alias("all_votes"))
-    winners = skew_join(counted.where("is_eligible"), totals, ["host"])
+    winners = skew_join(counted.where("is_common"), totals, ["host"])
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"]
     return winners.where(F.col("votes") >= min_share * F.col("all_votes")).groupBy("host").agg(best_first.alias("paths"))
 
@@ -77,15 +79,15 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
 
 def _votes(html: str) -> list[tuple[str, float, int]]:
-    """One vote, divided among the paths of the page's best containers by score, each with a checksum of its text."""
-    outline = outline_of(html)
-    least = _CONTENDER_SHARE * _best(outline.containers).score
-    by_score = sorted(outline.containers, key=attrgetter("score"))
-    contenders = {element.path: element for element in by_score if element.score >= least > 0}
-    total = sum(element.score**2 for element in contenders.values())
-    return [
-        (path, element.score**2 / total, crc32(outline.text(element).encode())) for path, element in contenders.items()
-    ]
+    """One vote, divided by score among the best containers that do not overlap, each with a checksum of its text."""
+    outline, ballot = outline_of(html), []
+    for element in sorted(outline.containers, key=attrgetter("score"), reverse=True):
+        if len(ballot) == _BALLOT_PLACES or element.score <= 0:
+            break
+        if all(element.is_apart_from(chosen) and element.path != chosen.path for chosen in ballot):
+            ballot.append(element)
+    total = sum(element.score**2 for element in ballot)
+    return [(element.path, element.score**2 / total, crc32(outline.text(element).encode())) for element in ballot]
 
 
 def _extract(html: str, winners: Sequence[str]) -> tuple[str, str, bool]:

@@ -58,6 +58,9 @@ class Element:
     links: int = 0
     score: float = 0.0
 
+    def is_apart_from(self, other: "Element") -> bool:
+        return self.last <= other.first or other.last <= self.first
+
 
 @dataclass
 class Outline:
