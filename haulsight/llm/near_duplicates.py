@@ -207,14 +207,26 @@ def _with_private_weight(members: DataFrame, candidates: DataFrame, likeness: Li
         for batch in batches:
             start = 0
             for sets in likeness.sets(batch["text"]):
-                owners = batch.select(["node", "class"]).take(sets.owner + start)
-                columns = [*owners.columns, sets.element.view(np.int64), sets.weight]
-                yield pa.record_batch(columns, ["node", "class", "shingle", "weight"])
+                yield _shingle_rows(sets, *(batch[name].to_numpy()[start:] for name in ("node", "class")))
                 start += sets.count
 
     texts = candidates.join(members.select("node", "class").distinct(), "node")
-    shingles = texts.mapInArrow(list_shingles, "node bigint, class bigint, shingle bigint, weight double")
-    shingles = materialize(shingles)
-    shared = shingles.groupBy("shingle").agg((F.min("class") < F.max("class")).alias("is_shared")).where("is_shared")
-    private = skew_join(shingles, shared, ["shingle"], "left_anti").groupBy("node").agg(F.sum("weight").alias("private"))
+    schema = "shingle bigint, is_shared boolean, node bigint, class bigint, weight double"
+    shingles = materialize(texts.mapInArrow(list_shingles, schema))
+    is_shared = F.bool_or("is_shared") | (F.min("class") < F.max("class"))
+    shared = shingles.groupBy("shingle").agg(is_shared.alias("is_shared")).where("is_shared")
+    unshared = skew_join(shingles, shared, ["shingle"], "left_anti")
+    private = unshared.groupBy("node").agg(F.sum("weight").alias("private"))
     return materialize(members.drop("private").join(private, "node", "left").fillna({"private": 0.0}))
+
+
+def _shingle_rows(sets: WeightedSets, nodes: np.ndarray, classes: np.ndarray) -> pa.RecordBatch:
+    """A row per text and shingle, but only one for a shingle that these texts already show to be in several classes."""
+    _, first, place = np.unique(sets.element, return_index=True, return_inverse=True)
+    class_of = classes[sets.owner]
+    is_shared = (np.bincount(place, class_of != class_of[first][place]) > 0)[place]
+    rows = pa.record_batch(
+        [sets.element.view(np.int64), is_shared, nodes[sets.owner], class_of, sets.weight],
+        ["shingle", "is_shared", "node", "class", "weight"],
+    )
+    return rows.filter(~is_shared | (first[place] == np.arange(len(place))))
