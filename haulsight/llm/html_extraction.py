@@ -51,9 +51,10 @@ def winning_paths(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2)
         .where(F.col("varies") | ~F.col("is_common"))
     )
     totals = counted.groupBy("host").agg(F.sum("votes").alias("all_votes"))
-    winners = skew_join(counted.where("is_common"), totals, ["host"])
+    has_share = F.col("votes") >= min_share * F.col("all_votes")
+    winners = skew_join(counted.where("is_common"), totals, ["host"]).where(has_share)
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"]
-    return winners.where(F.col("votes") >= min_share * F.col("all_votes")).groupBy("host").agg(best_first.alias("paths"))
+    return winners.groupBy("host").agg(best_first.alias("paths"))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:

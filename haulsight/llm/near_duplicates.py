@@ -74,7 +74,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     kept = without(docs, classes.where(F.col("document") != F.col("keeper")))
     if classes.where(F.col("document") == F.col("keeper")).isEmpty():
         return kept
-    return first_per_group(packed(kept, document=identity()), ["document"], [F.col("row").cast("string")]).select("row.*")
+    whole_row = F.col("row").cast("string")
+    return first_per_group(packed(kept, document=identity()), ["document"], [whole_row]).select("row.*")
 
 
 def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -89,15 +89,15 @@ class ByteVocabulary:
     """A byte-level vocabulary, from a file with a base64 token and its rank on each line."""
 
     ranks: dict[bytes, int]
-    word_pattern: regex.Pattern
+    word_pattern: str
 
     @classmethod
     def load(cls, path: str, word_pattern: str = BYTE_LEVEL_WORDS) -> "ByteVocabulary":
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, regex.compile(word_pattern))
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, word_pattern)
 
     def words(self, text: str) -> list[str]:
-        return self.word_pattern.findall(text)
+        return regex.findall(self.word_pattern, text)
 
     def count(self, word: str) -> int:
         symbols = word.encode()

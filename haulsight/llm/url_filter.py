@@ -77,7 +77,7 @@ def judge_urls(
     judged = with_lookup(pages, scores, host=host_of("url")).withColumn("path", path_of("row.url"))
     judged = judged.withColumn("best", _best_rule(rules)).fillna(0.0, ["trust", "distrust"])
     trust, distrust = F.col("trust"), F.col("distrust")
-    is_bad = distrust >= F.greatest(F.lit(propagation.min_distrust), propagation.min_distrust_share * (trust + distrust))
+    is_bad = (distrust >= propagation.min_distrust) & (distrust >= propagation.min_distrust_share * (trust + distrust))
     added = {
         "host": F.col("host"),
         "path": F.col("path"),

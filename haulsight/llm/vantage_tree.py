@@ -63,8 +63,8 @@ class VantageTree:
             if not is_first_pass:
                 nearest.offer(asking, self.ids[start : start + 1], self.points[start : start + 1])
             beyond = _distances(queries[asking], self.points[start]) - self.radii[start]
-            middle = _middle(start, end)
-            for side, bound, is_own in (((start + 1, middle), beyond, beyond < 0), ((middle, end), -beyond, beyond >= 0)):
+            inner, outer = (start + 1, _middle(start, end)), (_middle(start, end), end)
+            for side, bound, is_own in ((inner, beyond, beyond < 0), (outer, -beyond, beyond >= 0)):
                 may_hold = (bound - _MARGIN * self.radii[start]) * relaxation <= nearest.distances[asking, -1]
                 visit(*side, asking[is_own if is_first_pass else may_hold], is_first_pass)
 

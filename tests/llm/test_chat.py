@@ -20,7 +20,8 @@ def read_back(example) -> list[tuple]:
 def test_each_participant_becomes_the_assistant_in_turn(spark):
     turns = [(1, 2, "Bo Li", "Hi 🙂"), (1, 0, "system", "Be kind."), (1, 1, "ana", "Hello"), (1, 3, "cy", "Hey")]
     examples = by_key(rotate_perspectives(frame(spark, turns, TURNS)), "perspective")
-    assert {name: trained_on(row) for name, row in examples.items()} == {"ana": ["Hello"], "Bo Li": ["Hi 🙂"], "cy": ["Hey"]}
+    targets = {name: trained_on(row) for name, row in examples.items()}
+    assert targets == {"ana": ["Hello"], "Bo Li": ["Hi 🙂"], "cy": ["Hey"]}
     assert examples["cy"].text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n"
         "<|im_start|>user name=ana\nHello<|im_end|>\n"

@@ -14,7 +14,8 @@ ITEMS, PHRASES = "item_id bigint, text string", "phrase_id int, terms array<stri
 
 def by_sliding(text: str | None, items: list[tuple], width: int) -> tuple:
     def words_of(value: str | None) -> list[str]:
-        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda found: found[0].lower(), value or ""))
+        lowered = re.sub("[A-Z]", lambda found: found[0].lower(), value or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
     words, hit, quoted = words_of(text), set(), set()
     for item_id, item in ((item_id, words_of(item)) for item_id, item in items):
@@ -58,7 +59,8 @@ def test_a_stored_index_finds_phrases_and_near_phrases(spark, tmp_path):
     phrases = frame(spark, [(1, ["quick", "brown", "fox"]), (2, ["unseen", "fox"]), (3, []), (4, None)], PHRASES)
 
     def matches(slop: int):
-        return index.find(phrases, slop).join(index.documents(), "row").select("document.doc_id", "start", "end", "is_exact")
+        found = index.find(phrases, slop).join(index.documents(), "row")
+        return found.select("document.doc_id", "start", "end", "is_exact")
 
     assert_rows(matches(0), [(1, 1, 4, True)])
     assert_rows(matches(1), [(1, 1, 4, True), (2, 1, 5, False), (3, 0, 3, False)])

@@ -58,7 +58,7 @@ def test_draws_meet_the_budgets_in_an_even_order_for_any_partitioning(spark, any
 
 
 def test_odd_rows_at_natural_shares_are_each_drawn_once(spark):
-    docs = [(1, None, "a"), (2, "", "a"), (None, "x y", "a"), (3, prose(3, 100_000), None), (4, "z", "b"), (4, "z", "b")]
+    docs = [(1, None, "a"), (2, "", "a"), (None, "x y", "a"), (3, prose(3, 100_000), None)] + [(4, "z", "b")] * 2
     rows = with_clashing_columns(frame(spark, [*docs, (5, " ", "no tokens")], SOURCED))
     mix = mix_sources(rows, Recipe(target_entropy=0)).select("doc_id", "text", "source", "n_tokens", "epoch", "lot")
     assert_rows(mix, [(*row, len((row[1] or "").split()), 0, "mine") for row in docs])

@@ -64,4 +64,5 @@ def test_sample_recall_with_production_settings(spark, data_dir):
     truth = {(query, key) for query, _, key, _ in by_brute_force(vectors, [key for key in vectors if key % 100 == 0])}
     found = nearest_embeddings(spark, data_dir).collect()
     assert len(found) == len(truth) and sum((row.query_id, row.vec_id) in truth for row in found) >= 0.9 * len(truth)
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-12)

@@ -20,7 +20,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, data_dir):
         "near_duplicates": edited(clean[0], [40]),
         "decontamination": f"{clean[3]} {sample_rows(data_dir, 'benchmark')[0]['text']}",
     }
-    rows = [(1, clean[0], "en", "a", 0), (None, clean[4], None, None, None), (2, None, "en", "a", 0), (3, "", "en", "a", 0)]
+    rows = [(1, clean[0], "en", "a", 0), (None, clean[4], None, None, None)]
+    rows += [(2, None, "en", "a", 0), (3, "", "en", "a", 0)]
     rows += [(10 + n, text, "en", "a", 0) for n, text in enumerate(planted.values())]
     docs = with_clashing_columns(frame(spark, [*rows, rows[0]], DOCUMENTS))
     expected = {clean[0], clean[4], *planted.values()}
@@ -35,7 +36,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, data_dir):
 
 def test_the_sample_corpus_from_end_to_end(spark, small_dir):
     mix = corpus_pipeline.run(spark, small_dir)
-    assert mix.columns == [*read_table(spark, small_dir, "documents").columns, "n_tokens", "weight", "epoch", "position"]
+    documents = read_table(spark, small_dir, "documents")
+    assert mix.columns == [*documents.columns, "n_tokens", "weight", "epoch", "position"]
     drawn = {row.doc_id: row.text for row in mix.collect()}
     assert len(set(drawn.values())) == len(drawn) > len(sample_rows(small_dir, "documents")) / 2
     assert not any(row["doc_id"] in drawn for row in sample_rows(small_dir, "labels") if not row["quality"])

@@ -23,7 +23,8 @@ def web(spark):
     docs += [(n, junk(n), "http://mixed.test/shop") for n in range(300, 330)]
     labels = [(n, int(text.islower())) for n, text, _ in docs[::2]]
     urls = ["good0.test/a", "bad0.test/a", "mixed.test/news", "mixed.test/shop", "tiny.test/a", "alone.test/a"]
-    docs += [(400 + n, DOUBTFUL, f"http://{url}") for n, url in enumerate(urls)] + [(410, junk(1), "http://tiny.test/a")]
+    docs += [(400 + n, DOUBTFUL, f"http://{url}") for n, url in enumerate(urls)]
+    docs += [(410, junk(1), "http://tiny.test/a")]
     labels += [(400, 1), (401, 0), (402, 1), (403, 0), (None, 1), (500, None)]
     docs += [(500, None, None), (501, "", "no url"), (None, prose(5), None), (502, prose(6, 100_000), None), docs[0]]
     rows = with_clashing_columns(frame(spark, docs, PAGES))
@@ -80,4 +81,5 @@ def test_held_out_sample_documents_are_told_apart(spark, data_dir):
 
 
 def test_the_ready_made_query_judges_every_document(spark, small_dir):
-    assert by_key(quality_scores(spark, small_dir)).keys() == {row["doc_id"] for row in sample_rows(small_dir, "documents")}
+    judged = by_key(quality_scores(spark, small_dir))
+    assert judged.keys() == {row["doc_id"] for row in sample_rows(small_dir, "documents")}

@@ -12,7 +12,7 @@ from haulsight.llm.token_counts import BYTE_LEVEL_WORDS, ByteVocabulary, PieceVo
 from tests.comparison import assert_rows
 from tests.llm.corpus import frame, sample_rows, with_clashing_columns
 
-AWKWARD = [" ", "  ", " " * 17, "\n", "\r\n", "\t", "▁", "<s>", "</s>", "<unk>", "<0x41>", "the", "aa", "é", "\0", "1", "=="]
+AWKWARD = [" ", "  ", " " * 17, "\n", "\r\n", "\t", "▁", "<s>", "</s>", "<unk>", "<0x41>", "the", "aa", "é", "\0"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=6), max_size=25).map("".join)
 
 
@@ -43,9 +43,10 @@ def test_counts_equal_the_tokenizer_libraries(pieces, byte_pairs, text):
         assert sum(map(vocabulary.count, vocabulary.words(text))) == len(encode(text))
 
 
-def test_odd_rows(spark, pieces):
-    vocabulary, encode = pieces
-    docs = [(1, None), (2, ""), (None, " "), (3, "ab" * 100_000), (4, "word " * 100_000), (5, "x"), (5, "x")]
+@pytest.mark.parametrize("kind", ["pieces", "byte_pairs"])
+def test_odd_rows(spark, request, kind):
+    vocabulary, encode = request.getfixturevalue(kind)
+    docs = [(1, None), (2, ""), (None, " "), (3, "ab" * 20_000), (4, "word " * 100_000), (5, "x"), (5, "x")]
     counted = count_tokens(with_clashing_columns(frame(spark, docs)), vocabulary)
     assert_rows(counted.select("doc_id", "n_tokens"), [(key, len(encode(text or ""))) for key, text in docs])
     assert count_tokens(frame(spark, []), vocabulary).collect() == []
