@@ -72,15 +72,16 @@ def fit_toxicity(
     """Learn from the whole texts of `docs(doc_id, text)` that `labels` marks 0 or 1.
 
     At most `max_examples` labels are used, chosen by a hash of the id; that bound lets them be broadcast, so that
-    no text is shuffled. Null and contradictory labels are ignored, and a repeated document counts each time.
-    Without examples of both labels, every text scores 0.5.
+    one scan picks their texts out of the corpus. Null and contradictory labels are ignored, and a repeated document
+    counts each time. Without examples of both labels, every text scores 0.5.
 
     An n-gram's ratio is 0 unless the G statistic of its counts reaches `min_significance` (10.8 is a chance of 1 in
     1,000). Otherwise the noise of thousands of harmless n-grams would drown a few insults in a long text.
     `smoothing` is the number of imagined occurrences that draw each ratio towards 0.
     """
     chosen = materialize(known_labels(labels, label_column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = materialize(labelled.select(text_of().alias("text"), "label").hint("rebalance"))
     found = _log_count_ratios(examples, min_significance, smoothing).toArrow().sort_by("feature")
     features, ratios = found["feature"].to_numpy(), found["ratio"].to_numpy()
     linear = fit_logistic(_scaled_vectors(examples, features, ratios), len(features), penalty, standardize=False)
