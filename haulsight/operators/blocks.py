@@ -48,11 +48,11 @@ def match_in_blocks(
     it, both sides meet on a grid of blocks of about `block_bytes`. If both have a column `cell` and the matcher
     only matches within a cell, naming it gives each cell a grid of its own, sized to fit.
     """
-    probe_bytes = probes.agg(F.sum(_row_bytes(probes))).first()[0] or 0
+    probe_bytes = _total_bytes(probes)
     if probe_bytes <= broadcast_limit(probes):
         return _match_in_place(rows, probes.toArrow(), matcher, schema)
     if cell is None:
-        sizes = (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0, probe_bytes)
+        sizes = (_total_bytes(rows), probe_bytes)
         row_count, probe_count = (F.lit(size // block_bytes + 1) for size in sizes)
         grid_rows, grid_probes = rows, probes
     else:
@@ -69,6 +69,20 @@ def match_in_blocks(
     )
 
 
+def match_whole_blocks(rows: Blocks, probes: Blocks, matcher: Matcher, schema: StructType) -> DataFrame:
+    """Like `match_on_grid`, but probes within the broadcast limit are broadcast instead of copied for each block."""
+    asking = probes.rows.select(*probes.columns)
+    if _total_bytes(asking) > broadcast_limit(asking):
+        return match_on_grid(rows, probes, matcher, schema)
+    shared = asking.sparkSession.sparkContext.broadcast(asking.toArrow())
+
+    def match_block(block: pa.Table) -> pa.Table:
+        return matcher(shared.value)(block.drop_columns("_row_block"))
+
+    block_number = F.pmod(F.xxhash64(*rows.key), rows.count).alias("_row_block")
+    return rows.rows.select(*rows.columns, block_number).groupBy("_row_block").applyInArrow(match_block, schema)
+
+
 def match_on_grid(
     rows: Blocks, probes: Blocks, matcher: Matcher, schema: StructType, cell: str | None = None
 ) -> DataFrame:
@@ -97,6 +111,10 @@ def _row_bytes(rows: DataFrame) -> Column:
     return F.octet_length(F.to_json(F.struct(*rows.columns)))
 
 
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
+
+
 def _match_in_place(rows: DataFrame, probes: pa.Table, matcher: Matcher, schema: StructType) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(probes)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from haulsight.operators.sizing import input_bytes, is_small, measured
 from haulsight.session import materialize
 
 MAX_HOT_KEYS = 1000
-MAX_PUSHED_VALUES = 100
+MAX_PUSHED_VALUES = 1000
 _SAMPLE_BYTES = 16 << 20
 _SALT_COLUMNS = 4
 _EXACT_TYPES = (IntegralType, DecimalType, StringType, BinaryType, DatetimeType)
@@ -86,13 +86,22 @@ def unseen(fresh: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     return fresh.join(matching(stored.select(*on), fresh.select(*on)), list(on), "left_anti")
 
 
+def is_among(rows: DataFrame, name: str, values: Sequence) -> Column:
+    """`name IN values`, as a shallow tree of short lists: Parquet skips pages value by value only for those."""
+    longest = max(1, int(rows.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")))
+
+    def among(some: Sequence) -> Column:
+        half = len(some) // 2
+        return F.col(name).isin(list(some)) if len(some) <= longest else among(some[:half]) | among(some[half:])
+
+    return among(values)
+
+
 def _covering_filter(keys: DataFrame) -> Column:
     plain = [field.name for field in keys.schema if isinstance(field.dataType, AtomicType)]
     few = [row[0] for row in keys.select(plain[0]).distinct().take(MAX_PUSHED_VALUES + 1)]
     if len(few) <= MAX_PUSHED_VALUES:
-        # Parquet skips pages value by value only for short lists.
-        step = max(1, int(keys.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")))
-        return reduce(or_, (F.col(plain[0]).isin(few[at : at + step]) for at in range(0, len(few), step)), F.lit(False))
+        return is_among(keys, plain[0], few)
     extremes = keys.agg(*(F.array(F.min(name), F.max(name)) for name in plain)).first()
     return reduce(and_, (F.col(name).between(low, high) for name, (low, high) in zip(plain, extremes)))
 

@@ -11,10 +11,8 @@ _FULL_SHARE_BYTES = 8 << 20
 _SMALLEST_SHARE_BYTES = 32 << 10
 _USUAL_COMPRESSION = 10
 
-# The steps of a logical plan that can give out more than they take in.
-_GROWING_STEP = re.compile(
-    r"^[ :+-]*(?:Generate|Expand|Union|LateralJoin|Join (?!LeftSemi|LeftAnti)|MapIn|FlatMap)", re.MULTILINE
-)
+# The steps of a logical plan that can multiply their rows by a factor that depends on the data.
+_GROWING_STEP = re.compile(r"^[ :+-]*(?:Generate|LateralJoin|Join (?!LeftSemi|LeftAnti)|MapIn|FlatMap)", re.MULTILINE)
 
 
 def input_bytes(rows: DataFrame) -> int:

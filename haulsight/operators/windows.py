@@ -16,10 +16,14 @@ from haulsight.session import materialize
 Order = Sequence[Column | str]
 
 
+def group_limit(rows: DataFrame) -> int:
+    """The greatest limit to which Spark cuts the groups of every input partition before it shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the new column `name`."""
-    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Up to this threshold Spark cuts every input partition to the limit before it shuffles.
+    if limit <= group_limit(rows):
         numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     else:
         numbered = sum_before(rows, groups, order, F.lit(1), name).withColumn(name, F.col(name) + 1)

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -79,5 +79,5 @@ def short_lived_tables() -> Iterator[None]:
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark jobs at the same time, so that the small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+        for running in [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]:
             running.result()

@@ -28,6 +28,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._make_path(self._path, name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file or folder directly inside this one."""
+        return self._fs.getContentSummary(self._make_path(self._path, name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._make_path(self._path, name))
         try:

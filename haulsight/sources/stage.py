@@ -5,10 +5,11 @@ Spark's own file index is held by one process, and it passes over empty files an
 """
 
 import math
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ FILE_IDENTITY = ("relative_path", "size_bytes", "modified_at")
 _ANY_AGE = "36500d"
 _LEVELS_SHARED_OUT = 2
 _BYTES_PER_BATCH = 8 << 20
+_ENTRIES_PER_BATCH = 10_000
 _ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("size", pa.int64()), ("millis", pa.int64())])
 
 RangeReader = Callable[[pa.NativeFile, int, int], object]
@@ -137,8 +139,9 @@ class Stage:
             for batch in batches:
                 yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY)
                 for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-                    found = system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
-                    yield _entries([entry for entry in found if entry.is_file or not recursive], root)
+                    found = _walk(system, f"{root}/{folder}".rstrip("/"), recursive)
+                    while some := list(islice(found, _ENTRIES_PER_BATCH)):
+                        yield _entries([entry for entry in some if entry.is_file or not recursive], root)
 
         return entries.mapInArrow(open_folders, "path string, is_folder boolean, size bigint, millis bigint")
 
@@ -154,6 +157,18 @@ def _below(root: str, relative_path: str) -> str:
     return f"{root}/{relative_path}"
 
 
+def _walk(system: fs.FileSystem, folder: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    """A folder's entries. Those of a mounted file system come one by one; Arrow lists any other folder whole."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+        return
+    with os.scandir(folder) as names:
+        for entry in (system.get_file_info(name.path) for name in names):
+            yield entry
+            if recursive and entry.type == fs.FileType.Directory:
+                yield from _walk(system, entry.path, recursive)
+
+
 def _entries(found: list[fs.FileInfo], root: str) -> pa.RecordBatch:
     rows = [
         {

@@ -4,22 +4,34 @@ Plain Parquet folders cannot be replaced atomically, let alone several at once.
 new folders, and a small JSON marker, published last, lists the folders that make up each table. A job that stops
 midway publishes nothing and readers keep the previous version. A store has one writer at a time, and never
 removes a file: `Store.unused_folders` says what a retention policy may take.
+
+A table that is looked up by one column can be hashed by it. Each write then makes as many buckets as its size calls
+for, and a lookup opens only the buckets of its values.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulsight.schemas import length_limit, no_rows, storage_schema
+from haulsight.operators.joins import matching
+from haulsight.operators.sizing import input_bytes, split_bytes
+from haulsight.schemas import length_limit, no_rows, storage_schema, storage_type
 from haulsight.sources.filesystem import Folder, literal_path
 
-_WRITTEN_IN = "_written_in"
+# Compaction keeps a table's folders of rows, and those of deleted keys, within this number.
+MAX_FOLDERS = 16
+
+# Beyond this many buckets in a folder, each holds more files instead.
+MAX_BUCKETS = 1 << 16
+
+_WRITTEN_IN, _BUCKET = "_written_in", "hash_bucket"
 
 
 @dataclass
@@ -31,6 +43,13 @@ class _Table:
     row_folders: list[str] = field(default_factory=list)
     deletion_key: list[str] = field(default_factory=list)
     deletion_folders: list[str] = field(default_factory=list)
+    hashed_by: str | None = None
+    bucket_counts: dict[str, int] = field(default_factory=dict)
+
+    def bucket(self, count: int) -> Column:
+        """A row's bucket among `count`. Counts are powers of two, so one bucket tells all the coarser ones."""
+        value = F.col(self.hashed_by).cast(storage_type(self.columns[self.hashed_by]))
+        return F.pmod(F.xxhash64(value), F.lit(count)).alias(_BUCKET)
 
 
 class Snapshot:
@@ -47,14 +66,24 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table. Given `near`, a hashed table may be cut down to the buckets of the values in those rows."""
         table = self._table(name)
-        rows = self._scan(table.row_folders, table.columns)
-        if table.deletion_folders:
-            deleted = self._scan(table.deletion_folders, {key: table.columns[key] for key in table.deletion_key})
-            same_key = [rows[key] == deleted[key] for key in table.deletion_key]
-            rows = rows.join(deleted, [*same_key, rows[_WRITTEN_IN] < deleted[_WRITTEN_IN]], "left_anti")
-        return rows.drop(_WRITTEN_IN)
+        wanted = None
+        if near is not None and table.bucket_counts:
+            wanted = near.select(table.bucket(max(table.bucket_counts.values()))).distinct().toArrow()[0].to_pylist()
+        return self._live_rows(table, table.row_folders, wanted).drop(_WRITTEN_IN)
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of `keys`, which must hold the column that the table is hashed by."""
+        return matching(self.read(name, near=keys), keys)
+
+    def marker(self) -> dict:
+        return {"properties": self.properties, "tables": {name: asdict(t) for name, t in self._tables.items()}}
+
+    def frozen(self) -> "Snapshot":
+        """What this version holds now, even if it is a transaction that goes on to write more."""
+        return Snapshot(self.spark, self.root, self.version, self.marker())
 
     def folders(self) -> set[str]:
         """The data folders that this version reads."""
@@ -65,27 +94,59 @@ class Snapshot:
             raise KeyError(f"no table {name!r} in {self.root}")
         return self._tables[name]
 
+    def _live_rows(self, table: _Table, folders: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        if buckets is not None:
+            folders = [part for folder in folders for part in self._parts(table, folder, buckets)]
+        rows = self._scan(folders, table.columns)
+        if not table.deletion_folders:
+            return rows
+        deleted = self._deleted_keys(table, table.deletion_folders)
+        same_key = [rows[key] == deleted[key] for key in table.deletion_key]
+        return rows.join(deleted, [*same_key, rows[_WRITTEN_IN] < deleted[_WRITTEN_IN]], "left_anti")
+
+    def _deleted_keys(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, {key: table.columns[key] for key in table.deletion_key})
+
+    def _parts(self, table: _Table, folder: str, buckets: Sequence[int]) -> list[str]:
+        if folder not in table.bucket_counts:
+            return [folder]
+        wanted = {f"{_BUCKET}={bucket % table.bucket_counts[folder]}" for bucket in buckets}
+        present = Folder(self.spark, f"{self.root}/data/{folder}").names()
+        return [f"{folder}/{name}" for name in present if name in wanted]
+
     def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         stored = {**columns, _WRITTEN_IN: "int"}
         if not folders:
             return no_rows(self.spark, stored)
         paths = (literal_path(f"{self.root}/data/{name}") for name in folders)
-        return self.spark.read.schema(storage_schema(stored)).parquet(*paths)
+        return self.spark.read.schema(storage_schema(stored)).parquet(*paths, recursiveFileLookup=True)
 
 
 class Transaction(Snapshot):
     """The next version of a store while it is being written. It reads its own writes."""
 
-    def create(self, name: str, columns: Mapping[str, str], sorted_by: Sequence[str] = ()) -> None:
+    def create(
+        self, name: str, columns: Mapping[str, str], sorted_by: Sequence[str] = (), hashed: bool = False
+    ) -> None:
         """Create a table, or reset it to empty. The types and lengths in `columns` bind all later appends.
 
-        Each file is written in the order of `sorted_by`, which lets filters on those columns skip most of it.
+        Each file is written in the order of `sorted_by`, which lets filters on those columns skip most of it. A
+        `hashed` table is also divided by the first of them.
         """
-        self._tables[name] = _Table(dict(columns), list(sorted_by))
+        self._tables[name] = _Table(dict(columns), list(sorted_by), hashed_by=sorted_by[0] if hashed else None)
+
+    def ensure_keyed(self, name: str, like: DataFrame, key: Sequence[str]) -> None:
+        """Unless it exists, create a table with the columns of `like` that is quick to look up by `key`."""
+        if name not in self._tables:
+            self.create(name, dict(like.dtypes), key, hashed=True)
+
+    def drop(self, name: str) -> None:
+        """Leave a table, if there is one, out of this version."""
+        self._tables.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, columns included, and return them as stored."""
-        self._tables.pop(name, None)
+        self.drop(name)
         return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -95,7 +156,7 @@ class Transaction(Snapshot):
         else:
             self.create(name, dict(rows.dtypes))
         table = self._tables[name]
-        folder = self._write(name, rows, table.sorted_by)
+        folder = self._write_rows(name, table, rows.withColumn(_WRITTEN_IN, F.lit(self.version)))
         table.row_folders.append(folder)
         return self._scan([folder], table.columns).drop(_WRITTEN_IN)
 
@@ -106,7 +167,8 @@ class Transaction(Snapshot):
             raise ValueError(f"rows of {name} are deleted by {table.deletion_key}, not by {keys.columns}")
         table.deletion_key = keys.columns
         typed_keys = _conform(keys, {key: table.columns[key] for key in keys.columns})
-        table.deletion_folders.append(self._write(f"{name}-deleted", typed_keys))
+        stamped = typed_keys.withColumn(_WRITTEN_IN, F.lit(self.version))
+        table.deletion_folders.append(self._write(f"{name}-deleted", stamped.write))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put `rows` in place of all rows of earlier versions with the same key, and return them as stored."""
@@ -120,24 +182,44 @@ class Transaction(Snapshot):
         """False if the table is known to be empty, or absent, without reading it."""
         return name in self._tables and bool(self._tables[name].row_folders)
 
-    def compact(self, min_deletions: int = 0) -> None:
-        """Rewrite each table into one folder of live rows, if it has had at least that many deletions."""
-        for name, table in list(self._tables.items()):
-            deletions = len(table.deletion_folders)
-            if deletions >= min_deletions and deletions + len(table.row_folders) > 1:
-                rows = self.read(name)
-                self.create(name, table.columns, table.sorted_by)
-                self.append(name, rows)
-
-    def marker(self) -> dict:
-        return {"properties": self.properties, "tables": {name: asdict(t) for name, t in self._tables.items()}}
+    def _write_rows(self, name: str, table: _Table, rows: DataFrame) -> str:
+        buckets = 1 << (input_bytes(rows) // split_bytes(rows)).bit_length() if table.hashed_by else 1
+        if buckets == 1:
+            return self._write(name, (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write)
+        buckets = min(buckets, MAX_BUCKETS)
+        # Rebalancing divides the bucket of a frequent value among several tasks and files.
+        dealt = rows.select("*", table.bucket(buckets)).hint("rebalance", _BUCKET)
+        folder = self._write(name, dealt.sortWithinPartitions(_BUCKET, *table.sorted_by).write.partitionBy(_BUCKET))
+        table.bucket_counts[folder] = buckets
+        return folder
 
-    def _write(self, name: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> str:
+    def _write(self, name: str, writer: DataFrameWriter) -> str:
         folder = f"{name.lower()}-{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        ordered = rows.sortWithinPartitions(*sorted_by) if sorted_by else rows
-        ordered.withColumn(_WRITTEN_IN, F.lit(self.version)).write.parquet(f"{self.root}/data/{folder}")
+        writer.parquet(f"{self.root}/data/{folder}")
         return folder
 
+    def _merge_folders(self, name: str, max_folders: int) -> None:
+        """Merge a table's smaller folders. Rows keep their versions, so that later deletions still apply to them."""
+        table, data = self._tables[name], Folder(self.spark, f"{self.root}/data")
+        if merged := _due_for_merging(table.row_folders, data, max_folders):
+            kept = [folder for folder in table.row_folders if folder not in merged]
+            table.row_folders = [*kept, self._write_rows(name, table, self._live_rows(table, merged))]
+            if not kept:
+                table.deletion_folders = []
+        if merged := _due_for_merging(table.deletion_folders, data, max_folders):
+            keys = self._deleted_keys(table, merged).groupBy(*table.deletion_key)
+            folder = self._write(f"{name}-deleted", keys.agg(F.max(_WRITTEN_IN).alias(_WRITTEN_IN)).write)
+            table.deletion_folders = [*(kept for kept in table.deletion_folders if kept not in merged), folder]
+
+    def _adopt(self, name: str, before: _Table, after: _Table) -> None:
+        """Swap in merged folders and keep those added since, unless the table has been reset in the meantime."""
+        table, old = self._tables.get(name), {*before.row_folders, *before.deletion_folders}
+        if table and old <= {*table.row_folders, *table.deletion_folders}:
+            table.row_folders = after.row_folders + [new for new in table.row_folders if new not in old]
+            table.deletion_folders = after.deletion_folders + [new for new in table.deletion_folders if new not in old]
+            counts = table.bucket_counts | after.bucket_counts
+            table.bucket_counts = {folder: counts[folder] for folder in table.row_folders if folder in counts}
+
 
 class Store:
     """The tables kept below `root`, which can lie on any file system that Spark writes to."""
@@ -147,6 +229,7 @@ class Store:
         self.root = root.rstrip("/")
         self._markers = Folder(spark, f"{self.root}/versions")
         self._newest = 0
+        self._writing = threading.RLock()
 
     def snapshot(self) -> Snapshot:
         """The newest published version."""
@@ -158,11 +241,29 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish everything written in the block as one new version, unless the block fails."""
-        version = self._newest_version()
-        draft = Transaction(self.spark, self.root, version + 1, self._marker(version))
-        yield draft
-        self._markers.publish_text(_marker_name(draft.version), json.dumps(draft.marker(), indent=1))
+        """Publish everything written in the block as one new version, unless the block fails.
+
+        Threads that share this object take turns.
+        """
+        with self._writing:
+            version = self._newest_version()
+            draft = Transaction(self.spark, self.root, version + 1, self._marker(version))
+            yield draft
+            self._markers.publish_text(_marker_name(draft.version), json.dumps(draft.marker(), indent=1))
+
+    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Merge the smaller folders of each table that has more than `max_folders`; 0 rewrites every table whole.
+
+        The merging happens outside any transaction, so other threads go on writing; only the swap waits its turn.
+        """
+        before = self.snapshot()
+        merged = Transaction(self.spark, self.root, before.version, before.marker())
+        for name in before.table_names:
+            merged._merge_folders(name, max_folders)
+        if merged.folders() != before.folders():
+            with self.transaction() as draft:
+                for name in before.table_names:
+                    draft._adopt(name, before._table(name), merged._table(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a query's result in place of any earlier table of that name, and return the stored rows."""
@@ -183,14 +284,15 @@ class Store:
 
     def _newest_version(self) -> int:
         # Versions are consecutive, so a few probes find the last one however long the history is.
-        stride = 1
+        newest, stride = self._newest, 1
         while stride:
-            if self._markers.contains(_marker_name(self._newest + stride)):
-                self._newest += stride
+            if self._markers.contains(_marker_name(newest + stride)):
+                newest += stride
                 stride *= 2
             else:
                 stride //= 2
-        return self._newest
+        self._newest = newest
+        return newest
 
     def _marker(self, version: int) -> dict:
         return json.loads(self._markers.read_text(_marker_name(version))) if version else {}
@@ -200,6 +302,20 @@ def _marker_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _due_for_merging(folders: Sequence[str], data: Folder, max_folders: int) -> list[str]:
+    """None if the folders are few; else the smaller ones, and each larger one that is no larger than those together.
+
+    So a large folder is rewritten only once as much again has been added.
+    """
+    if len(folders) <= max_folders:
+        return []
+    sizes = {folder: data.size_of(folder) for folder in folders}
+    ordered, count = sorted(folders, key=sizes.get), len(folders) - max_folders // 2
+    while count < len(ordered) and sizes[ordered[count]] <= sum(map(sizes.get, ordered[:count])):
+        count += 1
+    return ordered[:count]
+
+
 def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Convert rows to the declared columns as an SQL insert would: a value that does not fit fails the write."""
     if sorted(rows.columns) != sorted(columns):

@@ -1,8 +1,10 @@
 """Loading CSV files and indexing PDFs as they arrive on a stage. Files must appear whole, as by a rename."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.documents.extraction import Reader
@@ -10,10 +12,11 @@ from haulsight.documents.labels import PDF_SUFFIX, only_pdfs
 from haulsight.documents.library import RAW_TEXT, add_documents, ensure_library
 from haulsight.functions.pdf import read_pdf
 from haulsight.loading.loader import FILES_PER_BATCH, HISTORY, ensure_tables, load_files, table_files
+from haulsight.operators.joins import unseen
 from haulsight.schemas import SERVICE, TableDefinition
-from haulsight.session import materialize
+from haulsight.session import materialize, short_lived_tables
 from haulsight.sources.stage import FILE_IDENTITY, Stage
-from haulsight.sources.store import Store, Transaction
+from haulsight.sources.store import Snapshot, Store, Transaction
 from haulsight.streaming.sink import start_stream
 
 
@@ -30,10 +33,15 @@ def load_arriving_files(
     """
     ensure_tables(store, [table])
 
-    def load(draft: Transaction, arrived: DataFrame) -> None:
-        load_files(draft, stage, table_files(_new_files(stage, arrived, draft.read(HISTORY)), [table]), [table])
+    def load(draft: Transaction, files: DataFrame) -> None:
+        load_files(draft, stage, files, [table])
 
-    return start_stream(stage.watch(table.file_name, files_per_batch), store, f"load_{table.name.lower()}", load, every)
+    def pending(snapshot: Snapshot, files: DataFrame) -> DataFrame:
+        history = snapshot.read(HISTORY).where(F.col("table_name") == table.name)
+        return unseen(table_files(files, [table]), history, FILE_IDENTITY)
+
+    arrivals = stage.watch(table.file_name, files_per_batch)
+    return _follow(stage, arrivals, store, f"load_{table.name.lower()}", pending, load, every)
 
 
 def index_arriving_documents(
@@ -46,14 +54,35 @@ def index_arriving_documents(
     """Add each arriving PDF to the raw text, the chunks and the index, all three in one step."""
     ensure_library(store)
 
-    def ingest(draft: Transaction, arrived: DataFrame) -> None:
-        add_documents(draft, stage.read(only_pdfs(_new_files(stage, arrived, draft.read(RAW_TEXT)))), reader)
+    def ingest(draft: Transaction, files: DataFrame) -> None:
+        add_documents(draft, stage.read(files), reader)
+
+    def pending(snapshot: Snapshot, files: DataFrame) -> DataFrame:
+        return unseen(only_pdfs(files), snapshot.read(RAW_TEXT), ["relative_path"])
+
+    arrivals = stage.watch(f"*{PDF_SUFFIX}", files_per_batch)
+    return _follow(stage, arrivals, store, "ingest_documents", pending, ingest, every)
+
+
+def _follow(
+    stage: Stage,
+    arrivals: DataFrame,
+    store: Store,
+    name: str,
+    pending: Callable[[Snapshot, DataFrame], DataFrame],
+    handle: Callable[[Transaction, DataFrame], None],
+    every: timedelta | None,
+) -> StreamingQuery:
+    """Handle each `pending` file: from the stream, or by a sweep if Spark's file source passes it over."""
 
-    return start_stream(stage.watch(f"*{PDF_SUFFIX}", files_per_batch), store, "ingest_documents", ingest, every)
+    def apply_batch(draft: Transaction, files: DataFrame) -> None:
+        handle(draft, materialize(pending(draft, files)))
 
+    def sweep() -> None:
+        with short_lived_tables():
+            unwatched = stage.unwatched_files()
+            if not pending(store.snapshot(), unwatched).isEmpty():
+                with store.transaction() as draft:
+                    apply_batch(draft, unwatched)
 
-def _new_files(stage: Stage, arrived: DataFrame, handled: DataFrame) -> DataFrame:
-    """A batch's files and those that the stream passes over, less the ones that any earlier job has handled."""
-    identity = [name for name in FILE_IDENTITY if name in handled.columns]
-    files = arrived.unionByName(stage.unwatched_files()).dropDuplicates(["relative_path"])
-    return materialize(files.join(handled, identity, "left_anti"))
+    return start_stream(arrivals, store, name, apply_batch, every, sweep=sweep)

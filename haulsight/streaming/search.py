@@ -36,8 +36,11 @@ def answer_requests(
     def answer(draft: Transaction, batch: DataFrame) -> None:
         fresh = batch.select("request_id", "request_json").distinct()
         if draft.has_rows(REQUEST_LOG):
-            fresh = materialize(unseen(materialize(fresh), draft.read(REQUEST_LOG), ["request_id"]))
-        parsed = draft.append(REQUEST_LOG, parse_requests(fresh, index.layout))
+            fresh = materialize(fresh)
+            fresh = materialize(unseen(fresh, draft.read(REQUEST_LOG, near=fresh), ["request_id"]))
+        parsed = parse_requests(fresh, index.layout)
+        draft.ensure_keyed(REQUEST_LOG, parsed, ["request_id"])
+        parsed = draft.append(REQUEST_LOG, parsed)
         draft.append(REJECTED_REQUESTS, parsed.where(~is_ok()).select("request_id", "status").join(fresh, "request_id"))
         draft.append(REQUEST_HITS, request_hits(index, parsed))
 

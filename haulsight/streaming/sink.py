@@ -1,16 +1,20 @@
 """Writing a stream's micro-batches to a store, each exactly once."""
 
+import logging
+import threading
 from collections.abc import Callable
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.session import short_lived_tables
-from haulsight.sources.store import Store, Transaction
+from haulsight.sources.store import MAX_FOLDERS, Store, Transaction
 
-# Every deletion makes reading a table a little dearer, until it is rewritten. Append-only tables never are.
-COMPACT_AFTER_DELETIONS = 200
+log = logging.getLogger(__name__)
+
+UPKEEP_INTERVAL = timedelta(minutes=5)
 
 
 def start_stream(
@@ -20,11 +24,16 @@ def start_stream(
     apply_batch: Callable[[Transaction, DataFrame], None],
     every: timedelta | None = None,
     output_mode: str = "append",
+    sweep: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Call `apply_batch` on each micro-batch: at the interval `every`, or if that is None until the input is used up.
 
     A batch's writes are published together with its number, so a batch that Spark replays after a failure is
     recognised and skipped. The stream's checkpoint lies in the store; start it again under the same name to resume.
+
+    Upkeep is no part of a batch. `sweep`, which handles whatever the stream cannot see, runs before the start. A stream
+    that keeps running then sweeps and compacts the store on a timer, in a thread of its own. One that only catches up
+    compacts after each batch is published.
     """
     progress = f"{name}_last_batch"
 
@@ -38,14 +47,36 @@ def start_stream(
             return
         with short_lived_tables(), store.transaction() as draft:
             apply_batch(draft, batch)
-            draft.compact(COMPACT_AFTER_DELETIONS)
             draft.properties[progress] = number
+        if not every:
+            store.compact(MAX_FOLDERS)
 
     trigger = {"processingTime": f"{every.total_seconds():.3f} seconds"} if every else {"availableNow": True}
-    return (
+    sweep()
+    query = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .foreachBatch(write_batch)
         .trigger(**trigger)
         .start()
     )
+    if every:
+        interval = min(UPKEEP_INTERVAL, every * MAX_FOLDERS)
+        threading.Thread(target=_keep_up, args=(query, store, sweep, interval), daemon=True).start()
+    return query
+
+
+def _keep_up(query: StreamingQuery, store: Store, sweep: Callable[[], None], interval: timedelta) -> None:
+    while not _ends_within(query, interval):
+        try:
+            sweep()
+            store.compact(MAX_FOLDERS)
+        except Exception:
+            log.exception("the upkeep of %s failed and will be tried again", store.root)
+
+
+def _ends_within(query: StreamingQuery, interval: timedelta) -> bool:
+    try:
+        return query.awaitTermination(interval.total_seconds())
+    except StreamingQueryException:
+        return True

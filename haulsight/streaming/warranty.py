@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulsight.functions.money import money_sum
-from haulsight.operators.joins import matching, unseen
+from haulsight.operators.joins import unseen
 from haulsight.session import materialize
 from haulsight.sources.store import Store, Transaction
 from haulsight.streaming.sink import start_stream
@@ -47,16 +47,18 @@ def track_weekly_faults(service: DataFrame, store: Store, every: timedelta | Non
 
     def count(draft: Transaction, batch: DataFrame) -> None:
         fresh = batch.distinct()
+        draft.ensure_keyed(COUNTED_CLAIMS, fresh, identity[:2])
         if draft.has_rows(COUNTED_CLAIMS):
-            fresh = unseen(materialize(fresh), draft.read(COUNTED_CLAIMS), identity)
-        totals = draft.append(COUNTED_CLAIMS, fresh.sortWithinPartitions("service_date")).select(
+            fresh = materialize(fresh)
+            fresh = materialize(unseen(fresh, draft.read(COUNTED_CLAIMS, near=fresh), identity))
+        totals = draft.append(COUNTED_CLAIMS, fresh).select(
             "fault_code",
             F.trunc("service_date", "week").alias("week_start"),
             F.lit(1).alias("claim_count"),
             F.col("billed.service_amount").alias("claim_amount"),
         )
         if draft.has_rows(WEEKLY_FAULTS):
-            totals = totals.unionByName(matching(draft.read(WEEKLY_FAULTS), totals.select(*week).distinct()))
+            totals = totals.unionByName(draft.lookup(WEEKLY_FAULTS, totals.select(*week)))
         sums = [F.sum("claim_count").alias("claim_count"), money_sum("claim_amount").alias("claim_amount")]
         draft.upsert(WEEKLY_FAULTS, totals.groupBy(*week).agg(*sums), week)
 
@@ -75,11 +77,13 @@ def track_repair_episodes(
 
     def regroup(draft: Transaction, batch: DataFrame) -> None:
         totals = [F.count("*").alias("records"), money_sum("service_amount").alias("amount")]
-        days = draft.append(REPAIR_DAYS, batch.groupBy("chassis_number", "service_date").agg(*totals))
+        days = batch.groupBy("chassis_number", "service_date").agg(*totals)
+        draft.ensure_keyed(REPAIR_DAYS, days, ["chassis_number"])
+        days = draft.append(REPAIR_DAYS, days)
         if draft.has_rows(REPAIR_EPISODES):
             touched = days.select("chassis_number").distinct()
             draft.delete(REPAIR_EPISODES, touched)
-            days = matching(draft.read(REPAIR_DAYS), touched)
+            days = draft.lookup(REPAIR_DAYS, touched)
         draft.append(REPAIR_EPISODES, _episodes(days, max_gap_days))
 
     arrivals = repairs.select("chassis_number", "service_date", "service_amount")

@@ -14,6 +14,7 @@ from haulsight.operators.graph import connected_components, spread_scores
 from haulsight.operators.itemsets import frequent_itemsets
 from haulsight.operators.joins import enrich, latest_as_of, skew_join, unseen
 from haulsight.operators.quantiles import percentiles, with_group_median
+from haulsight.operators.sizing import measured
 from haulsight.operators.substrings import find_phrases
 from haulsight.operators.windows import min_before, sum_before, top_per_group, with_group_total, with_previous
 from haulsight.session import materialize
@@ -55,6 +56,21 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, configure, l
     assert _largest_task_share(sum_before(facts, ["key"], ["id"], F.lit(1), "n").where("n >= 0")) < 0.12
 
 
+def test_a_hot_key_is_split_even_if_it_comes_from_one_partition(spark, configure, large_plans):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    facts = spark.range(30_000, numPartitions=3).select(F.greatest("id", F.lit(10_000)).alias("key"), "id")
+    other = spark.range(30_000).groupBy(F.col("id").alias("key")).count()
+    assert _largest_task_share(skew_join(facts, other, ["key"])) < 0.12
+
+
+def test_a_small_table_that_is_exploded_is_not_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 50_000)
+    small = materialize(spark.range(3))
+    assert measured(small.distinct())[1] and measured(small.withColumn("copy", F.explode(F.lit([1, 2]))))[1]
+    assert not measured(small.withColumn("copy", F.explode(F.array_repeat(F.lit(0), 100_000))))[1]
+
+
 def test_as_of_takes_the_latest_row_not_after_the_day(stored):
     history = stored(
         [("a", 2, "x"), ("a", 5, None), ("b", 1, "y"), ("a", None, "z")], "key string, day int, seller string"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from haulsight.session import materialize, shared_folder, short_lived_tables
-from haulsight.sources.store import Store
+from haulsight.sources.store import Store, Transaction
 from tests.comparison import assert_rows
 
 
@@ -55,8 +55,7 @@ def test_upserts_and_deletions_survive_compaction(store, pairs):
         draft.append("t", pairs(("b", 8)))
     expected = [("a", 6), ("b", 8), ("d", 7), (None, 5)]
     assert_rows(store.read("t"), expected)
-    with store.transaction() as draft:
-        draft.compact()
+    store.compact(0)
     assert_rows(store.read("t"), expected)
     assert len(store.snapshot().folders()) == 1
 
@@ -94,3 +93,40 @@ def test_only_the_working_tables_of_a_block_end_with_it(spark):
 
 def test_a_root_may_look_like_a_pattern(spark, tmp_path, pairs):
     assert_rows(Store(spark, str(tmp_path / "[2026] {a}*")).replace("t", pairs(("a", 1))), [("a", 1)])
+
+
+def test_compaction_bounds_the_folders_and_spares_the_large_one(spark, store):
+    store.replace("t", spark.range(100, 50_000))
+    (large,) = store.snapshot().folders()
+    for number in range(7):
+        with store.transaction() as draft:
+            draft.append("t", spark.range(number, number + 1, numPartitions=1))
+            draft.delete("t", spark.range(number - 2, 200, 100, numPartitions=1))
+        store.compact(2)
+        assert len(store.snapshot().folders()) <= 4 and large in store.snapshot().folders()
+    assert_rows(store.read("t").where("id < 107"), [(5,), (6,), (105,), (106,)])
+
+
+def test_writes_made_during_a_compaction_survive_it(store, pairs, monkeypatch):
+    store.replace("t", pairs(("a", 1), ("b", 2)))
+    merge = Transaction._merge_folders
+
+    def merge_while_writing(merging, *arguments):
+        merge(merging, *arguments)
+        with store.transaction() as draft:
+            draft.upsert("t", pairs(("a", 3)), ["key"])
+
+    monkeypatch.setattr(Transaction, "_merge_folders", merge_while_writing)
+    store.compact(0)
+    assert_rows(store.read("t"), [("a", 3), ("b", 2)])
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, store, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    with store.transaction() as draft:
+        draft.ensure_keyed("t", spark.range(0), ["id"])
+        for rows in (spark.range(10_000), spark.range(1000), spark.range(5)):
+            draft.append("t", rows)
+    keys = spark.sql("SELECT explode(array(3, 700, 9999, -1)) AS id")
+    assert_rows(store.snapshot().lookup("t", keys), [(3,)] * 3 + [(700,)] * 2 + [(9999,)])
+    assert len(store.snapshot().read("t", near=keys).inputFiles()) < len(store.read("t").inputFiles()) / 3

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from haulsight.sources.store import Store
 from haulsight.streaming import ingest, search, warranty
 from tests.builders import arrow_table, chunk, claim, table, write_files
 from tests.comparison import assert_matches_sql, assert_rows, assert_same_index, rows_of, table_rows
-from tests.faults import stop_at_publish
+from tests.faults import Stopped, stop_at_publish
 
 
 class Feed:
@@ -84,7 +85,7 @@ def test_repair_episodes(store, shuffled, awkward_dir):
 
 
 def test_a_late_visit_joins_two_episodes_across_compactions(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr("haulsight.streaming.sink.COMPACT_AFTER_DELETIONS", 1)
+    monkeypatch.setattr("haulsight.streaming.sink.MAX_FOLDERS", 1)
     feed = Feed(spark, tmp_path, "service_records")
     for days, episodes in (
         (["01-01", "01-31", "04-01", "04-02"], [(2,), (2,)]), (["03-02"], [(5,)]), (["03-02"], [(5,)])
@@ -92,6 +93,7 @@ def test_a_late_visit_joins_two_episodes_across_compactions(spark, store, tmp_pa
         feed.send(*(claim(chassis_number="C", service_date=f"2025-{day}") for day in days))
         warranty.track_repair_episodes(feed.stream, store).awaitTermination()
         assert_rows(store.read(warranty.REPAIR_EPISODES).select("visit_days"), episodes)
+        assert len(store.snapshot().folders()) == 2
 
 
 def test_index_maintenance(spark, store, shuffled, awkward_dir):
@@ -144,7 +146,32 @@ def test_arriving_documents_give_the_batch_library(spark, store, awkward_dir, tm
     files = {file["relative_path"]: file["file_bytes"] for file in table_rows(awkward_dir, "staged_documents")}
     stage, batch = Stage(spark, write_files(tmp_path / "stage", files)), Store(spark, str(tmp_path / "batch"))
     ensure_library(store)
+    with stop_at_publish(1, after=True), pytest.raises(Stopped):
+        ingest.index_arriving_documents(stage, store)
     run_with_stops(lambda: ingest.index_arriving_documents(stage, store, files_per_batch=2))
     assert_same_index(SearchIndex(store.snapshot()), build_library(stage, batch))
     for name in (RAW_TEXT, CHUNKED_TEXT):
         assert_rows(store.read(name), rows_of(batch.read(name)))
+
+
+def test_hidden_files_load_on_their_own_and_batches_do_not_list_the_stage(spark, store, tmp_path, monkeypatch):
+    stage, listings = Stage(spark, write_files(tmp_path / "stage", {"_late/dealers.csv": "h\nlate,,"})), []
+    ingest.load_arriving_files(stage, store, DEALERS).awaitTermination()
+    assert_rows(store.read(DEALERS.name).select("dealer_id"), [("late",)])
+    write_files(tmp_path / "stage", {"a/dealers.csv": "h\na,,", "b/dealers.csv": "h\nb,,"})
+    monkeypatch.setattr(stage, "list_files", lambda: listings.append(1) or Stage.list_files(stage))
+    ingest.load_arriving_files(stage, store, DEALERS, files_per_batch=1).awaitTermination()
+    assert store.read(DEALERS.name).count() == 3 and len(listings) == 1
+
+
+def test_a_running_stream_sweeps_for_hidden_files_on_a_timer(spark, store, tmp_path):
+    stage = Stage(spark, write_files(tmp_path / "stage", {}))
+    query = ingest.load_arriving_files(stage, store, DEALERS, every=timedelta(seconds=0.2))
+    try:
+        write_files(tmp_path / "stage", {".quiet/dealers.csv": "h\nquiet,,"})
+        deadline = time.monotonic() + 120
+        while store.snapshot().version < 2 and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert_rows(store.read(DEALERS.name).select("dealer_id"), [("quiet",)])
