@@ -1,43 +1,128 @@
-"""Strict reading of JSON objects whose members may have any type."""
+"""Strict reading of JSON objects of any size, whose members may have any type.
 
-from collections.abc import Sequence
+A text is valid if it is exactly one standard JSON object. Of members with the same name, the last counts.
+"""
 
+import json
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# Spark's parser refuses valid JSON with very long strings, names or numbers. No shorter text can hold any of those.
+_SHORTEST_OVERSIZE_TEXT = 1000
+
 
 def with_members(rows: DataFrame, json_text: str, members: Sequence[str], name: str) -> DataFrame:
-    """Add the struct `name` with the given top-level members as variants; null unless the text is one JSON object.
+    """Add the struct `name` with the given top-level members, for the functions below; null for invalid text."""
+
+    def as_text(body: dict) -> dict:
+        present = ((member, body[member]) for member in members if body.get(member) is not None)
+        return {
+            member: (isinstance(value, str), value if isinstance(value, str) else _compact(value))
+            for member, value in present
+        }
+
+    def from_spark(value: Column) -> Column:
+        return _member(value, F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    def from_python(found: Column) -> Column:
+        return _member(F.when(~found["is_string"], F.try_parse_json(found["text"])), found["is_string"], found["text"])
+
+    def gathered(source: str, convert: Callable[[Column], Column]) -> Column:
+        converted = (convert(F.col(source)[member]).alias(member) for member in members)
+        return F.when(F.col(source).isNotNull(), F.struct(*converted))
 
-    Spark's parsers ignore whatever follows the first value. So the text is parsed inside an envelope whose last
-    member, a hash of the text, is only reached if nothing follows.
-    """
-    seal = F.xxhash64(json_text)
-    envelope = F.concat(F.lit('{"body":['), F.col(json_text), F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     fields = ", ".join(f"`{member}`: variant" for member in members)
-    parsed = F.from_json(envelope, f"body array<struct<{fields}>>, seal bigint, fault string", _STRICT)
-    is_object = F.col("_json.fault").isNull() & (F.col("_json.seal") == seal) & (F.size("_json.body") == 1)
-    return rows.withColumn("_json", parsed).withColumn(name, F.when(is_object, F.get("_json.body", 0))).drop("_json")
+    reread = pa.struct([(member, pa.struct([("is_string", pa.bool_()), ("text", pa.string())])) for member in members])
+    read = _with_readings(rows, json_text, f"struct<{fields}>", as_text, reread)
+    either = F.coalesce(gathered("_parsed", from_spark), gathered("_reread", from_python))
+    return read.withColumn(name, either).drop("_parsed", "_reread")
+
+
+def with_member_names(rows: DataFrame, json_text: str, name: str) -> DataFrame:
+    """Add the distinct names of the top-level members, in order; null unless the text is valid."""
+    read = _with_readings(rows, json_text, "map<string, string>", list, pa.list_(pa.string()))
+    names = F.sort_array(F.array_distinct(F.coalesce(F.map_keys("_parsed"), "_reread")))
+    return read.withColumn(name, names).drop("_parsed", "_reread")
 
 
-def is_json_null(value: Column) -> Column:
+def is_json_null(member: Column) -> Column:
     """Whether a member is absent or null."""
-    return value.isNull() | F.is_variant_null(value)
+    return member["text"].isNull()
+
+
+def json_text_of(member: Column) -> Column:
+    """A member as text: a string loses its quotes, and an object or array stays JSON."""
+    return member["text"]
+
+
+def json_as(member: Column, sql_type: str, path: str = "$") -> Column:
+    """A member, or what lies at `path` in it, converted to a type; null if that cannot be done."""
+    return F.try_variant_get(member["value"], path, sql_type)
 
 
-def json_string(value: Column) -> Column:
+def json_string(member: Column) -> Column:
     """The decoded text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(member["is_string"], member["text"])
 
 
-def json_int(value: Column) -> Column:
+def json_int(member: Column) -> Column:
     """The value of a JSON integer that fits 32 bits; null for any other value, `3.0` and `"3"` included."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return F.when(F.schema_of_variant(member["value"]) == "BIGINT", json_as(member, "int"))
 
 
-def json_strings(value: Column) -> Column:
+def json_strings(member: Column) -> Column:
     """The entries of a non-empty JSON array of strings; null for any other value."""
-    entries = value.try_cast("array<string>")
-    return F.when((F.schema_of_variant(value) == "ARRAY<STRING>") & F.forall(entries, F.isnotnull), entries)
+    entries = json_as(member, "array<string>")
+    return F.when((F.schema_of_variant(member["value"]) == "ARRAY<STRING>") & F.forall(entries, F.isnotnull), entries)
+
+
+def _member(value: Column, is_string: Column, text: Column) -> Column:
+    return F.struct(value.alias("value"), is_string.alias("is_string"), text.alias("text"))
+
+
+def _with_readings(
+    rows: DataFrame, json_text: str, sql_type: str, convert: Callable[[dict], object], arrow_type: pa.DataType
+) -> DataFrame:
+    """Add `_parsed`, as Spark reads the object, and for the long texts that it refuses `_reread`, as Python does.
+
+    Spark's parsers ignore whatever follows the first value. So the text is parsed inside an envelope whose last
+    member, a hash of the text, is only reached if nothing follows.
+    """
+
+    def reread_one(text: str) -> object:
+        try:
+            body = json.loads(text, parse_constant=_refuse)
+            # Arrow refuses the halves of surrogate pairs that JSON escapes can spell.
+            return pa.scalar(convert(body), arrow_type).as_py() if isinstance(body, dict) else None
+        except (ValueError, RecursionError):
+            return None
+
+    @F.arrow_udf(from_arrow_type(arrow_type))
+    def reread(texts: pa.Array) -> pa.Array:
+        return pa.array([text and reread_one(text) for text in texts.to_pylist()], arrow_type)
+
+    text, seal = F.col(json_text), F.xxhash64(json_text)
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(envelope, f"body array<{sql_type}>, seal bigint, fault string", _STRICT)
+    is_object = F.col("_json.fault").isNull() & (F.col("_json.seal") == seal) & (F.size("_json.body") == 1)
+    refused = F.when(F.col("_parsed").isNull() & (F.octet_length(text) >= _SHORTEST_OVERSIZE_TEXT), text)
+    return (
+        rows.withColumn("_json", parsed)
+        .withColumn("_parsed", F.when(is_object, F.get("_json.body", 0)))
+        .drop("_json")
+        .withColumn("_reread", reread(refused))
+    )
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not a JSON number")
+
+
+def _compact(value: object) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.documents.labels import POLICY_PATTERN
+from haulsight.functions.json_values import json_as, json_text_of, with_member_names, with_members
 from haulsight.functions.money import MONEY, money_sum
 from haulsight.operators.joins import enrich
 from haulsight.plans import sql_parts as sql
@@ -331,25 +332,25 @@ FROM search_queries
 
 def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of each parser answer's members, found without a schema; null unless it is a JSON object."""
-    members = F.map_keys(F.try_parse_json("parser_output").try_cast("map<string, variant>"))
-    return Dataset(spark, data_dir)["parsed_documents"].select("relative_path", F.sort_array(members).alias("members"))
+    answers = Dataset(spark, data_dir)["parsed_documents"]
+    return with_member_names(answers, "parser_output", "members").select("relative_path", "members")
 
 
 _PARSER_ANSWERS = "(SELECT *, if(json_valid(parser_output), parser_output, NULL)::JSON AS answer FROM parsed_documents)"
 
 PARSE_JSON_SQL = f"""
-SELECT relative_path, if(json_type(answer) = 'OBJECT', list_sort(json_keys(answer)), NULL) AS members
+SELECT relative_path, if(json_type(answer) = 'OBJECT', list_sort(list_distinct(json_keys(answer))), NULL) AS members
 FROM {_PARSER_ANSWERS}
 """
 
 
 def json_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parser answer's page count and error, read by path."""
-    answer = F.try_parse_json("parser_output")
-    return Dataset(spark, data_dir)["parsed_documents"].select(
+    answers = Dataset(spark, data_dir)["parsed_documents"]
+    return with_members(answers, "parser_output", ["metadata", "error"], "answer").select(
         "relative_path",
-        F.try_variant_get(answer, "$.metadata.pageCount", "int").alias("page_count"),
-        F.try_variant_get(answer, "$['error']", "string").alias("error"),
+        json_as(F.col("answer.metadata"), "int", "$.pageCount").alias("page_count"),
+        json_text_of(F.col("answer.error")).alias("error"),
     )
 
 
@@ -361,11 +362,11 @@ FROM {_PARSER_ANSWERS}
 
 def variant_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parts of each parser answer as text: a JSON string loses its quotes, and an object stays JSON."""
-    answer = F.try_parse_json("parser_output")
-    return Dataset(spark, data_dir)["parsed_documents"].select(
+    answers = Dataset(spark, data_dir)["parsed_documents"]
+    return with_members(answers, "parser_output", ["content", "metadata"], "answer").select(
         "relative_path",
-        F.variant_get(answer, "$.content", "variant").cast("string").alias("content"),
-        F.variant_get(answer, "$.metadata", "variant").cast("string").alias("metadata_json"),
+        json_text_of(F.col("answer.content")).alias("content"),
+        json_text_of(F.col("answer.metadata")).alias("metadata_json"),
     )
 
 
