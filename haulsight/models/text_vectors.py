@@ -16,7 +16,7 @@ from haulsight.functions.text import terms
 from haulsight.functions.vectors import DIMENSIONS, from_matrix, to_matrix, unit_rows
 from haulsight.operators.sizing import spread
 from haulsight.session import materialize
-from haulsight.sources.store import Snapshot, Store
+from haulsight.sources.store import Snapshot, Store, Transaction
 
 MODEL, TEXT_VECTORS = "text_vector_model", "text_vectors"
 BUCKETS = 1 << 15
@@ -28,19 +28,14 @@ _RANDOM_TRACE = 1e-6
 def learn_text_vectors(store: Store, rows: DataFrame, key: Sequence[str], text: str, passes: int = 2) -> DataFrame:
     """Learn a model from `text` alone, and store it with each row's `(key, has_terms, text_vector)`."""
     bags = materialize(spread(rows.select(*key, text)).select(*key, _buckets(text).alias("buckets")))
-    idf = _inverse_frequencies(bags)
-    start = np.random.default_rng(0).standard_normal((BUCKETS, DIMENSIONS))
-    basis = start
-    for _ in range(passes):
-        basis = np.linalg.qr(_gram_times(bags, idf, basis)).Q
-    weights = (idf[:, None] * basis + _RANDOM_TRACE * start).astype(np.float32)
-    model = pa.table({"bucket": np.arange(BUCKETS, dtype=np.int32), "weights": from_matrix(weights)})
     with store.transaction() as draft:
-        draft.replace(MODEL, store.spark.createDataFrame(model))
-        vectors = bags.select(
-            *key, (F.size("buckets") > 0).alias("has_terms"), _encoder(store.spark, weights, F.col("buckets"))
-        )
-        return draft.replace(TEXT_VECTORS, vectors)
+        vector = _encoder(store.spark, _learn(draft, bags, passes), F.col("buckets"))
+        return draft.replace(TEXT_VECTORS, bags.select(*key, (F.size("buckets") > 0).alias("has_terms"), vector))
+
+
+def learn_text_model(draft: Transaction, rows: DataFrame, text: str, passes: int = 2) -> None:
+    """Learn a model from `text` alone and store it, for `encode` to use."""
+    _learn(draft, materialize(spread(rows.select(text)).select(_buckets(text).alias("buckets"))), passes)
 
 
 def encode(snapshot: Snapshot, text: Column | str) -> Column:
@@ -49,6 +44,18 @@ def encode(snapshot: Snapshot, text: Column | str) -> Column:
     return _encoder(snapshot.spark, weights, _buckets(text))
 
 
+def _learn(draft: Transaction, bags: DataFrame, passes: int) -> np.ndarray:
+    idf = _inverse_frequencies(bags)
+    start = np.random.default_rng(0).standard_normal((BUCKETS, DIMENSIONS))
+    basis = start
+    for _ in range(passes):
+        basis = np.linalg.qr(_gram_times(bags, idf, basis)).Q
+    weights = (idf[:, None] * basis + _RANDOM_TRACE * start).astype(np.float32)
+    model = pa.table({"bucket": np.arange(BUCKETS, dtype=np.int32), "weights": from_matrix(weights)})
+    draft.replace(MODEL, draft.spark.createDataFrame(model))
+    return weights
+
+
 def _buckets(text: Column | str) -> Column:
     hashed = F.transform(F.array_distinct(terms(text)), lambda term: F.pmod(F.hash(term), F.lit(BUCKETS)))
     return F.sort_array(F.array_distinct(hashed))

@@ -1,5 +1,7 @@
 """Queries that learn from the data. The supervised ones train on the years before 2025 and score the rest."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.models.anomalies import anomaly_scores
@@ -8,11 +10,11 @@ from haulsight.models.denial import DenialModel
 from haulsight.models.fault_codes import FaultCodeModel
 from haulsight.models.forecast import forecast_cost
 from haulsight.models.segments import segment_dealers
-from haulsight.models.text_vectors import encode, learn_text_vectors
+from haulsight.models.text_vectors import learn_text_vectors
 from haulsight.plans.workspace import library_index, new_store
 from haulsight.search.hybrid import hybrid_search
-from haulsight.search.index import CHUNK_LAYOUT
-from haulsight.session import materialize
+from haulsight.search.index import CHUNK_LAYOUT, LEARNED, build_index
+from haulsight.search.refresh import compare_vectors, refresh_from_changes
 from haulsight.sources.dataset import Dataset
 
 
@@ -51,10 +53,15 @@ def chunk_vectors_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_learned_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best passages for every saved question by words and by learned meaning, with no outside vectors."""
+    data = Dataset(spark, data_dir)
+    return hybrid_search(library_index(data, LEARNED), data["search_queries"])
+
+
+def search_vector_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the library by words and learned meaning, apply the change feed, and show each chunk's two vectors."""
     data, store = Dataset(spark, data_dir), new_store(spark)
-    vectors = learn_text_vectors(store, data["library_chunks"], CHUNK_LAYOUT.key, CHUNK_LAYOUT.text)
-    questions = materialize(data["search_queries"].withColumn("embedding", encode(store.snapshot(), "query_text")))
-    return hybrid_search(library_index(data), vectors.withColumnRenamed("text_vector", "embedding"), questions)
+    before = build_index(store, data["library_chunks"], replace(CHUNK_LAYOUT, vectors=LEARNED))
+    return compare_vectors(before, refresh_from_changes(store, data["chunk_changes"]))
 
 
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.documents.library import SAMPLE_QUESTION, ask
+from haulsight.documents.library import ANSWER_COLUMNS, SAMPLE_QUESTION, ask
 from haulsight.plans import sql_parts as sql
 from haulsight.plans.documents import TEXT_SPLIT_SQL
 from haulsight.plans.workspace import library_index, new_store
-from haulsight.search import quality, refresh, requests, semantic
+from haulsight.search import quality, refresh, requests, semantic, service
 from haulsight.search.context import documents_with_context
 from haulsight.search.hybrid import hybrid_search
-from haulsight.search.index import CHUNK_LAYOUT, build_index
+from haulsight.search.index import CHUNK_LAYOUT, GIVEN, build_index
 from haulsight.search.lexical import search
 from haulsight.search.notes import build_notes_index
-from haulsight.search.vector_index import build_vector_index, tune_vector_index
+from haulsight.search.vector_index import build_vector_index
 from haulsight.sources.dataset import Dataset
 
 _SAVED_QUESTIONS = f"{sql.LIBRARY}, queries AS (FROM search_queries), {sql.BM25_SCORES}"
@@ -134,17 +134,16 @@ SELECT query_id, hit_rank, key.*, score AS cosine FROM ({sql.top_hits("cosines")
 
 
 def search_vector_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a vector index, tune it on some of the saved questions, and find ten close passages for all of them."""
+    """Store a vector index of the library, and find ten close passages for every saved question."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     queries = data["search_queries"].select("query_id", "embedding", F.lit(10).alias("max_hits"))
-    build_vector_index(store, data["library_chunks"], CHUNK_LAYOUT.key)
-    return tune_vector_index(store, queries).search(queries)
+    return build_vector_index(store, data["library_chunks"], CHUNK_LAYOUT.key).search(queries)
 
 
 def search_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best passages for every saved question by words and meaning together."""
     data = Dataset(spark, data_dir)
-    return hybrid_search(library_index(data), data["library_chunks"], data["search_queries"])
+    return hybrid_search(library_index(data, GIVEN), data["search_queries"])
 
 
 SEARCH_HYBRID_SQL = f"""
@@ -213,6 +212,47 @@ FROM queries LEFT JOIN answers USING (request_id)
 """
 
 
+def search_service_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved question sent as a JSON call with its vector and filters, and answered by words and meaning."""
+    data = Dataset(spark, data_dir)
+    call = F.struct(
+        F.col("query_text").alias("query"),
+        F.col("embedding").cast("array<double>").alias("vector"),
+        F.struct("document_type", "model_number").alias("filter"),
+        F.lit(list(ANSWER_COLUMNS)).alias("columns"),
+        F.col("max_hits").alias("limit"),
+    )
+    calls = data["search_queries"].select(F.col("query_id").alias("request_id"), F.to_json(call).alias("request_json"))
+    answers = service.call_service(library_index(data, GIVEN), calls)
+    return answers.select(F.col("request_id").alias("query_id"), "hit_count", "hit_keys", "response_json")
+
+
+def _eligible(scores: str) -> str:
+    return f"""(
+        SELECT query_id, key, score FROM {scores} JOIN queries q USING (query_id) JOIN entries e USING (key)
+        WHERE (q.document_type IS NULL OR q.document_type = e.document_type)
+            AND (q.model_number IS NULL OR q.model_number = e.model_number)
+    )"""
+
+
+SEARCH_SERVICE_CALL_SQL = f"""
+WITH {_SAVED_QUESTIONS}, {_COSINES},
+fused AS (
+    SELECT query_id, key, sum(1 / (60 + hit_rank)) AS score
+    FROM (FROM ({sql.top_hits(_eligible("sums"), "100")}) UNION ALL FROM ({sql.top_hits(_eligible("cosines"), "100")}))
+    GROUP BY query_id, key
+),
+answers AS (
+    SELECT query_id, list(relative_path || '#' || chunk_index ORDER BY hit_rank) AS found,
+        list(struct_pack(chunk_text, document_title, model_number) ORDER BY hit_rank) AS results
+    FROM (SELECT query_id, key, hit_rank FROM ({sql.top_hits("fused")})) JOIN entries USING (key) GROUP BY query_id
+)
+SELECT query_id, coalesce(len(found), 0)::INT AS hit_count, coalesce(found, []) AS hit_keys,
+    json_object('results', coalesce(results, []))::VARCHAR AS response_json
+FROM queries LEFT JOIN answers USING (query_id)
+"""
+
+
 def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the library, apply the change feed to the stored index, and report what became of each chunk."""
     data, store = Dataset(spark, data_dir), new_store(spark)

@@ -1,14 +1,18 @@
 """The stages and stores that the ready-made queries work in, each in a new folder below the shared one."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.search.index import SearchIndex, build_index
+from haulsight.search.index import CHUNK_LAYOUT, SearchIndex, build_index
 from haulsight.session import new_folder
 from haulsight.sources.dataset import Dataset
 from haulsight.sources.stage import Stage
 from haulsight.sources.store import Store
 
+DOCUMENT_TABLES = ("staged_documents", "layout_documents")
+
 
 def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
@@ -28,11 +32,11 @@ def csv_stage(data: Dataset) -> Stage:
     return new_stage(data.spark).upload(csv_files(data))
 
 
-def document_stage(data: Dataset) -> Stage:
-    """A stage with the dataset's documents, byte for byte."""
-    return new_stage(data.spark).upload(data["staged_documents"].withColumn("content", F.col("file_bytes")))
+def document_stage(data: Dataset, table: str = "staged_documents") -> Stage:
+    """A stage with the documents of one of the `DOCUMENT_TABLES`, byte for byte."""
+    return new_stage(data.spark).upload(data[table].withColumn("content", F.col("file_bytes")))
 
 
-def library_index(data: Dataset) -> SearchIndex:
-    """A stored index of the dataset's library."""
-    return build_index(new_store(data.spark), data["library_chunks"])
+def library_index(data: Dataset, vectors: str | None = None) -> SearchIndex:
+    """A stored index of the dataset's library, with given or learned `vectors` if asked."""
+    return build_index(new_store(data.spark), data["library_chunks"], replace(CHUNK_LAYOUT, vectors=vectors))

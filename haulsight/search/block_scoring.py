@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulsight.functions.arrays import dense_ranks, positions_by_value
-from haulsight.operators.blocks import Blocks, match_on_grid
+from haulsight.operators.blocks import Blocks, match_whole_blocks
 from haulsight.schemas import storage_schema
 from haulsight.search.ranking import merits
 
@@ -45,7 +45,7 @@ def best_in_blocks(
     entry_blocks = max(1, to_fill_cores, math.ceil(posting_count / POSTINGS_PER_BLOCK))
     question_blocks = max(1, math.ceil(weight_count / WEIGHTS_PER_BLOCK))
     columns = dict([*weights.select("question", "max_hits").dtypes, *postings.select(*key).dtypes, ("score", "double")])
-    return match_on_grid(
+    return match_whole_blocks(
         Blocks(postings, postings.columns, key, F.lit(entry_blocks)),
         Blocks(weights, weights.columns, ["question"], F.lit(question_blocks)),
         matcher,

@@ -1,27 +1,45 @@
 """Ranking by words and meaning together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.search.index import SearchIndex
+from haulsight.models.text_vectors import encode
+from haulsight.search.index import LEARNED, SearchIndex
 from haulsight.search.lexical import search
 from haulsight.search.ranking import keep_best, with_hit_limit
 from haulsight.search.semantic import nearest
+from haulsight.search.vector_index import VectorIndex
+from haulsight.session import materialize
 
 FUSION_OFFSET = 60
 
 
-def hybrid_search(index: SearchIndex, vectors: DataFrame, queries: DataFrame, depth: int = 100) -> DataFrame:
+def hybrid_search(
+    index: SearchIndex,
+    queries: DataFrame,
+    filters: Sequence[str] = (),
+    depth: int = 100,
+    approximate: VectorIndex | None = None,
+) -> DataFrame:
     """Fuse each query's `depth` best hits by words and by cosine (Cormack, Clarke and Büttcher, 2009).
 
-    `vectors` has the index's key and an `embedding`. A hit scores `1 / (60 + rank)` for each list that holds it,
-    so a query without a known word, or without a usable vector, is ranked by the other list alone.
+    A hit scores `1 / (60 + rank)` for each list that holds it, so a query without a known word, or without a usable
+    `embedding`, is ranked by the other list alone. An index with learned vectors encodes the queries itself. Both lists
+    hold only entries that pass the `filters`, as in `search`. Queries without filters can take their second list
+    from an `approximate` index of the same entries.
     """
+    if approximate and filters:
+        raise ValueError("an approximate vector index cannot apply filters")
     key = index.layout.key
     wanted = with_hit_limit(queries)
+    if index.layout.vectors == LEARNED:
+        wanted = materialize(wanted.withColumn("embedding", encode(index.snapshot, "query_text")))
     deep = wanted.withColumn("max_hits", F.lit(depth))
-    by_words = search(index, deep).select("query_id", *key, F.col("hit_rank").alias("lexical_rank"))
-    by_meaning = nearest(vectors, deep, key).select("query_id", *key, F.col("hit_rank").alias("vector_rank"))
+    closest = approximate.search(deep) if approximate else _closest(index, deep, filters)
+    by_words = search(index, deep, filters).select("query_id", *key, F.col("hit_rank").alias("lexical_rank"))
+    by_meaning = closest.select("query_id", *key, F.col("hit_rank").alias("vector_rank"))
     fused = (
         by_words.unionByName(by_meaning, allowMissingColumns=True)
         .groupBy("query_id", *key)
@@ -34,3 +52,7 @@ def hybrid_search(index: SearchIndex, vectors: DataFrame, queries: DataFrame, de
     )
     hits = keep_best(fused, "query_id", "score", key, 2 * depth)
     return hits.select("query_id", "hit_rank", *key, "lexical_rank", "vector_rank", "score")
+
+
+def _closest(index: SearchIndex, queries: DataFrame, filters: Sequence[str]) -> DataFrame:
+    return nearest(index.with_attributes(index.vectors, filters), queries, index.layout.key, filters=filters)

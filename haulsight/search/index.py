@@ -1,46 +1,64 @@
 """A stored inverted index over one text column.
 
-An index is two tables in a store. `entries` holds each row's key, attributes and text, with the text's digest and
-length so that a refresh never has to read stored text. `postings` holds one row per entry and distinct term.
+An index is up to three tables in a store. `entries` holds each row's key, attributes and text, with the text's digest
+and length so that a refresh never has to read stored text. `postings` holds one row per entry and distinct term, and
+`vectors`, if the index also ranks by meaning, one per entry.
 
-Both are written where the rows were read, each file sorted by key or by term. So building needs no shuffle, a
-common term is spread over all files, and Parquet's page statistics let a search skip to its terms and its hits.
+Entries are hashed by document and postings by term, so a search opens only the buckets of its terms and hits. A common
+term's bucket is several files. Each file is sorted, and Parquet's page statistics skip the rest of it.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.documents.labels import LABELS
 from haulsight.functions.text import terms
-from haulsight.operators.joins import matching, skew_join
+from haulsight.models.text_vectors import encode, learn_text_model
+from haulsight.operators.joins import skew_join
 from haulsight.operators.sizing import measured, spread
 from haulsight.session import run_together
 from haulsight.sources.store import Snapshot, Store, Transaction
 
-ENTRIES, POSTINGS = "index_entries", "index_postings"
+ENTRIES, POSTINGS, VECTORS = "index_entries", "index_postings", "index_vectors"
+
+# Where an index gets its vectors: from the column `embedding` of its rows, or from a model learned from their text.
+GIVEN, LEARNED = "given", "learned"
 
 
 @dataclass(frozen=True)
 class IndexLayout:
-    """The columns of an index. The key is unique and not null, and breaks ties; only the text is searched."""
+    """The columns of an index. The key is unique and not null, and breaks ties; only the text is searched.
+
+    `facets` are the attributes that searches usually filter by. They are kept on the postings too, which saves those
+    searches a join. `vectors` is `GIVEN` or `LEARNED` for an index that also ranks by meaning.
+    """
 
     key: Sequence[str]
     text: str
     attributes: Sequence[str] = ()
+    facets: Sequence[str] = ()
+    vectors: str | None = None
+
+    @property
+    def filterable(self) -> list[str]:
+        return [*self.key, *self.attributes]
 
     @property
     def columns(self) -> list[str]:
-        return [*self.key, *self.attributes, self.text]
+        return [*self.filterable, self.text]
 
     @property
     def text_digest(self) -> Column:
         return F.unhex(F.sha2(self.text, 256)).alias("text_digest")
 
 
-CHUNK_LAYOUT = IndexLayout(key=("relative_path", "chunk_index"), text="chunk_text", attributes=LABELS)
+CHUNK_LAYOUT = IndexLayout(
+    key=("relative_path", "chunk_index"), text="chunk_text", attributes=LABELS, facets=("document_type", "model_number")
+)
 
 
 class SearchIndex:
@@ -48,12 +66,24 @@ class SearchIndex:
 
     def __init__(self, snapshot: Snapshot):
         self.spark = snapshot.spark
-        self.entries = snapshot.read(ENTRIES)
-        self.postings = snapshot.read(POSTINGS)
+        self.snapshot = snapshot.frozen()
         self.layout = _layout(snapshot)
         self.entry_count = snapshot.properties["index_entry_count"]
         self.term_count = snapshot.properties["index_term_count"]
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        return self.snapshot.read(ENTRIES)
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return self.snapshot.read(POSTINGS)
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """The key and `embedding` of every entry; null where it has none."""
+        return self.snapshot.read(VECTORS)
+
     def vocabulary(self) -> DataFrame:
         """Per term: the entries that hold it, the documents (first key column) among those, and its total count."""
         return self.postings.groupBy("term").agg(
@@ -64,7 +94,14 @@ class SearchIndex:
 
     def postings_of(self, wanted: DataFrame) -> DataFrame:
         """The postings of the values in `wanted.term`."""
-        return matching(self.postings, wanted.select("term"))
+        return self.snapshot.lookup(POSTINGS, wanted.select("term"))
+
+    def with_attributes(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Postings or vectors with those of the named attributes that they lack, so that they can be filtered."""
+        if unknown := set(names) - set(self.layout.filterable):
+            raise ValueError(f"cannot filter by {sorted(unknown)}; the attributes are {self.layout.filterable}")
+        key, missing = list(self.layout.key), [name for name in names if name not in rows.columns]
+        return rows.join(self.entries.select(*key, *missing), key) if missing else rows
 
     def describe(self, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the entries' text or attributes to rows that have the index's key."""
@@ -72,30 +109,46 @@ class SearchIndex:
             raise ValueError(f"the index has no column {sorted(unknown)}; it has {self.layout.columns}")
         key = list(self.layout.key)
         hits, _ = measured(hits)
-        details = matching(self.entries.select(*dict.fromkeys([*key, *columns])), hits.select(*key))
+        details = self.snapshot.lookup(ENTRIES, hits.select(*key)).select(*dict.fromkeys([*key, *columns]))
         return skew_join(hits, details, key)
 
 
 def build_index(store: Store, rows: DataFrame, layout: IndexLayout = CHUNK_LAYOUT) -> SearchIndex:
     """Index `rows`, replacing any index in the store."""
     with store.transaction() as draft:
-        reset_index(draft, layout, dict(rows.dtypes))
-        extend_index(draft, rows)
+        replace_index(draft, rows, layout)
     return SearchIndex(draft)
 
 
+def replace_index(draft: Transaction, rows: DataFrame, layout: IndexLayout) -> None:
+    """`build_index` as one step of a larger transaction."""
+    if layout.vectors == LEARNED:
+        learn_text_model(draft, rows, layout.text)
+    reset_index(draft, layout, dict(rows.dtypes))
+    extend_index(draft, rows)
+
+
 def reset_index(draft: Transaction, layout: IndexLayout, column_types: Mapping[str, str]) -> None:
     """Start an empty index."""
-    key, columns = ({name: column_types[name] for name in names} for names in (layout.key, layout.columns))
-    draft.create(ENTRIES, {**columns, "text_digest": "binary", "entry_length": "int"}, sorted_by=layout.key)
-    draft.create(POSTINGS, {"term": "string", **key, "frequency": "int", "entry_length": "int"}, sorted_by=["term"])
+    key, facets, columns = (
+        {name: column_types[name] for name in names} for names in (layout.key, layout.facets, layout.columns)
+    )
+    posting = {"term": "string", **key, **facets, "frequency": "int", "entry_length": "int"}
+    draft.create(ENTRIES, {**columns, "text_digest": "binary", "entry_length": "int"}, layout.key, hashed=True)
+    draft.create(POSTINGS, posting, ["term"], hashed=True)
+    draft.create(VECTORS, {**key, "embedding": column_types.get("embedding", "array<float>")})
     draft.properties.update(index_layout=asdict(layout), index_entry_count=0, index_term_count=0)
 
 
 def extend_index(draft: Transaction, rows: DataFrame) -> None:
     """Add rows with new keys. Nothing that is already indexed is read."""
     entries = add_entries(draft, rows)
-    run_together(draft.spark, [lambda: add_postings(draft, entries), lambda: count_entries(draft, entries, +1)])
+    writes = [
+        lambda: add_postings(draft, entries),
+        lambda: add_vectors(draft, rows if _layout(draft).vectors == GIVEN else entries),
+        lambda: count_entries(draft, entries, +1),
+    ]
+    run_together(draft.spark, writes)
 
 
 def add_entries(draft: Transaction, rows: DataFrame) -> DataFrame:
@@ -115,14 +168,15 @@ def add_postings(draft: Transaction, entries: DataFrame) -> None:
         return ~F.get(words, position - 1).eqNullSafe(F.get(words, position))
 
     postings = (
-        spread(entries.select(*layout.key, layout.text))
-        .select(*layout.key, F.sort_array(terms(layout.text)).alias("words"))
+        spread(entries.select(*layout.key, *layout.facets, layout.text))
+        .select(*layout.key, *layout.facets, F.sort_array(terms(layout.text)).alias("words"))
         .withColumn("run_ends", F.filter(F.sequence(F.lit(1), F.size(words)), ends_run))
         .select("*", F.posexplode_outer(ends).alias("run", "end"))
         .where(F.col("end").isNotNull())
         .select(
             F.get(words, F.col("end") - 1).alias("term"),
             *layout.key,
+            *layout.facets,
             (F.col("end") - F.coalesce(F.get(ends, F.col("run") - 1), F.lit(0))).alias("frequency"),
             F.size(words).alias("entry_length"),
         )
@@ -130,6 +184,14 @@ def add_postings(draft: Transaction, entries: DataFrame) -> None:
     draft.append(POSTINGS, postings)
 
 
+def add_vectors(draft: Transaction, rows: DataFrame) -> None:
+    """Append the rows' vectors, if the index keeps any."""
+    layout = _layout(draft)
+    if layout.vectors:
+        vector = encode(draft, layout.text) if layout.vectors == LEARNED else F.col("embedding")
+        draft.append(VECTORS, rows.select(*layout.key, vector.alias("embedding")))
+
+
 def count_entries(draft: Transaction, entries: DataFrame, sign: int) -> None:
     """Add entries to the totals that scoring needs, or take them off, so that no search has to scan for those."""
     count, length = entries.agg(F.count("*"), F.sum("entry_length")).first()

@@ -1,15 +1,17 @@
 """Ranking by shared words: BM25 (Robertson and Zaragoza, 2009) for a whole table of queries at once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from haulsight.functions.text import distinct_terms
-from haulsight.operators.joins import skew_join
+from haulsight.operators.joins import MAX_PUSHED_VALUES, is_among, skew_join
+from haulsight.operators.sizing import is_small
 from haulsight.search.block_scoring import best_in_blocks
-from haulsight.search.index import SearchIndex
-from haulsight.search.ranking import keep_best, with_hit_limit
+from haulsight.search.index import POSTINGS, SearchIndex
+from haulsight.search.ranking import best_first, keep_best, with_hit_limit
 from haulsight.session import materialize
 
 K1, B = 1.2, 0.75
@@ -44,10 +46,12 @@ def search(
         .groupBy("question", "term", *(F.col(name).alias(f"wanted_{name}") for name in filters))
         .agg(F.max("max_hits").alias("max_hits"))
     )
-    postings = index.postings_of(question_terms).select("term", *key, _saturation(index).alias("saturation"))
+    postings = _weighed(index, index.postings_of(question_terms), filters)
+    if not is_small(postings):
+        # Counting and scoring both need the matched postings; a large index is searched for them only once.
+        postings = materialize(postings)
     weights = materialize(skew_join(question_terms, _rarities(index, postings), ["term"]))
-    if filters:
-        postings = postings.join(index.entries.select(*dict.fromkeys([*key, *filters])), list(key))
+    postings = index.with_attributes(postings, filters).where(_wanted_by_some(weights, filters))
 
     work = _workload(weights)
     if work.matches - work.postings <= max_repeated_matches:
@@ -55,10 +59,46 @@ def search(
     else:
         scores = best_in_blocks(postings, work.postings, weights, work.weights, key, filters, one_per_document)
     best = keep_best(scores, "question", "score", key, max(work.depth, 1), one_per_document).drop("max_hits")
-    hits = skew_join(asked, materialize(best), ["question"]).where(F.col("hit_rank") <= F.col("max_hits"))
+    askers = asked.select("query_id", "max_hits", "question")
+    hits = skew_join(askers, materialize(best), ["question"]).where(F.col("hit_rank") <= F.col("max_hits"))
     return hits.select("query_id", "hit_rank", *key, "score")
 
 
+def search_one(index: SearchIndex, question: str, limit: int, where: Mapping[str, object]) -> DataFrame:
+    """`search` for a single question, as `(hit_rank, key, score)`, with attribute values that hits must have.
+
+    Its terms and filters are constants that reach the scan, and it needs no working table.
+    """
+    key = index.layout.key
+    asked = index.spark.createDataFrame(pa.table({"text": pa.array([question], pa.string())}))
+    asked = asked.select(distinct_terms("text").alias("terms"))
+    nearby = index.snapshot.read(POSTINGS, near=asked.select(F.explode("terms").alias("term")))
+    postings = _weighed(index, nearby.where(is_among(nearby, "term", asked.first().terms)), list(where))
+    # One row for each term of the question.
+    rarities = F.broadcast(_rarities(index, postings))
+    matches = index.with_attributes(postings, list(where)).join(rarities, "term")
+    for name, value in where.items():
+        matches = matches.where(F.col(name) == value)
+    scores = matches.groupBy(*key).agg(F.sum(F.col("idf") * F.col("saturation")).alias("score"))
+    best = scores.orderBy(*best_first("score", key)).limit(max(limit, 0)).toArrow()
+    return index.spark.createDataFrame(best.add_column(0, "hit_rank", pa.array(range(1, len(best) + 1), pa.int32())))
+
+
+def _weighed(index: SearchIndex, postings: DataFrame, filters: Sequence[str]) -> DataFrame:
+    facets = (name for name in index.layout.facets if name in filters)
+    return postings.select("term", *index.layout.key, *facets, _saturation(index).alias("saturation"))
+
+
+def _wanted_by_some(weights: DataFrame, filters: Sequence[str]) -> Column:
+    """Rules out, before any shuffle, the attribute values that no question can accept."""
+    wanted = F.lit(True)
+    for name in filters:
+        values = [row[0] for row in weights.select(f"wanted_{name}").distinct().take(MAX_PUSHED_VALUES + 1)]
+        if None not in values and len(values) <= MAX_PUSHED_VALUES:
+            wanted &= F.col(name).isin(values)
+    return wanted
+
+
 def _saturation(index: SearchIndex) -> Column:
     mean_length = max(index.term_count, 1) / max(index.entry_count, 1)
     frequency = F.col("frequency")

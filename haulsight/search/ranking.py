@@ -1,12 +1,14 @@
 """How hits are ordered and cut, whatever scored them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.operators.windows import first_per_group, top_per_group
+from haulsight.operators.windows import first_per_group, group_limit, top_per_group
+from haulsight.session import materialize
 
 DEFAULT_HITS = 3
 SCORE_PLACES = 6
@@ -38,8 +40,18 @@ def deepest_limit(queries: DataFrame) -> int:
 def keep_best(
     scored: DataFrame, query: str, score: str, key: Sequence[str], depth: int, one_per_document: bool = False
 ) -> DataFrame:
-    """Each query's first `max_hits` rows with their `hit_rank`, where no `max_hits` exceeds `depth`."""
+    """Each query's first `max_hits` rows with their `hit_rank`, where no `max_hits` exceeds `depth`.
+
+    Spark cuts a group before the shuffle only up to a certain limit. Queries that want more are ranked apart, so
+    that one of them does not send all the others through a full sort.
+    """
     if one_per_document:
         scored = first_per_group(scored, [query, key[0]], best_first(score, key))
-    ranked = top_per_group(scored, [query], best_first(score, key), depth, "hit_rank")
+    rank = partial(top_per_group, groups=[query], order=best_first(score, key), name="hit_rank")
+    shallow = max(group_limit(scored), 1)
+    if depth <= shallow:
+        ranked = rank(scored, limit=depth)
+    else:
+        scored, is_deep = materialize(scored), F.col("max_hits") > shallow
+        ranked = rank(scored.where(~is_deep), limit=shallow).unionByName(rank(scored.where(is_deep), limit=depth))
     return ranked.where(F.col("hit_rank") <= F.col("max_hits"))

@@ -1,11 +1,26 @@
-"""Bringing a stored index up to date, so that it equals a rebuild while only the changed entries are written."""
+"""Bringing a stored index up to date, so that it equals a rebuild while only the changed entries are written.
+
+Words and vectors change in one step. Only new text is encoded, with the stored model; an index whose vectors are given
+takes them from the `embedding` of the rows with new text.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import matching
+from haulsight.operators.joins import matching, skew_join
 from haulsight.operators.windows import first_per_group
-from haulsight.search.index import ENTRIES, POSTINGS, IndexLayout, SearchIndex, add_entries, add_postings, count_entries
+from haulsight.search.index import (
+    ENTRIES,
+    GIVEN,
+    POSTINGS,
+    VECTORS,
+    IndexLayout,
+    SearchIndex,
+    add_entries,
+    add_postings,
+    add_vectors,
+    count_entries,
+)
 from haulsight.session import materialize, run_together
 from haulsight.sources.store import Store, Transaction
 
@@ -30,7 +45,7 @@ def refresh_from_source(store: Store, source: DataFrame) -> SearchIndex:
         layout, key = index.layout, list(index.layout.key)
         pairs = _side_by_side(index.entries, source.select(*key, *layout.attributes, layout.text_digest), layout)
         differing = materialize(pairs.where(_change_kind() != UNCHANGED))
-        texts = matching(source.select(*key, layout.text), differing.select(*key))
+        texts = matching(source.select(*key, *_content(layout)), differing.select(*key))
         _rewrite(draft, layout, differing.join(texts, key, "left"))
     return SearchIndex(draft)
 
@@ -44,19 +59,20 @@ def apply_changes(draft: Transaction, changes: DataFrame) -> None:
     index = SearchIndex(draft)
     layout, key = index.layout, list(index.layout.key)
     latest = materialize(latest_changes(changes, layout))
+    draft.ensure_keyed(APPLIED_CHANGES, latest.select(*key, "change_seq"), key)
     if draft.has_rows(APPLIED_CHANGES):
-        applied = matching(draft.read(APPLIED_CHANGES), latest.select(*key)).withColumnRenamed("change_seq", "applied")
+        applied = draft.lookup(APPLIED_CHANGES, latest.select(*key)).withColumnRenamed("change_seq", "applied")
         is_newer = F.col("applied").isNull() | (F.col("change_seq") > F.col("applied"))
         latest = materialize(latest.join(applied, key, "left").where(is_newer))
     draft.upsert(APPLIED_CHANGES, latest.select(*key, "change_seq"), key)
-    old = _old_side(matching(index.entries, latest.select(*key)), layout)
+    old = _old_side(draft.lookup(ENTRIES, latest.select(*key)), layout)
     new = F.when(~F.col("is_deleted"), F.struct(*layout.attributes, layout.text_digest))
-    _rewrite(draft, layout, latest.select(*key, layout.text, new.alias("new")).join(old, key, "left"))
+    _rewrite(draft, layout, latest.select(*key, *_content(layout), new.alias("new")).join(old, key, "left"))
 
 
 def latest_changes(changes: DataFrame, layout: IndexLayout) -> DataFrame:
     """Each key's change with the highest sequence."""
-    relevant = changes.select("change_seq", "is_deleted", *layout.columns)
+    relevant = changes.select("change_seq", "is_deleted", *layout.filterable, *_content(layout))
     return first_per_group(relevant, layout.key, [F.desc("change_seq")])
 
 
@@ -64,7 +80,8 @@ def source_after(source: DataFrame, changes: DataFrame, layout: IndexLayout) ->
     """The rows that `source` holds once a change feed has been applied to it."""
     latest = latest_changes(changes, layout)
     untouched = source.join(latest, list(layout.key), "left_anti")
-    return untouched.select(*layout.columns).union(latest.where(~F.col("is_deleted")).select(*layout.columns))
+    columns = [*layout.filterable, *_content(layout)]
+    return untouched.select(*columns).union(latest.where(~F.col("is_deleted")).select(*columns))
 
 
 def compare_versions(before: SearchIndex, after: SearchIndex) -> DataFrame:
@@ -81,6 +98,27 @@ def compare_versions(before: SearchIndex, after: SearchIndex) -> DataFrame:
     )
 
 
+def compare_vectors(before: SearchIndex, after: SearchIndex) -> DataFrame:
+    """Per entry of `after`: whether its text is new and has terms, its `text_vector` and its `previous_vector`."""
+    key = list(after.layout.key)
+    earlier = before.entries.join(before.vectors, key).select(
+        *key, F.col("text_digest").alias("old_digest"), F.col("embedding").alias("previous_vector")
+    )
+    pairs = after.entries.join(after.vectors, key).join(earlier.withColumn("existed", F.lit(True)), key, "left")
+    return pairs.select(
+        *key,
+        (F.col("existed").isNull() | ~F.col("text_digest").eqNullSafe(F.col("old_digest"))).alias("text_changed"),
+        (F.col("entry_length") > 0).alias("has_terms"),
+        F.col("embedding").alias("text_vector"),
+        "previous_vector",
+    )
+
+
+def _content(layout: IndexLayout) -> list[str]:
+    """The columns that postings and vectors are made from."""
+    return [layout.text, "embedding"] if layout.vectors == GIVEN else [layout.text]
+
+
 def _old_side(entries: DataFrame, layout: IndexLayout) -> DataFrame:
     return entries.select(*layout.key, F.struct(*layout.attributes, "text_digest").alias("old"), "entry_length")
 
@@ -104,9 +142,21 @@ def _rewrite(draft: Transaction, layout: IndexLayout, pairs: DataFrame) -> None:
     delta = materialize(pairs.where(_change_kind() != UNCHANGED))
     if delta.isEmpty():
         return
-    delta = delta.withColumn("is_reworded", ~F.col("old.text_digest").eqNullSafe(F.col("new.text_digest")))
+    keeps_text = (_change_kind() == CHANGED) & F.col("old.text_digest").eqNullSafe(F.col("new.text_digest"))
+    delta = delta.withColumn("is_reworded", ~keeps_text)
     leaving = delta.where(F.col("old").isNotNull())
-    arriving = delta.where(F.col("new").isNotNull()).select(*layout.key, "new.*", layout.text, "is_reworded")
+    arriving = delta.where(F.col("new").isNotNull()).select(*layout.key, "new.*", *_content(layout), "is_reworded")
+    has_new_facets = F.lit(False)
+    for name in layout.facets:
+        has_new_facets |= ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
+    relabelled = delta.where(has_new_facets & ~F.col("is_reworded") & F.col("new").isNotNull())
+    before = draft.frozen()
+
+    def relabel_postings() -> None:
+        if not relabelled.isEmpty():
+            facets = relabelled.select(*layout.key, *(f"new.{name}" for name in layout.facets))
+            copies = skew_join(before.read(POSTINGS).drop(*layout.facets), facets, layout.key)
+            draft.append(POSTINGS, materialize(copies))
 
     def swap_entries() -> None:
         count_entries(draft, leaving, -1)
@@ -115,7 +165,11 @@ def _rewrite(draft: Transaction, layout: IndexLayout, pairs: DataFrame) -> None:
     writes = [
         swap_entries,
         lambda: draft.delete(ENTRIES, leaving.select(*layout.key)),
-        lambda: draft.delete(POSTINGS, leaving.where("is_reworded").select(*layout.key)),
+        lambda: draft.delete(POSTINGS, leaving.where(F.col("is_reworded") | has_new_facets).select(*layout.key)),
         lambda: add_postings(draft, arriving.where("is_reworded")),
+        relabel_postings,
+        lambda: add_vectors(draft, arriving.where("is_reworded")),
     ]
+    if layout.vectors:
+        writes.append(lambda: draft.delete(VECTORS, leaving.where("is_reworded").select(*layout.key)))
     run_together(draft.spark, writes)

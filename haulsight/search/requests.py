@@ -71,15 +71,20 @@ def respond(index: SearchIndex, parsed: DataFrame) -> DataFrame:
     `response_json` is `{"results": [...]}` with one object per hit, best first, holding exactly the requested
     columns. `hit_keys` lists the hits' keys, their parts joined by `#`.
     """
+    return responses(index, parsed.where(is_ok()), request_hits(index, parsed))
+
+
+def responses(index: SearchIndex, accepted: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows of `respond` for `accepted(request_id, result_columns)` and their hits, however those were ranked."""
     layout = index.layout
-    accepted = parsed.where(is_ok()).select("request_id", "result_columns")
     values = F.map_from_arrays(
         F.lit(layout.columns), F.array(*(F.col(name).cast("variant") for name in layout.columns))
     )
     result = F.map_from_arrays("result_columns", F.transform("result_columns", lambda name: values[name]))
     hit = F.struct("hit_rank", F.concat_ws("#", *layout.key).alias("key"), F.to_json(result).alias("json"))
     answers = (
-        accepted.join(index.describe(request_hits(index, parsed), layout.columns), "request_id", "left")
+        accepted.select("request_id", "result_columns")
+        .join(index.describe(hits.select("request_id", "hit_rank", *layout.key), layout.columns), "request_id", "left")
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list(F.when(F.col("hit_rank").isNotNull(), hit))).alias("hits"))
     )

@@ -4,7 +4,9 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulsight.functions.arrays import positions_by_value
@@ -14,19 +16,30 @@ from haulsight.schemas import storage_schema
 from haulsight.search.ranking import deepest_limit, keep_best, merits, with_hit_limit
 
 
-def nearest(entries: DataFrame, queries: DataFrame, key: Sequence[str], dimensions: int = DIMENSIONS) -> DataFrame:
+def nearest(
+    entries: DataFrame,
+    queries: DataFrame,
+    key: Sequence[str],
+    dimensions: int = DIMENSIONS,
+    filters: Sequence[str] = (),
+) -> DataFrame:
     """The exact closest entries for each `(query_id, embedding, max_hits)`, as `(query_id, hit_rank, key, cosine)`.
 
-    Entries and queries without a usable vector take no part. The arithmetic grows with entries times queries, but
-    only each block's best rows leave a task; for a library too large for that, use a `VectorIndex`.
+    Entries and queries without a usable vector take no part. `filters` names columns of both: an entry must equal
+    each that is not null in the query. The arithmetic grows with entries times queries, but only each block's best
+    rows leave a task; for a library too large for that, use a `VectorIndex`.
     """
     usable = is_usable("embedding", dimensions)
-    probes = with_hit_limit(queries).where(usable).select("query_id", "max_hits", "embedding")
-    return nearest_in_cells(entries.where(usable).select(*key, "embedding"), probes, key, cell=None)
+    probes = with_hit_limit(queries).where(usable).select("query_id", "max_hits", "embedding", *filters)
+    vectors = entries.where(usable).select(*dict.fromkeys([*key, *filters]), "embedding")
+    return nearest_in_cells(vectors, probes, key, None, filters)
 
 
-def nearest_in_cells(vectors: DataFrame, probes: DataFrame, key: Sequence[str], cell: str | None) -> DataFrame:
+def nearest_in_cells(
+    vectors: DataFrame, probes: DataFrame, key: Sequence[str], cell: str | None, filters: Sequence[str] = ()
+) -> DataFrame:
     """Each query's best vectors; if `cell` names a column, among those that share it with one of the query's probes."""
+    probes = probes.withColumn("demand", F.to_json(F.struct("max_hits", *filters)))
 
     def by_cell(block: pa.Table) -> dict:
         return positions_by_value(block[cell]) if cell else {None: np.arange(block.num_rows)}
@@ -34,17 +47,25 @@ def nearest_in_cells(vectors: DataFrame, probes: DataFrame, key: Sequence[str],
     def matcher(probe_block: pa.Table) -> Callable[[pa.Table], pa.Table]:
         probe_units = unit_rows(to_matrix(probe_block["embedding"]))
         probes_in, limits = by_cell(probe_block), probe_block["max_hits"].to_numpy()
+        demands = pc.dictionary_encode(probe_block["demand"].combine_chunks()).indices.to_numpy()
+
+        def eligible(block: pa.Table, members: np.ndarray, asker: int) -> np.ndarray:
+            for name in filters:
+                if (wanted := probe_block[name][asker]).is_valid:
+                    members = members[pc.equal(block[name], wanted).fill_null(False).to_numpy()[members]]
+            return members
 
         def match(block: pa.Table) -> pa.Table:
             block = block.sort_by([(name, "ascending") for name in key])
             units, members_in = unit_rows(to_matrix(block["embedding"])), by_cell(block)
             pairs = [np.empty((2, 0), np.int64)]
             for shared in members_in.keys() & probes_in.keys():
-                members, askers = members_in[shared], probes_in[shared]
-                for limit in np.unique(limits[askers]):
-                    alike = askers[limits[askers] == limit]
-                    best = _best_members(probe_units[alike], units[members], limit)
-                    pairs.append([np.repeat(alike, best.shape[1]), members[best].ravel()])
+                askers = probes_in[shared]
+                for demand in np.unique(demands[askers]):
+                    alike = askers[demands[askers] == demand]
+                    if len(members := eligible(block, members_in[shared], alike[0])):
+                        best = _best_members(probe_units[alike], units[members], limits[alike[0]])
+                        pairs.append([np.repeat(alike, best.shape[1]), members[best].ravel()])
             asking, found = np.hstack(pairs)
             queries, keys = (
                 probe_block.select(["query_id", "max_hits"]).take(asking), block.select(list(key)).take(found)

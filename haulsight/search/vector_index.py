@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +19,33 @@ from haulsight.session import materialize
 from haulsight.sources.store import Snapshot, Store
 
 CENTROIDS, VECTORS = "vector_centroids", "vector_entries"
-MAX_CELLS = 16_384
 
-_TRAINING_VECTORS_PER_CELL = 64
+
+@dataclass(frozen=True)
+class Approximation:
+    """The two samples behind a vector index. They affect its recall and speed; every vector is indexed regardless.
+
+    Centroids are fitted on about `training_per_cell` vectors each. The number of cells to probe is then set so that
+    `tuning_queries` of the indexed vectors find the share `recall` of their `tuning_hits` true neighbours.
+    """
+
+    training_per_cell: int = 64
+    tuning_queries: int = 200
+    tuning_hits: int = 20
+    recall: float = 0.99
 
 
 class VectorIndex:
-    """Vectors grouped into cells around centroids. A query is compared only with the cells closest to it."""
+    """Vectors grouped into cells around centroids. A query is compared only with the cells closest to it.
+
+    There are as many cells as vectors in a cell, so the centroids of a million million vectors take 256 MB.
+    """
 
     def __init__(self, snapshot: Snapshot):
         self.vectors = snapshot.read(VECTORS)
         self.key = snapshot.properties["vector_key"]
         self.cells_probed = snapshot.properties["vector_cells_probed"]
-        cells = snapshot.read(CENTROIDS).orderBy("cell").limit(MAX_CELLS).toArrow()
+        cells = snapshot.read(CENTROIDS).orderBy("cell").toArrow()
         self.centroids, self.cell_sizes = to_matrix(cells["centroid"]), cells["size"].to_numpy()
 
     def search(self, queries: DataFrame, cells_probed: int | None = None) -> DataFrame:
@@ -57,11 +72,15 @@ class VectorIndex:
 
 
 def build_vector_index(
-    store: Store, entries: DataFrame, key: Sequence[str], dimensions: int = DIMENSIONS
+    store: Store,
+    entries: DataFrame,
+    key: Sequence[str],
+    dimensions: int = DIMENSIONS,
+    approximation: Approximation = Approximation(),
 ) -> VectorIndex:
-    """Index every usable vector, replacing any vector index in the store. Only the centroids come from a sample."""
+    """Index every usable vector, replacing any vector index in the store, and tune it once for all later searches."""
     usable = entries.where(is_usable("embedding", dimensions)).select(*key, "embedding")
-    centroids = _learn_centroids(usable, dimensions)
+    centroids = _learn_centroids(usable, dimensions, approximation.training_per_cell)
     with store.transaction() as draft:
         placed = usable.withColumn("cell", _closest_cells(centroids, 1)[0])
         draft.create(VECTORS, dict(placed.dtypes), sorted_by=["cell"])
@@ -69,26 +88,20 @@ def build_vector_index(
         cells = pa.table({"cell": pa.array(range(len(centroids)), pa.int32()), "centroid": from_matrix(centroids)})
         draft.replace(CENTROIDS, store.spark.createDataFrame(cells).join(sizes, "cell", "left").fillna(0))
         draft.properties.update(vector_key=list(key), vector_cells_probed=math.ceil(math.sqrt(len(centroids))))
-    return VectorIndex(draft)
-
-
-def tune_vector_index(store: Store, queries: DataFrame, recall: float = 0.98, sample_size: int = 64) -> VectorIndex:
-    """Measure on a sample of typical queries how many cells that recall takes, and probe at least those from now on."""
-    with store.transaction() as draft:
         index = VectorIndex(draft)
-        usable = queries.where(is_usable("embedding", index.centroids.shape[1]))
-        sample = usable.orderBy(F.xxhash64("query_id")).limit(sample_size)
-        index.cells_probed = max(index.cells_probed, index.cells_for_recall(sample, recall))
-        draft.properties["vector_cells_probed"] = index.cells_probed
+        hits = F.lit(approximation.tuning_hits).alias("max_hits")
+        trials = index.vectors.select(F.xxhash64(*key).alias("query_id"), "embedding", hits).orderBy("query_id")
+        needed = index.cells_for_recall(materialize(trials.limit(approximation.tuning_queries)), approximation.recall)
+        index.cells_probed = draft.properties["vector_cells_probed"] = max(index.cells_probed, needed)
     return index
 
 
-def _learn_centroids(usable: DataFrame, dimensions: int) -> np.ndarray:
+def _learn_centroids(usable: DataFrame, dimensions: int, training_per_cell: int) -> np.ndarray:
     count = usable.count()
-    cells = min(MAX_CELLS, math.isqrt(count))
+    cells = math.isqrt(count)
     if cells < 2:
         return np.eye(1, dimensions)
-    sample = usable.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / count), seed=0)
+    sample = usable.sample(min(1.0, cells * training_per_cell / count), seed=0)
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     directions = sample.withColumn("length", length).select(F.transform("embedding", lambda x: x / F.col("length")))
     training = materialize(directions.toDF("unit").hint("rebalance")).select(array_to_vector("unit").alias("features"))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from haulsight.operators.windows import top_per_group
 from haulsight.plans.dealers import dealer_warranty_risk
 from haulsight.plans.documents import document_layout_extract, document_metadata, text_split
-from haulsight.search import refresh
+from haulsight.search import lexical, refresh
 from haulsight.search.index import SearchIndex, build_index
 from haulsight.session import materialize
 from haulsight.sources.dataset import Dataset
 from haulsight.sources.store import Store
 from haulsight.warranty.records import claims, with_model
-from tests.comparison import plan_of
+from tests.comparison import assert_rows, plan_of, rows_of
 
 
 def test_dealer_risk_reads_three_service_columns_and_never_sorts_fully(spark, small_dir):
@@ -35,8 +35,8 @@ def test_cataloguing_reads_no_file_content(spark, small_dir):
 
 
 def test_each_text_and_each_file_passes_through_python_once(spark, small_dir):
-    for query in (text_split, document_layout_extract):
-        assert len(re.findall(r"\) ArrowEvalPython", plan_of(query(spark, small_dir)))) == 1
+    for query, sources in ((text_split, 1), (document_layout_extract, 2)):
+        assert len(re.findall(r"\) ArrowEvalPython", plan_of(query(spark, small_dir)))) == sources
 
 
 def test_groups_are_cut_to_their_limit_before_the_shuffle(spark):
@@ -49,9 +49,8 @@ def test_a_search_can_skip_to_its_terms_also_after_compaction(spark, small_dir,
     build_index(store, data["library_chunks"])
     refreshed = refresh.refresh_from_changes(store, data["chunk_changes"])
     assert "EqualTo(term,p0420)" in plan_of(refreshed.postings_of(spark.sql("SELECT 'p0420' AS term")))
-    with store.transaction() as draft:
-        draft.compact()
-    for path in SearchIndex(draft).postings.inputFiles():
+    store.compact(0)
+    for path in SearchIndex(store.snapshot()).postings.inputFiles():
         terms = pq.read_table(path)["term"].to_pylist()
         assert terms == sorted(terms)
 
@@ -64,3 +63,25 @@ def test_a_refresh_reads_no_stored_text(spark, small_dir, store, monkeypatch):
     refresh.refresh_from_changes(store, data["chunk_changes"])
     (stored_columns,) = re.findall(r"index_entries.*?ReadSchema: (\S+)", "".join(plans), re.DOTALL)
     assert "text_digest" in stored_columns and "chunk_text" not in stored_columns
+
+
+def test_a_batch_search_reads_the_buckets_of_its_terms_once(spark, small_dir, store, configure, monkeypatch):
+    data = Dataset(spark, small_dir)
+    expected = rows_of(lexical.search(build_index(store, data["library_chunks"]), data["search_queries"]))
+    monkeypatch.setattr("haulsight.sources.store.split_bytes", lambda rows: 1)
+    monkeypatch.setattr("haulsight.sources.store.MAX_BUCKETS", 128)
+    index = build_index(store, data["library_chunks"])
+    configure("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    wanted = materialize(index.vocabulary().orderBy("term").limit(110))
+    assert len(index.postings_of(wanted).inputFiles()) < 0.7 * len(index.postings.inputFiles())
+    plans = []
+    monkeypatch.setattr(lexical, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    assert_rows(lexical.search(index, data["search_queries"]), expected)
+    assert sum("index_postings" in plan for plan in plans) == 1
+
+
+def test_a_few_questions_are_not_copied_for_each_block_of_postings(spark, small_dir, store, monkeypatch):
+    data, plans = Dataset(spark, small_dir), []
+    monkeypatch.setattr(lexical, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    lexical.search(build_index(store, data["library_chunks"]), data["search_queries"], max_repeated_matches=0)
+    assert "FlatMapGroupsInArrow" in plans[-1] and "CoGroup" not in plans[-1] and "Generate" not in plans[-1]

@@ -1,16 +1,20 @@
 import json
 import random
+from dataclasses import replace
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
 
 from haulsight.documents.library import ask
 from haulsight.plans.search import search_vector_approx
-from haulsight.search.index import CHUNK_LAYOUT, POSTINGS, SearchIndex, build_index
+from haulsight.search.hybrid import hybrid_search
+from haulsight.search.index import CHUNK_LAYOUT, GIVEN, LEARNED, POSTINGS, SearchIndex, build_index
 from haulsight.search.lexical import search
-from haulsight.search.refresh import refresh_from_changes, refresh_from_source, source_after
+from haulsight.search.refresh import compare_vectors, refresh_from_changes, refresh_from_source, source_after
 from haulsight.search.requests import parse_requests, respond
 from haulsight.search.semantic import nearest
+from haulsight.search.service import call_service
 from haulsight.search.vector_index import VectorIndex, build_vector_index
 from haulsight.sources.dataset import Dataset
 from haulsight.sources.store import Store
@@ -159,3 +163,62 @@ def test_probing_every_cell_of_a_reopened_index_is_exact(spark, store, large_pla
     exact = rows_of(nearest(chunks, queries, CHUNK_LAYOUT.key))
     assert len(exact) == min(size, 10)
     assert_rows(VectorIndex(store.snapshot()).search(queries, cells_probed=1000), exact)
+
+
+def test_one_question_can_be_filtered_and_takes_few_jobs(spark, store, index):
+    relabelled = refresh_from_changes(store, _changes(spark, (1, {**LIBRARY[1], "model_number": "T2000"})))
+    for where in ({"model_number": "T2000"}, {"chunk_index": 1, "document_title": "a.pdf", "document_type": None}):
+        assert_rows(ask(relabelled, "oxygen pump", ["chunk_text"], where=where), [(1, "pump")])
+    with pytest.raises(ValueError, match="author"):
+        ask(relabelled, "pump", where={"author": "me"})
+    assert_rows(ask(relabelled, "?"), [])
+    spark.sparkContext.setJobGroup("one question", "")
+    assert len(ask(index, "oxygen pump").collect()) == 2
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one question")) <= 10
+
+
+def test_the_service_fuses_words_and_meaning_and_refuses_bad_calls(spark, store):
+    axes = np.eye(32).tolist()
+    rows = table(spark, "library_chunks", [{**row, "embedding": axes[at]} for at, row in enumerate(LIBRARY)])
+    index = build_index(store, rows, replace(CHUNK_LAYOUT, vectors=GIVEN))
+    calls = [
+        ({"query": "pump", "vector": axes[2]}, "OK", ["a.pdf#1", "b.pdf#0", "a.pdf#0"]),
+        ({"vector": axes[2], "filter": {"Relative_Path": "a.pdf", "model_number": None}}, "OK", ["a.pdf#0", "a.pdf#1"]),
+        ({"query": "oxygen pump", "filter": {"chunk_index": 0, "document_title": "a.pdf"}}, "OK", ["a.pdf#0"]),
+        ({"query": "pump", "limit": 0}, "OK", []),
+        ({"query": "pump", "filter": {"chunk_text": "pump"}}, "UNKNOWN_FILTER", []),
+        ({"query": "pump", "filter": {"chunk_index": "first"}}, "BAD_FILTER", []),
+        ({"query": "pump", "filter": {"model_number": ["T2000"]}}, "BAD_FILTER", []),
+        ({"query": "pump", "vector": "near"}, "BAD_VECTOR", []),
+    ]
+    texts = [json.dumps({**call, "columns": ["chunk_text"]}) for call, _, _ in calls]
+    requests = table(spark, "search_requests", [{"request_id": n, "request_json": t} for n, t in enumerate(texts)])
+    answers = call_service(index, requests).select("request_id", "status", "hit_keys")
+    assert_rows(answers, [(number, *call[1:]) for number, call in enumerate(calls)])
+    single = call_service(index, texts[2]).first().response_json
+    assert json.loads(single) == {"results": [{"chunk_text": LIBRARY[0]["chunk_text"]}]}
+    asked = table(spark, "search_queries", [{"query_id": 1, "query_text": "pump", "embedding": axes[2]}])
+    approximate = build_vector_index(store, index.vectors, CHUNK_LAYOUT.key)
+    assert_rows(hybrid_search(index, asked, approximate=approximate), rows_of(hybrid_search(index, asked)))
+
+
+def test_a_refresh_encodes_only_new_text_with_the_stored_model(spark, store):
+    before = build_index(store, table(spark, "library_chunks", LIBRARY), replace(CHUNK_LAYOUT, vectors=LEARNED))
+    changes = _changes(
+        spark,
+        (1, {**LIBRARY[0], "model_number": "T2000"}),
+        (2, chunk("a.pdf", 1, None)),
+        (3, {"relative_path": "b.pdf", "chunk_index": 0, "is_deleted": True}),
+        (4, chunk("c.pdf", 0, "PUMP")),
+        (5, chunk("d.pdf", 0, None)),
+    )
+    for _ in range(2):
+        after = refresh_from_changes(store, changes)
+    kept, emptied, added, blank = compare_vectors(before, after).orderBy(*CHUNK_LAYOUT.key).collect()
+    assert not kept.text_changed and kept.text_vector == kept.previous_vector
+    assert emptied[2:5] == blank[2:5] == (True, False, None)
+    assert added.text_vector == emptied.previous_vector and added.previous_vector is None
+    new_files = set(after.vectors.inputFiles()) - set(before.vectors.inputFiles())
+    assert spark.read.parquet(*(unquote(path) for path in new_files if "deleted" not in path)).count() == 3
+    assert_rows(ask(after, "pump", ["relative_path"]), [(1, "c.pdf"), (2, "a.pdf")])
