@@ -22,7 +22,9 @@ def split_rows(
     return chunked.select("*", F.inline_outer(text)).drop(text).where(F.col("chunk_index").isNotNull())
 
 
-def chunk_documents(raw_text: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
-    """Each document's Markdown as numbered chunks that carry its path and labels."""
-    documents = raw_text.select("relative_path", *LABELS, "extracted_text")
+def chunk_documents(
+    raw_text: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Each document's Markdown as numbered chunks that carry its path, its labels and any `carried` columns."""
+    documents = raw_text.select(*carried, "relative_path", *LABELS, "extracted_text")
     return split_rows(documents, "extracted_text", MARKDOWN_BOUNDARIES, size, overlap).drop("start_offset")

@@ -1,10 +1,12 @@
 """Getting labelled text out of documents. A file that cannot be read keeps its row and never fails the job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from haulsight.documents.labels import LABELS, labelled, only_pdfs
 from haulsight.functions.json_values import json_string, with_members
@@ -13,8 +15,8 @@ from haulsight.sources.stage import Stage
 
 Reader = Callable[[bytes], list[Page]]
 
-_LINE = pa.struct([("text", pa.string()), ("size", pa.float64())])
-_DOCUMENT = pa.struct([("pages", pa.list_(pa.list_(_LINE))), ("error", pa.string())])
+_SHOWN = pa.struct([("text", pa.string()), ("size", pa.float64()), ("x", pa.float64()), ("y", pa.float64())])
+_DOCUMENT = pa.struct([("pages", pa.list_(pa.list_(_SHOWN))), ("error", pa.string())])
 
 
 def staged_pdfs(stage: Stage) -> DataFrame:
@@ -23,16 +25,19 @@ def staged_pdfs(stage: Stage) -> DataFrame:
 
 
 def read_pages(files: DataFrame, reader: Reader = read_pdf) -> DataFrame:
-    """`(relative_path, pages, error)` for each file; a page is an array of `(text, size)` lines."""
+    """`(relative_path, pages, error)` for each file; a page is an array of `(text, size, x, y)` strings.
+
+    A reader may leave out the positions if it gives whole lines in reading order.
+    """
 
     def read_one(content: bytes) -> dict:
         try:
-            pages = reader(content)
+            pages = [[(*string, None, None)[:4] for string in page] for page in reader(content)]
         except Exception as fault:
             return {"error": str(fault) or type(fault).__name__}
         return {"pages": pages, "error": None if any(pages) else "the file shows no text"}
 
-    @F.arrow_udf("struct<pages: array<array<struct<text: string, size: double>>>, error: string>")
+    @F.arrow_udf(from_arrow_type(_DOCUMENT))
     def read(contents: pa.Array) -> pa.Array:
         return pa.array([read_one(content.as_py()) for content in contents], _DOCUMENT)
 
@@ -48,24 +53,34 @@ def extract_text(files: DataFrame, reader: Reader = read_pdf) -> DataFrame:
 def extract_markdown(files: DataFrame, reader: Reader = read_pdf) -> DataFrame:
     """Each file's labels and its text as Markdown, in reading order.
 
-    Lines set larger than the body text become headings, the largest at the top level. Runs of lines whose columns
-    are spaced apart become tables, and lists stay as they are. `pages_without_text` counts the scanned pages,
-    which need a `reader` that does character recognition.
+    Each page is read from top to bottom, and strings on one baseline from left to right, whatever order they were drawn
+    in. Lines set larger than the body text become headings, the largest at the top level. Runs of lines whose columns
+    are placed or spaced apart become tables, and lists stay as they are. `pages_without_text` counts the scanned
+    pages, which need a `reader` that does character recognition.
     """
     lines = F.col("lines")
     sizes = F.array_distinct(F.filter(lines, lambda line: line["text"] != "")["size"])
     by_use = F.transform(sizes, lambda size: F.struct(-_characters_at(lines, size), size.alias("size")))
     documents = (
         read_pages(files, reader)
-        .withColumn("lines", F.flatten("pages"))
+        .withColumn("lines", F.flatten(F.transform(F.transform("pages", _top_to_bottom), _lines)))
         .withColumn("body_size", F.array_min(by_use)["size"])
         .withColumn("heading_sizes", F.sort_array(F.filter(sizes, lambda size: size > F.col("body_size")), asc=False))
         .withColumn("cells", F.transform(lines, lambda line: F.split(F.trim(line["text"]), " {2,}")))
-        .withColumn("markdown", _unless_failed(F.array_join(F.transform(lines, _markdown_line), "\n")))
+        .withColumn("markdown_text", _unless_failed(F.array_join(F.transform(lines, _markdown_line), "\n")))
         .withColumn("page_count", F.array_size("pages"))
         .withColumn("pages_without_text", F.array_size(F.filter("pages", lambda page: F.size(page) == 0)))
     )
-    return labelled(documents, "markdown", "page_count", "pages_without_text", "error")
+    return labelled(documents, "markdown_text", "page_count", "pages_without_text", "error")
+
+
+def staged_markdown(stages: Mapping[str, Stage], reader: Reader = read_pdf) -> DataFrame:
+    """`extract_markdown` for the PDFs of several stages, each row with its stage's name as `source_table`."""
+    extracted = (
+        extract_markdown(staged_pdfs(stage), reader).select(F.lit(name).alias("source_table"), "*")
+        for name, stage in stages.items()
+    )
+    return reduce(DataFrame.union, extracted)
 
 
 def text_from_parser(answers: DataFrame) -> DataFrame:
@@ -85,6 +100,32 @@ def _unless_failed(text: Column) -> Column:
     return F.when(F.col("error").isNull(), text)
 
 
+def _top_to_bottom(page: Column) -> Column:
+    """A page's strings by baseline, to the nearest point, and then from the left. Unplaced ones keep their order."""
+
+    def placed(string: Column, drawn: Column) -> Column:
+        row = F.coalesce(-F.round(string["y"]), drawn).alias("row")
+        return F.struct(row, string["x"].alias("x"), drawn.alias("drawn"), string.alias("string"))
+
+    return F.sort_array(F.transform(page, placed))
+
+
+def _lines(strings: Column) -> Column:
+    """`(text, size)` for each baseline. Strings placed apart get the double space that divides table cells."""
+
+    def mark(piece: Column, at: Column) -> Column:
+        before = F.get(strings, at - 1)
+        gap = F.when(~before["row"].eqNullSafe(piece["row"]), "\0").when(before["x"] < piece["x"], "  ").otherwise("")
+        return F.concat(gap, F.replace(piece["string"]["text"], F.lit("\0")))
+
+    def line(text: Column, first: Column) -> Column:
+        return F.struct(F.rtrim(text).alias("text"), first["string"]["size"].alias("size"))
+
+    firsts = F.filter(strings, lambda piece, at: ~F.get(strings, at - 1)["row"].eqNullSafe(piece["row"]))
+    texts = F.split(F.array_join(F.transform(strings, mark), ""), "\0")
+    return F.zip_with(F.slice(texts, 2, F.size(strings)), firsts, line)
+
+
 def _characters_at(lines: Column, size: Column) -> Column:
     same_size = F.filter(lines, lambda line: line["size"] == size)
     return F.aggregate(same_size, F.lit(0), lambda total, line: total + F.length(line["text"]))

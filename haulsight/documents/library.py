@@ -1,18 +1,19 @@
 """The document job from end to end: staged PDFs to labelled text, chunks, a search index and an answer."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.documents.chunking import chunk_documents
-from haulsight.documents.extraction import Reader, extract_text, length_report, staged_pdfs
+from haulsight.documents.extraction import Reader, extract_text, length_report, staged_markdown, staged_pdfs
 from haulsight.documents.labels import LABELS
 from haulsight.functions.pdf import read_pdf
-from haulsight.search.index import CHUNK_LAYOUT, SearchIndex, extend_index, reset_index
-from haulsight.search.lexical import search
+from haulsight.search.hybrid import hybrid_search
+from haulsight.search.index import CHUNK_LAYOUT, LEARNED, SearchIndex, extend_index, replace_index, reset_index
+from haulsight.search.lexical import search, search_one
 from haulsight.search.ranking import DEFAULT_HITS
 from haulsight.sources.stage import Stage
 from haulsight.sources.store import Snapshot, Store, Transaction
@@ -41,6 +42,35 @@ def build_library(stage: Stage, store: Store, reader: Reader = read_pdf) -> Sear
     return SearchIndex(draft)
 
 
+def build_layout_library(
+    stages: Mapping[str, Stage], store: Store, reader: Reader = read_pdf, vectors: str | None = None
+) -> SearchIndex:
+    """`build_library` in layout mode, for named stages: the text is Markdown, so that chunks are cut at headings.
+
+    Every row says in `source_table` which stage it came from. With `LEARNED` vectors the index also ranks by meaning.
+    """
+    with store.transaction() as draft:
+        raw_text = draft.replace(RAW_TEXT, staged_markdown(stages, reader))
+        _warn_of_unreadable(raw_text)
+        if scanned := raw_text.agg(F.sum("pages_without_text")).first()[0]:
+            log.warning("%d pages show no text and may be scans (see the %s table)", scanned, RAW_TEXT)
+        documents = raw_text.withColumnRenamed("markdown_text", "extracted_text")
+        draft.replace(EXTRACTION_REPORT, length_report(documents))
+        chunks = draft.replace(CHUNKED_TEXT, chunk_documents(documents, carried=["source_table"]))
+        replace_index(draft, chunks, replace(CHUNK_LAYOUT, key=(*CHUNK_LAYOUT.key, "source_table"), vectors=vectors))
+    return SearchIndex(draft)
+
+
+def search_layout_documents(
+    spark: SparkSession, stage_roots: Mapping[str, str], output_root: str, questions: DataFrame
+) -> DataFrame:
+    """Build the library in layout mode, replacing any below `output_root`, and find passages for all `questions`."""
+    stages = {name: Stage(spark, root) for name, root in stage_roots.items()}
+    index = build_layout_library(stages, Store(spark, output_root))
+    hits = index.describe(search(index, questions), ANSWER_COLUMNS)
+    return hits.select("query_id", "hit_rank", "source_table", *CHUNK_LAYOUT.key, *ANSWER_COLUMNS, "score")
+
+
 def ensure_library(store: Store) -> None:
     """Create an empty library unless the store has one."""
     if RAW_TEXT not in store.snapshot().table_names:
@@ -57,11 +87,30 @@ def add_documents(draft: Transaction, files: DataFrame, reader: Reader = read_pd
 
 
 def ask(
-    index: SearchIndex, question: str, columns: Sequence[str] = ANSWER_COLUMNS, limit: int = DEFAULT_HITS
+    index: SearchIndex,
+    question: str,
+    columns: Sequence[str] = ANSWER_COLUMNS,
+    limit: int = DEFAULT_HITS,
+    where: Mapping[str, object] | None = None,
+    vector: Sequence[float] | None = None,
 ) -> DataFrame:
-    """The best passages for one question, as `hit_rank` and the chosen columns."""
-    query = index.spark.createDataFrame(pa.table({"query_id": [0], "query_text": [question], "max_hits": [limit]}))
-    return index.describe(search(index, query), columns).select("hit_rank", *columns).orderBy("hit_rank")
+    """The best passages for one question, as `hit_rank` and the chosen columns.
+
+    `where` gives attribute values that the passages must have. An index with learned vectors ranks by words and
+    meaning together, and so does one with given vectors if the question's `vector` is passed.
+    """
+    where = {name: value for name, value in (where or {}).items() if value is not None}
+    if index.layout.vectors == LEARNED or (index.layout.vectors and vector is not None):
+        members, types = {"query_id": 0, "query_text": question, "max_hits": limit}, dict(index.entries.dtypes)
+        query = index.spark.range(1).select(
+            *(F.lit(value).alias(name) for name, value in members.items()),
+            *(F.lit(value).cast(types.get(name, "string")).alias(name) for name, value in where.items()),
+            F.lit(None if vector is None else list(vector)).cast("array<double>").alias("embedding"),
+        )
+        hits = hybrid_search(index, query, list(where))
+    else:
+        hits = search_one(index, question, limit, where)
+    return index.describe(hits, columns).select("hit_rank", *columns).orderBy("hit_rank").limit(max(limit, 0))
 
 
 def document_inventory(snapshot: Snapshot) -> DataFrame:

@@ -9,21 +9,29 @@ from collections.abc import Iterator
 
 import regex
 
-Line = tuple[str, float]
-Page = list[Line]
+# A string on a page: its text, its font size, and the x and y at which its baseline starts, from the bottom left.
+Shown = tuple[str, float, float, float]
+Page = list[Shown]
+
+# A file whose page streams inflate beyond this gets an error, so that a hostile one cannot exhaust a worker's memory.
+MAX_INFLATED_BYTES = 256 << 20
+
+# A shift between glyphs of this many thousandths of the font size is a space; kerning is less.
+_WORD_GAP = 150
 
 _OBJECT = regex.compile(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:\bendobj\b|\b(stream)\r?\n)", regex.DOTALL)
 _LINK = rb"(\d+)\s+\d+\s+R"
 _STRING = rb"(?P<literal>\((?:[^\\()]++|\\.|(?&literal))*+\))|<[0-9A-Fa-f\s]*>"
-_STRINGS = regex.compile(_STRING, regex.DOTALL)
+_NUMBER = rb"[-+]?(?:\d++\.?\d*+|\.\d++)"
+_PIECES = regex.compile(rb"%s|%s" % (_STRING, _NUMBER), regex.DOTALL)
 _CONTENT = regex.compile(
     rb"""
       (?P<operand>(?P<string>%s) | \[(?:[^\[\](<]++|(?&string))*+\]) \s* (?P<show>Tj|TJ|'|")?
-    | (?P<size>\d*\.?\d+) \s+ Tf
+    | (?P<numbers>(?:%s\s++)++) (?P<operator>T[fdDmL])? | (?P<operator>T\*|\bBT\b)
     | \bBI\s.*?\sID\s.*?\sEI(?!\S)  # an inline image, whose bytes could look like text
     | %%[^\r\n]*
     """
-    % _STRING,
+    % (_STRING, _NUMBER),
     regex.DOTALL | regex.VERBOSE,
 )
 _ESCAPE = regex.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", regex.DOTALL)
@@ -35,7 +43,7 @@ class UnreadableDocument(ValueError):
 
 
 def read_pdf(data: bytes) -> list[Page]:
-    """The pages in reading order, each as the `(text, font size)` of every string that it shows."""
+    """The pages in reading order, each as the strings that it shows, in drawing order."""
     if not data:
         raise UnreadableDocument("the file is empty")
     if not data.startswith(b"%PDF-"):
@@ -48,11 +56,18 @@ def read_pdf(data: bytes) -> list[Page]:
     if b"/Encrypt" in trailer:
         raise UnreadableDocument("the file is encrypted")
     headers, streams = _objects(data)
+    if any(regex.search(rb"/Subtype\s*/Type[03]\b|/Differences\b", header) for header in headers.values()):
+        raise UnreadableDocument("fonts with their own glyph codes are not supported")
     try:
         catalog = headers[_links(trailer, b"Root")[0]]
         pages = _page_numbers(headers, _links(catalog, b"Pages")[0], set())
-        contents = ([_decode(headers[n], streams[n]) for n in _links(headers[page], b"Contents")] for page in pages)
-        return [list(_shown_lines(b"\n".join(parts))) for parts in contents]
+        contents, room = [], MAX_INFLATED_BYTES
+        for page in pages:
+            contents.append([])
+            for number in _links(headers[page], b"Contents"):
+                contents[-1].append(_decode(headers[number], streams[number], room))
+                room -= len(contents[-1][-1])
+        return [list(_shown_strings(b"\n".join(parts))) for parts in contents]
     except (LookupError, zlib.error) as fault:
         raise UnreadableDocument(f"the file is damaged ({fault!r})") from fault
 
@@ -86,29 +101,49 @@ def _page_numbers(headers: dict[int, bytes], node: int, visited: set[int]) -> It
         yield from _page_numbers(headers, child, visited)
 
 
-def _decode(header: bytes, stream: bytes) -> bytes:
+def _decode(header: bytes, stream: bytes, room: int) -> bytes:
     for encoding in regex.findall(rb"/(\w+)Decode\b", header):
         if encoding != b"Flate":
             raise UnreadableDocument(f"{encoding.decode()} streams are not supported")
-        stream = zlib.decompress(stream)
+        inflater = zlib.decompressobj()
+        stream = inflater.decompress(stream, max(room, 1))
+        if not inflater.eof:
+            raise UnreadableDocument("the pages are too large" if len(stream) >= room else "a page stream is damaged")
     return stream
 
 
-def _shown_lines(content: bytes) -> Iterator[Line]:
-    size = 0.0
+def _shown_strings(content: bytes) -> Iterator[Shown]:
+    """Follows the text operators of an upright page. Strings shown one after another keep one position."""
+    size = leading = x = y = 0.0
+    scale = 1.0
     for token in _CONTENT.finditer(content):
-        if token["size"]:
-            size = float(token["size"])
-        elif token["show"]:
-            raw = b"".join(_string_bytes(string[0]) for string in _STRINGS.finditer(token["operand"]))
-            yield raw.decode("cp1252", errors="replace"), size
-
-
-def _string_bytes(string: bytes) -> bytes:
-    if string.startswith(b"("):
-        return _ESCAPE.sub(lambda escape: _unescape(*escape.groups()), string[1:-1])
-    digits = b"".join(string[1:-1].split()).decode()
-    return bytes.fromhex(digits + "0" * (len(digits) % 2))
+        operator = b"T*" if token["show"] in (b"'", b'"') else token["operator"]
+        match operator, [float(number) for number in (token["numbers"] or b"").split()]:
+            case b"Tf", [*_, size]:
+                pass
+            case b"TL", [*_, leading]:
+                pass
+            case b"Tm", [*_, scale, x, y]:
+                pass
+            case b"Td" | b"TD", [*_, right, up]:
+                x, y, leading = x + right * scale, y + up * scale, -up if operator == b"TD" else leading
+            case b"T*", _:
+                y -= (leading or size) * scale
+            case b"BT", _:
+                x, y, scale = 0.0, 0.0, 1.0
+        if token["show"]:
+            raw = b"".join(_piece_bytes(piece[0]) for piece in _PIECES.finditer(token["operand"]))
+            yield raw.decode("cp1252", errors="replace"), abs(size * scale), x, y
+
+
+def _piece_bytes(piece: bytes) -> bytes:
+    """What a literal string, a hexadecimal string or a shift between two strings shows."""
+    if piece.startswith(b"("):
+        return _ESCAPE.sub(lambda escape: _unescape(*escape.groups()), piece[1:-1])
+    if piece.startswith(b"<"):
+        digits = b"".join(piece[1:-1].split()).decode()
+        return bytes.fromhex(digits + "0" * (len(digits) % 2))
+    return b" " if -float(piece) >= _WORD_GAP else b""
 
 
 def _unescape(octal: bytes | None, character: bytes | None) -> bytes:

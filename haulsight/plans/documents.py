@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.documents import chunking, extraction
 from haulsight.documents.labels import labelled, only_pdfs
-from haulsight.documents.library import CHUNKED_TEXT, RAW_TEXT, search_staged_documents
+from haulsight.documents.library import CHUNKED_TEXT, RAW_TEXT, search_layout_documents, search_staged_documents
+from haulsight.documents.tables import table_cells
 from haulsight.functions.splitting import MARKDOWN_BOUNDARIES, PLAIN_BOUNDARIES
 from haulsight.operators.sizing import spread
 from haulsight.plans import sql_parts as sql
-from haulsight.plans.workspace import document_stage, new_store
+from haulsight.plans.workspace import DOCUMENT_TABLES, document_stage, new_store
 from haulsight.session import new_folder
 from haulsight.sources.dataset import Dataset
 
@@ -36,8 +37,9 @@ def raw_text_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_layout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged PDFs as Markdown that keeps headings, lists, tables and reading order."""
-    return extraction.extract_markdown(extraction.staged_pdfs(document_stage(Dataset(spark, data_dir))))
+    """The PDFs of both document stages as Markdown that keeps headings, lists, tables and reading order."""
+    data = Dataset(spark, data_dir)
+    return extraction.staged_markdown({name: document_stage(data, name) for name in DOCUMENT_TABLES})
 
 
 def _parser_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +114,42 @@ SELECT doc_id, chunk_index, start_offset, chunk_text FROM chunks WHERE chunk_ind
 def document_search_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From staged PDFs to labelled text, chunks, an index and three passages on a fault code."""
     return search_staged_documents(spark, document_stage(Dataset(spark, data_dir)).root, new_folder(spark, "store"))
+
+
+def layout_search_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the PDFs of both stages to Markdown, chunks cut at headings, an index and passages for every question."""
+    data = Dataset(spark, data_dir)
+    roots = {name: document_stage(data, name).root for name in DOCUMENT_TABLES}
+    return search_layout_documents(spark, roots, new_folder(spark, "store"), data["search_queries"])
+
+
+def document_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the tables in the parsed documents, such as test limits and repair kits, as a row."""
+    return table_cells(_parser_text(spark, data_dir))
+
+
+DOCUMENT_TABLE_CELLS_SQL = rf"""
+WITH texts AS (SELECT *, regexp_split_to_array(extracted_text, '\r?\n') AS parts FROM ({RAW_TEXT_FROM_PARSER_SQL})),
+lines AS (
+    SELECT *, if(line LIKE '|%|', [trim(cell, ' ') FOR cell IN string_split(line[2:-2], '|')], NULL) AS cells,
+        regexp_full_match(line, '(\| *:?-+:? *)+\|') AS is_rule
+    FROM (SELECT relative_path, model_number, unnest(parts) AS line, generate_subscripts(parts, 1) AS n FROM texts)
+),
+headers AS (
+    SELECT h.*, (row_number() OVER (PARTITION BY h.relative_path ORDER BY h.n) - 1)::INT AS table_index,
+        (SELECT arg_max(trim(ltrim(line, '#'), ' '), n) FROM lines
+         WHERE relative_path = h.relative_path AND n < h.n AND line LIKE '#%') AS section_heading
+    FROM lines h JOIN lines r ON r.relative_path = h.relative_path AND r.n = h.n + 1
+    WHERE r.is_rule AND h.cells IS NOT NULL AND NOT h.is_rule
+),
+bodies AS (
+    SELECT b.relative_path, b.model_number, table_index, (b.n - h.n - 2)::INT AS row_index, section_heading,
+        h.cells AS names, unnest(b.cells) AS cell_text, generate_subscripts(b.cells, 1) AS place
+    FROM lines b ASOF JOIN headers h ON b.relative_path = h.relative_path AND b.n >= h.n
+    WHERE b.n >= h.n + 2 AND NOT EXISTS (
+        FROM lines WHERE relative_path = b.relative_path AND n BETWEEN h.n + 2 AND b.n AND (cells IS NULL OR is_rule))
+)
+SELECT relative_path, model_number, table_index, row_index, (place - 1)::INT AS column_index, section_heading,
+    names[place] AS column_name, cell_text
+FROM bodies
+"""

@@ -21,6 +21,8 @@ SCHEMAS = {
     **{name: storage_schema(table.columns) for name, table in TYPED_TABLES.items()},
     "staged_csv_files": "relative_path string, modified_at timestamp_ntz, file_text string",
     "staged_documents": "relative_path string, modified_at timestamp_ntz, file_bytes binary",
+    "layout_documents": "relative_path string, modified_at timestamp_ntz, file_bytes binary",
+    "policy_editions": "relative_path string, effective_date date",
     "parsed_documents": "relative_path string, parser_output string",
     "library_chunks": f"{_CHUNK}, embedding array<float>",
     "chunk_changes": (

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.builders import arrow_table, page, pdf
+from tests.builders import arrow_table, page, pdf, placed
 
 DEALERS = ["HOT"] * 4 + ["D1", "D2", "D3", "D4", "d1", "D1 ", "", "É", None]
 CHASSIS = ["UNKNOWN"] * 12 + [f"C{number}" for number in range(22)] + ["c1", "", None]
@@ -24,6 +24,10 @@ WORDS = [
     "the", "the", "the", "P0420", "valve", "Pump", "sensor", "test", "U1", "diagnostic", "Prüfung", "検査", "b2", "a.c"
 ]
 NOTES = ["Replaced  the valve.", "replaced the\r\nVALVE. ", "replaced the valve", "pump test 🚚", " \t", "", None]
+TABLE_LINES = [
+    "| a |  b\t|", "|x|y||\r", "||", "| :-: | --- |", "|-|", "|", "| open", "", "## Limits #", "#", "| - | z |"
+]
+EDITION_DATES = ["2020-01-01", "2020-01-01", None]
 NOON = datetime(2026, 1, 31, 12)
 
 REQUESTS = [
@@ -219,6 +223,7 @@ def _files(rng: random.Random) -> dict[str, list[dict]]:
         "[]",
         None,
     ]
+    tables = "\n".join(random.Random(4).choices(TABLE_LINES, k=400))
     long_lines = texts[1].replace("検査", "x").split("\r\n")
     documents = [
         pdf([page(("Guide", 16), "", "Test the (P0420) sensor \\ 90 °C"), page(*long_lines)]),
@@ -255,7 +260,13 @@ def _files(rng: random.Random) -> dict[str, list[dict]]:
             {"relative_path": f"{number}/{PATHS[number % 7]}", "parser_output": answer}
             for number, answer in enumerate(answers)
         ]
-        + [{"relative_path": path, "parser_output": answers[0]} for path in PATHS[7:]],
+        + [{"relative_path": path, "parser_output": answers[0]} for path in PATHS[7:]]
+        + [{"relative_path": "tables.pdf", "parser_output": json.dumps({"content": tables})}],
+        "layout_documents": [
+            {"relative_path": PATHS[0], "modified_at": NOON, "file_bytes": documents[0]},
+            {"relative_path": "b.pdf", "modified_at": NOON, "file_bytes": pdf([placed((9, 1, "pump"), (1, 9, "the"))])},
+        ],
+        "policy_editions": [{"relative_path": path, "effective_date": day} for path in PATHS for day in EDITION_DATES],
         "staged_documents": [
             {"relative_path": path, "modified_at": NOON, "file_bytes": content}
             for path, content in zip(PATHS, documents)

@@ -60,6 +60,11 @@ def page(*lines: str | tuple[str, int]) -> bytes:
     return b"BT\n" + b"".join(shown(line) if isinstance(line, str) else shown(*line) for line in lines) + b"ET"
 
 
+def placed(*strings: tuple[int, int, str]) -> bytes:
+    """The content stream of a page that draws each `(x, y, text)` in the given order."""
+    return b"BT /F1 10 Tf " + "".join(f"1 0 0 1 {x} {y} Tm ({text}) Tj\n" for x, y, text in strings).encode() + b"ET"
+
+
 def pdf(pages: Sequence[bytes], compress: bool = False, trailer: bytes = b"") -> bytes:
     """A PDF file whose page objects are stored in the reverse of their reading order."""
     kids = b" ".join(b"%d 0 R" % (3 + 2 * slot) for slot in reversed(range(len(pages))))

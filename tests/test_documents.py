@@ -1,3 +1,4 @@
+import json
 from itertools import pairwise
 
 import pytest
@@ -8,11 +9,13 @@ from haulsight.documents.chunking import split_rows
 from haulsight.documents.extraction import extract_markdown, extract_text, text_from_parser
 from haulsight.documents.labels import labelled, only_pdfs
 from haulsight.documents.library import CHUNKED_TEXT, SAMPLE_QUESTION, search_staged_documents
+from haulsight.documents.tables import table_cells
 from haulsight.functions.pdf import UnreadableDocument, read_pdf
 from haulsight.functions.splitting import MARKDOWN_BOUNDARIES, PLAIN_BOUNDARIES, chunk_spans
-from haulsight.plans import documents, streams
+from haulsight.plans import basics, documents, streams
+from tests.awkward_data import write_dataset
 from tests.brute_force import bm25_ranking, markdown_chunks, pdf_text, words
-from tests.builders import page, pdf, table, write_files
+from tests.builders import page, pdf, placed, table, write_files
 from tests.comparison import assert_rows, table_rows
 
 
@@ -49,7 +52,7 @@ def test_labels_come_from_the_whole_path(spark):
 def test_pages_come_in_reading_order(compress):
     lines = ["(a) \\ 90 °C – €", "", "  endstream endobj trailer /Encrypt "]
     pages = read_pdf(pdf([page(("Title", 16)), page(), page(*lines)], compress))
-    assert pages == [[("Title", 16)], [], [(line, 10) for line in lines]]
+    assert pages == [[("Title", 16, 0, 0)], [], [(line, 10, 0, -10 * row) for row, line in enumerate(lines)]]
 
 
 def test_all_ways_to_show_a_string_are_read():
@@ -57,11 +60,28 @@ def test_all_ways_to_show_a_string_are_read():
         b"% (a comment) Tj\n/F1 9.5 Tf (nested (brackets) \\(\\n\\101\\\n) Tj <48 69 2> Tj [(k]) -20 <65> (rn)] TJ "
         b"(next) ' /Span << /Alt (unseen) >> BDC BI /W 1 ID (pixels) Tj EI 1 2 (last) \""
     )
+    (shown,) = read_pdf(pdf([content]))
+    assert [string[:2] for string in shown] == [
+        (text, 9.5) for text in ("nested (brackets) (\nA", "Hi ", "k]ern", "next", "last")
+    ]
+
+
+def test_strings_know_their_place_and_wide_gaps_are_spaces():
+    content = (
+        b"BT /F1 5 Tf 2 0 0 2 50 700 Tm [(oxy)20(gen)-333(sensor)] TJ 10 -7 TD (a) Tj T* (b) Tj ET "
+        b"BT 3 TL 1.5 2 Td (c) ' ET"
+    )
     assert read_pdf(pdf([content])) == [
-        [(text, 9.5) for text in ("nested (brackets) (\nA", "Hi ", "k]ern", "next", "last")]
+        [("oxygen sensor", 10, 50, 700), ("a", 10, 70, 686), ("b", 10, 70, 672), ("c", 5, 1.5, -1)]
     ]
 
 
+def test_pages_that_inflate_without_end_are_refused(monkeypatch):
+    monkeypatch.setattr("haulsight.functions.pdf.MAX_INFLATED_BYTES", 1000)
+    with pytest.raises(UnreadableDocument, match="too large"):
+        read_pdf(pdf([b" " * 600] * 2, compress=True))
+
+
 # These files are corrupted on purpose.
 @pytest.mark.parametrize(
     "reason, content",
@@ -72,6 +92,7 @@ def test_all_ways_to_show_a_string_are_read():
         "encrypted": pdf([page("x")], trailer=b"/Encrypt 7 0 R"),
         "damaged": pdf([page("x")], compress=True).replace(b"stream\nx", b"stream\n?"),
         "loops": pdf([page("x")]).replace(b"[3 0 R]", b"[2 0 R]"),
+        "glyph codes": pdf([b"<0036> Tj"]).replace(b"/Type /Page ", b"/Font << /F1 << /Subtype /Type0 >> >> "),
         "not supported": pdf([page("x")], compress=True).replace(b"Flate", b"LZW"),
     }.items(),
     ids=lambda value: value if isinstance(value, str) else "",
@@ -115,14 +136,86 @@ def test_layout_becomes_markdown(spark):
     )
     result = extract_markdown(_files(spark, guide=pdf([first, page(), last]), scan=pdf([page()]), empty=b""))
     assert_rows(
-        result.select("relative_path", "markdown", "page_count", "pages_without_text"),
+        result.select("relative_path", "markdown_text", "page_count", "pages_without_text"),
         [("guide", markdown, 3, 1), ("scan", None, 1, 1), ("empty", None, None, None)],
     )
 
 
+def test_placed_text_comes_in_reading_order_and_cells_make_a_table(spark):
+    drawn = placed((280, 40, "Page 1"), (200, 685, "5 kPa"), (40, 700, "Item"), (40, 685, "pump"), (200, 700, "Limit"))
+    result = extract_markdown(_files(spark, guide=pdf([drawn, placed((40, 9, "End"), (40, 20, " "))])))
+    assert result.first().markdown_text == "| Item | Limit |\n| --- | --- |\n| pump | 5 kPa |\nPage 1\n\nEnd"
+    unplaced = extract_markdown(_files(spark, scan=b""), lambda content: [[("second", 9.0), ("first", 9.0)]])
+    assert unplaced.first().markdown_text == "second\nfirst"
+
+
+def test_layout_search_ranks_the_markdown_chunks_of_both_stages(spark, folder):
+    chunks = {
+        (row.relative_path, index, row.source_table): text
+        for row in documents.document_layout_extract(spark, folder).collect()
+        for index, text in enumerate(markdown_chunks(row.markdown_text))
+    }
+    asked = table_rows(folder, "search_queries")[:30]
+    expected = [
+        (query["query_id"], rank, key[2], *key[:2], chunks[key], score)
+        for query in asked
+        for rank, (key, score) in enumerate(bm25_ranking(chunks, query["query_text"]), 1)
+        if rank <= (3 if query["max_hits"] is None else query["max_hits"])
+    ]
+    hits = documents.layout_search_from_files(spark, folder).drop("document_title", "model_number")
+    assert_rows(hits.where(hits.query_id.isin([query["query_id"] for query in asked])), expected)
+
+
+def test_table_cells_know_their_heading_and_column(spark):
+    text = "| none |\n|-|\n## Limits \n| Item | Limit |\r\n|:--|--:|\n| pump ||x|\n| Kit |\n|---|\n| K1 |\n\n| stray |"
+    raw_text = spark.createDataFrame([("a.pdf", "T2000", text)], ["relative_path", "model_number", "extracted_text"])
+    assert_rows(
+        table_cells(raw_text).drop("relative_path", "model_number"),
+        [
+            (1, 0, 0, "Limits", "Item", "pump"),
+            (1, 0, 1, "Limits", "Limit", ""),
+            (1, 0, 2, "Limits", None, "x"),
+            (2, 0, 0, "Limits", "Kit", "K1"),
+        ],
+    )
+
+
+def test_content_beyond_the_limit_of_sparks_parser_is_chunked_in_full(spark):
+    answers = spark.range(1).selectExpr(
+        "'a.pdf' AS relative_path",
+        """concat('{"metadata": {"pageCount": 9}, "content": "', repeat('words ', int(id) + 3500000), 'end"}')
+            AS parser_output""",
+    )
+    chunks = split_rows(text_from_parser(answers), "extracted_text", MARKDOWN_BOUNDARIES)
+    assert_rows(chunks.selectExpr("max(start_offset + length(chunk_text))"), [(21_000_003,)])
+
+
+def test_the_json_queries_agree_on_what_is_valid(spark, tmp_path):
+    long_name = "n" * 60_000
+    answers = {
+        "junk": '{"content": "a"} junk',
+        "twice": '{"content": "a", "content": "b"}',
+        "oversize": json.dumps({"content": "c", "metadata": {"pageCount": 2}, long_name: 1}),
+        "cut": '{"content": "' + long_name,
+    }
+    rows = [{"relative_path": path, "parser_output": text} for path, text in answers.items()]
+    folder = write_dataset(tmp_path, {"parsed_documents": rows})
+    found = basics.parse_json(spark, folder).join(basics.variant_to_string(spark, folder), "relative_path")
+    found = found.join(basics.json_member(spark, folder), "relative_path")
+    assert_rows(
+        found.select("relative_path", "members", "content", "page_count"),
+        [
+            ("junk", None, None, None),
+            ("twice", ["content"], "b", None),
+            ("oversize", ["content", "metadata", long_name], "c", 2),
+            ("cut", None, None, None),
+        ],
+    )
+
+
 def test_markdown_keeps_every_word_in_order(spark, folder, texts):
-    result = documents.document_layout_extract(spark, folder).collect()
-    assert {row.relative_path: words(row.markdown) for row in result} == {
+    result = documents.document_layout_extract(spark, folder).where("source_table = 'staged_documents'").collect()
+    assert {row.relative_path: words(row.markdown_text) for row in result} == {
         path: words(text) for path, text in texts.items()
     }
 
