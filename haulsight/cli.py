@@ -7,16 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsight.documents.library import EXTRACTION_REPORT, ask, build_library
+from haulsight.documents.library import EXTRACTION_REPORT, ask, build_layout_library, build_library
 from haulsight.loading import loader
 from haulsight.loading.quality import row_counts
 from haulsight.plans.catalog import QUERIES
-from haulsight.search.index import SearchIndex
+from haulsight.schemas import TABLES
+from haulsight.search.index import LEARNED, SearchIndex
 from haulsight.search.ranking import DEFAULT_HITS
 from haulsight.session import get_session
 from haulsight.sources.stage import Stage
 from haulsight.sources.store import Store
-from haulsight.warranty.audit import audit_warranty, stored_tables
+from haulsight.warranty.audit import EXPECTED_COUNTS, audit_warranty, gated_audit, stored_tables
 
 
 def audit(spark: SparkSession, stage: str, store: str) -> DataFrame:
@@ -36,16 +37,31 @@ def load(spark: SparkSession, stage: str, store: str) -> DataFrame:
     return loader.summarise_run(outcomes, row_counts(stored_tables(tables)))
 
 
-def index(spark: SparkSession, stage: str, store: str) -> DataFrame:
+def copy(spark: SparkSession, stage: str, store: str, table: str, pattern: str, headers: int) -> DataFrame:
+    """Append the staged CSV files that match a path or pattern to a named table."""
+    tables, target = Store(spark, store), _TABLES[table]
+    return loader.rows_by_file(tables, target, loader.load_named(Stage(spark, stage), tables, target, pattern, headers))
+
+
+def gate(spark: SparkSession, stage: str, store: str, expect: Sequence[tuple[str, str]]) -> DataFrame:
+    """Reload the five tables, and store the dealer ranking only if their counts are the expected ones."""
+    expected = EXPECTED_COUNTS | {_TABLES[name.upper()].name: int(count) for name, count in expect}
+    return gated_audit(Stage(spark, stage), Store(spark, store), expected)
+
+
+def index(spark: SparkSession, stage: str, store: str, layout: bool, meaning: bool) -> DataFrame:
     """Extract, chunk and index the staged PDFs, and report their text lengths."""
     library = Store(spark, store)
-    build_library(Stage(spark, stage), library)
+    if layout or meaning:
+        build_layout_library({"stage": Stage(spark, stage)}, library, vectors=LEARNED if meaning else None)
+    else:
+        build_library(Stage(spark, stage), library)
     return library.read(EXTRACTION_REPORT)
 
 
-def search(spark: SparkSession, store: str, question: str, limit: int) -> DataFrame:
+def search(spark: SparkSession, store: str, question: str, limit: int, where: Sequence[tuple[str, str]]) -> DataFrame:
     """Answer a question from a stored index."""
-    return ask(SearchIndex(Store(spark, store).snapshot()), question, limit=limit)
+    return ask(SearchIndex(Store(spark, store).snapshot()), question, limit=limit, where=dict(where))
 
 
 def sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
@@ -59,7 +75,22 @@ def query(spark: SparkSession, name: str, dataset: str) -> DataFrame:
     return QUERIES[name](spark, dataset)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_TABLES = {table.name: table for table in TABLES}
+_SETTINGS = {"type": _setting, "action": "append", "default": []}
+
 _ARGUMENTS = {
+    "table": {"type": str.upper, "choices": list(_TABLES)},
+    "pattern": {"help": "a path below the stage, in which * stands for any characters"},
+    "--headers": {"type": int, "default": 1, "help": "the number of header records to skip"},
+    "--expect": {**_SETTINGS, "metavar": "TABLE=ROWS", "help": "a count that differs from the standard one"},
+    "--layout": {"action": "store_true", "help": "extract Markdown, and cut chunks at its headings"},
+    "--meaning": {"action": "store_true", "help": "as --layout, and learn vectors so that searches weigh meaning too"},
+    "--where": {**_SETTINGS, "metavar": "ATTRIBUTE=VALUE", "help": "a value that the passages must have"},
     "stage": {"help": "the folder of staged files"},
     "store": {"help": "the folder of the stored tables"},
     "question": {},
@@ -73,8 +104,10 @@ _COMMANDS = {
     audit: ("stage", "store"),
     validate: ("stage",),
     load: ("stage", "store"),
-    index: ("stage", "store"),
-    search: ("store", "question", "--limit"),
+    copy: ("stage", "store", "table", "pattern", "--headers"),
+    gate: ("stage", "store", "--expect"),
+    index: ("stage", "store", "--layout", "--meaning"),
+    search: ("store", "question", "--limit", "--where"),
     sql: ("store", "statement"),
     query: ("name", "dataset"),
 }

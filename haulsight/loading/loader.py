@@ -1,10 +1,11 @@
 """Bulk loading of staged CSV files into typed tables: each file wholly or not at all, and only once.
 
-A file's name picks its table. Rows and the load history are published together, so a load that stops midway
-resumes without losing or doubling a row.
+A file's name picks its table, unless `load_named` is told otherwise. Rows and the load history are published together,
+so a load that stops midway resumes without losing or doubling a row.
 """
 
 import logging
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -76,16 +77,31 @@ def load_new_files(
     A file is skipped, unread, if one with the same path, size and modification time was accepted before; rejected
     files are tried again. Returns one row per file with this run's `status` for it.
     """
-    ensure_tables(store, tables)
-    accepted = store.read(HISTORY).where(F.col("status") == ACCEPTED)
-    loaded = accepted.select(*FILE_IDENTITY, F.lit(SKIPPED).alias("status"))
-    files = materialize(table_files(stage.list_files(), tables).join(loaded, list(FILE_IDENTITY), "left"))
-    skipped = files.where(F.col("status") == SKIPPED)
-    outcomes = no_rows(stage.spark, HISTORY_COLUMNS).unionByName(skipped, allowMissingColumns=True)
-    for batch in _batches(files.where(F.col("status").isNull()).drop("status"), files_per_batch):
-        with store.transaction() as draft:
-            outcomes = outcomes.unionByName(_load_batch(draft, stage, batch, tables))
-    return outcomes
+    return _load_once(stage, store, table_files(stage.list_files(), tables), tables, files_per_batch)
+
+
+def load_named(stage: Stage, store: Store, table: TableDefinition, pattern: str, header_records: int = 1) -> DataFrame:
+    """`load_new_files` for the files that match a path or pattern, into `table` whatever they are called.
+
+    The pattern must match the whole relative path, ignoring case; `*` stands for any characters, `/` included.
+    """
+    if header_records < 0:
+        raise ValueError(f"the number of header records must not be negative, got {header_records}")
+    like = re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%")
+    files = stage.list_files().where(F.col("relative_path").ilike(like)).withColumn("table_name", F.lit(table.name))
+    return _load_once(stage, store, files, [table], header_records=header_records)
+
+
+def rows_by_file(store: Store, table: TableDefinition, outcomes: DataFrame) -> DataFrame:
+    """`(table_name, relative_path, status, rows_loaded)` for a load just made, counted from the stored table."""
+    stored = store.read(table.name).groupBy("relative_path").count()
+    is_loaded = F.col("status") == ACCEPTED
+    return outcomes.join(stored, "relative_path", "left").select(
+        "table_name",
+        "relative_path",
+        F.when(is_loaded, "LOADED").otherwise(F.col("status")).alias("status"),
+        F.coalesce(F.when(is_loaded, F.col("count")), F.lit(0)).alias("rows_loaded"),
+    )
 
 
 def validate_stage(stage: Stage, tables: Sequence[TableDefinition] = TABLES) -> DataFrame:
@@ -123,9 +139,31 @@ def summarise_run(outcomes: DataFrame, stored_counts: DataFrame) -> DataFrame:
     return stored_counts.join(totals, "table_name", "left").select(*totals.columns, "row_count").fillna(0)
 
 
-def _load_batch(draft: Transaction, stage: Stage, files: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
+def _load_once(
+    stage: Stage,
+    store: Store,
+    files: DataFrame,
+    tables: Sequence[TableDefinition],
+    files_per_batch: int = FILES_PER_BATCH,
+    header_records: int = 1,
+) -> DataFrame:
+    ensure_tables(store, tables)
+    identity = ["table_name", *FILE_IDENTITY]
+    loaded = store.read(HISTORY).where(F.col("status") == ACCEPTED).select(*identity, F.lit(SKIPPED).alias("status"))
+    files = materialize(files.join(loaded, identity, "left"))
+    skipped = files.where(F.col("status") == SKIPPED)
+    outcomes = no_rows(stage.spark, HISTORY_COLUMNS).unionByName(skipped, allowMissingColumns=True)
+    for batch in _batches(files.where(F.col("status").isNull()).drop("status"), files_per_batch):
+        with store.transaction() as draft:
+            outcomes = outcomes.unionByName(_load_batch(draft, stage, batch, tables, header_records))
+    return outcomes
+
+
+def _load_batch(
+    draft: Transaction, stage: Stage, files: DataFrame, tables: Sequence[TableDefinition], header_records: int = 1
+) -> DataFrame:
     """Parse the files once, fill the dimensions and then the facts, and return the files' history rows."""
-    records = _checked_records(stage, files, tables).persist(StorageLevel.DISK_ONLY)
+    records = _checked_records(stage, files, tables, header_records).persist(StorageLevel.DISK_ONLY)
     try:
         verdicts = draft.append(HISTORY, _verdicts(files, records))
         rejected = verdicts.where(F.col("status") == REJECTED).select("relative_path")
@@ -150,10 +188,13 @@ def _table_of_file(tables: Sequence[TableDefinition]) -> Column:
     return F.coalesce(*(F.when(file_name == table.file_name, table.name) for table in tables))
 
 
-def _checked_records(stage: Stage, files: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
+def _checked_records(
+    stage: Stage, files: DataFrame, tables: Sequence[TableDefinition], header_records: int = 1
+) -> DataFrame:
     """The files' records with their `table_name` and, for those that do not fit it, their `fault`."""
     fault = F.coalesce(*(F.when(F.col("table_name") == table.name, first_fault(table.columns)) for table in tables))
-    return read_records(stage, files).withColumn("table_name", _table_of_file(tables)).withColumn("fault", fault)
+    table_name = F.lit(tables[0].name) if len(tables) == 1 else _table_of_file(tables)
+    return read_records(stage, files, header_records).withColumn("table_name", table_name).withColumn("fault", fault)
 
 
 def _verdicts(files: DataFrame, records: DataFrame) -> DataFrame:

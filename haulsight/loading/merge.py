@@ -1,6 +1,8 @@
-"""Merging new and amended records into a stored table by its declared key."""
+"""Merging new and amended records into a stored table by its declared key, or keeping every version of them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsight.operators.joins import skew_join
@@ -31,3 +33,38 @@ def merge_records(store: Store, table: TableDefinition, incoming: DataFrame) ->
     )
     actions = merged_keys.join(updated, key, "left").fillna({"merge_action": "INSERTED"})
     return skew_join(draft.read(table.name), actions, [key], "left").fillna({"merge_action": "KEPT"})
+
+
+def version_history(current: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Every version of the `tracked` columns per non-null key: `version_number`, `valid_from`, `valid_to` and its file.
+
+    A key of `current` starts with an undated version, which takes the smallest values where the key repeats. `incoming`
+    is as in `merge_records`; per key and time one record wins, and starts a version if it differs from the one before.
+    So a key has at most one row per delivery, however many records name it.
+    """
+    first = current.groupBy(key).agg(*(F.min(name).alias(name) for name in tracked))
+    sent = incoming.select(key, *tracked, F.col("modified_at").alias("valid_from"), "relative_path", "record_number")
+    winners = first_per_group(sent, [key, "valid_from"], [F.desc("relative_path"), F.desc("record_number")])
+    in_time, state = Window.partitionBy(key).orderBy(F.asc_nulls_first("valid_from")), F.struct(*tracked)
+    return (
+        first.unionByName(winners.drop("record_number"), allowMissingColumns=True)
+        .where(F.col(key).isNotNull())
+        .withColumn("is_new", ~state.eqNullSafe(F.lag(state).over(in_time)))
+        .where("is_new")
+        .select(
+            key,
+            F.row_number().over(in_time).alias("version_number"),
+            *tracked,
+            "valid_from",
+            F.lead("valid_from").over(in_time).alias("valid_to"),
+            "relative_path",
+        )
+    )
+
+
+def store_service_history(store: Store, service: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Replace `service_history` by the versions of each record's status and amount, with each `amount_change`."""
+    versions = version_history(service, incoming, "service_id", ["claim_status", "service_amount"])
+    amount_before = F.lag("service_amount").over(Window.partitionBy("service_id").orderBy("version_number"))
+    change = (F.col("service_amount") - amount_before).alias("amount_change")
+    return store.replace("service_history", versions.select(*versions.columns[:4], change, *versions.columns[4:]))

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from haulsight.operators.joins import enrich, skew_join
 from haulsight.operators.sizing import spread
 from haulsight.operators.windows import with_group_total
 from haulsight.schemas import SERVICE, TABLES, TableDefinition
-from haulsight.session import materialize
+from haulsight.session import materialize, short_lived_tables
 from haulsight.sources.store import Store
 
 CLEAN = "CLEAN"
@@ -102,13 +101,10 @@ def quarantine_service(store: Store, tables: Tables) -> DataFrame:
     Identical rows collapse into one that counts its `copies`. Returns the rows of both tables, whose `outcome` is
     the first broken rule, or CLEAN.
     """
-    judged = _judge_service(tables).persist(StorageLevel.DISK_ONLY)
-    try:
-        with store.transaction() as draft:
-            clean = draft.replace("service_clean", judged.where(F.col("outcome") == CLEAN))
-            quarantined = draft.replace("service_quarantine", judged.where(F.col("outcome") != CLEAN))
-    finally:
-        judged.unpersist()
+    with short_lived_tables(), store.transaction() as draft:
+        judged = materialize(_judge_service(tables))
+        clean = draft.replace("service_clean", judged.where(F.col("outcome") == CLEAN))
+        quarantined = draft.replace("service_quarantine", judged.where(F.col("outcome") != CLEAN))
     return clean.unionByName(quarantined)
 
 

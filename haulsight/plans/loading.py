@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.loading import loader
-from haulsight.loading.merge import merge_records
+from haulsight.loading.merge import merge_records, store_service_history
 from haulsight.loading.quality import row_counts
 from haulsight.operators.joins import skew_join
 from haulsight.plans.workspace import csv_files, csv_stage, document_stage, new_stage, new_store
-from haulsight.schemas import SALES, SERVICE, TECHNICIANS, VEHICLES
+from haulsight.schemas import DEALERS, SALES, SERVICE, TECHNICIANS, VEHICLES, TableDefinition
 from haulsight.session import new_folder
 from haulsight.sources.dataset import Dataset
-from haulsight.warranty.audit import audit_warranty, stored_tables
+from haulsight.warranty.audit import audit_warranty, gated_audit, stored_tables
+
+# The commands of `load_named_files`, in order: the table, the pattern and the number of header records.
+LOAD_COMMANDS = (
+    (DEALERS, "*dealers*", 1),
+    (VEHICLES, "*vehicles*", 1),
+    (TECHNICIANS, "*technicians*", 1),
+    (SALES, "*sales*", 0),
+    (SALES, "*sales*", 1),
+    (SERVICE, "*service.csv", 1),
+    (SERVICE, "*service*", 1),
+)
 
 
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +117,42 @@ def load_resume(spark: SparkSession, data_dir: str, second_delivery: str = "2026
     return first.union(run(2)).union(run(3))
 
 
-def service_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged new and amended service records into a stored copy of the service table."""
-    data = Dataset(spark, data_dir)
-    target, landing = new_store(spark), new_store(spark)
-    target.replace(SERVICE.name, data["service_records"])
+def load_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run seven load commands that choose their files by pattern, and report what each did with each file."""
+    stage, store = csv_stage(Dataset(spark, data_dir)), new_store(spark)
+
+    def run(number: int, table: TableDefinition, pattern: str, header_records: int) -> DataFrame:
+        outcomes = loader.load_named(stage, store, table, pattern, header_records)
+        return loader.rows_by_file(store, table, outcomes).select(F.lit(number).alias("command_number"), "*")
+
+    return reduce(DataFrame.union, [run(number, *command) for number, command in enumerate(LOAD_COMMANDS, 1)])
+
+
+def load_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the five tables, check their counts against the expected ones, and withhold the ranking unless all match."""
+    return gated_audit(csv_stage(Dataset(spark, data_dir)), new_store(spark))
+
+
+def _amendments(data: Dataset) -> DataFrame:
+    """The accepted records of the staged service files, with their file's `modified_at`."""
+    landing = new_store(data.spark)
     loader.reload_tables(csv_stage(data), landing, [SERVICE])
     # The dataset knows when each file was sent; the stage only knows when it was copied there.
     sent = data["staged_csv_files"].select("relative_path", "modified_at")
-    return merge_records(target, SERVICE, skew_join(landing.read(SERVICE.name), sent, ["relative_path"]))
+    return skew_join(landing.read(SERVICE.name), sent, ["relative_path"])
+
+
+def service_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged new and amended service records into a stored copy of the service table."""
+    data, target = Dataset(spark, data_dir), new_store(spark)
+    target.replace(SERVICE.name, data["service_records"])
+    return merge_records(target, SERVICE, _amendments(data))
+
+
+def service_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each service record's status and amount, with the period and file it holds for."""
+    data = Dataset(spark, data_dir)
+    return store_service_history(new_store(spark), data["service_records"], _amendments(data))
 
 
 def warranty_audit_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading CSV files exactly, whatever their size.
 
-The format: one header record; commas; CRLF or LF; optional double quotes, doubled inside a field. An unquoted
-empty field or `\\N` is null, `""` is the empty string, and nothing is trimmed.
+The format: one header record by default; commas; CRLF or LF; optional double quotes, doubled inside a field. An
+unquoted empty field or `\\N` is null, `""` is the empty string, and nothing is trimmed.
 
 Spark's CSV reader needs `multiLine` for quoted line breaks. It then gives each whole file to a single task,
 rewrites CRLF inside quotes and accepts a quote that never closes. So a large file is first divided into byte
@@ -30,7 +30,7 @@ _SHAPES = {
 }
 
 
-def read_records(stage: Stage, files: DataFrame) -> DataFrame:
+def read_records(stage: Stage, files: DataFrame, header_records: int = 1) -> DataFrame:
     """`(relative_path, record_number, fields)` for rows of `Stage.list_files`, numbered from 1 after the header.
 
     `fields` holds the decoded values, or is null if the record cannot be taken apart.
@@ -43,7 +43,7 @@ def read_records(stage: Stage, files: DataFrame) -> DataFrame:
         stage.read_ranges(record_ranges(stage, files))
         .withColumn("is_utf8", F.is_valid_utf8(text))
         .select("*", F.posexplode(records).alias("position", "record"))
-        .withColumn("record_number", F.col("records_before") + F.col("position"))
+        .withColumn("record_number", F.col("records_before") + F.col("position") + (1 - header_records))
         .where(F.col("record_number") > 0)
         .withColumn("record", F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"))
         .select("relative_path", "record_number", F.when(is_utf8, _fields(record)).alias("fields"))

@@ -1,10 +1,12 @@
 """The warranty job from end to end: staged CSV files to typed tables to flagged dealers."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulsight.loading.loader import reload_tables, summarise_run
+from haulsight.loading.loader import REJECTED, reload_tables, summarise_run
 from haulsight.loading.quality import row_counts
 from haulsight.schemas import DEALERS, SALES, SERVICE, TABLES
 from haulsight.sources.stage import Stage
@@ -13,6 +15,11 @@ from haulsight.warranty.revenue import warranty_risk
 
 log = logging.getLogger(__name__)
 
+COUNT_CHECK, DEALER_RANKING = "count_check", "dealer_ranking"
+
+# The rows that each table holds after a complete load of the standard delivery.
+EXPECTED_COUNTS = {"DEALERS": 50, "VEHICLES": 5000, "TECHNICIANS": 200, "SALES": 5000, "SERVICE": 24560}
+
 
 def stored_tables(store: Store) -> dict[str, DataFrame]:
     """The five typed tables, all from one version of the store."""
@@ -33,6 +40,41 @@ def audit_warranty(spark: SparkSession, stage_root: str, output_root: str) -> Da
     return warranty_risk(tables[DEALERS.name], tables[SALES.name], tables[SERVICE.name])
 
 
+def gated_audit(stage: Stage, store: Store, expected: Mapping[str, int] = EXPECTED_COUNTS) -> DataFrame:
+    """Reload the five tables, compare their counts with `expected`, and release the dealer ranking only if all match.
+
+    Returns and stores one row per table, which accounts for missing rows by the rejected files. The stored
+    `dealer_ranking` is replaced if the check passes and withdrawn if it fails, so a stale one is never left standing.
+    """
+    outcomes = reload_tables(stage, store)
+    tables = stored_tables(store)
+    is_rejected, difference = F.col("status") == REJECTED, F.col("difference")
+    staged = outcomes.groupBy("table_name").agg(
+        F.sum("record_count").alias("staged_records"),
+        F.count_if(is_rejected).alias("rejected_files"),
+        F.sum(F.when(is_rejected, F.col("record_count"))).alias("rejected_records"),
+    )
+    expected_count = F.coalesce(*(F.when(F.col("table_name") == name, expected[name]) for name in tables))
+    check = row_counts(tables).join(staged, "table_name", "left").fillna(0).select(
+        "table_name",
+        expected_count.cast("bigint").alias("expected_count"),
+        "row_count",
+        (F.col("row_count") - expected_count).alias("difference"),
+        F.when(difference == 0, "MATCH").when(difference < 0, "SHORT").otherwise("OVER").alias("status"),
+        *staged.columns[1:],
+    )
+    with store.transaction() as draft:
+        check = draft.replace(COUNT_CHECK, check)
+        mismatches = check.where(difference != 0).take(len(tables))
+        for table in mismatches:
+            log.warning("%s holds %d rows, not %d", table.table_name, table.row_count, table.expected_count)
+        if mismatches:
+            draft.drop(DEALER_RANKING)
+        else:
+            draft.replace(DEALER_RANKING, warranty_risk(tables[DEALERS.name], tables[SALES.name], tables[SERVICE.name]))
+    return check.withColumn("ranking_released", F.lit(not mismatches))
+
+
 def verify_counts(summary: DataFrame) -> None:
     """Fail unless each table in a full load's summary holds exactly the records of its accepted files."""
     for table in summary.take(len(TABLES)):

@@ -12,7 +12,7 @@ import regex
 from haulsight.schemas import TABLES, TableDefinition
 
 
-def csv_records(text: str) -> list[list[str | None] | None]:
+def csv_records(text: str, headers: int = 1) -> list[list[str | None] | None]:
     """The records after the header, one character at a time; None stands for a record with bad quoting."""
     records, fields, value, state, sound = [], [], "", "start", True
     position = 0
@@ -39,7 +39,7 @@ def csv_records(text: str) -> list[list[str | None] | None]:
             state = "quoted"
         else:
             sound, value, state = sound and state != "closed", value + character, "plain"
-    return (records + [None] * (state == "quoted"))[1:]
+    return (records + [None] * (state == "quoted"))[headers:]
 
 
 def typed_record(fields: list[str | None] | None, table: TableDefinition) -> dict | None:

@@ -10,6 +10,8 @@ def test_files_can_be_checked_loaded_audited_and_queried(spark, tmp_path, capsys
         (["validate", stage], "expected 4 fields, found 1"),
         (["audit", stage, store], "SUSPICIOUS"),
         (["load", stage, store], "files_skipped"),
+        (["copy", stage, store, "sales", "SALES*", "--headers", "2"], "LOADED"),
+        (["gate", stage, store, "--expect", "dealers=1"], "MATCH"),
         (["sql", store, "SELECT concat(count(*), ' x ', max(dealer_name)) FROM dealers"], "1 x Hill Trucks"),
     ):
         main(arguments)
@@ -19,9 +21,10 @@ def test_files_can_be_checked_loaded_audited_and_queried(spark, tmp_path, capsys
 def test_documents_can_be_indexed_and_searched(spark, tmp_path, capsys):
     stage = write_files(tmp_path / "stage", {"T2000.pdf": pdf([page("Bleed the brakes")])})
     store = str(tmp_path / "store")
-    main(["index", stage, store])
-    main(["search", store, "brakes", "--limit", "1"])
-    assert "Bleed the brakes" in capsys.readouterr().out
+    for options in ([], ["--meaning"]):
+        main(["index", stage, store, *options])
+        main(["search", store, "brakes", "--limit", "1", "--where", "model_number=T2000", "--where", "chunk_index=0"])
+        assert "Bleed the brakes" in capsys.readouterr().out
 
 
 def test_a_query_can_be_written_to_parquet(spark, empty_dir, tmp_path):

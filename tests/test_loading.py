@@ -1,5 +1,7 @@
 import os
+from collections import defaultdict
 from datetime import datetime
+from fnmatch import fnmatchcase
 
 import pytest
 
@@ -11,9 +13,9 @@ from haulsight.schemas import DEALERS, SALES, SERVICE, TABLES, TECHNICIANS
 from haulsight.sources.dataset import TYPED_TABLES
 from haulsight.sources.stage import Stage
 from haulsight.sources.store import Store
-from haulsight.warranty.audit import verify_counts
+from haulsight.warranty.audit import DEALER_RANKING, EXPECTED_COUNTS, gated_audit, verify_counts
 from tests.awkward_data import write_dataset
-from tests.brute_force import loaded_rows, staged_tables
+from tests.brute_force import csv_records, loaded_rows, staged_tables, typed_record
 from tests.builders import write_files
 from tests.comparison import assert_matches_sql, assert_rows, table_rows
 from tests.faults import Stopped, stop_at_publish
@@ -171,3 +173,59 @@ def test_a_merge_is_atomic_and_repeatable(spark, store):
 def test_a_count_that_does_not_reconcile_fails_the_audit(spark):
     with pytest.raises(RuntimeError, match="SALES holds 4 rows, but 5 were loaded"):
         verify_counts(spark.sql("SELECT 'SALES' AS table_name, 5 AS rows_added, 4 AS row_count"))
+
+
+def test_load_commands_equal_a_loop_over_the_files(spark, small_dir):
+    expected, loaded = [], set()
+    for number, (table, pattern, headers) in enumerate(loading.LOAD_COMMANDS, 1):
+        for file in table_rows(small_dir, "staged_csv_files"):
+            target = table.name, file["relative_path"]
+            if fnmatchcase(file["relative_path"].lower(), pattern):
+                rows = [typed_record(fields, table) for fields in csv_records(file["file_text"], headers)]
+                status = "SKIPPED" if target in loaded else "LOADED" if all(rows) else "REJECTED"
+                expected.append((number, *target, status, len(rows) if status == "LOADED" else 0))
+                loaded |= {target} if status == "LOADED" else set()
+    assert_rows(loading.load_named_files(spark, small_dir), expected)
+
+
+def test_only_a_star_is_special_in_a_pattern_and_headers_may_be_many(spark, store, tmp_path):
+    files = {"in/Q1_50%.CSV": 'title\n"two\nlines"\nD,,', "in/Q1-50x.csv": "a\nb\nE,,"}
+    outcomes = loader.load_named(Stage(spark, write_files(tmp_path / "stage", files)), store, DEALERS, "*q1_50%.csv", 2)
+    assert_rows(loader.rows_by_file(store, DEALERS, outcomes), [("DEALERS", "in/Q1_50%.CSV", "LOADED", 1)])
+
+
+def test_the_ranking_is_released_only_while_all_counts_match(spark, store, tmp_path):
+    files = {"dealers.csv": "h\nD,Hill,N", "service.csv": "h\n1,,D,,,WARRANTY,5,,,,,,,"}
+    stage = Stage(spark, write_files(tmp_path / "stage", files))
+    expected = dict.fromkeys(EXPECTED_COUNTS, 0) | {"DEALERS": 1, "SERVICE": 1}
+    assert_rows(gated_audit(stage, store, expected).select("status", "ranking_released"), [("MATCH", True)] * 5)
+    assert store.read(DEALER_RANKING).first().dealer_name == "Hill"
+    write_files(tmp_path / "stage", {"service.csv": files["service.csv"] + "\nbad", "more/dealers.csv": "h\nD,,"})
+    assert_rows(
+        gated_audit(stage, store, expected).where("table_name IN ('DEALERS', 'SALES', 'SERVICE')"),
+        [
+            ("DEALERS", 1, 2, 1, "OVER", 2, 0, 0, False),
+            ("SALES", 0, 0, 0, "MATCH", 0, 0, 0, False),
+            ("SERVICE", 1, 0, -1, "SHORT", 2, 1, 2, False),
+        ],
+    )
+    assert DEALER_RANKING not in store.snapshot().table_names
+
+
+def test_version_history_equals_replaying_the_amendments(spark, folder, files):
+    tracked, stored, sent = ("claim_status", "service_amount"), defaultdict(list), defaultdict(dict)
+    for row in table_rows(folder, "service_records"):
+        stored[row["service_id"]].append(row)
+    for file, row in sorted(loaded_rows(files, SERVICE), key=lambda record: record[0]["relative_path"]):
+        sent[row["service_id"]][file["modified_at"]] = tuple(map(row.get, tracked)), file["relative_path"]
+    expected = []
+    for key in (stored.keys() | sent.keys()) - {None}:
+        first = tuple(min({row[name] for row in stored[key]} - {None}, default=None) for name in tracked)
+        versions = [(first, None, None)] if stored[key] else []
+        for time, (state, path) in sorted(sent[key].items()):
+            versions += [(state, time, path)] if not versions or versions[-1][0] != state else []
+        ends, amounts = [time for _, time, _ in versions[1:]] + [None], [None] + [state[1] for state, *_ in versions]
+        for number, ((state, time, path), end, before) in enumerate(zip(versions, ends, amounts), 1):
+            change = None if None in (before, state[1]) else state[1] - before
+            expected.append((key, number, *state, change, time, end, path))
+    assert_rows(loading.service_version_history(spark, folder), expected)
