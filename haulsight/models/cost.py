@@ -1,31 +1,31 @@
 """What a warranty repair should cost."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.text import part_names
-from haulsight.models.supervised import CUTOFF, Quality, ServiceModel, commonest, tag
+from haulsight.models.supervised import CUTOFF, PipelineServiceModel, Quality, tag
 from haulsight.session import materialize
 from haulsight.warranty.records import claims, with_model
 
-MAX_TAGS = 2000
 
-
-class CostModel(ServiceModel):
+class CostModel(PipelineServiceModel):
     """A ridge regression of the log amount on the fault, the parts, the truck model and the date.
 
-    The dealer is left out on purpose: one that always overcharges should stand out, not set its own price.
+    The dealer is left out on purpose: one that always overcharges should stand out, not set its own price. Faults,
+    parts and models are hashed to `feature_count` weights, so each of them counts, however rare it is.
     """
 
     name = "claim_cost"
     prediction = "expected_amount"
     reported_columns = ("service_id", "fault_code", "service_amount")
 
-    def __init__(self, vehicles: DataFrame):
+    def __init__(self, vehicles: DataFrame, feature_count: int = 1 << 16):
         self.vehicles = vehicles
+        self.feature_count = feature_count
 
     def examples(self, service: DataFrame) -> DataFrame:
         parts = F.col("parts")
@@ -40,16 +40,16 @@ class CostModel(ServiceModel):
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         training = materialize(examples.select("tags", "years", F.log("service_amount").alias("label")))
-        lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+        lowest, highest, trend = training.agg(F.min("label"), F.max("label"), F.regr_slope("label", "years")).first()
         if lowest == highest:
             return self.constant(f"exp({lowest or 0.0}D)")
+        drift = f"{trend or 0.0}D * years"
         stages = [
-            CountVectorizerModel.from_vocabulary(commonest(training, F.explode("tags"), MAX_TAGS), "tags", "counts"),
-            VectorAssembler(inputCols=["counts", "years"], outputCol="features"),
-            LinearRegression(regParam=0.01, solver="normal"),
-            self.predicting(f"exp(least(greatest(prediction, {lowest}D), {highest}D))"),
+            HashingTF(inputCol="tags", outputCol="features", numFeatures=self.feature_count),
+            LinearRegression(regParam=0.01, solver="l-bfgs", maxIter=40, tol=1e-5),
+            self.predicting(f"exp(least(greatest(prediction + {drift}, {lowest}D), {highest}D))"),
         ]
-        return Pipeline(stages=stages).fit(training)
+        return Pipeline(stages=stages).fit(training.withColumn("label", F.expr(f"label - {drift}")))
 
     def quality(self, scores: DataFrame) -> Quality:
         amount = F.col("service_amount").cast("double")

@@ -8,24 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.text import part_names
-from haulsight.models.supervised import Quality, ServiceModel
+from haulsight.models.supervised import PipelineServiceModel, Quality
 from haulsight.session import materialize
-from haulsight.warranty.records import APPROVED, DENIED, claims, has_status, plausible_mileage
+from haulsight.warranty.records import APPROVED, DENIED, MAX_PLAUSIBLE_MILEAGE, claims, has_status, plausible_mileage
 
 _INPUTS = [
     "miles", "miles_unknown", "log_amount", "amount_unknown", "no_notes", "no_code", "part_count", "warranty_type"
 ]
 
 
-class DenialModel(ServiceModel):
-    """A logistic regression on what is known when a claim is filed: mileage, amount, cover and documentation."""
+class DenialModel(PipelineServiceModel):
+    """A logistic regression on what is known when a claim is filed: mileage, amount, cover and documentation.
+
+    A mileage above `max_mileage` is taken for a placeholder, and counts as the feature "mileage unknown".
+    """
 
     name = "claim_denial"
     prediction = "denial_probability"
     reported_columns = ("service_id", "service_date", "claim_status")
 
+    def __init__(self, max_mileage: int = MAX_PLAUSIBLE_MILEAGE):
+        self.max_mileage = max_mileage
+
     def examples(self, service: DataFrame) -> DataFrame:
-        miles = plausible_mileage() / 100_000
+        miles = plausible_mileage(self.max_mileage) / 100_000
         log_amount = F.log(F.col("service_amount").cast("double") / 1000)
         return claims(service, "service_date").select(
             *self.reported_columns,

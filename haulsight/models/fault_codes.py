@@ -1,23 +1,35 @@
 """Which fault code a technician's note describes."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
+from collections.abc import Callable
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from haulsight.functions.text import terms
-from haulsight.models.supervised import Quality, ServiceModel, commonest
+from haulsight.functions.arrays import positions_by_value
+from haulsight.functions.text import distinct_terms
+from haulsight.models.supervised import Quality, ServiceModel
+from haulsight.operators.blocks import match_in_blocks
+from haulsight.operators.joins import skew_join
 from haulsight.operators.sizing import spread
 from haulsight.session import materialize
+from haulsight.sources.store import Snapshot, Transaction
 from haulsight.warranty.records import REPAIR, WARRANTY, complete
 
-MAX_CODES = 2000
-MAX_WORDS = 5000
+COUNTS = "fault_code_counts"
+SMOOTHING = 0.3
+
+# Every note holds this word, so its counts are the numbers of notes.
+_ANY_NOTE = ""
 
 
 class FaultCodeModel(ServiceModel):
-    """Naive Bayes on the distinct words of a note. Bare numbers are readings, not symptoms, and are left out."""
+    """Naive Bayes on the distinct words of a note. Bare numbers are readings, not symptoms, and are left out.
+
+    The model is a table of `(code, word, count)`, so it holds every code and every word, however many there are.
+    """
 
     name = "fault_code"
     prediction = "predicted_code"
@@ -26,22 +38,32 @@ class FaultCodeModel(ServiceModel):
     def examples(self, service: DataFrame) -> DataFrame:
         noted = service.where(F.col("service_type").isin(WARRANTY, REPAIR) & (F.col("technician_notes") != ""))
         noted = spread(complete(noted, "service_date").select(*self.reported_columns, "technician_notes"))
-        words = F.filter(F.array_distinct(terms("technician_notes")), lambda term: term.rlike(r"\p{L}"))
-        return noted.select(*self.reported_columns, words.alias("words"))
-
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        training = materialize(complete(examples, "fault_code").select("words", F.upper("fault_code").alias("code")))
-        codes = commonest(training, F.col("code"), MAX_CODES)
-        if not codes:
-            return self.constant("CAST(NULL AS STRING)")
-        vocabulary = commonest(training, F.explode("words"), MAX_WORDS) or [""]
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
-            NaiveBayes(smoothing=0.3),
-            IndexToString(inputCol="prediction", outputCol=self.prediction, labels=codes),
-        ]
-        labelled = StringIndexerModel.from_labels(codes, "code", "label", handleInvalid="skip").transform(training)
-        return Pipeline(stages=stages).fit(labelled)
+        words = F.filter(distinct_terms("technician_notes"), lambda term: term.rlike(r"\p{L}"))
+        return noted.select(*self.reported_columns, F.array_prepend(words, _ANY_NOTE).alias("words"))
+
+    def train(self, draft: Transaction, examples: DataFrame) -> None:
+        uses = complete(examples, "fault_code").select(F.upper("fault_code"), F.explode_outer("words"))
+        draft.replace(COUNTS, uses.toDF("code", "word").groupBy("code", "word").count())
+
+    def predict(self, snapshot: Snapshot, examples: DataFrame) -> DataFrame:
+        """Equal notes are scored once, on their known words, against the codes in blocks. Ties go to the first code."""
+        counts = snapshot.read(COUNTS)
+        vocabulary = materialize(counts.select("word").distinct())
+        noted = materialize(examples.withColumn("note", F.md5(F.array_join("words", " "))))
+        uses = noted.dropDuplicates(["note"]).select("note", F.explode("words").alias("word"))
+        notes = skew_join(uses, vocabulary, ["word"], "left_semi").groupBy("note")
+        notes = notes.agg(F.sort_array(F.collect_list("word")).alias("words"))
+
+        is_prior, count = F.col("word") == _ANY_NOTE, F.col("count")
+        weight = F.when(is_prior, F.log(count)).otherwise(F.log1p(count / SMOOTHING))
+        codes = counts.groupBy("code").agg(
+            F.log(F.sum(F.when(is_prior, 0).otherwise(count)) / SMOOTHING + vocabulary.count()).alias("word_cost"),
+            F.collect_list(F.struct("word", weight.alias("weight"))).alias("weights"),
+        )
+        schema = StructType.fromDDL("note string, code string, score double")
+        best = F.min(F.struct(-F.round("score", 9), "code"))["code"].alias(self.prediction)
+        guesses = match_in_blocks(notes, materialize(codes), _code_matcher, schema).groupBy("note").agg(best)
+        return skew_join(noted, guesses, ["note"], "left")
 
     def quality(self, scores: DataFrame) -> Quality:
         agrees = F.upper("fault_code").eqNullSafe(F.col(self.prediction)).cast("double")
@@ -51,3 +73,25 @@ class FaultCodeModel(ServiceModel):
             .first()
             .asDict()
         )
+
+
+def _code_matcher(codes: pa.Table) -> Callable[[pa.Table], pa.Table]:
+    """Finds, for each note, the likeliest of a block of codes and its log score."""
+    lists = codes["weights"].combine_chunks()
+    code_of, entries = pc.list_parent_indices(lists).to_numpy(), pa.Table.from_struct_array(lists.flatten())
+    weights = entries["weight"].to_numpy()
+    by_word = {word: (code_of[at], weights[at]) for word, at in positions_by_value(entries["word"]).items()}
+    word_costs, by_name = codes["word_cost"].to_numpy(), pc.sort_indices(codes["code"]).to_numpy()
+
+    def likeliest(note: list[str]) -> tuple[int, float]:
+        scores = (1 - len(note)) * word_costs
+        for holders, gains in filter(None, map(by_word.get, note)):
+            scores[holders] += gains
+        best = by_name[scores[by_name].argmax()]
+        return best, scores[best]
+
+    def match(notes: pa.Table) -> pa.Table:
+        best, scores = zip(*map(likeliest, notes["words"].to_pylist()))
+        return pa.table({"note": notes["note"], "code": codes["code"].take(list(best)), "score": scores})
+
+    return match

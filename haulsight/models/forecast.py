@@ -1,5 +1,6 @@
 """A year of monthly warranty cost per truck model, forecast from the years before."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -12,16 +13,19 @@ from haulsight.sources.store import Store
 from haulsight.warranty.records import claims, with_model
 
 HORIZON_MONTHS = 12
-TREND_MONTHS = 36
 MIN_TREND_MONTHS = 6
-DAMPING = 0.9
+
+# The settings that the back-test chooses among: the months that a trend is fitted on, and how much of its slope lasts.
+TREND_MONTHS = (12, 24, 36, 48)
+DAMPINGS = (0.8, 0.9, 0.95, 0.98)
 
 
 def forecast_cost(store: Store, service: DataFrame, vehicles: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Forecast the twelve months from `cutoff`, the first of a month, and store them beside what was spent.
 
-    The forecast is a straight line through the last three years whose slope fades month by month (Gardner and
-    McKenzie, 1985). Its error is reported against that of each model's mean month.
+    The forecast is a straight line through the recent months whose slope fades month by month (Gardner and McKenzie,
+    1985). Its settings are those that best forecast the year before the cut-off from the years before that, so nothing
+    from the cut-off on has any say. Its error is reported against that of each model's mean month.
     """
     month = F.months_between(F.trunc("service_date", "month"), F.lit(cutoff)).cast("int").alias("month")
     monthly = materialize(
@@ -29,18 +33,13 @@ def forecast_cost(store: Store, service: DataFrame, vehicles: DataFrame, cutoff:
         .groupBy("model", month)
         .agg(money_sum("service_amount").alias("amount"))
     )
-    months_of_growth = DAMPING * (1 - F.pow(DAMPING, F.col("month") + 1)) / (1 - DAMPING)
-    outlook = (
-        _trends(monthly.where(F.col("month") < 0))
-        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_MONTHS - 1))))
-        .join(monthly, ["model", "month"], "left")
-        .select(
-            "model",
-            F.add_months(F.lit(cutoff), "month").alias("month_start"),
-            F.coalesce("amount", F.lit(0)).cast(MONEY).alias("actual_amount"),
-            F.greatest(F.col("level") + F.col("slope") * months_of_growth, F.lit(0.0)).alias("forecast_amount"),
-            "baseline_amount",
-        )
+    settings = _back_test(monthly.where(F.col("month") < 0))
+    outlook = _forecasts(monthly, [settings["trend_months"]], [settings["damping"]]).select(
+        "model",
+        F.add_months(F.lit(cutoff), "month").alias("month_start"),
+        "actual_amount",
+        "forecast_amount",
+        "baseline_amount",
     )
     with store.transaction() as draft:
         stored = draft.replace("cost_forecast", outlook)
@@ -48,11 +47,34 @@ def forecast_cost(store: Store, service: DataFrame, vehicles: DataFrame, cutoff:
             F.sum(F.abs(F.col(f"{name}_amount") - F.col("actual_amount"))).alias(f"{name}_absolute_error")
             for name in ("forecast", "baseline")
         )
-        report_quality(draft, "cost_forecast", stored.agg(*errors).first().asDict())
+        report_quality(draft, "cost_forecast", stored.agg(*errors).first().asDict() | settings)
     return stored.drop("baseline_amount")
 
 
-def _trends(history: DataFrame) -> DataFrame:
+def _back_test(history: DataFrame) -> dict[str, float]:
+    """The `trend_months` and `damping` with the least error in the history's last year; else the most cautious."""
+    trials = _forecasts(history.withColumn("month", F.col("month") + HORIZON_MONTHS), TREND_MONTHS, DAMPINGS)
+    error = F.round(F.sum(F.abs(F.col("forecast_amount") - F.col("actual_amount"))), 2).alias("error")
+    errors = trials.groupBy("trend_months", "damping").agg(error)
+    best = errors.orderBy("error", F.desc("trend_months"), "damping").drop("error").first()
+    return best.asDict() if best else {"trend_months": max(TREND_MONTHS), "damping": min(DAMPINGS)}
+
+
+def _forecasts(monthly: DataFrame, trend_months: Sequence[int], dampings: Sequence[float]) -> DataFrame:
+    """Under each combination of settings, months 0 to 11 as forecast from the earlier ones and as they turned out."""
+    damping = F.col("damping")
+    months_of_growth = damping * (1 - F.pow(damping, F.col("month") + 1)) / (1 - damping)
+    return (
+        _trends(monthly.where(F.col("month") < 0), trend_months)
+        .withColumn("damping", F.explode(F.lit(list(dampings))))
+        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_MONTHS - 1))))
+        .join(monthly, ["model", "month"], "left")
+        .withColumn("actual_amount", F.coalesce("amount", F.lit(0)).cast(MONEY))
+        .withColumn("forecast_amount", F.greatest(F.col("level") + F.col("slope") * months_of_growth, F.lit(0.0)))
+    )
+
+
+def _trends(history: DataFrame, trend_months: Sequence[int]) -> DataFrame:
     """Per model: its mean month, and the level (in month -1) and slope of its recent months. Empty months count 0."""
     month = F.col("month")
     next_month = F.lead(month, default=0).over(Window.partitionBy("model").orderBy(month))
@@ -60,9 +82,10 @@ def _trends(history: DataFrame) -> DataFrame:
         "model", "amount", F.posexplode("span").alias("gap", "month")
     )
     amount = F.when(F.col("gap") == 0, F.col("amount").cast("double")).otherwise(0.0)
-    recent = F.when(month >= -TREND_MONTHS, month)
+    recent = F.when(month >= -F.col("trend_months"), month)
     slope = F.when(F.count(recent) >= MIN_TREND_MONTHS, F.regr_slope(amount, recent)).otherwise(0.0)
-    return filled.groupBy("model").agg(
+    windows = filled.withColumn("trend_months", F.explode(F.lit(list(trend_months))))
+    return windows.groupBy("model", "trend_months").agg(
         F.avg(amount).alias("baseline_amount"),
         slope.alias("slope"),
         (F.regr_avgy(amount, recent) + slope * (-1 - F.avg(recent))).alias("level"),

@@ -11,7 +11,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.sources.store import Store, Transaction
+from haulsight.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,12 @@ class ServiceModel(ABC):
         """The records that the model applies to, with their features."""
 
     @abstractmethod
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        """A model that adds the `prediction` column, even if there is nothing to learn from."""
+    def train(self, draft: Transaction, examples: DataFrame) -> None:
+        """Learn from the examples, even if there are none, and store the model."""
+
+    @abstractmethod
+    def predict(self, snapshot: Snapshot, examples: DataFrame) -> DataFrame:
+        """Add the `prediction` column with the stored model."""
 
     @abstractmethod
     def quality(self, scores: DataFrame) -> Quality:
@@ -42,20 +46,36 @@ class ServiceModel(ABC):
     def train_and_score(self, store: Store, service: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
         """Train on the records before `cutoff` and score the rest; store the model, its scores and their quality."""
         examples = self.examples(service)
-        model = self.fit(examples.where(F.col("service_date") < cutoff))
         with store.transaction() as draft:
-            folder = f"models/{self.name}-{uuid.uuid4().hex[:12]}"
-            model.save(f"{store.root}/{folder}")
-            draft.properties[f"{self.name}_model"] = folder
+            self.train(draft, examples.where(F.col("service_date") < cutoff))
             later = examples.where(F.col("service_date") >= cutoff)
-            scores = draft.replace(f"{self.name}_scores", self._apply(model, later))
+            scores = draft.replace(f"{self.name}_scores", self._report(draft, later))
             report_quality(draft, self.name, self.quality(scores))
         return scores
 
     def score(self, store: Store, service: DataFrame) -> DataFrame:
         """Score records with the stored model, in this or any later session."""
-        folder = store.snapshot().properties[f"{self.name}_model"]
-        return self._apply(PipelineModel.load(f"{store.root}/{folder}"), self.examples(service))
+        return self._report(store.snapshot(), self.examples(service))
+
+    def _report(self, snapshot: Snapshot, examples: DataFrame) -> DataFrame:
+        return self.predict(snapshot, examples).select(*self.reported_columns, self.prediction)
+
+
+class PipelineServiceModel(ServiceModel):
+    """A service model that is a Spark ML pipeline."""
+
+    @abstractmethod
+    def fit(self, examples: DataFrame) -> PipelineModel:
+        """A model that adds the `prediction` column, even if there is nothing to learn from."""
+
+    def train(self, draft: Transaction, examples: DataFrame) -> None:
+        folder = f"models/{self.name}-{uuid.uuid4().hex[:12]}"
+        self.fit(examples).save(f"{draft.root}/{folder}")
+        draft.properties[f"{self.name}_model"] = folder
+
+    def predict(self, snapshot: Snapshot, examples: DataFrame) -> DataFrame:
+        folder = snapshot.properties[f"{self.name}_model"]
+        return PipelineModel.load(f"{snapshot.root}/{folder}").transform(examples)
 
     def constant(self, sql_value: str) -> PipelineModel:
         """A model that always predicts the same."""
@@ -64,9 +84,6 @@ class ServiceModel(ABC):
     def predicting(self, expression: str) -> SQLTransformer:
         return SQLTransformer(statement=f"SELECT *, {expression} AS {self.prediction} FROM __THIS__")
 
-    def _apply(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
-        return model.transform(examples).select(*self.reported_columns, self.prediction)
-
 
 def report_quality(draft: Transaction, name: str, quality: Quality) -> None:
     """Log a model's quality on later rows, and keep it as the store's property `<name>_quality`."""
@@ -77,9 +94,3 @@ def report_quality(draft: Transaction, name: str, quality: Quality) -> None:
 def tag(name: str, value: Column) -> Column:
     """A categorical feature as text. Null is a category of its own."""
     return F.concat_ws("=", F.lit(name), value.cast("string"))
-
-
-def commonest(rows: DataFrame, values: Column, limit: int) -> list[str]:
-    """The `limit` most frequent values, which bounds a model's size however large its training data is."""
-    counts = rows.select(values.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]

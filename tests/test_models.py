@@ -108,6 +108,39 @@ def test_awkward_rows_get_finite_results(spark, awkward_dir, name):
     assert len(numbers) > 0 and np.isfinite(numbers).all(axis=None)
 
 
+def test_thousands_of_codes_are_all_learned_from_one_rare_word_each(spark, store, any_plans):
+    service = spark.range(6000).selectExpr(
+        "id AS service_id",
+        "'REPAIR' AS service_type",
+        "if(id < 3000, date'2024-01-01', date'2025-01-01') AS service_date",
+        "concat('P', id % 3000) AS fault_code",
+        "concat('Traced to part', id % 3000, ' by unit', id) AS technician_notes",
+    )
+    FaultCodeModel().train_and_score(store, service)
+    assert store.snapshot().properties["fault_code_quality"] == {"coded_rows": 3000, "accuracy": 1.0}
+
+
+def test_the_rarest_of_thousands_of_parts_still_moves_a_price(spark, store):
+    def job(day, parts, amount):
+        return claim(service_date=day, parts_replaced=parts, service_amount=amount, fault_code=parts[:2])
+
+    jobs = [job("2024-01-01", f"part{number % 2500}", "100") for number in range(5000)]
+    jobs += [job("2024-01-01", "part rare", "5000")]
+    jobs += [job("2025-01-01", "part rare", "1"), job("2025-01-01", "part7", "2")]
+    scores = CostModel(table(spark, "vehicles", [])).train_and_score(store, table(spark, "service_records", jobs))
+    rare, usual = (row.expected_amount for row in scores.orderBy("service_amount").collect())
+    assert rare > 10 * usual
+
+
+def test_refreshed_vectors_stay_close_to_their_document(spark, data_dir):
+    chunks = models.search_vector_refresh(spark, data_dir).where("has_terms").toPandas()
+    vectors, documents = np.stack(chunks.text_vector), pd.factorize(chunks.relative_path)[0]
+    changed = chunks.text_changed.to_numpy()
+    pairs = np.nonzero(np.triu(changed[:, None] | changed, 1))
+    cosines, related = (vectors @ vectors.T)[pairs], (documents[:, None] == documents)[pairs]
+    assert np.searchsorted(np.sort(cosines[~related]), cosines[related]).mean() / (~related).sum() >= 0.85
+
+
 def test_the_forecast_beats_the_mean_and_ignores_the_future(data, store):
     forecast = forecast_cost(store, data["service_records"], data["vehicles"])
     quality = store.snapshot().properties["cost_forecast_quality"]
