@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.plans import sql_parts as sql
-from haulsight.plans.workspace import library_index
+from haulsight.plans.workspace import library_index, new_store
 from haulsight.sources.dataset import Dataset
-from haulsight.warranty import claim_checks, compliance, guides
+from haulsight.warranty import cases, claim_checks, compliance, guides, policy_terms
 
 
 def repeat_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,3 +231,53 @@ def claim_policy_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.judge_claims(
         data["service_records"], data["vehicles"], data["vehicle_sales"], data["library_chunks"]
     )
+
+
+def claim_edition_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim judged as in `claim_policy_compliance`, but by the policy edition in force at the vehicle's sale."""
+    data = Dataset(spark, data_dir)
+    tables = (data[name] for name in ("service_records", "vehicles", "vehicle_sales", "library_chunks"))
+    return compliance.judge_claims(*tables, editions=data["policy_editions"])
+
+
+def policy_clause_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct sentence of the warranty policies, and the compliance rule that reads it; null if none does."""
+    return policy_terms.clause_coverage(Dataset(spark, data_dir)["library_chunks"])
+
+
+def dealer_audit_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dealer's audit case: the claims that any check questions, their amount, and the share without them."""
+    return cases.build_audit_cases(new_store(spark), Dataset(spark, data_dir).typed_tables())
+
+
+DEALER_AUDIT_CASES_SQL = rf"""
+WITH {sql.DEALER_SHARES},
+inflated AS ({INFLATED_CLAIMS_SQL}), copied AS ({COPIED_CLAIM_NOTES_SQL}), doubled AS ({DOUBLE_BILLED_CLAIMS_SQL}),
+repeats AS ({REPEAT_REPAIRS_SQL}), rollbacks AS ({ODOMETER_ROLLBACKS_SQL}),
+checked AS (
+    SELECT service_dealer_id AS dealer_id, service_amount, [
+        EXISTS (FROM inflated x WHERE x.fault_code = c.fault_code AND x.service_amount = c.service_amount
+            AND x.model = (SELECT min(model) FROM vehicles WHERE chassis_number = c.chassis_number)),
+        coalesce(service_date < (SELECT min(sale_date) FROM vehicle_sales WHERE chassis_number = c.chassis_number)
+            OR service_date < (SELECT min(hire_date) FROM technicians WHERE technician_id = c.technician_id)
+            OR (SELECT bool_and(current_dealer_id <> c.service_dealer_id) FROM technicians
+                WHERE technician_id = c.technician_id)
+            OR claim_status = 'APPROVED' AND customer_pay = 'Y', false),
+        chassis_number IS NOT NULL AND EXISTS (FROM copied x WHERE x.service_dealer_id = c.service_dealer_id
+            AND note_text = trim(regexp_replace(lower(c.technician_notes), '[ \t\r\n]+', ' ', 'g'), ' ')),
+        EXISTS (FROM doubled x WHERE x.chassis_number = c.chassis_number AND x.service_date = c.service_date
+            AND x.fault_code IS NOT DISTINCT FROM c.fault_code AND x.service_amount = c.service_amount
+            AND c.service_id > service_ids[1]),
+        EXISTS (FROM repeats x WHERE x.chassis_number = c.chassis_number AND x.service_date = c.service_date
+            AND x.fault_code = c.fault_code),
+        EXISTS (FROM rollbacks x WHERE x.chassis_number = c.chassis_number AND x.service_date = c.service_date)
+    ] AS met
+    FROM service_records c WHERE service_type = 'WARRANTY'
+)
+SELECT dealer_id, warranty_pct, risk_flag, count(met) AS claim_count,
+    {", ".join(f"count(*) FILTER (met[{place}]) AS {name}_count" for place, name in enumerate(cases.CHECKS, 1))},
+    count(*) FILTER (list_bool_or(met)) AS questioned_count,
+    {sql.total("service_amount", "list_bool_or(met)")} AS questioned_amount,
+    {sql.percent("warranty_revenue - questioned_amount", "total_revenue - questioned_amount")} AS adjusted_pct
+FROM shares LEFT JOIN checked USING (dealer_id) GROUP BY 1, 2, 3, warranty_revenue, total_revenue
+"""

@@ -59,12 +59,15 @@ weekly AS (
     SELECT fault_code, date_trunc('week', service_date)::DATE AS week_start, count(*) AS claim_count,
         {sql.total("service_amount")} AS claim_amount
     FROM claims WHERE fault_code IS NOT NULL AND service_date IS NOT NULL GROUP BY 1, 2
-)
-SELECT now.*, coalesce(sum(past.claim_count), 0) / 26 AS usual_count,
+),
+observed AS (SELECT *, min(week_start) OVER () AS first_week FROM weekly)
+SELECT now.* EXCLUDE first_week,
+    coalesce(sum(past.claim_count), 0) / least((now.week_start - first_week) / 7, 26) AS usual_count,
     (now.claim_count - usual_count) / sqrt(greatest(usual_count, 1)) AS z_score
-FROM weekly now LEFT JOIN weekly past
+FROM observed now LEFT JOIN weekly past
     ON past.fault_code = now.fault_code AND now.week_start - past.week_start BETWEEN 7 AND 182
-GROUP BY 1, 2, 3, 4 HAVING now.claim_count >= 5 AND z_score >= 3
+WHERE now.week_start - first_week >= 56
+GROUP BY 1, 2, 3, 4, first_week HAVING now.claim_count >= 5 AND z_score >= 3
 """
 
 

@@ -21,6 +21,8 @@ from haulsight.warranty.records import (
 )
 
 CONTRADICTIONS = ("before_sale", "before_hire", "foreign_technician", "paid_twice")
+WORK = ("chassis_number", "service_date", "fault_code", "service_amount")
+INFLATION_FACTOR = 2
 
 
 def repeated_repairs(service: DataFrame, within_days: int = 30) -> DataFrame:
@@ -43,20 +45,24 @@ def repeated_repairs(service: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
+def repeatedly_billed(service: DataFrame) -> DataFrame:
+    """`(work, first_id)` for the work, by vehicle, day, fault and amount, that is billed under several service ids."""
+    ids = _billed(service).groupBy("work").agg(F.min("service_id").alias("first_id"), F.max("service_id").alias("last"))
+    return ids.where(F.col("first_id") < F.col("last")).drop("last")
+
+
 def double_billing(service: DataFrame) -> DataFrame:
-    """The same work, by vehicle, day, fault and amount, billed under several service ids, and the excess billed."""
-    work = ["chassis_number", "service_date", "fault_code", "service_amount"]
-    billed = claims(service, "service_id", "chassis_number", "service_date").where(F.col("service_amount") > 0)
+    """Each piece of `repeatedly_billed` work with its service ids and the excess billed. No other ids are gathered."""
     claim_count = F.size("service_ids").cast("bigint")
     return (
-        billed.groupBy(*work)
+        skew_join(_billed(service), repeatedly_billed(service), ["work"], "left_semi")
+        .groupBy(*WORK)
         .agg(
             F.sort_array(F.collect_set("service_id")).alias("service_ids"),
             F.size(F.collect_set("service_dealer_id")).cast("bigint").alias("dealer_count"),
         )
-        .where(claim_count > 1)
         .select(
-            *work,
+            *WORK,
             claim_count.alias("claim_count"),
             "service_ids",
             "dealer_count",
@@ -65,7 +71,7 @@ def double_billing(service: DataFrame) -> DataFrame:
     )
 
 
-def inflated_amounts(service: DataFrame, vehicles: DataFrame, factor: int = 2) -> DataFrame:
+def inflated_amounts(service: DataFrame, vehicles: DataFrame, factor: int = INFLATION_FACTOR) -> DataFrame:
     """Claims above `factor` times the exact median of the positive claims for the same model and fault."""
     priced = with_model(claims(service, "fault_code").where(F.col("service_amount") > 0), vehicles).select(
         "service_id", "service_dealer_id", "model", "fault_code", "service_amount"
@@ -188,3 +194,9 @@ def amount_limits(service: DataFrame, rank_error: float = 0.0005) -> DataFrame:
         .rollup("fault_code")
         .agg(F.count("*").alias("claim_count"), *(estimates[index].alias(name) for index, name in enumerate(levels)))
     )
+
+
+def _billed(service: DataFrame) -> DataFrame:
+    # Inside a struct, null fault codes equal each other.
+    priced = claims(service, "service_id", "chassis_number", "service_date").where(F.col("service_amount") > 0)
+    return priced.withColumn("work", F.struct(*WORK))

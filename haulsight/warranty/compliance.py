@@ -1,4 +1,4 @@
-"""Every warranty claim judged against the policy's terms and the service guides, with the passages cited.
+"""Every warranty claim judged against the policy's terms and the guides' procedures, with the passages cited.
 
 The terms are read from the library, not coded here: a clause that no policy states is never held against a claim.
 """
@@ -6,20 +6,14 @@ The terms are read from the library, not coded here: a clause that no policy sta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.documents.labels import WARRANTY_POLICY
 from haulsight.functions.text import normalised_note, part_names
-from haulsight.operators.joins import Lookup, enrich, skew_join
+from haulsight.operators.joins import Lookup, enrich, latest_as_of
 from haulsight.operators.sizing import spread
-from haulsight.operators.windows import first_per_group
 from haulsight.session import materialize
 from haulsight.warranty.claim_checks import falling_odometers
 from haulsight.warranty.guides import part_support
-from haulsight.warranty.records import claims, complete, lookup, plausible_mileage
-
-# How policies word their terms, in lower case.
-COVER_CLAUSE = r"the (\p{L}+) cover runs for (\d+) months or (\d[\d,]*) miles"
-DOCUMENTATION_CLAUSE = "claims without a fault code and technician notes"
-ODOMETER_CLAUSE = "altered odometer ends all coverage"
+from haulsight.warranty.policy_terms import Wording, citation, cover_terms, diagnostic_steps, policy_passages
+from haulsight.warranty.records import MAX_PLAUSIBLE_MILEAGE, claims, complete, holds, lookup, plausible_mileage
 
 # Findings that break the policy. The others only call for a second look.
 BREACHES = ("COVER_EXPIRED", "MILEAGE_EXCEEDED", "ODOMETER_ALTERED")
@@ -27,40 +21,44 @@ BREACHES = ("COVER_EXPIRED", "MILEAGE_EXCEEDED", "ODOMETER_ALTERED")
 _CLAIM = ("service_id", "chassis_number", "service_dealer_id", "service_date", "warranty_type", "fault_code")
 
 
-def judge_claims(service: DataFrame, vehicles: DataFrame, sales: DataFrame, chunks: DataFrame) -> DataFrame:
-    """One row per claim with a `verdict` and its `findings`, each a `(finding, passage)` citing `path#chunk`.
+def judge_claims(
+    service: DataFrame,
+    vehicles: DataFrame,
+    sales: DataFrame,
+    chunks: DataFrame,
+    editions: DataFrame | None = None,
+    wording: Wording = Wording(),
+    max_mileage: int = MAX_PLAUSIBLE_MILEAGE,
+) -> DataFrame:
+    """One row per claim with a `verdict` and its `findings`, each a `(finding, passage)` citing `path#chunk` if it can.
 
     The verdict is NOT_COVERED if a finding is among the `BREACHES`, QUESTIONABLE if there is another finding,
     UNDETERMINED if the cover's terms, the sale or the mileage are unknown, and otherwise COMPLIANT.
+
+    The model's own policy prevails over the general one. Given `editions(relative_path, effective_date)`, the cover is
+    that of the latest edition to state it on or before the vehicle's first sale; otherwise the most generous of all.
+    A mileage below 0 or above `max_mileage` is reported as implausible, and is not taken for the real one.
     """
-    policies = chunks.where(F.col("document_type") == WARRANTY_POLICY).select(
-        F.col("model_number").alias("model"),
-        normalised_note("chunk_text").alias("text"),
-        _citation(F.struct("relative_path", "chunk_index")).alias("passage"),
-    )
-    readings = service.withColumn("mileage", plausible_mileage())
+    policies = policy_passages(chunks)
+    readings = service.withColumns({"stated_mileage": F.col("mileage"), "mileage": plausible_mileage(max_mileage)})
     rollbacks = falling_odometers(readings).withColumnRenamed("service_date", "rolled_back_on")
-    facts = materialize(
-        enrich(
-            claims(readings).select(
-                *_CLAIM,
-                "mileage",
-                part_names("parts_replaced").alias("parts"),
-                normalised_note("technician_notes").alias("note"),
-            ),
-            [
-                lookup(vehicles, "chassis_number", "model"),
-                lookup(sales, "chassis_number", "sale_date"),
-                lookup(rollbacks, "chassis_number", "rolled_back_on"),
-            ],
-        )
+    noted = spread(claims(readings)).select(
+        *_CLAIM,
+        "mileage",
+        "stated_mileage",
+        part_names("parts_replaced").alias("parts"),
+        normalised_note("technician_notes").alias("note"),
     )
-    terms = materialize(cover_terms(policies))
-    general_terms = terms.where(F.col("model").isNull()).select("warranty_type", F.col("cover").alias("general_cover"))
-    standards = [(terms, ["model", "warranty_type"]), (general_terms, ["warranty_type"]), _guide_checks(chunks, facts)]
-    judged = enrich(spread(facts), standards)
+    histories = [
+        lookup(vehicles, "chassis_number", "model"),
+        lookup(sales, "chassis_number", "sale_date"),
+        lookup(rollbacks, "chassis_number", "rolled_back_on"),
+    ]
+    facts = materialize(enrich(noted.withColumn("note", _what_a_note_says(wording)), histories))
+    covers = _covers(policies, wording) if editions is None else _covers_at_sale(policies, wording, editions, facts)
+    judged = enrich(facts, [*covers, _guide_checks(chunks, facts, wording)])
     judged = judged.withColumn("cover", F.coalesce("cover", "general_cover"))
-    judged = judged.withColumn("findings", _findings(policies))
+    judged = judged.withColumn("findings", _findings(policies, wording))
     unknowns = (F.col(name).isNull() for name in ("cover", "sale_date", "service_date", "mileage"))
     verdict = (
         F.when(F.arrays_overlap("findings.finding", F.lit(list(BREACHES))), "NOT_COVERED")
@@ -80,63 +78,80 @@ def judge_claims(service: DataFrame, vehicles: DataFrame, sales: DataFrame, chun
     )
 
 
-def cover_terms(policies: DataFrame) -> DataFrame:
-    """The `cover(months, miles, passage)` per warranty type and model; a null model is the general policy.
+def _what_a_note_says(wording: Wording) -> Column:
+    """The few facts that the rules need from a note, so that its text is never shuffled; null without a note."""
+    note = F.col("note")
+    facts = F.struct(
+        F.exists("parts", lambda part: note.contains(part)).alias("names_a_part"),
+        (note.rlike(wording.test_done) & ~note.rlike(wording.test_skipped)).alias("reports_a_test"),
+        F.regexp_extract(note, wording.reading, 1).try_cast("double").alias("reading"),
+        F.regexp_extract(note, wording.reading, 2).alias("unit"),
+    )
+    return F.when(note.isNotNull(), facts)
 
-    Where editions disagree, the most generous statement counts, so the claim gets the benefit of the doubt.
-    """
 
-    def stated(group: int) -> Column:
-        return F.regexp_extract("clause", COVER_CLAUSE, group)
+def _covers(policies: DataFrame, wording: Wording) -> list[Lookup]:
+    terms = materialize(cover_terms(policies, wording))
+    general = terms.where(F.col("model").isNull()).select("warranty_type", F.col("cover").alias("general_cover"))
+    return [(terms, ["model", "warranty_type"]), (general, ["warranty_type"])]
 
-    clauses = policies.select("*", F.explode(F.regexp_extract_all("text", F.lit(COVER_CLAUSE), 0)).alias("clause"))
-    months, miles = stated(2).try_cast("int"), F.replace(stated(3), F.lit(",")).try_cast("bigint")
-    statements = clauses.select(
-        "model",
-        F.upper(stated(1)).alias("warranty_type"),
-        F.struct(months.alias("months"), miles.alias("miles"), "passage").alias("cover"),
-    )
-    generous_first = [F.desc("cover.months"), F.desc("cover.miles"), "cover.passage"]
-    return first_per_group(statements, ["model", "warranty_type"], generous_first)
+
+def _covers_at_sale(policies: DataFrame, wording: Wording, editions: DataFrame, facts: DataFrame) -> list[Lookup]:
+    dates = complete(editions, "effective_date").select("relative_path", F.col("effective_date").alias("sale_date"))
+    terms = materialize(cover_terms(policies.join(dates.distinct(), "relative_path"), wording, per=["sale_date"]))
+
+    def in_force(stated: DataFrame, name: str, *scope: str) -> Lookup:
+        history = stated.select(F.struct(*scope).alias("scope"), "sale_date", F.col("cover").alias(name))
+        latest = latest_as_of(facts.withColumn("scope", F.struct(*scope)), history, "scope", "sale_date")
+        return latest.select("scope.*", "sale_date", name), [*scope, "sale_date"]
+
+    general = terms.where(F.col("model").isNull())
+    return [in_force(terms, "cover", "model", "warranty_type"), in_force(general, "general_cover", "warranty_type")]
 
 
-def _guide_checks(chunks: DataFrame, facts: DataFrame) -> Lookup:
-    """For each model, covered fault and list of parts: whether the guides back every part, and a passage to read."""
-    repair = ["model", "fault_code", "parts"]
+def _guide_checks(chunks: DataFrame, facts: DataFrame, wording: Wording) -> Lookup:
+    """For each model, covered fault and list of parts: whether the guides back every part, and what tests they ask."""
+    repair, part = ["model", "fault_code", "parts"], ["model", "fault_code", "part_name"]
     repairs = complete(facts, "model", "fault_code").select(*repair).distinct()
     # Every passage contains the empty name, so a repair without parts still finds its fault's passage.
     billed = materialize(repairs.withColumn("part_name", F.explode_outer("parts")).fillna({"part_name": ""}))
     weakest = F.min(F.struct("is_supported", "passage"))
     checks = (
-        skew_join(billed, part_support(chunks, billed), ["model", "fault_code", "part_name"])
+        enrich(billed, [(part_support(chunks, billed), part), (diagnostic_steps(chunks, billed, wording), part)])
         .groupBy(*repair)
-        .agg(weakest["is_supported"].alias("parts_supported"), _citation(weakest["passage"]).alias("guide_passage"))
+        .agg(
+            weakest["is_supported"].alias("parts_supported"),
+            citation(weakest["passage"]).alias("guide_passage"),
+            F.min("test_passage").alias("test_passage"),
+            F.flatten(F.collect_list("limits")).alias("limits"),
+        )
     )
     return checks, repair
 
 
-def _findings(policies: DataFrame) -> Column:
+def _findings(policies: DataFrame, wording: Wording) -> Column:
     def citing(clause: str) -> Column:
-        return F.min(F.when(F.col("text").contains(clause), F.col("passage")))
+        return F.min(F.when(F.col("text").rlike(clause), F.col("passage")))
 
-    documentation, odometer = policies.agg(citing(DOCUMENTATION_CLAUSE), citing(ODOMETER_CLAUSE)).first()
-    cover, guide, note = F.col("cover"), F.col("guide_passage"), F.col("note")
-    names_no_part = (F.size("parts") > 0) & ~F.exists("parts", lambda part: note.contains(part))
+    documentation, odometer = policies.agg(citing(wording.documentation), citing(wording.odometer)).first()
+    cover, guide, note, test = (F.col(name) for name in ("cover", "guide_passage", "note", "test_passage"))
+    was_rolled_back = F.col("model").isNotNull() & (F.col("rolled_back_on") <= F.col("service_date"))
+    # A reading without a unit is held against the lowest limit in any unit.
+    limit = F.array_min(F.filter("limits", lambda stated: note["unit"].isin("", stated["unit"])))
     rules = {
         "COVER_EXPIRED": (F.months_between("service_date", "sale_date") > cover["months"], cover["passage"]),
         "MILEAGE_EXCEEDED": (F.col("mileage") > cover["miles"], cover["passage"]),
-        "ODOMETER_ALTERED": (F.col("model").isNotNull() & (F.col("rolled_back_on") <= F.col("service_date")), odometer),
+        "MILEAGE_IMPLAUSIBLE": (F.col("mileage").isNull() & F.col("stated_mileage").isNotNull(), None),
+        "ODOMETER_ALTERED": (was_rolled_back & F.lit(odometer is not None), odometer),
         "BEFORE_SALE": (F.col("service_date") < F.col("sale_date"), cover["passage"]),
-        "UNDOCUMENTED": (F.col("fault_code").isNull() | note.isNull(), documentation),
+        "UNDOCUMENTED": ((F.isnull("fault_code") | note.isNull()) & F.lit(documentation is not None), documentation),
         "PART_NOT_IN_GUIDE": (~F.col("parts_supported"), guide),
-        "NOTES_NAME_NO_BILLED_PART": (names_no_part, guide),
+        "NOTES_NAME_NO_BILLED_PART": ((F.size("parts") > 0) & ~note["names_a_part"], guide),
+        "TEST_NOT_RECORDED": (test.isNotNull() & ~holds(note["reports_a_test"]), test),
+        "READING_WITHIN_LIMIT": (note["reading"] <= limit["value"], limit["passage"]),
     }
     found = (
         F.when(applies, F.struct(F.lit(name).alias("finding"), F.lit(passage).cast("string").alias("passage")))
         for name, (applies, passage) in rules.items()
     )
-    return F.filter(F.array(*found), lambda finding: finding["passage"].isNotNull())
-
-
-def _citation(chunk: Column) -> Column:
-    return F.concat(chunk["relative_path"], F.lit("#"), chunk["chunk_index"].cast("string"))
+    return F.array_compact(F.array(*found))

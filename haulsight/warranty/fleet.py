@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.money import money_sum, ratio
 from haulsight.operators.joins import enrich, skew_join
 from haulsight.operators.windows import sum_before, top_per_group, with_group_total
+from haulsight.session import materialize
 from haulsight.warranty.records import claims, complete, dimension, latest_sales, lookup, with_model
 
 VISIT_FIELDS = ("service_date", "service_id", "service_dealer_id", "service_type", "fault_code", "service_amount")
@@ -58,20 +59,25 @@ def costliest_faults(service: DataFrame, vehicles: DataFrame, limit: int = 10) -
     )
 
 
-def fault_spikes(service: DataFrame, baseline_weeks: int = 26, min_claims: int = 5, min_z: int = 3) -> DataFrame:
+def fault_spikes(
+    service: DataFrame, baseline_weeks: int = 26, min_weeks: int = 8, min_claims: int = 5, min_z: int = 3
+) -> DataFrame:
     """Weeks in which a fault code is claimed far more often than in its preceding weeks, empty ones included.
 
+    Weeks before the first claim of any code are unknown, not empty, and no week is judged on fewer than `min_weeks`.
     Counts are taken to vary as by chance (Poisson), but by at least one claim.
     """
-    weekly = (
+    weekly = materialize(
         claims(service, "fault_code", "service_date")
         .groupBy("fault_code", F.trunc("service_date", "week").alias("week_start"))
         .agg(F.count("*").alias("claim_count"), money_sum("service_amount").alias("claim_amount"))
     )
-    before = Window.partitionBy("fault_code").orderBy(F.unix_date("week_start")).rangeBetween(-7 * baseline_weeks, -1)
-    usual = F.col("usual_count")
+    day = F.unix_date("week_start")
+    observed = F.least((day - F.lit(weekly.agg(F.min(day)).first()[0])) / 7, F.lit(baseline_weeks))
+    before = Window.partitionBy("fault_code").orderBy(day).rangeBetween(-7 * baseline_weeks, -1)
+    earlier, usual = F.coalesce(F.sum("claim_count").over(before), F.lit(0)), F.col("usual_count")
     return (
-        weekly.withColumn("usual_count", F.coalesce(F.sum("claim_count").over(before), F.lit(0)) / baseline_weeks)
+        weekly.withColumn("usual_count", F.when(observed >= max(min_weeks, 1), earlier / observed))
         .withColumn("z_score", (F.col("claim_count") - usual) / F.sqrt(F.greatest(usual, F.lit(1.0))))
         .where((F.col("claim_count") >= min_claims) & (F.col("z_score") >= min_z))
     )

@@ -65,7 +65,7 @@ def unsupported_parts(service: DataFrame, vehicles: DataFrame, chunks: DataFrame
 def code_mentions(chunks: DataFrame, faults: DataFrame) -> DataFrame:
     """One row per `(model, fault_code)` in `faults` and guide chunk of that model with the code as a whole term."""
     codes = faults.select("model", "fault_code", F.lower("fault_code").alias("term")).distinct()
-    words = _guide_chunks(chunks).select(
+    words = guide_chunks(chunks).select(
         "model", *_CHUNK, F.explode(F.array_distinct(terms("chunk_text"))).alias("term")
     )
     return skew_join(words, codes, ["model", "term"]).drop("term")
@@ -82,7 +82,7 @@ def part_support(chunks: DataFrame, billed: DataFrame) -> DataFrame:
     passages = materialize(code_mentions(chunks, wanted))
     first_passage = F.min(F.struct(*_CHUNK))
     covered = passages.groupBy(*fault).agg(first_passage.alias("on_fault"))
-    texts = _guide_chunks(chunks).select(*_CHUNK, F.lower("chunk_text").alias("text"))
+    texts = guide_chunks(chunks).select(*_CHUNK, F.lower("chunk_text").alias("text"))
     named = find_phrases(texts, "text", wanted, "part_name")
     supported = passages.join(named, _CHUNK).groupBy(*fault, "part_name").agg(first_passage.alias("on_part"))
     return (
@@ -96,6 +96,7 @@ def part_support(chunks: DataFrame, billed: DataFrame) -> DataFrame:
     )
 
 
-def _guide_chunks(chunks: DataFrame) -> DataFrame:
+def guide_chunks(chunks: DataFrame) -> DataFrame:
+    """`(model, relative_path, chunk_index, chunk_text)` for the guides that belong to a truck model."""
     guides = complete(chunks, "model_number").where(F.col("document_type") == SERVICE_GUIDE)
     return spread(guides.select(F.col("model_number").alias("model"), *_CHUNK, "chunk_text"))

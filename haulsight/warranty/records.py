@@ -14,6 +14,7 @@ WARRANTY, MAINTENANCE, REPAIR = "WARRANTY", "MAINTENANCE", "REPAIR"
 # Claim statuses.
 APPROVED, DENIED, PENDING = "APPROVED", "DENIED", "PENDING"
 
+# By default, an odometer reading above this is taken for a placeholder or a typing error.
 MAX_PLAUSIBLE_MILEAGE = 3_000_000
 
 
@@ -25,9 +26,9 @@ def has_status(status: str) -> Column:
     return F.col("claim_status") == status
 
 
-def plausible_mileage() -> Column:
+def plausible_mileage(max_mileage: int = MAX_PLAUSIBLE_MILEAGE) -> Column:
     """The odometer reading, or null where it is a placeholder such as 9999999."""
-    return F.when(F.col("mileage").between(0, MAX_PLAUSIBLE_MILEAGE), F.col("mileage"))
+    return F.when(F.col("mileage").between(0, max_mileage), F.col("mileage"))
 
 
 def claims(service: DataFrame, *required: str) -> DataFrame:

@@ -11,6 +11,7 @@ from haulsight.plans.dealers import vehicles_served_approx
 from haulsight.sources.dataset import Dataset
 from haulsight.warranty.compliance import judge_claims
 from haulsight.warranty.dealers import vehicles_served
+from haulsight.warranty.policy_terms import clause_coverage
 from haulsight.warranty.revenue import warranty_risk
 from tests.builders import chunk, claim, table
 from tests.comparison import assert_rows, rows_of, run_sql, table_rows
@@ -117,8 +118,15 @@ def test_claims_are_judged_by_the_terms_in_the_library(spark):
         chunk("new.pdf", 2, "An altered odometer ends all coverage.", **policy),
         chunk("t4.pdf", 0, "The basic cover runs for 6 months or 9,000 miles.", model_number="T4000", **policy),
         chunk("guide.pdf", 3, "Diagnostic procedure: P1. Replace the pump.", model_number="T2000"),
+        chunk("guide.pdf", 4, "# P2\nDo not replace the pump unless the test has failed.\n# P1", model_number="T2000"),
+        chunk("guide.pdf", 5, "P2: If the value stays above 40 kPa, replace the pump.", model_number="T2000"),
+        chunk("new.pdf", 3, "Axle coverage lasts 24 months or 100,000 miles.", **policy),
     ]
-    fleet = {"A": "T2000", "B": "T4000", "C": "T2000"}
+
+    def on_p2(note):
+        return {"fault_code": "P2", "technician_notes": note}
+
+    fleet = {"A": "T2000", "B": "T4000", "C": "T2000", "D": "T2000"}
     usual = {"chassis_number": "A", "service_date": "2023-12-01", "mileage": 8000, "warranty_type": "BASIC"}
     usual |= {"fault_code": "P1", "parts_replaced": "Pump", "technician_notes": "The PUMP leaks."}
     cases = [
@@ -132,7 +140,19 @@ def test_claims_are_judged_by_the_terms_in_the_library(spark):
         ({"parts_replaced": "pump, radio"}, "QUESTIONABLE", [("PART_NOT_IN_GUIDE", "guide.pdf#3")]),
         ({"technician_notes": "A squeak."}, "QUESTIONABLE", [("NOTES_NAME_NO_BILLED_PART", "guide.pdf#3")]),
         ({"warranty_type": "RUST"}, "UNDETERMINED", []),
-        ({"mileage": 9_999_999}, "UNDETERMINED", []),
+        ({"mileage": None}, "UNDETERMINED", []),
+        ({"mileage": 9_999_999}, "QUESTIONABLE", [("MILEAGE_IMPLAUSIBLE", None)]),
+        ({"warranty_type": "RUST", "service_date": "2020-01-01"}, "QUESTIONABLE", [("BEFORE_SALE", None)]),
+        (
+            {"chassis_number": "D", "warranty_type": "AXLE", "mileage": 900_000},
+            "NOT_COVERED",
+            [("MILEAGE_EXCEEDED", "new.pdf#3")],
+        ),
+        (on_p2("No test run. Replaced pump anyway."), "QUESTIONABLE", [("TEST_NOT_RECORDED", "guide.pdf#4")]),
+        (on_p2("Replaced pump. Road test fine."), "QUESTIONABLE", [("TEST_NOT_RECORDED", "guide.pdf#4")]),
+        (on_p2("Traced to the pump, reading 40."), "QUESTIONABLE", [("READING_WITHIN_LIMIT", "guide.pdf#5")]),
+        (on_p2("Traced to the pump, reading 40.5 kPa."), "COMPLIANT", []),
+        (on_p2("Traced to the pump, reading 3 ohm."), "COMPLIANT", []),
     ]
     judged = judge_claims(
         table(
@@ -154,4 +174,32 @@ def test_every_claim_is_judged_once_and_cites_real_passages(spark, request, fold
     claims = run_sql("SELECT service_id FROM service_records WHERE service_type = 'WARRANTY'", folder)
     assert_rows(judged.select("service_id"), rows_of(claims))
     passages = {f"{row['relative_path']}#{row['chunk_index']}" for row in table_rows(folder, "library_chunks")}
-    assert {finding.passage for row in judged.collect() for finding in row.findings} <= passages
+    self_evident = ("BEFORE_SALE", "MILEAGE_IMPLAUSIBLE", "NOTES_NAME_NO_BILLED_PART")
+    for finding, passage in (found for row in judged.collect() for found in row.findings):
+        assert passage in passages or (passage is None and finding in self_evident)
+
+
+def test_the_edition_in_force_at_the_sale_sets_the_cover_and_unread_clauses_are_listed(spark):
+    # The policy wording is made up for the test.
+    texts = {
+        "old.pdf": "1. The basic cover runs for 36 months or 9,000 miles.\n2. Tyres last 1.5 years.",
+        "new.pdf": "The basic cover runs for 12 months or 9,000 miles. Tyres last 2 years.",
+    }
+    policies = [chunk(path, 0, text, document_type="WARRANTY_POLICY") for path, text in texts.items()]
+    library, sold = table(spark, "library_chunks", policies), {"A": "2019-12-31", "B": "2022-12-31", "C": "2023-01-01"}
+    issued = [("old.pdf", "2020-01-01"), ("new.pdf", "2023-01-01"), ("new.pdf", "2023-01-01"), ("new.pdf", None)]
+    judged = judge_claims(
+        table(spark, "service_records", [claim(chassis_number=chassis, warranty_type="BASIC") for chassis in sold]),
+        table(spark, "vehicles", []),
+        table(spark, "vehicle_sales", [{"chassis_number": chassis, "sale_date": day} for chassis, day in sold.items()]),
+        library,
+        table(spark, "policy_editions", [{"relative_path": path, "effective_date": day} for path, day in issued]),
+    )
+    assert_rows(judged.select("chassis_number", "cover_months"), [("A", None), ("B", 36), ("C", 12)])
+    assert_rows(
+        clause_coverage(library),
+        [
+            ("the basic cover runs for # months or # miles.", "COVER", 2, "new.pdf#0"),
+            ("tyres last # years.", None, 2, "new.pdf#0"),
+        ],
+    )
