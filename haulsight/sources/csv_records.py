@@ -5,11 +5,18 @@ unquoted empty field or `\\N` is null, `""` is the empty string, and nothing is
 
 Spark's CSV reader needs `multiLine` for quoted line breaks. It then gives each whole file to a single task,
 rewrites CRLF inside quotes and accepts a quote that never closes. So a large file is first divided into byte
-ranges that hold whole records, and built-in expressions take each range apart. No record is ever shuffled.
+ranges that hold whole records, and the task that reads a range takes it apart with Arrow's CSV reader. That reader
+is lenient too, so a range that is not strictly regular is read record by record instead. No record is ever shuffled.
 """
 
+import re
+from codecs import BOM_UTF8
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +26,10 @@ from haulsight.sources.stage import Stage
 
 NULL_MARKERS = ("", "\\N")
 
-_FIELD = rf'"{QUOTED_TEXT}"|[^,"][^,]*+|'
+_FIELDS = pa.list_(pa.string())
+_RECORD = re.compile(rf"(?!\Z)({RECORD})\n?".encode())
+_FIELD = re.compile(rf'("{QUOTED_TEXT}"|[^,"][^,]*+|),')
+_REGULAR_FIELD = r'(?:"(?:[^"]|"")*"|[^,"\r\n][^,\r\n]*|)'
 
 # What a value must look like. Casts alone would forgive padding, exponents and partial dates.
 _SHAPES = {
@@ -35,19 +45,17 @@ def read_records(stage: Stage, files: DataFrame, header_records: int = 1) -> Dat
 
     `fields` holds the decoded values, or is null if the record cannot be taken apart.
     """
-    text, record = F.col("content").cast("string"), F.col("record")
-    records = F.regexp_extract_all(text, F.lit(rf"\G(?!\z)({RECORD})\n?"), 1)
-    # Taking text apart turns its invalid bytes into replacement characters.
-    is_utf8 = F.col("is_utf8") | ~record.contains("\N{REPLACEMENT CHARACTER}")
-    return (
-        stage.read_ranges(record_ranges(stage, files))
-        .withColumn("is_utf8", F.is_valid_utf8(text))
-        .select("*", F.posexplode(records).alias("position", "record"))
-        .withColumn("record_number", F.col("records_before") + F.col("position") + (1 - header_records))
-        .where(F.col("record_number") > 0)
-        .withColumn("record", F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"))
-        .select("relative_path", "record_number", F.when(is_utf8, _fields(record)).alias("fields"))
-    )
+
+    def parse(source: dict, content: bytes) -> pa.RecordBatch:
+        start, number = 0, source["records_before"] - header_records + 1
+        while number < 1 and (header := _RECORD.match(content, start)):
+            start, number = header.end(), number + 1
+        fields = _fields_of_records(content[start:])
+        columns = [pa.repeat(source["relative_path"], len(fields)), np.arange(len(fields)) + number, fields]
+        return pa.record_batch(columns, ["relative_path", "record_number", "fields"])
+
+    schema = "relative_path string, record_number bigint, fields array<string>"
+    return stage.parse_ranges(record_ranges(stage, files), parse, schema)
 
 
 def typed_columns(columns: Mapping[str, str]) -> list[Column]:
@@ -75,17 +83,56 @@ def first_fault(columns: Mapping[str, str]) -> Column:
     )
 
 
-def _fields(record: Column) -> Column:
-    def value(field: Column) -> Column:
-        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unquoted).when(~field.isin(*NULL_MARKERS), field)
-
-    closed = F.concat(record, F.lit(","))
-    well_quoted = closed.rlike(rf"^(?:(?:{_FIELD}),)++\z")
-    written = F.when(~record.contains('"'), F.split(record, ",")).when(
-        well_quoted, F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1)
+def _fields_of_records(content: bytes) -> pa.ListArray:
+    first = _RECORD.match(content)
+    width = len(first and _fields(first[1]) or ())
+    if width and _is_regular(content, width):
+        return _read_regular(content, width)
+    return pa.array(map(_fields, _RECORD.findall(content)), _FIELDS)
+
+
+def _is_regular(content: bytes, width: int) -> bool:
+    """Whether the content is UTF-8 without a byte order mark, and every record has `width` well-quoted fields."""
+    record = ",".join([_REGULAR_FIELD] * width)
+    try:
+        text = pa.array([content]).cast(pa.string())
+        is_well_formed = pc.match_substring_regex(text, rf"\A(?:{record}\r?\n)*(?:{record})?\z")[0].as_py()
+    except pa.ArrowInvalid:
+        return False
+    return is_well_formed and not content.startswith(BOM_UTF8)
+
+
+def _read_regular(content: bytes, width: int) -> pa.ListArray:
+    ended = content if content.endswith(b"\n") else content + b"\n"
+    names = [str(position) for position in range(width)]
+    table = csv.read_csv(
+        pa.py_buffer(ended),
+        csv.ReadOptions(column_names=names, block_size=len(ended), use_threads=False),
+        csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
+        csv.ConvertOptions(
+            column_types=dict.fromkeys(names, pa.string()),
+            null_values=NULL_MARKERS,
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        ),
     )
-    return F.transform(written, value)
+    by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+    by_record = by_column.take(np.arange(len(by_column)).reshape(width, -1).T.ravel())
+    return pa.FixedSizeListArray.from_arrays(by_record, width).cast(_FIELDS)
+
+
+def _fields(record: bytes) -> list[str | None] | None:
+    try:
+        closed = record.removesuffix(b"\r").decode() + ","
+    except UnicodeDecodeError:
+        return None
+    written = _FIELD.findall(closed)
+    if sum(map(len, written)) + len(written) < len(closed):
+        return None
+    return [
+        field[1:-1].replace('""', '"') if field.startswith('"') else None if field in NULL_MARKERS else field
+        for field in written
+    ]
 
 
 def _breaks_type(value: str, sql_type: str) -> str:

@@ -103,26 +103,34 @@ class Stage:
     def read_ranges(
         self, ranges: DataFrame, read: RangeReader = _read_bytes, content_type: pa.DataType = pa.binary()
     ) -> DataFrame:
-        """Add the `content` of each `(relative_path, start, size_bytes)`, in as many tasks as the bytes call for.
+        """Add the `content` of each `(relative_path, start, size_bytes)`.
 
         The content is the range's bytes, or whatever `read(file, start, size)` makes of the range.
         """
         uri = self.uri
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = _connect(uri)
             for part in chain.from_iterable(map(_by_size, batches)):
-                contents = []
-                for row in part.to_pylist():
-                    with system.open_input_file(f"{root}/{row['relative_path']}") as file:
-                        contents.append(read(file, row["start"], row["size_bytes"]))
-                yield part.append_column("content", pa.array(contents, content_type))
+                yield part.append_column("content", pa.array(_contents(uri, part, read), content_type))
+
+        schema = StructType([*ranges.schema]).add("content", from_arrow_type(content_type))
+        return self._shared_out(ranges).mapInArrow(fetch, schema)
+
+    def parse_ranges(self, ranges: DataFrame, parse: Callable[[dict, bytes], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that `parse` makes of each range's row and bytes, in the task that reads them."""
+        uri = self.uri
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in chain.from_iterable(map(_by_size, batches)):
+                yield pa.concat_batches(list(map(parse, part.to_pylist(), _contents(uri, part, _read_bytes))))
+
+        return self._shared_out(ranges).mapInArrow(fetch, schema)
 
+    def _shared_out(self, ranges: DataFrame) -> DataFrame:
+        """The ranges in as many tasks as their bytes call for."""
         total_bytes = ranges.agg(F.sum("size_bytes")).first()[0] or 0
         cores = self.spark.sparkContext.defaultParallelism
-        waves = max(1, math.ceil(total_bytes / split_bytes(ranges) / cores))
-        schema = StructType([*ranges.schema]).add("content", from_arrow_type(content_type))
-        return ranges.repartition(waves * cores).mapInArrow(fetch, schema)
+        return ranges.repartition(cores * max(1, math.ceil(total_bytes / split_bytes(ranges) / cores)))
 
     def _relative_path(self, file_path: Column) -> Column:
         """The path below the stage for the URL-encoded `_metadata.file_path` of Spark's readers."""
@@ -151,6 +159,15 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/")
 
 
+def _contents(uri: str, ranges: pa.RecordBatch, read: RangeReader) -> list:
+    system, root = _connect(uri)
+    contents = []
+    for row in ranges.to_pylist():
+        with system.open_input_file(f"{root}/{row['relative_path']}") as file:
+            contents.append(read(file, row["start"], row["size_bytes"]))
+    return contents
+
+
 def _below(root: str, relative_path: str) -> str:
     if {"", ".", ".."} & set(relative_path.split("/")):
         raise ValueError(f"{relative_path!r} is not a plain path below the stage")

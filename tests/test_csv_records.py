@@ -3,9 +3,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from haulsight.sources.csv_ranges import record_ranges
-from haulsight.sources.csv_records import first_fault, read_records, typed_columns
+from haulsight.sources.csv_records import _fields_of_records, first_fault, read_records, typed_columns
 from haulsight.sources.stage import Stage
 from tests.brute_force import csv_records
 from tests.builders import write_files
@@ -55,6 +57,16 @@ def test_random_text_is_cut_like_a_sequential_reader_cuts_it(read):
     assert_rows(read(files), expected)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.integers(1, 3), st.data())
+def test_regular_records_are_read_as_a_sequential_reader_reads_them(width, data):
+    field = st.sampled_from(["", "\\N", '""', '"\\N"', '"a,\r\n""b"""', '5"', " é\0", "\ufeffa", '"\r"', "NA"])
+    record = st.lists(field, min_size=width, max_size=width).map(",".join)
+    ended = st.tuples(record, st.sampled_from(["\n", "\r\n"])).map("".join)
+    text = "".join(data.draw(st.lists(ended, max_size=4))) + data.draw(record | st.just(""))
+    assert _fields_of_records(text.encode()).to_pylist() == csv_records(text, headers=0)
+
+
 def test_a_quote_that_never_closes_makes_no_range_large(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("haulsight.sources.csv_ranges.RANGE_BYTES", 100)
     stage = Stage(spark, write_files(tmp_path, {"a.csv": "a,b\n" * 500 + '"open\n' + "a,b\n" * 500}))
