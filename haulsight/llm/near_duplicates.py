@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.vectors import from_matrix
 from haulsight.llm.darts import WeightedSets, band_keys, shingle_sets, signatures, weighted_jaccard
 from haulsight.llm.rows import identity, packed, text_of, without
+from haulsight.llm.sieve import Sieve
 from haulsight.llm.text_arrays import text_runs
 from haulsight.operators.graph import connected_components
 from haulsight.operators.joins import enrich, skew_join
@@ -104,11 +105,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _link_texts(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """`(node, component)` for every distinct text that is linked to another."""
     members = _shared_buckets(texts)
-    wanted = texts.join(members.select("node"), "node", "left_semi").select("node", "first.document")
-    whole_texts = docs.select("doc_id", identity().alias("document"), text_of().alias("text"))
-    candidates = materialize(
-        first_per_group(skew_join(whole_texts, wanted, ["document"]), ["node"], ["doc_id"]).select("node", "text")
-    )
+    candidates = _whole_texts(docs, texts, members)
     components = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
     pivot_count = 1
     while not members.isEmpty():
@@ -144,9 +141,9 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     makes the best pivot, and the same one in every band.
     """
     entries = texts.select("node", "weight", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    sizes = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
     return materialize(
-        skew_join(entries, sizes, ["bucket"])
+        skew_join(Sieve(sizes, "bucket").passed(entries), sizes, ["bucket"])
         .groupBy("node", "weight")
         .agg(F.sum("count").alias("pull"), F.collect_list("bucket").alias("buckets"))
         .select(F.explode("buckets").alias("bucket"), "node", "weight", "pull")
@@ -154,6 +151,14 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     )
 
 
+def _whole_texts(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """`(node, text)` for the members. The rest of the corpus is read once more, but not shuffled."""
+    wanted = materialize(texts.join(members.select("node"), "node", "left_semi").select("node", "first.document"))
+    likely = Sieve(wanted.select("document.doc_id"), "doc_id").passed(docs.select("doc_id", "text"))
+    found = likely.select(identity().alias("document"), text_of().alias("text")).join(wanted, "document")
+    return materialize(first_per_group(found, ["document"], ["node"]).select("node", "text"))
+
+
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = rows.join(components, "node", "left").withColumn("class", F.coalesce("component", "node"))
     return labelled.drop("component")

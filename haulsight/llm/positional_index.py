@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.llm.rows import identity, text_of
+from haulsight.llm.sieve import Sieve
 from haulsight.llm.urls import lower_ascii
 from haulsight.operators.joins import skew_join
 from haulsight.session import materialize
@@ -25,9 +26,6 @@ _END = ""
 # Tables made from the phrases are broadcast up to this measured size, and joined by a salted shuffle beyond it.
 MAX_BROADCAST_BYTES = 128 << 20
 
-# The sieve of candidate documents has this many rows of 64 bits at most.
-_SIEVE_ROWS = 1 << 20
-
 
 def terms_of(text: Column) -> Column:
     """The words of a text, with A to Z in lower case. Null has none."""
@@ -101,7 +99,8 @@ class PositionalIndex:
             F.posexplode("terms").alias("offset", "term"),
         ).withColumn("shift", _shifts(F.when(F.col("offset") == F.col("anchor"), 0).otherwise(slop)))
         needs = needs.withColumn("position", F.col("origin") + F.col("offset") + F.col("shift"))
-        found = needs.join(self._postings_near(anchors), ["row", "position", "term"])
+        nearby = Sieve(anchors, "row").passed(self.postings.drop("document"))
+        found = needs.join(nearby, ["row", "position", "term"])
         occurrence = ["phrase_id", "row", "origin", "length"]
         if slop:
             nearest = F.min(F.struct(F.abs("shift"), "shift", "position")).alias("nearest")
@@ -149,15 +148,6 @@ class PositionalIndex:
         )
         return materialize(adjusted.agg(F.bit_or("side").alias("sides")).where(F.col("sides") == 3).drop("sides"))
 
-    def _postings_near(self, anchors: DataFrame) -> DataFrame:
-        """The postings of the documents with an anchor, and of few others, picked by a bitmap of bounded size."""
-        hashed = F.xxhash64("row")
-        cell = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_ROWS)).alias("cell")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
-        sieve = anchors.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
-        sifted = self.postings.select("row", "position", "term", cell).join(F.broadcast(sieve), "cell")
-        return sifted.where(F.col("bits").bitwiseAND(bit) != 0).select("row", "position", "term")
-
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)

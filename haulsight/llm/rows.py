@@ -8,7 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import enrich, skew_join
+from haulsight.llm.sieve import Sieve
+from haulsight.operators.joins import enrich
+from haulsight.operators.sizing import is_small
+from haulsight.session import materialize
 
 
 def text_of(column: str = "text") -> Column:
@@ -43,6 +46,14 @@ def with_lookup(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `identity` is not in the column `document` of `unwanted`."""
-    kept = skew_join(packed(docs, document=identity()), unwanted.select("document"), ["document"], "left_anti")
-    return kept.select("row.*")
+    """The rows of `docs` whose `identity` is not in the column `document` of `unwanted`.
+
+    If those are too many to broadcast, only the rows that a sieve cannot clear are shuffled to be looked up.
+    """
+    rows = packed(docs, document=identity())
+    unwanted = materialize(unwanted.select("document"))
+    if is_small(unwanted):
+        return rows.join(F.broadcast(unwanted), "document", "left_anti").select("row.*")
+    sieve = Sieve(unwanted, "document")
+    cleared = sieve.passed(rows).join(unwanted, "document", "left_anti")
+    return sieve.stopped(rows).unionByName(cleared).select("row.*")
