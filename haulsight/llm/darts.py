@@ -68,6 +68,19 @@ def weighted_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarra
     return common / (weights.sum() + other_weights.sum() - common)
 
 
+def foreign_part(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The elements of the left set that the right one lacks, in order, and their weights."""
+    (elements, weights), (others, _) = left, right
+    is_foreign = others.take(np.searchsorted(others, elements), mode="clip") != elements
+    return elements[is_foreign], weights[is_foreign]
+
+
+def parity_bits(elements: np.ndarray, words: int) -> np.ndarray:
+    """64-bit words in which each element flips one bit. Two sets differ in at least as many elements as bits."""
+    counts = np.bincount(elements.view(np.int64) % (64 * words), minlength=64 * words)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def signatures(sets: WeightedSets, size: int) -> np.ndarray:
     """A row of `size` coordinates per set. Each holds the time of its earliest dart, which also identifies it."""
     earliest = np.full((sets.count, size), np.inf)

@@ -1,9 +1,17 @@
 """Near-duplicate detection by banded DartMinHash signatures, with every link checked exactly.
 
 Exact copies are folded into one text first. Texts that agree in a band share a bucket, but a bucket is never joined
-with itself. Its members are compared with a pivot, which settles a group of any size in linear work. What is left
-unsettled meets more pivots in each further pass, until every pair in every bucket has been compared, is in one class
-already, or is proven too different. So no bucket is capped, and no link that the bands offer is lost.
+with itself:
+
+1. Each member is compared with the bucket's pivot, which links a group of near copies of any size in linear work.
+2. Two other members can only be alike through what they share with the pivot, whose weight is now known, or through a
+   shingle that both add to it. So buckets are divided by those shingles, and members with too little to share leave.
+   This also clears the large buckets that a common passage makes of otherwise different texts.
+3. Those that remain, the borderline cases, meet more pivots in each further pass. A bitmap of each text rules out
+   most of these pairs before their texts are fetched.
+
+In the end every pair in every bucket has been compared, is in one class, or is proven too different. No bucket is
+capped, and no link that the bands offer is lost.
 """
 
 from collections.abc import Iterator
@@ -14,18 +22,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from haulsight.functions.vectors import from_matrix
-from haulsight.llm.darts import WeightedSets, band_keys, shingle_sets, signatures, weighted_jaccard
+from haulsight.llm import darts
+from haulsight.llm.darts import WeightedSets
 from haulsight.llm.rows import identity, packed, text_of, without
 from haulsight.llm.sieve import Sieve
 from haulsight.llm.text_arrays import text_runs
 from haulsight.operators.graph import connected_components
 from haulsight.operators.joins import enrich, skew_join
+from haulsight.operators.sizing import is_small
 from haulsight.operators.windows import first_per_group, top_per_group
 from haulsight.session import materialize
 
 _PIVOT_GROWTH = 30
+_PARITY_WORDS = 16
 _ROUNDING = 1e-9
 
 
@@ -47,10 +59,16 @@ class Likeness:
             raise ValueError(f"need a threshold in (0, 1] and positive sizes, got {self}")
 
     def sets(self, texts: pa.Array) -> Iterator[WeightedSets]:
-        return (shingle_sets(run, self.shingle_words) for run in text_runs(texts))
+        return (darts.shingle_sets(run, self.shingle_words) for run in text_runs(texts))
+
+    @property
+    def least(self) -> float:
+        """The threshold, less what rounding may cost a sum."""
+        return self.threshold * (1 - _ROUNDING)
 
-    def is_met(self, similarity: Column) -> Column:
-        return similarity >= self.threshold - _ROUNDING
+    def reach(self, shared: Column) -> Column:
+        """The most that a partner may weigh to be alike a text of this `weight`, if they share `shared` at most."""
+        return shared / self.least + shared - F.col("weight")
 
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -106,25 +124,26 @@ def _link_texts(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     """`(node, component)` for every distinct text that is linked to another."""
     members = _shared_buckets(texts)
     candidates = _whole_texts(docs, texts, members)
-    components = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
-    pivot_count = 1
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("pull", "node"))["node"].alias("pivot"))
+    members = skew_join(members, pivots, ["bucket"]).where(F.col("node") != F.col("pivot")).drop("pull")
+    contrasts = _compare(materialize(members.select("node", "pivot").distinct()), candidates, likeness)
+    components = _with_links(None, contrasts, likeness)
+    members = _unsettled(_divided(members, contrasts, likeness), components)
+    members = materialize(members.join(contrasts.select("node", "parity").distinct(), "node"))
+    pivot_count = _PIVOT_GROWTH
     while not members.isEmpty():
-        order = ["private", F.desc("pull"), "node"]
-        pivots = materialize(top_per_group(members, ["bucket"], order, pivot_count, "place"))
-        links = _confirmed(_pivot_pairs(members, pivots, likeness), candidates, likeness)
-        if not links.isEmpty():
-            components = materialize(connected_components(links.union(components)))
-        rest = members.join(pivots, ["bucket", "node"], "left_anti")
-        members = _unsettled(materialize(_relabel(rest, components)), likeness)
-        if not members.isEmpty():
-            members = _unsettled(_with_private_weight(members, candidates, likeness), likeness)
+        pivots = materialize(top_per_group(members, ["bucket"], ["is_linked", "weight", "node"], pivot_count, "place"))
+        pairs = materialize(_pivot_pairs(members, pivots, likeness).distinct())
+        if not pairs.isEmpty():
+            components = _with_links(components, _compare(pairs, candidates, likeness), likeness)
+        members = _unsettled(members.join(pivots, ["bucket", "node"], "left_anti"), components)
         pivot_count *= _PIVOT_GROWTH
     return components
 
 
 def _sketch(likeness: Likeness) -> Column:
     def sketch_sets(sets: WeightedSets) -> pa.StructArray:
-        keys = band_keys(signatures(sets, likeness.bands * likeness.band_size), likeness.bands)
+        keys = darts.band_keys(darts.signatures(sets, likeness.bands * likeness.band_size), likeness.bands)
         return pa.StructArray.from_arrays([sets.totals(), from_matrix(keys)], ["weight", "bands"])
 
     @F.arrow_udf("weight double, bands array<bigint>")
@@ -135,7 +154,7 @@ def _sketch(likeness: Likeness) -> Column:
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """`(bucket, node, class, weight, private, pull)` for the buckets that hold more than one text.
+    """`(bucket, node, weight, pull)` for the buckets that hold more than one text.
 
     A text's `pull` is the total size of its buckets. It is greatest at the centre of a group of near copies, which
     makes the best pivot, and the same one in every band.
@@ -147,7 +166,6 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
         .groupBy("node", "weight")
         .agg(F.sum("count").alias("pull"), F.collect_list("bucket").alias("buckets"))
         .select(F.explode("buckets").alias("bucket"), "node", "weight", "pull")
-        .withColumns({"private": F.lit(0.0), "class": F.col("node")})
     )
 
 
@@ -159,80 +177,88 @@ def _whole_texts(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataF
     return materialize(first_per_group(found, ["document"], ["node"]).select("node", "text"))
 
 
-def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    return labelled.drop("component")
-
+def _compare(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Hold the whole text of each `(node, pivot)` against the other's.
 
-def _pivot_pairs(members: DataFrame, pivots: DataFrame, likeness: Likeness) -> DataFrame:
-    """`(source, target)`: each member with the pivots of its bucket that are of another class and could be alike."""
-    pivots = pivots.select("bucket", F.struct("node", "class", "weight", "private").alias("pivot"))
-    most_common = F.least(F.col("weight") - F.col("private"), F.col("pivot.weight") - F.col("pivot.private"))
-    best_case = most_common / (F.col("weight") + F.col("pivot.weight") - most_common)
-    return (
-        skew_join(members, pivots, ["bucket"])
-        .where((F.col("class") != F.col("pivot.class")) & likeness.is_met(best_case))
-        .select(F.greatest("node", "pivot.node").alias("source"), F.least("node", "pivot.node").alias("target"))
-        .distinct()
+    Beside their `similarity`, the result has the weight of the node's shingles that are `foreign` to the pivot, and the
+    `first_foreign` ones in hash order, each with the weight `before` it. These go on until that weight alone would rule
+    out a link, so a partner that shares any foreign shingle must share one of them (the prefix filter). `parity`
+    is the node's bitmap.
+    """
+    prefix = pa.list_(pa.struct([("shingle", pa.int64()), ("before", pa.float64())]))
+    result = pa.struct(
+        {"similarity": pa.float64(), "foreign": pa.float64(), "first_foreign": prefix, "parity": pa.list_(pa.int64())}
     )
 
+    def contrast_one(own: tuple, pivot: tuple) -> tuple:
+        shingles, weights = darts.foreign_part(own, pivot)
+        before = np.cumsum(weights) - weights
+        first = before <= (1 - likeness.least) * own[1].sum()
+        first_foreign = list(zip(shingles[first].tolist(), before[first].tolist()))
+        parity = darts.parity_bits(own[0], _PARITY_WORDS)
+        return darts.weighted_jaccard(own, pivot), weights.sum(), first_foreign, parity
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose whole texts are alike."""
+    @F.arrow_udf(from_arrow_type(result))
+    def contrast(own: pa.Array, pivot: pa.Array) -> pa.Array:
+        sides = (chain.from_iterable(sets.split() for sets in likeness.sets(side)) for side in (own, pivot))
+        return pa.array(map(contrast_one, *sides), result)
 
-    @F.arrow_udf("double")
-    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        sides = (chain.from_iterable(sets.split() for sets in likeness.sets(side)) for side in (left, right))
-        return pa.array(map(weighted_jaccard, *sides), pa.float64())
+    ends = {end: candidates.toDF(end, f"{end}_text") for end in ("node", "pivot")}
+    if not is_small(candidates):
+        ends = {end: Sieve(pairs, end).passed(texts) for end, texts in ends.items()}
+    both = enrich(pairs, [(texts, [end]) for end, texts in ends.items()], "inner")
+    return materialize(both.withColumn("found", contrast("node_text", "pivot_text")).select("node", "pivot", "found.*"))
 
-    ends = [(candidates.toDF(end, f"{end}_text"), [end]) for end in ("source", "target")]
-    both = enrich(materialize(pairs), ends, "inner")
-    return materialize(both.where(likeness.is_met(similarity("source_text", "target_text"))).select("source", "target"))
 
+def _with_links(components: DataFrame | None, contrasts: DataFrame, likeness: Likeness) -> DataFrame:
+    links = contrasts.where(F.col("similarity") >= likeness.least).select("node", "pivot").toDF("source", "target")
+    return materialize(connected_components(links if components is None else links.union(components)))
 
-def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that may still be linked to one of another class in their bucket.
 
-    At best a text shares all but its private weight, with a partner that adds the least private weight there is.
+def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labels = {"class": F.coalesce("component", "node"), "is_linked": F.isnotnull("component")}
+    return rows.join(components, "node", "left").withColumns(labels).drop("component")
+
+
+def _divided(members: DataFrame, contrasts: DataFrame, likeness: Likeness) -> DataFrame:
+    """`(bucket, node, weight, reach)`, so that any two members that are alike meet within each other's reach.
+
+    They meet in a new bucket for the first shingle that both add to their pivot, or if there is none in the old one.
     """
-    buckets = members.groupBy("bucket").agg(
-        (F.min("class") < F.max("class")).alias("is_mixed"), F.min("private").alias("least_private")
+    known = members.join(contrasts, ["node", "pivot"])
+    old = known.select("bucket", "node", "weight", F.col("foreign").alias("unshared"))
+    new = (
+        contrasts.join(members.select("node", "weight").distinct(), "node")
+        .select("node", "pivot", "weight", F.inline("first_foreign"))
+        .select(F.xxhash64("pivot", "shingle"), "node", "weight", "before")
     )
-    best_case = (F.col("weight") - F.col("private")) / (F.col("weight") + F.col("least_private"))
-    mixed = skew_join(members, buckets.where("is_mixed"), ["bucket"])
-    return materialize(mixed.where(likeness.is_met(best_case)).select(*members.columns))
+    return old.union(new).withColumn("reach", likeness.reach(F.col("weight") - F.col("unshared"))).drop("unshared")
 
 
-def _with_private_weight(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Set `private`: the weight of a text's shingles that no unsettled text of another class holds.
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """With their present `class`, the members that may still be linked to another class in their bucket."""
+    members = materialize(_relabel(members, components))
+    buckets = members.groupBy("bucket").agg(
+        (F.min("class") < F.max("class")).alias("is_mixed"),
+        F.min("weight").alias("least_weight"),
+        F.max("reach").alias("most_reach"),
+    )
+    mixed = buckets.where(F.col("is_mixed") & (F.col("least_weight") <= F.col("most_reach")))
+    is_in_reach = (F.col("least_weight") <= F.col("reach")) & (F.col("weight") <= F.col("most_reach"))
+    return materialize(skew_join(members, mixed, ["bucket"]).where(is_in_reach).select(*members.columns))
 
-    This clears the large buckets that a common passage makes of otherwise different texts, without pairing them.
-    """
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start = 0
-            for sets in likeness.sets(batch["text"]):
-                yield _shingle_rows(sets, *(batch[name].to_numpy()[start:] for name in ("node", "class")))
-                start += sets.count
-
-    texts = candidates.join(members.select("node", "class").distinct(), "node")
-    schema = "shingle bigint, is_shared boolean, node bigint, class bigint, weight double"
-    shingles = materialize(texts.mapInArrow(list_shingles, schema))
-    is_shared = F.bool_or("is_shared") | (F.min("class") < F.max("class"))
-    shared = shingles.groupBy("shingle").agg(is_shared.alias("is_shared")).where("is_shared")
-    unshared = skew_join(shingles, shared, ["shingle"], "left_anti")
-    private = unshared.groupBy("node").agg(F.sum("weight").alias("private"))
-    return materialize(members.drop("private").join(private, "node", "left").fillna({"private": 0.0}))
-
-
-def _shingle_rows(sets: WeightedSets, nodes: np.ndarray, classes: np.ndarray) -> pa.RecordBatch:
-    """A row per text and shingle, but only one for a shingle that these texts already show to be in several classes."""
-    _, first, place = np.unique(sets.element, return_index=True, return_inverse=True)
-    class_of = classes[sets.owner]
-    is_shared = (np.bincount(place, class_of != class_of[first][place]) > 0)[place]
-    rows = pa.record_batch(
-        [sets.element.view(np.int64), is_shared, nodes[sets.owner], class_of, sets.weight],
-        ["shingle", "is_shared", "node", "class", "weight"],
+def _pivot_pairs(members: DataFrame, pivots: DataFrame, likeness: Likeness) -> DataFrame:
+    """`(node, pivot)`: each member with the pivots of its bucket that are of another class and could be alike."""
+    pivots = pivots.select("bucket", F.struct("node", "class", "weight", "reach", "parity").alias("other"))
+    differing = sum(
+        F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other.parity")[word])) for word in range(_PARITY_WORDS)
+    )
+    # Each differing shingle weighs 1 or more.
+    may_be_close = differing <= (1 - likeness.least) / (1 + likeness.least) * (F.col("weight") + F.col("other.weight"))
+    is_in_reach = (F.col("other.weight") <= F.col("reach")) & (F.col("weight") <= F.col("other.reach"))
+    return (
+        skew_join(members, pivots, ["bucket"])
+        .where((F.col("class") != F.col("other.class")) & is_in_reach & may_be_close)
+        .select(F.greatest("node", "other.node").alias("node"), F.least("node", "other.node").alias("pivot"))
     )
-    return rows.filter(~is_shared | (first[place] == np.arange(len(place))))

@@ -1,6 +1,6 @@
-"""Keeping the rows that cannot have a partner out of a join's shuffle, when the other side is too large to broadcast."""
+"""Keeping rows without a partner out of a join's shuffle, when the other side is too large to broadcast."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.session import materialize

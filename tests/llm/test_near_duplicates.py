@@ -39,13 +39,13 @@ def classes_by_all_pairs(docs: list[tuple[int, str]]) -> dict[int, int]:
 @pytest.fixture
 def comparisons(monkeypatch) -> list[int]:
     """The number of pairs that each pass compares."""
-    counts, confirm = [], near_duplicates._confirmed
+    counts, compare = [], near_duplicates._compare
 
     def counting(pairs, *arguments):
-        counts.append(pairs.count())
-        return confirm(pairs, *arguments)
+        counts.append(pairs.distinct().count())
+        return compare(pairs, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
     return counts
 
 
