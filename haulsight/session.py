@@ -20,7 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
+# The working tables of each open `short_lived_tables` block, outermost first.
+_short_lived: ContextVar[tuple[list[Folder], ...]] = ContextVar("short_lived", default=())
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,14 +51,15 @@ def materialize(rows: DataFrame, outlive_block: bool = False) -> DataFrame:
     """Compute `rows` once into a working table in the shared folder, and read that table.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size of the
-    result. The table's new folder is removed when the application ends, or earlier by a surrounding
-    `short_lived_tables`, unless it is to `outlive_block`.
+    result. The table's new folder is removed when the application ends, or earlier by the innermost
+    `short_lived_tables` block. A table that is to `outlive_block` is that block's result and belongs to the next one.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "working")
     rows.write.parquet(path)
-    if (made_here := _short_lived.get()) is not None and not outlive_block:
-        made_here.append(Folder(spark, path))
+    blocks = _short_lived.get()[:-1] if outlive_block else _short_lived.get()
+    if blocks:
+        blocks[-1].append(Folder(spark, path))
     else:
         Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
@@ -67,7 +69,7 @@ def materialize(rows: DataFrame, outlive_block: bool = False) -> DataFrame:
 def short_lived_tables() -> Iterator[None]:
     """Remove the working tables that the block makes when it ends, so that a long-running job does not pile them up."""
     made_here: list[Folder] = []
-    token = _short_lived.set(made_here)
+    token = _short_lived.set((*_short_lived.get(), made_here))
     try:
         yield
     finally:

@@ -86,7 +86,9 @@ def test_working_tables_lie_in_the_shared_folder(spark):
 def test_only_the_working_tables_of_a_block_end_with_it(spark):
     outside = materialize(spark.range(3))
     with short_lived_tables():
-        inside = materialize(outside).inputFiles()
+        with short_lived_tables():
+            result = materialize(outside, outlive_block=True)
+        inside = materialize(result).inputFiles() + result.inputFiles()
     assert inside and not any(Path(urlsplit(path).path).exists() for path in inside)
     assert outside.count() == 3
 
