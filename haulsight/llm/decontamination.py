@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulsight.llm.positional_index import PositionalIndex, join_phrase_table, terms_of
 from haulsight.llm.rows import without
-from haulsight.session import materialize
+from haulsight.session import materialize, short_lived_tables
 
 WINDOW_WORDS = 10
 
@@ -45,9 +45,11 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows of `docs(doc_id, text)` in which `contamination` finds no hit, unchanged."""
-    index = index_for(docs, benchmark)
-    _, matches = _search(index, benchmark, window_words, slop)
-    return without(docs, index.documents().join(matches.select("row").distinct(), "row"))
+    with short_lived_tables():
+        index = index_for(docs, benchmark)
+        _, matches = _search(index, benchmark, window_words, slop)
+        quoting = materialize(index.documents().join(matches.select("row").distinct(), "row"), outlive_block=True)
+    return without(docs, quoting)
 
 
 def _search(index: PositionalIndex, benchmark: DataFrame, window_words: int, slop: int) -> tuple[DataFrame, DataFrame]:

@@ -34,7 +34,7 @@ from haulsight.operators.graph import connected_components
 from haulsight.operators.joins import enrich, skew_join
 from haulsight.operators.sizing import is_small
 from haulsight.operators.windows import first_per_group, top_per_group
-from haulsight.session import materialize
+from haulsight.session import materialize, short_lived_tables
 
 _PIVOT_GROWTH = 30
 _PARITY_WORDS = 16
@@ -89,7 +89,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One unchanged row of each of the `duplicate_classes`."""
     notable = (F.col("document") != F.col("keeper")) | (F.col("rows") > 1)
-    classes = materialize(_classify(docs, likeness).where(notable))
+    with short_lived_tables():
+        classes = materialize(_classify(docs, likeness).where(notable), outlive_block=True)
     kept = without(docs, classes.where(F.col("document") != F.col("keeper")))
     if classes.where(F.col("document") == F.col("keeper")).isEmpty():
         return kept
@@ -120,6 +121,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+@short_lived_tables()
 def _link_texts(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """`(node, component)` for every distinct text that is linked to another."""
     members = _shared_buckets(texts)
@@ -138,7 +140,7 @@ def _link_texts(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
             components = _with_links(components, _compare(pairs, candidates, likeness), likeness)
         members = _unsettled(members.join(pivots, ["bucket", "node"], "left_anti"), components)
         pivot_count *= _PIVOT_GROWTH
-    return components
+    return materialize(components, outlive_block=True)
 
 
 def _sketch(likeness: Likeness) -> Column:
@@ -177,6 +179,7 @@ def _whole_texts(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataF
     return materialize(first_per_group(found, ["document"], ["node"]).select("node", "text"))
 
 
+@short_lived_tables()
 def _compare(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """Hold the whole text of each `(node, pivot)` against the other's.
 
@@ -207,7 +210,8 @@ def _compare(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> Dat
     if not is_small(candidates):
         ends = {end: Sieve(pairs, end).passed(texts) for end, texts in ends.items()}
     both = enrich(pairs, [(texts, [end]) for end, texts in ends.items()], "inner")
-    return materialize(both.withColumn("found", contrast("node_text", "pivot_text")).select("node", "pivot", "found.*"))
+    compared = both.withColumn("found", contrast("node_text", "pivot_text")).select("node", "pivot", "found.*")
+    return materialize(compared, outlive_block=True)
 
 
 def _with_links(components: DataFrame | None, contrasts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -20,7 +20,7 @@ from haulsight.llm.logistic import LinearModel, fit_logistic, known_labels, logi
 from haulsight.llm.rows import text_of, unpacked, with_lookup
 from haulsight.llm.text_arrays import CATEGORIES, TextRun, scramble, tally, text_runs
 from haulsight.operators.joins import skew_join
-from haulsight.session import materialize
+from haulsight.session import materialize, short_lived_tables
 
 # Kinds of characters by Unicode category: capitals, digits, punctuation, symbols, white space. The rest are letters.
 _KINDS = ("Lu", "N", "P", "S", "Z Cc")
@@ -94,6 +94,7 @@ class QualityModel:
         )
 
 
+@short_lived_tables()
 def fit_quality(
     docs: DataFrame, labels: DataFrame, host: Column, path: Column, label_column: str = "quality", penalty: float = 1.0
 ) -> QualityModel:
@@ -116,7 +117,7 @@ def fit_quality(
     hosts = paths.groupBy("host").agg(
         F.sum("path_documents").alias("host_documents"), F.sum("path_good").alias("host_good")
     )
-    sites = materialize(skew_join(paths, hosts, ["host"]).drop("host"))
+    sites = materialize(skew_join(paths, hosts, ["host"]).drop("host"), outlive_block=True)
     return QualityModel(classifier, site, sites, *_hyperparameters(sites, classifier.base_rate))
 
 

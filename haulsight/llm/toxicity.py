@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from haulsight.llm.logistic import fit_logistic, known_labels, sigmoid
 from haulsight.llm.rows import text_of
 from haulsight.llm.text_arrays import SPACE, TextRun, tally, text_runs
-from haulsight.session import materialize
+from haulsight.session import materialize, short_lived_tables
 
 NGRAM_LENGTHS = range(4, 9)
 THRESHOLD = 0.7
@@ -60,6 +60,7 @@ class ToxicityModel:
         return docs.where(self.score() < threshold)
 
 
+@short_lived_tables()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,

@@ -66,7 +66,7 @@ def test_a_stored_index_finds_phrases_and_near_phrases(spark, tmp_path):
     assert_rows(matches(1), [(1, 1, 4, True), (2, 1, 5, False), (3, 0, 3, False)])
 
 
-def test_dropping_tells_apart_rows_that_share_an_id(spark):
+def test_dropping_tells_apart_rows_that_share_an_id(spark, any_plans):
     item = prose("item", 30)
     nine_words, ten_words = (" ".join(item.split()[5:end]) for end in (14, 15))
     docs = [(1, f"So: {ten_words.upper()}!"), (1, nine_words), (None, item), (None, None), (2, "x"), (2, "x")]
