@@ -15,6 +15,7 @@ MAX_HOT_KEYS = 1000
 MAX_PUSHED_VALUES = 1000
 _SAMPLE_BYTES = 16 << 20
 _SALT_COLUMNS = 4
+_ROWS_PER_COPY = 2
 _EXACT_TYPES = (IntegralType, DecimalType, StringType, BinaryType, DatetimeType)
 
 Lookup = tuple[DataFrame, Sequence[str]]
@@ -25,6 +26,12 @@ def skew_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     return enrich(facts, [(other, on)], how)
 
 
+def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """`skew_join` for a table that grows with the facts, and so is not worth measuring for a broadcast."""
+    (hot,) = _frequent_hashes(facts, [on])
+    return _salted_join(facts.withColumn("_origin", _row_origin(facts, [on])), other, on, how, hot).drop("_origin")
+
+
 def enrich(facts: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
     """Join each `(table, key columns)` in turn to `facts`, which must hold all the key columns.
 
@@ -112,13 +119,15 @@ def _task_count(rows: DataFrame) -> int:
 
 
 def _frequent_hashes(facts: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
-    """For each key, the hashes of at most `MAX_HOT_KEYS` values, among them all the frequent ones."""
+    """For each key, the hashes of its commonest values, if they have enough rows to repay copying their partners."""
     if not keys:
         return []
-    hashes = facts.select(*(F.xxhash64(*on).alias(f"key_{position}") for position, on in enumerate(keys)))
-    sample = hashes.sample(min(1.0, _SAMPLE_BYTES / max(input_bytes(facts), 1)), seed=0)
-    share = 1 / min(MAX_HOT_KEYS, 4 * _task_count(facts))
-    return list(sample.freqItems(hashes.columns, share).first())
+    share = min(1.0, _SAMPLE_BYTES / max(input_bytes(facts), 1))
+    hashes = facts.select(F.array(*(F.xxhash64(*on) for on in keys)).alias("hashes")).sample(share, seed=0)
+    counts = hashes.select(F.posexplode("hashes").alias("key", "value")).groupBy("key", "value").count()
+    frequent = counts.where(F.col("count") > max(1, _ROWS_PER_COPY * _task_count(facts) * share))
+    commonest = frequent.orderBy(F.desc("count"), "value").take(MAX_HOT_KEYS * len(keys))
+    return [[row.value for row in commonest if row.key == position] for position in range(len(keys))]
 
 
 def _row_origin(facts: DataFrame, keys: Sequence[Sequence[str]]) -> Column:
