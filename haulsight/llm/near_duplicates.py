@@ -1,14 +1,14 @@
 """Near-duplicate detection by banded DartMinHash signatures, with every link checked exactly.
 
-Exact copies are folded into one text first. Texts that agree in a band share a bucket, but a bucket is never joined
-with itself:
+Exact copies are folded into one text first. Texts that agree in a band share a bucket, but the pairs of a bucket
+are never listed:
 
 1. Each member is compared with the bucket's pivot, which links a group of near copies of any size in linear work.
 2. Two other members can only be alike through what they share with the pivot, whose weight is now known, or through a
    shingle that both add to it. So buckets are divided by those shingles, and members with too little to share leave.
    This also clears the large buckets that a common passage makes of otherwise different texts.
-3. Those that remain, the borderline cases, meet more pivots in each further pass. A bitmap of each text rules out
-   most of these pairs before their texts are fetched.
+3. What remains is borderline. Members outside the class that a bucket has gathered are held against the others, block
+   by block. Weights and a bitmap of each text rule out most of these pairs before any text is fetched.
 
 In the end every pair in every bucket has been compared, is in one class, or is proven too different. No bucket is
 capped, and no link that the bands offer is lost.
@@ -31,12 +31,11 @@ from haulsight.llm.rows import identity, packed, text_of, without
 from haulsight.llm.sieve import Sieve
 from haulsight.llm.text_arrays import text_runs
 from haulsight.operators.graph import connected_components
-from haulsight.operators.joins import enrich, skew_join
-from haulsight.operators.sizing import is_small
-from haulsight.operators.windows import first_per_group, top_per_group
+from haulsight.operators.joins import salted_join
+from haulsight.operators.windows import first_per_group
 from haulsight.session import materialize, short_lived_tables
 
-_PIVOT_GROWTH = 30
+_BLOCK_MEMBERS = 256
 _PARITY_WORDS = 16
 _ROUNDING = 1e-9
 
@@ -108,12 +107,11 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
         .agg(first.alias("first"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _link_texts(docs, texts, likeness)
-    class_of_text = _relabel(texts.select("digest", "node"), components).select("digest", "class")
+    class_of_text = _relabel(texts, _link_texts(docs, texts, likeness)).select("digest", "class")
     documents = sketches.groupBy("doc_id", "digest", "document").agg(F.count("*").alias("rows"))
-    documents = materialize(skew_join(documents, class_of_text, ["digest"]))
+    documents = materialize(salted_join(documents, class_of_text, ["digest"]))
     classes = documents.groupBy("class").agg(first["document"].alias("keeper"), F.count("*").alias("class_size"))
-    return skew_join(documents, classes.where(F.col("class_size") > 1), ["class"], "left").select(
+    return salted_join(documents, classes.where(F.col("class_size") > 1), ["class"], "left").select(
         "document",
         "rows",
         F.coalesce("keeper", "document").alias("keeper"),
@@ -126,21 +124,21 @@ def _link_texts(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     """`(node, component)` for every distinct text that is linked to another."""
     members = _shared_buckets(texts)
     candidates = _whole_texts(docs, texts, members)
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("pull", "node"))["node"].alias("pivot"))
-    members = skew_join(members, pivots, ["bucket"]).where(F.col("node") != F.col("pivot")).drop("pull")
-    contrasts = _compare(materialize(members.select("node", "pivot").distinct()), candidates, likeness)
-    components = _with_links(None, contrasts, likeness)
-    members = _unsettled(_divided(members, contrasts, likeness), components)
-    members = materialize(members.join(contrasts.select("node", "parity").distinct(), "node"))
-    pivot_count = _PIVOT_GROWTH
-    while not members.isEmpty():
-        pivots = materialize(top_per_group(members, ["bucket"], ["is_linked", "weight", "node"], pivot_count, "place"))
-        pairs = materialize(_pivot_pairs(members, pivots, likeness).distinct())
-        if not pairs.isEmpty():
-            components = _with_links(components, _compare(pairs, candidates, likeness), likeness)
-        members = _unsettled(members.join(pivots, ["bucket", "node"], "left_anti"), components)
-        pivot_count *= _PIVOT_GROWTH
-    return materialize(components, outlive_block=True)
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("pull", "node")).alias("centre"))
+    members = salted_join(members, pivots, ["bucket"]).withColumn("pivot", F.col("centre.node"))
+    members = materialize(members.where(F.col("node") != F.col("pivot")))
+    contrasts = _compare(members.select("node", "pivot", "weight", "centre").distinct(), candidates, likeness)
+    links = contrasts.where(F.col("similarity") >= likeness.least)
+    stars = _stars(links)
+
+    borderline = _unsettled(materialize(_relabel(_divided(members, contrasts, likeness), stars)))
+    borderline = materialize(borderline.join(contrasts.select("node", "parity").distinct(), "node"))
+    pairs, links = materialize(_borderline_pairs(borderline, likeness)), links.select("node", "pivot")
+    if not pairs.isEmpty():
+        needed = Sieve(pairs.select(F.explode(F.array("node", "pivot")).alias("node")), "node").passed(candidates)
+        more = _compare(pairs, materialize(needed), likeness).where(F.col("similarity") >= likeness.least)
+        links = links.union(more.select("node", "pivot"))
+    return materialize(_components(links, stars), outlive_block=True)
 
 
 def _sketch(likeness: Likeness) -> Column:
@@ -164,7 +162,7 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     entries = texts.select("node", "weight", F.explode("bands").alias("bucket"))
     sizes = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
     return materialize(
-        skew_join(Sieve(sizes, "bucket").passed(entries), sizes, ["bucket"])
+        salted_join(Sieve(sizes, "bucket").passed(entries), sizes, ["bucket"])
         .groupBy("node", "weight")
         .agg(F.sum("count").alias("pull"), F.collect_list("bucket").alias("buckets"))
         .select(F.explode("buckets").alias("bucket"), "node", "weight", "pull")
@@ -179,7 +177,6 @@ def _whole_texts(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataF
     return materialize(first_per_group(found, ["document"], ["node"]).select("node", "text"))
 
 
-@short_lived_tables()
 def _compare(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """Hold the whole text of each `(node, pivot)` against the other's.
 
@@ -206,17 +203,26 @@ def _compare(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> Dat
         sides = (chain.from_iterable(sets.split() for sets in likeness.sets(side)) for side in (own, pivot))
         return pa.array(map(contrast_one, *sides), result)
 
-    ends = {end: candidates.toDF(end, f"{end}_text") for end in ("node", "pivot")}
-    if not is_small(candidates):
-        ends = {end: Sieve(pairs, end).passed(texts) for end, texts in ends.items()}
-    both = enrich(pairs, [(texts, [end]) for end, texts in ends.items()], "inner")
-    compared = both.withColumn("found", contrast("node_text", "pivot_text")).select("node", "pivot", "found.*")
-    return materialize(compared, outlive_block=True)
+    with_own = pairs.join(candidates.toDF("node", "node_text"), "node")
+    both = salted_join(with_own, candidates.toDF("pivot", "pivot_text"), ["pivot"])
+    return materialize(both.withColumn("found", contrast("node_text", "pivot_text")).select(*pairs.columns, "found.*"))
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """`(node, component)`: a first grouping, in which each text follows its most central link for two steps."""
+    steps = links.groupBy("node").agg(F.max("centre")["node"].alias("pivot"))
+    onward = steps.select(F.col("node").alias("pivot"), F.col("pivot").alias("beyond"))
+    followed = salted_join(steps, onward, ["pivot"], "left")
+    return materialize(followed.select("node", F.coalesce("beyond", "pivot").alias("component")))
 
 
-def _with_links(components: DataFrame | None, contrasts: DataFrame, likeness: Likeness) -> DataFrame:
-    links = contrasts.where(F.col("similarity") >= likeness.least).select("node", "pivot").toDF("source", "target")
-    return materialize(connected_components(links if components is None else links.union(components)))
+def _components(links: DataFrame, stars: DataFrame) -> DataFrame:
+    """`(node, component)`. Most links lie within a star, so only those between stars need the iterative search."""
+    ends = _relabel(links, stars).select(F.col("class").alias("source"), F.col("pivot").alias("node")).distinct()
+    merged = connected_components(_relabel(ends, stars).select("source", F.col("class").alias("target")))
+    everyone = _relabel(stars.select("node").union(merged.select("node")).distinct(), stars)
+    labelled = salted_join(everyone, merged.withColumnRenamed("node", "class"), ["class"], "left")
+    return labelled.select("node", F.coalesce("component", "class").alias("component"))
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -229,40 +235,44 @@ def _divided(members: DataFrame, contrasts: DataFrame, likeness: Likeness) -> Da
 
     They meet in a new bucket for the first shingle that both add to their pivot, or if there is none in the old one.
     """
-    known = members.join(contrasts, ["node", "pivot"])
+    known = members.join(contrasts.select("node", "pivot", "foreign"), ["node", "pivot"])
     old = known.select("bucket", "node", "weight", F.col("foreign").alias("unshared"))
-    new = (
-        contrasts.join(members.select("node", "weight").distinct(), "node")
-        .select("node", "pivot", "weight", F.inline("first_foreign"))
-        .select(F.xxhash64("pivot", "shingle"), "node", "weight", "before")
-    )
+    added = contrasts.select("node", "pivot", "weight", F.inline("first_foreign"))
+    new = added.select(F.xxhash64("pivot", "shingle"), "node", "weight", "before")
     return old.union(new).withColumn("reach", likeness.reach(F.col("weight") - F.col("unshared"))).drop("unshared")
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """With their present `class`, the members that may still be linked to another class in their bucket."""
-    members = materialize(_relabel(members, components))
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members that may still be linked to another class in their bucket, with its `blocks` and `gathered` class."""
     buckets = members.groupBy("bucket").agg(
         (F.min("class") < F.max("class")).alias("is_mixed"),
         F.min("weight").alias("least_weight"),
         F.max("reach").alias("most_reach"),
+        F.mode(F.when(F.col("is_linked"), F.col("class")), deterministic=True).alias("gathered"),
+        F.ceil(F.count("*") / _BLOCK_MEMBERS).alias("blocks"),
     )
-    mixed = buckets.where(F.col("is_mixed") & (F.col("least_weight") <= F.col("most_reach")))
     is_in_reach = (F.col("least_weight") <= F.col("reach")) & (F.col("weight") <= F.col("most_reach"))
-    return materialize(skew_join(members, mixed, ["bucket"]).where(is_in_reach).select(*members.columns))
+    return salted_join(members, buckets.where("is_mixed"), ["bucket"]).where(is_in_reach)
 
 
-def _pivot_pairs(members: DataFrame, pivots: DataFrame, likeness: Likeness) -> DataFrame:
-    """`(node, pivot)`: each member with the pivots of its bucket that are of another class and could be alike."""
-    pivots = pivots.select("bucket", F.struct("node", "class", "weight", "reach", "parity").alias("other"))
+def _borderline_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The distinct `(node, pivot)` pairs of different classes in one bucket that no bound rules out."""
+    outsiders = members.where(~F.col("class").eqNullSafe(F.col("gathered"))).select(
+        "bucket",
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.struct("node", "class", "weight", "reach", "parity").alias("other"),
+    )
     differing = sum(
         F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other.parity")[word])) for word in range(_PARITY_WORDS)
     )
     # Each differing shingle weighs 1 or more.
     may_be_close = differing <= (1 - likeness.least) / (1 + likeness.least) * (F.col("weight") + F.col("other.weight"))
+    is_first_meeting = F.col("class").eqNullSafe(F.col("gathered")) | (F.col("class") < F.col("other.class"))
     is_in_reach = (F.col("other.weight") <= F.col("reach")) & (F.col("weight") <= F.col("other.reach"))
     return (
-        skew_join(members, pivots, ["bucket"])
-        .where((F.col("class") != F.col("other.class")) & is_in_reach & may_be_close)
+        members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .join(outsiders, ["bucket", "block"])
+        .where(is_first_meeting & is_in_reach & may_be_close)
         .select(F.greatest("node", "other.node").alias("node"), F.least("node", "other.node").alias("pivot"))
+        .distinct()
     )

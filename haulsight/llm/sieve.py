@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.session import materialize
-
 # The bitmap has at most this many rows of 64 bits.
 _CELLS = 1 << 21
 
@@ -20,7 +18,7 @@ class Sieve:
         hashed = F.xxhash64(column)
         self._cell = F.pmod(F.shiftright(hashed, 6), F.lit(_CELLS)).alias("cell")
         self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
-        self._bitmap = materialize(values.groupBy(self._cell).agg(F.bit_or(self._bit).alias("bits")))
+        self._bitmap = values.groupBy(self._cell).agg(F.bit_or(self._bit).alias("bits"))
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """The rows whose column of the same name and type may hold one of the values."""
