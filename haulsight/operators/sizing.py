@@ -10,6 +10,7 @@ from haulsight.session import materialize
 _FULL_SHARE_BYTES = 8 << 20
 _SMALLEST_SHARE_BYTES = 32 << 10
 _USUAL_COMPRESSION = 10
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 # The steps of a logical plan that can multiply their rows by a factor that depends on the data.
 _GROWING_STEP = re.compile(r"^[ :+-]*(?:Generate|LateralJoin|Join (?!LeftSemi|LeftAnti)|MapIn|FlatMap)", re.MULTILINE)
@@ -22,6 +23,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum({source.semanticHash(): int(str(source.stats().sizeInBytes())) for source in sources}.values())
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """The same rows, written down if a source, such as a message queue, cannot tell its size."""
+    return rows if input_bytes(rows) < _UNKNOWN_BYTES else materialize(rows)
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

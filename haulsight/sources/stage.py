@@ -110,8 +110,8 @@ class Stage:
         uri = self.uri
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in chain.from_iterable(map(_by_size, batches)):
-                yield part.append_column("content", pa.array(_contents(uri, part, read), content_type))
+            for part, contents in _fetched(uri, batches, read):
+                yield part.append_column("content", pa.array(contents, content_type))
 
         schema = StructType([*ranges.schema]).add("content", from_arrow_type(content_type))
         return self._shared_out(ranges).mapInArrow(fetch, schema)
@@ -121,8 +121,8 @@ class Stage:
         uri = self.uri
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in chain.from_iterable(map(_by_size, batches)):
-                yield pa.concat_batches(list(map(parse, part.to_pylist(), _contents(uri, part, _read_bytes))))
+            for part, contents in _fetched(uri, batches, _read_bytes):
+                yield pa.concat_batches(list(map(parse, part.to_pylist(), contents)))
 
         return self._shared_out(ranges).mapInArrow(fetch, schema)
 
@@ -159,13 +159,15 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/")
 
 
-def _contents(uri: str, ranges: pa.RecordBatch, read: RangeReader) -> list:
+def _fetched(uri: str, ranges: Iterator[pa.RecordBatch], read: RangeReader) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Runs of ranges, each with the contents of its ranges."""
     system, root = _connect(uri)
-    contents = []
-    for row in ranges.to_pylist():
-        with system.open_input_file(f"{root}/{row['relative_path']}") as file:
-            contents.append(read(file, row["start"], row["size_bytes"]))
-    return contents
+    for part in chain.from_iterable(map(_by_size, ranges)):
+        contents = []
+        for row in part.to_pylist():
+            with system.open_input_file(f"{root}/{row['relative_path']}") as file:
+                contents.append(read(file, row["start"], row["size_bytes"]))
+        yield part, contents
 
 
 def _below(root: str, relative_path: str) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulsight.operators.joins import matching
-from haulsight.operators.sizing import input_bytes, split_bytes
+from haulsight.operators.sizing import input_bytes, split_bytes, with_known_size
 from haulsight.schemas import length_limit, no_rows, storage_schema, storage_type
 from haulsight.sources.filesystem import Folder, literal_path
 
@@ -183,6 +183,7 @@ class Transaction(Snapshot):
         return name in self._tables and bool(self._tables[name].row_folders)
 
     def _write_rows(self, name: str, table: _Table, rows: DataFrame) -> str:
+        rows = with_known_size(rows) if table.hashed_by else rows
         buckets = 1 << (input_bytes(rows) // split_bytes(rows)).bit_length() if table.hashed_by else 1
         if buckets == 1:
             return self._write(name, (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write)

@@ -132,3 +132,10 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, store, configure):
     keys = spark.sql("SELECT explode(array(3, 700, 9999, -1)) AS id")
     assert_rows(store.snapshot().lookup("t", keys), [(3,)] * 3 + [(700,)] * 2 + [(9999,)])
     assert len(store.snapshot().read("t", near=keys).inputFiles()) < len(store.read("t").inputFiles()) / 3
+
+
+def test_a_few_rows_of_unknown_size_are_not_scattered_over_buckets(store, pairs):
+    rows = pairs(*((str(number), number) for number in range(50))).coalesce(1)
+    with store.transaction() as draft:
+        draft.ensure_keyed("t", rows, ["key"])
+        assert len(draft.append("t", rows).inputFiles()) == 1
