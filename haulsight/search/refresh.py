@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.operators.joins import matching, skew_join
+from haulsight.operators.sizing import is_small
 from haulsight.operators.windows import first_per_group
 from haulsight.search.index import (
     ENTRIES,
@@ -156,7 +157,8 @@ def _rewrite(draft: Transaction, layout: IndexLayout, pairs: DataFrame) -> None:
         if not relabelled.isEmpty():
             facets = relabelled.select(*layout.key, *(f"new.{name}" for name in layout.facets))
             copies = skew_join(before.read(POSTINGS).drop(*layout.facets), facets, layout.key)
-            draft.append(POSTINGS, materialize(copies))
+            # The store sizes its buckets by the input, which here would be the whole index.
+            draft.append(POSTINGS, copies if is_small(copies) else materialize(copies))
 
     def swap_entries() -> None:
         count_entries(draft, leaving, -1)
