@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of a hashed
-n-gram of one word, so the model follows stems through inflections and needs no word list for any language.
+n-gram of one word, so the model follows stems through inflections and needs no word list for any language. An n-gram
+that recurs within a few sentences is a second feature: a tirade dwells on a stem that harmless text uses in passing.
 """
 
 from collections.abc import Iterator
@@ -21,15 +22,17 @@ from haulsight.llm.text_arrays import SPACE, TextRun, tally, text_runs
 from haulsight.session import materialize, short_lived_tables
 
 NGRAM_LENGTHS = range(4, 9)
+RECURRENCE_CHARACTERS = 400
 THRESHOLD = 0.7
 
-# N-grams are hashed to this many features, which bounds the model whatever it is trained on.
-_FEATURE_BITS = 22
+# A feature is an n-gram's hash and a last bit for its recurrence, which bounds the model whatever it is trained on.
+_HASH_BITS = 22
+_FEATURES = 2 << _HASH_BITS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each hashed n-gram in `features`, which are in order. All others weigh nothing."""
+    """The weight of each of the `features`, which are in order. All others weigh nothing."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -40,10 +43,10 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            places = _places(self.features)
+            vocabulary = _Vocabulary(self.features)
 
             def weigh(run: TextRun) -> np.ndarray:
-                owner, place = _present(run, places)
+                owner, place = vocabulary.find(run)
                 return np.bincount(owner, self.weights[place], run.count)
 
             for texts in batches:
@@ -90,7 +93,7 @@ def fit_toxicity(
 
 
 def _ngrams(run: TextRun) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the owner and feature of every n-gram. A word includes the space at each of its ends."""
+    """For each length, the start and hash of every n-gram. A word includes the space at each of its ends."""
     units = run.folded()
     hashes, in_one_word = units.astype(np.uint32), np.ones(len(units), bool)
     for length in range(2, min(NGRAM_LENGTHS[-1], len(units)) + 1):
@@ -98,40 +101,48 @@ def _ngrams(run: TextRun) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         in_one_word = in_one_word[:-1] & ((length == 2) | (units[length - 2 : -1] != SPACE))
         if length in NGRAM_LENGTHS:
             starts = np.flatnonzero(in_one_word)
-            yield run.owner.take(starts), hashes.take(starts) * np.uint32(0x85EBCA6B) >> np.uint32(32 - _FEATURE_BITS)
+            yield starts, hashes.take(starts) * np.uint32(0x85EBCA6B) >> np.uint32(32 - _HASH_BITS)
 
 
-def _places(features: np.ndarray) -> np.ndarray:
-    """For every possible feature, its place among `features`, or -1."""
-    places = np.full(1 << _FEATURE_BITS, -1, np.int32)
-    places[features] = np.arange(len(features))
-    return places
+def _features(run: TextRun, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a feature that it holds, in order. `is_wanted` selects n-grams by their hash."""
+    occurrences = [np.empty(0, np.int64)]
+    for starts, hashes in _ngrams(run):
+        wanted = slice(None) if is_wanted is None else np.flatnonzero(is_wanted.take(hashes))
+        occurrences.append(hashes[wanted].astype(np.int64) << 32 | starts[wanted])
+    # In the order of hash and start, an n-gram's previous occurrence is its neighbour.
+    occurrences = np.sort(np.concatenate(occurrences))
+    owner, feature = run.owner.take(occurrences & 0xFFFFFFFF), occurrences >> 32 << 1
+    feature[1:] += (np.diff(occurrences) <= RECURRENCE_CHARACTERS) & (owner[1:] == owner[:-1])
+    owner, feature, _ = tally(owner, feature.view(np.uint64))
+    return owner, feature.view(np.int64)
 
 
-def _present(run: TextRun, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place of a feature that it holds, in order."""
-    owners, found = [np.empty(0, np.uint16)], [np.empty(0, np.int32)]
-    for owner, feature in _ngrams(run):
-        place = places.take(feature)
-        known = np.flatnonzero(place >= 0)
-        owners.append(owner.take(known))
-        found.append(place.take(known))
-    owner, place, _ = tally(np.concatenate(owners), np.concatenate(found).astype(np.uint64))
-    return owner, place.astype(np.int32)
+class _Vocabulary:
+    """Lookup tables by which a task finds a model's features in texts."""
+
+    def __init__(self, features: np.ndarray):
+        self._places, self._is_wanted = np.full(_FEATURES, -1, np.int32), np.zeros(1 << _HASH_BITS, bool)
+        self._places[features], self._is_wanted[features >> 1] = np.arange(len(features)), True
+
+    def find(self, run: TextRun) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and the place of a feature that it holds, in order."""
+        owner, feature = _features(run, self._is_wanted)
+        place = self._places.take(feature)
+        return owner[place >= 0], place[place >= 0]
 
 
 def _log_count_ratios(examples: DataFrame, min_significance: float, smoothing: float) -> DataFrame:
     """`(feature, ratio)` where the ratio is not 0. Each task adds up its own counts before the shuffle."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every_feature = np.arange(1 << _FEATURE_BITS, dtype=np.int32)
-        counts = np.zeros((2, 1 << _FEATURE_BITS), np.int32)
+        counts = np.zeros((2, _FEATURES), np.int32)
         for batch in batches:
             for label in (0, 1):
                 for run in text_runs(batch["text"].filter(batch["label"].to_numpy() == label)):
-                    np.add.at(counts[label], _present(run, every_feature)[1], np.int32(1))
-        seen = counts.any(axis=0)
-        yield pa.record_batch([every_feature[seen], *counts[:, seen]], ["feature", "clean", "toxic"])
+                    np.add.at(counts[label], _features(run)[1], np.int32(1))
+        seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+        yield pa.record_batch([seen, *counts[:, seen]], ["feature", "clean", "toxic"])
 
     partial = examples.mapInArrow(count_documents, "feature int, clean int, toxic int")
     counts = materialize(partial.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
@@ -150,8 +161,8 @@ def _scaled_vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarra
     """`(label, features)`: a sparse vector that holds the ratio of each n-gram that is present."""
     vector_type = to_arrow_type(VectorUDT.sqlType())
 
-    def vectors(run: TextRun, places: np.ndarray) -> pa.StructArray:
-        owner, place = _present(run, places)
+    def vectors(run: TextRun, vocabulary: _Vocabulary) -> pa.StructArray:
+        owner, place = vocabulary.find(run)
         offsets = np.searchsorted(owner, np.arange(run.count + 1)).astype(np.int32)
         sparse, size = np.zeros(run.count, np.int8), np.full(run.count, len(features), np.int32)
         indices = pa.ListArray.from_arrays(offsets, place, vector_type["indices"].type)
@@ -159,9 +170,9 @@ def _scaled_vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarra
         return pa.StructArray.from_arrays([sparse, size, indices, values], fields=list(vector_type))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _places(features)
+        vocabulary = _Vocabulary(features)
         for batch in batches:
-            column = pa.concat_arrays([vectors(run, places) for run in text_runs(batch["text"])])
+            column = pa.concat_arrays([vectors(run, vocabulary) for run in text_runs(batch["text"])])
             yield pa.record_batch([batch["label"], column], ["label", "features"])
 
     return examples.mapInArrow(vectorize, StructType().add("label", "double").add("features", VectorUDT()))

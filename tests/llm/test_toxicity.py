@@ -1,5 +1,5 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -56,12 +56,39 @@ def test_without_both_labels_every_text_scores_one_half(spark, docs, labels):
     assert untrained.classify(frame(spark, [(1, INSULT)])).select("score", "predicted").collect() == [(0.5, 0)]
 
 
-def test_features_are_the_distinct_ngrams_within_words():
-    texts = ["Ab, ab cdefghijk", "", "a", "ÉTÉ été"]
-    owner, _ = toxicity._present(TextRun.of(texts), np.arange(1 << 22, dtype=np.int32))
-    padded = [[f" {word} " for word in text.lower().replace(",", "").split()] for text in texts]
-    grams = [{w[at : at + n] for w in text for n in range(4, 9) for at in range(len(w) - n + 1)} for text in padded]
-    assert list(np.bincount(owner, minlength=4)) == list(map(len, grams))
+def test_features_are_the_distinct_ngrams_within_words_and_those_that_recur_nearby():
+    texts = ["Ab, ab cdefghijk", "", "a", "ÉTÉ été", "ab", "ab", f"ab{' ' * 398}ab", f"ab{' ' * 399}ab"]
+    expected = Counter()
+    for number, text in enumerate(texts):
+        padded, starts = f" {text.lower().replace(',', ' ')} ", defaultdict(list)
+        for length in range(4, 9):
+            for at in range(len(padded) - length + 1):
+                if " " not in padded[at + 1 : at + length - 1]:
+                    starts[padded[at : at + length]].append(at)
+        expected[number, 0] = len(starts)
+        expected[number, 1] = sum(any(np.diff(places) <= 400) for places in starts.values())
+    owner, feature = toxicity._features(TextRun.of(texts))
+    assert Counter(zip(owner, feature % 2)) == expected and (expected[6, 1], expected[7, 1]) == (1, 0)
+
+
+def test_a_vocabulary_finds_just_its_own_features():
+    run = TextRun.of([prose(n, 200) for n in range(5)])
+    owner, feature = toxicity._features(run)
+    chosen = np.unique(feature)[::3]
+    found_owner, place = toxicity._Vocabulary(chosen).find(run)
+    is_chosen = np.isin(feature, chosen)
+    assert list(zip(found_owner, chosen[place])) == list(zip(owner[is_chosen], feature[is_chosen]))
+
+
+def test_dwelling_on_a_word_is_told_from_mentioning_it(spark):
+    def text(number: int) -> str:
+        before, between = (100, 3) if number % 4 == 0 else (3, 100)
+        return f"{prose(number, before)} {INSULT} {prose(-number, between)} {INSULT}"
+
+    docs = frame(spark, [(n, text(n)) for n in range(1, 161)])
+    model = fit_toxicity(docs, frame(spark, [(n, int(n % 4 == 0)) for n in range(1, 121)], LABELS))
+    flagged = model.classify(docs).where("doc_id > 120 AND predicted = 1")
+    assert sorted(by_key(flagged)) == list(range(124, 161, 4))
 
 
 def test_ratios_are_smoothed_log_count_ratios(spark):
