@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     The text is that of the first of the host's `winning_paths` that the page has, or else of the page's own best
     container. Pass `paths` to reuse the votes of an earlier crawl. Menus, headers, footers, sidebars, notices, adverts,
     forms, scripts, styles and reader comments are left out, character references are decoded, and blocks and all white
-    space are joined by single spaces.
+    space are joined by single spaces. The headline is kept, also from the article's own header or from just before it.
 
     Null html, or html without an article, gives the empty text. Repeated rows each vote and are each extracted.
     Columns named like the new ones are replaced.
@@ -101,8 +101,8 @@ def _extract(html: str, winners: Sequence[str]) -> tuple[str, str, bool]:
     # An article may be divided among containers of one kind. Unnamed ones may as well be columns of the layout.
     matching = [element for element in outline.containers if element.path == path]
     least = _SIBLING_SHARE * _best(matching).score
-    texts = (outline.text(element) for element in matching if element.is_named or element.score >= least)
-    return " ".join(filter(None, texts)), path or "/", by_consensus
+    parts = (element for element in matching if element.is_named or element.score >= least)
+    return outline.text(*parts), path or "/", by_consensus
 
 
 def _best(containers: Sequence[Element]) -> Element:

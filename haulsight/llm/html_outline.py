@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import filterfalse
 
 # Elements by the part that they play. Any other element is inline and leaves its text in the running block.
 _CONTAINERS = frozenset("main article section div center table td ul ol dl blockquote details figure".split())
@@ -12,13 +13,19 @@ _BREAKS = frozenset("p br hr li dt dd tr th caption pre address summary figcapti
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE_FURNITURE = frozenset("button select template noscript svg object".split())
 _BLOCKS = (_CONTAINERS | _FURNITURE | _BREAKS) - _INLINE_FURNITURE
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 
 # Words in a class, id or role that mark page furniture, and those that mark the article.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert[a-z]*|sponsor[a-z]*|promo|banner|nav|navbar|navigation|menu"
-    r"|breadcrumbs?|pagination|header|masthead|footer|contentinfo|sidebar|complementary|related|share|social|cookies?"
-    r"|consent|notice|alert|popup|modal|dialog|newsletter|subscribe|comments?|replies|disqus)(?![a-z])"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:top|main|sub|side|site|page)?"
+    r"(?:ads?|adsbygoogle|advert[a-z]*|sponsor[a-z]*|promo|banner|nav|navigation|menu|topbar|breadcrumbs?|pagination"
+    r"|header|masthead|footer|contentinfo|sidebar|complementary|related|share|social|cookies?|consent|gdpr|notice|alert"
+    r"|popup|modal|dialog|newsletter|subscribe|comments?|reply|replies|disqus)"
+    r"(?:bar|box|list|links|area|slot|unit)?(?![a-z])"
 )
+# Classes that tell an article's topics or settings, such as `tag-social` and `comments-open`, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"^(?:tag|category|topic)-|-(?:open|closed|enabled|disabled|free)$")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _ARTICLE_NAME = re.compile(r"(?<![a-z-])(?:article|articlebody|post|entry|story)(?![a-z-])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -51,6 +58,7 @@ class Element:
     is_furniture: bool = False
     is_article: bool = False
     is_named: bool = False
+    is_header: bool = False
     holds_main: bool = False
     last: int = 0
     characters: int = 0
@@ -64,13 +72,19 @@ class Element:
 
 @dataclass
 class Outline:
-    """The `blocks` of a page without its furniture, and its `containers`, innermost first and the page itself last."""
+    """The `blocks` of a page without its furniture, and its `containers`, innermost first and the page itself last.
+
+    `levels` tells each block's level as a heading, or 0.
+    """
 
     blocks: list[str] = field(default_factory=list)
+    levels: list[int] = field(default_factory=list)
     containers: list[Element] = field(default_factory=list)
 
-    def text(self, container: Element) -> str:
-        return " ".join(self.blocks[container.first : container.last])
+    def text(self, *containers: Element) -> str:
+        """The blocks of the containers, each once and in page order."""
+        places = {place for container in containers for place in range(container.first, container.last)}
+        return " ".join(self.blocks[place] for place in sorted(places))
 
 
 def outline_of(html: str) -> Outline:
@@ -100,6 +114,7 @@ class _Reader:
         self.closed_before = [0]
         self.untracked = [Counter()]
         self.pieces: list[str] = []
+        self.level = 0
         self.in_link = False
         self.muted = 0
 
@@ -117,6 +132,8 @@ class _Reader:
             if self.stack[-1].tag == "p" and tag != "br" or self.stack[-1].tag == tag in ("li", "td", "tr", "dd", "dt"):
                 self._pop()
             self._end_block()
+            if tag != "br":
+                self.level = _HEADING_LEVELS.get(tag, 0)
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
             self.stack[-1].links += self.in_link
@@ -137,6 +154,7 @@ class _Reader:
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
+            self.level = 0
         elif tag == "a":
             self.in_link = False
         for depth in range(len(self.stack) - 1, -1, -1):
@@ -157,6 +175,8 @@ class _Reader:
 
     def _mark_main(self, tag: str) -> None:
         """What wraps the main content, or an article with a headline, is layout, whatever its name suggests."""
+        if tag == "h1" and any(element.tag in ("aside", "footer") for element in self.stack):
+            return
         for element in self.stack:
             if tag == "h1" and element.is_article:
                 return
@@ -167,9 +187,29 @@ class _Reader:
             block = " ".join("".join(self.pieces).split())
             self.pieces.clear()
             if block:
-                self.outline.blocks.append(block)
-                self.stack[-1].characters += len(block)
-                self.stack[-1].score += len(block)
+                self._add_block(block, self.level)
+
+    def _add_block(self, block: str, level: int) -> None:
+        self.outline.blocks.append(block)
+        self.outline.levels.append(level)
+        self.stack[-1].characters += len(block)
+        self.stack[-1].score += len(block)
+
+    def _discard(self, element: Element, closed_before: int) -> None:
+        """Forget what a piece of furniture holds. Of an article's own header, the headline stays."""
+        outline, first = self.outline, element.first
+        headings = [(block, level) for block, level in zip(outline.blocks[first:], outline.levels[first:]) if level]
+        del outline.blocks[first:], outline.levels[first:], outline.containers[closed_before:]
+        if headings and element.is_header and any(outer.is_article for outer in self.stack):
+            top = min(level for _, level in headings)
+            for block, level in headings:
+                if level == top:
+                    self._add_block(block, level)
+
+    def _follows_its_headline(self, element: Element) -> bool:
+        """Whether an element starts without a heading, right after a top heading in the same part of the page."""
+        is_wrapped = len(self.stack) > 1 and self.stack[1].first < element.first
+        return is_wrapped and self.outline.levels[element.first - 1 : element.first + 1] == [1, 0]
 
     def _pop(self) -> None:
         is_inline = len(self.stack) > 1 and self.stack[-1].tag not in _BLOCKS
@@ -181,8 +221,9 @@ class _Reader:
         self.muted -= is_inline
         is_menu = element.links >= _MENU_LINKS and element.linked >= _MENU_LINK_SHARE * element.characters
         if self.stack and not element.holds_main and (element.is_furniture or is_menu and not element.is_article):
-            del self.outline.blocks[element.first :], self.outline.containers[closed_before:]
+            self._discard(element, closed_before)
             return
+        element.first -= self._follows_its_headline(element)
         element.last = len(self.outline.blocks)
         self.outline.containers.append(element)
         if self.stack:
@@ -198,11 +239,26 @@ class _Reader:
 
 def _describe(tag: str, attributes: str, parent: Element, first: int) -> Element:
     """An element's step in a path is its tag and first class or id, with numbers generalised."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if tag in _HEADING_LEVELS:
+        # A heading's id is an anchor made from its own words.
+        values.pop("id", None)
+    spelled = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    names = spelled.lower().split()
+    telling = filterfalse(_DESCRIPTIVE_NAME.search, _CAMEL_HUMP.sub("-", spelled).lower().split())
+    marks = set(_FURNITURE_NAME.findall(" ".join(telling)))
+    if tag in _FURNITURE:
+        marks.add(tag)
+    if "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "").lower()):
+        marks.add("hidden")
     step = f"{tag}.{_NUMBER.sub('#', names[0])}" if names else tag
-    is_hidden = "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
-    is_furniture = tag in _FURNITURE or is_hidden or any(map(_FURNITURE_NAME.search, names))
-    is_article = tag == "article" or any(map(_ARTICLE_NAME.search, names))
-    is_named = bool(names) or tag in ("article", "section")
-    return Element(tag, f"{parent.path}/{step}", first, is_furniture, is_article, is_named, holds_main=tag == "main")
+    return Element(
+        tag,
+        f"{parent.path}/{step}",
+        first,
+        is_furniture=bool(marks),
+        is_article=tag == "article" or any(map(_ARTICLE_NAME.search, names)),
+        is_named=bool(names) or tag in ("article", "section"),
+        is_header=marks == {"header"},
+        holds_main=tag == "main",
+    )

@@ -42,6 +42,25 @@ def test_a_page_alone(page, text):
     assert _extract(page, ())[0] == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><header><p>News</p><h1>Title</h1><h3>By someone</h3></header><p>{body}</article>",
+        '<div class=post><div class="entry-header"><h2>Title</h2>Monday</div><div class=text><p>{body}</div></div>',
+        "<header><h1>Site</h1></header><div class=a><h1>Title</h1><div class=b><div class=c><p>{body}",
+        "<div><h1>Site</h1><div><h2>Title</h2><p>{body}</div></div>",
+        "<div><div class=row><h1>Title</h1></div><div class=row><p>{body}</div></div>",
+        '<article class="post tag-social category-ads comments-open"><h1 id="social-life">Title</h1><p>{body}',
+        "<article><h1>Title</h1><p>{body}<ol class=commentlist><li>{other}</ol><div class=userComments>{other}",
+        '<article><h1>Title</h1><div class="comments-header"><h2>Remarks</h2></div><header hidden><h1>x</header>{body}',
+        "<div id=topnav>{other}</div><div class=hasSidebar><h1>Title</h1><p>{body}<ins class=adsbygoogle>Buy</ins>",
+        "<article><h1>Title</h1><p>{body}</article><aside><article><h1>Teaser</h1><p>{other}</article></aside>",
+    ],
+)
+def test_common_templates_give_the_headline_and_the_body(page):
+    assert _extract(page.format(body=prose("body"), other=prose("other", 200)), ())[0] == f"Title {prose('body')}"
+
+
 @pytest.mark.parametrize("piece", ["<div>x ", "<a ", "<!--", "</b>", '<p class="', "<script>", "<", "<span class=ad>"])
 def test_hostile_markup_takes_linear_time(piece):
     start = time.process_time()
