@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from haulsight.documents.labels import LABELS, labelled, only_pdfs
 from haulsight.functions.json_values import json_string, with_members
-from haulsight.functions.pdf import Page, read_pdf
+from haulsight.functions.pdf import Page, read_pdf, read_pdf_with_scans
 from haulsight.sources.stage import Stage
 
 Reader = Callable[[bytes], list[Page]]
@@ -50,13 +50,13 @@ def extract_text(files: DataFrame, reader: Reader = read_pdf) -> DataFrame:
     return labelled(read_pages(files, reader).withColumn("extracted_text", text), "extracted_text", "error")
 
 
-def extract_markdown(files: DataFrame, reader: Reader = read_pdf) -> DataFrame:
+def extract_markdown(files: DataFrame, reader: Reader = read_pdf_with_scans) -> DataFrame:
     """Each file's labels and its text as Markdown, in reading order.
 
     Each page is read from top to bottom, and strings on one baseline from left to right, whatever order they were drawn
     in. Lines set larger than the body text become headings, the largest at the top level. Runs of lines whose columns
-    are placed or spaced apart become tables, and lists stay as they are. `pages_without_text` counts the scanned
-    pages, which need a `reader` that does character recognition.
+    are placed or spaced apart become tables, and lists stay as they are. Scanned dot-matrix printouts are read as body
+    text. `pages_without_text` counts the blank pages and all other scans, which need a `reader` of your own.
     """
     lines = F.col("lines")
     sizes = F.array_distinct(F.filter(lines, lambda line: line["text"] != "")["size"])
@@ -74,7 +74,7 @@ def extract_markdown(files: DataFrame, reader: Reader = read_pdf) -> DataFrame:
     return labelled(documents, "markdown_text", "page_count", "pages_without_text", "error")
 
 
-def staged_markdown(stages: Mapping[str, Stage], reader: Reader = read_pdf) -> DataFrame:
+def staged_markdown(stages: Mapping[str, Stage], reader: Reader = read_pdf_with_scans) -> DataFrame:
     """`extract_markdown` for the PDFs of several stages, each row with its stage's name as `source_table`."""
     extracted = (
         extract_markdown(staged_pdfs(stage), reader).select(F.lit(name).alias("source_table"), "*")
@@ -132,7 +132,7 @@ def _characters_at(lines: Column, size: Column) -> Column:
 
 
 def _markdown_line(line: Column, position: Column) -> Column:
-    level = F.least(F.array_position("heading_sizes", line["size"]), F.lit(6)).cast("int")
+    level = F.least(F.coalesce(F.array_position("heading_sizes", line["size"]), F.lit(0)), F.lit(6)).cast("int")
     cells = F.get("cells", position)
     above, below = (F.array_size(F.get("cells", position + step)).eqNullSafe(F.size(cells)) for step in (-1, 1))
     row = _table_row(F.transform(cells, lambda cell: F.replace(cell, F.lit("|"), F.lit("\\|"))))

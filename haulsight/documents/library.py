@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulsight.documents.chunking import chunk_documents
 from haulsight.documents.extraction import Reader, extract_text, length_report, staged_markdown, staged_pdfs
 from haulsight.documents.labels import LABELS
-from haulsight.functions.pdf import read_pdf
+from haulsight.functions.pdf import read_pdf, read_pdf_with_scans
 from haulsight.search.hybrid import hybrid_search
 from haulsight.search.index import CHUNK_LAYOUT, LEARNED, SearchIndex, extend_index, replace_index, reset_index
 from haulsight.search.lexical import search, search_one
@@ -43,7 +43,7 @@ def build_library(stage: Stage, store: Store, reader: Reader = read_pdf) -> Sear
 
 
 def build_layout_library(
-    stages: Mapping[str, Stage], store: Store, reader: Reader = read_pdf, vectors: str | None = None
+    stages: Mapping[str, Stage], store: Store, reader: Reader = read_pdf_with_scans, vectors: str | None = None
 ) -> SearchIndex:
     """`build_library` in layout mode, for named stages: the text is Markdown, so that chunks are cut at headings.
 
@@ -53,7 +53,7 @@ def build_layout_library(
         raw_text = draft.replace(RAW_TEXT, staged_markdown(stages, reader))
         _warn_of_unreadable(raw_text)
         if scanned := raw_text.agg(F.sum("pages_without_text")).first()[0]:
-            log.warning("%d pages show no text and may be scans (see the %s table)", scanned, RAW_TEXT)
+            log.warning("%d pages are blank, or scans that could not be read (see the %s table)", scanned, RAW_TEXT)
         documents = raw_text.withColumnRenamed("markdown_text", "extracted_text")
         draft.replace(EXTRACTION_REPORT, length_report(documents))
         chunks = draft.replace(CHUNKED_TEXT, chunk_documents(documents, carried=["source_table"]))

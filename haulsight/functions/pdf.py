@@ -1,21 +1,28 @@
-"""Reading the text layer of simple PDF files.
+"""Reading the text layer of simple PDF files, and handing their scanned pages to a recogniser.
 
 Covers files with a classic trailer, plain or Flate page streams and WinAnsi text. For anything richer, hand the
 extraction jobs another function of the same shape as `read_pdf`.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import regex
 
+from haulsight.functions.dot_matrix import read_dot_matrix
+
 # A string on a page: its text, its font size, and the x and y at which its baseline starts, from the bottom left.
-Shown = tuple[str, float, float, float]
+# A line of a scan has only its text.
+Shown = tuple[str, float | None, float | None, float | None]
 Page = list[Shown]
 
 # A file whose page streams inflate beyond this gets an error, so that a hostile one cannot exhaust a worker's memory.
 MAX_INFLATED_BYTES = 256 << 20
 
+# A scan with more pixels than this, about two letter pages at 600 dots an inch, is left as a page without text.
+MAX_SCAN_PIXELS = 64 << 20
+
 # A shift between glyphs of this many thousandths of the font size is a space; kerning is less.
 _WORD_GAP = 150
 
@@ -42,8 +49,16 @@ class UnreadableDocument(ValueError):
     """The file holds no text that can be read."""
 
 
-def read_pdf(data: bytes) -> list[Page]:
-    """The pages in reading order, each as the strings that it shows, in drawing order."""
+def read_pdf_with_scans(data: bytes) -> list[Page]:
+    """`read_pdf`, with the text of scanned dot-matrix printouts as well."""
+    return read_pdf(data, read_dot_matrix)
+
+
+def read_pdf(data: bytes, recognise: Callable[[np.ndarray], list[str]] | None = None) -> list[Page]:
+    """The pages in reading order, each as the strings that it shows, in drawing order.
+
+    A page that shows none gets the lines that `recognise` finds in the pixels of its 1-bit images.
+    """
     if not data:
         raise UnreadableDocument("the file is empty")
     if not data.startswith(b"%PDF-"):
@@ -60,16 +75,20 @@ def read_pdf(data: bytes) -> list[Page]:
         raise UnreadableDocument("fonts with their own glyph codes are not supported")
     try:
         catalog = headers[_links(trailer, b"Root")[0]]
-        pages = _page_numbers(headers, _links(catalog, b"Pages")[0], set())
+        pages = list(_page_numbers(headers, _links(catalog, b"Pages")[0], set()))
         contents, room = [], MAX_INFLATED_BYTES
         for page in pages:
             contents.append([])
             for number in _links(headers[page], b"Contents"):
                 contents[-1].append(_decode(headers[number], streams[number], room))
                 room -= len(contents[-1][-1])
-        return [list(_shown_strings(b"\n".join(parts))) for parts in contents]
+        shown = [list(_shown_strings(b"\n".join(parts))) for parts in contents]
     except (LookupError, zlib.error) as fault:
         raise UnreadableDocument(f"the file is damaged ({fault!r})") from fault
+    for page, strings in zip(pages, shown):
+        if recognise and not strings:
+            strings += ((line, None, None, None) for scan in _scans(headers, streams, page) for line in recognise(scan))
+    return shown
 
 
 def _objects(data: bytes) -> tuple[dict[int, bytes], dict[int, bytes]]:
@@ -112,6 +131,20 @@ def _decode(header: bytes, stream: bytes, room: int) -> bytes:
     return stream
 
 
+def _scans(headers: dict[int, bytes], streams: dict[int, bytes], page: int) -> Iterator[np.ndarray]:
+    """The 1-bit images that a page names. One that cannot be decoded is passed over, so that the other pages count."""
+    for number in map(int, regex.findall(_LINK, headers[page])):
+        entries = {key: int(value) for key, value in regex.findall(rb"/(\w+)\s+(\d+)", headers.get(number, b""))}
+        width, height = entries.get(b"Width", 0), entries.get(b"Height", 0)
+        if entries.get(b"BitsPerComponent") == 1 and 0 < width * height <= MAX_SCAN_PIXELS:
+            try:
+                packed = np.frombuffer(_decode(headers[number], streams[number], MAX_SCAN_PIXELS), np.uint8)
+                rows = packed.reshape(height, (width + 7) // 8)
+            except (ValueError, LookupError, zlib.error):
+                continue
+            yield np.unpackbits(rows, axis=1, count=width).view(bool)
+
+
 def _shown_strings(content: bytes) -> Iterator[Shown]:
     """Follows the text operators of an upright page. Strings shown one after another keep one position."""
     size = leading = x = y = 0.0
