@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from haulsight.llm.rows import unpacked, with_lookup
 from haulsight.llm.urls import host_of, lower_ascii, path_of
 from haulsight.operators.joins import skew_join
-from haulsight.session import materialize
+from haulsight.session import materialize, short_lived_tables
 
 ALLOW, BLOCK = "allow", "block"
 
-# Comments and scripts are matched first, with an empty group, so that anchors inside them are passed over.
+# Comments, scripts and anchors that the page does not vouch for are matched first, with an empty group, to skip them.
 _LINKED_HOST = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
+    r"""|a\s(?:[^<>]*?\s)??rel\s*+=\s*+(?:["'][^"'<>]*?)?\b(?:nofollow|ugc|sponsored)\b"""
     r"""|a\s(?:[^<>]*?\s)??href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+))"""
 )
 
@@ -44,13 +45,15 @@ class Propagation:
     """A host keeps what reaches it and passes `damping` times as much on, for at most `steps` links.
 
     Scores are in units of one seed. A host is blocked if its distrust is at least `min_distrust` and makes up at least
-    `min_distrust_share` of its trust and distrust together.
+    `min_distrust_share` of its trust and distrust together. Rules make a host a seed only if they give one verdict to
+    more than `seed_share` of its pages, so that blocking one folder does not block the rest of a site.
     """
 
     damping: float = 0.85
     steps: int = 20
     min_distrust: float = 0.001
     min_distrust_share: float = 0.75
+    seed_share: float = 0.5
 
 
 def judge_urls(
@@ -59,18 +62,20 @@ def judge_urls(
     """Every row of `pages(url, html)` with `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
 
     The longest rule that fits gives `rule` and `verdict`; of two equal ones, the one that blocks. Other URLs get the
-    verdict of their host, and hosts that no seed reaches are allowed. A host is a seed by the share of its pages that
-    rules allow or block; `seeds(host, trust, distrust)` adds host lists of any length.
+    verdict of their host, and hosts that no seed reaches are allowed. A host whose pages the rules mostly allow, or
+    mostly block, is a seed by that share; `seeds(host, trust, distrust)` adds host lists of any length.
 
     A null URL, or one without `://`, has an empty host and path, takes no part in the graph and is allowed. Null html
     has no links. Repeated rows are each judged, and columns named like the new ones are replaced.
     """
     located = pages.select(host_of("url").alias("host"), path_of("url").alias("path"), "html")
     ruled = _best_rule(rules)["verdict"]
-    all_seeds = located.groupBy("host").agg(
-        F.avg(ruled.eqNullSafe(ALLOW).cast("double")).alias("trust"),
-        F.avg(ruled.eqNullSafe(BLOCK).cast("double")).alias("distrust"),
-    )
+
+    def seed(verdict: str) -> Column:
+        share = F.avg(ruled.eqNullSafe(verdict).cast("double"))
+        return F.when(share > propagation.seed_share, share)
+
+    all_seeds = located.groupBy("host").agg(seed(ALLOW).alias("trust"), seed(BLOCK).alias("distrust"))
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(lower_ascii(F.col("host")), "trust", "distrust"))
     scores = host_reputation(host_links(located), all_seeds.where(F.col("host") != ""), propagation)
@@ -90,13 +95,17 @@ def judge_urls(
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """The distinct `(source, target)` pairs of different hosts that the anchors of `pages(host, html)` link."""
+    """The distinct `(source, target)` pairs of different hosts that the anchors of `pages(host, html)` link.
+
+    Anchors marked `nofollow`, `ugc` or `sponsored` do not count, so comment spam neither wins trust nor taints a site.
+    """
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = pages.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
     links = links.withColumn("target", lower_ascii(F.col("target")))
     return links.where((F.col("source") != "") & ~F.col("target").isin("", F.col("source"))).distinct()
 
 
+@short_lived_tables()
 def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """`(host, trust, distrust)` for the hosts that `seeds(host, trust, distrust)` reach over `links(source, target)`.
 
@@ -119,12 +128,13 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
     waves = [materialize(first.where(F.col("score") > 0).groupBy(*node).agg(F.max("score").alias("score")))]
     while len(waves) <= propagation.steps:
         passed = (propagation.damping * F.col("score") / F.col("degree")).alias("score")
-        shares = materialize(waves[-1].join(degrees, node).select(*node, passed))
-        if shares.isEmpty():
-            break
-        arrived = skew_join(arcs, shares, node).groupBy("is_trust", F.col("next").alias("host"))
-        waves.append(materialize(arrived.agg(F.sum("score").alias("score"))))
-    return (
+        with short_lived_tables():
+            shares = materialize(waves[-1].join(degrees, node).select(*node, passed))
+            if shares.isEmpty():
+                break
+            arrived = skew_join(arcs, shares, node).groupBy("is_trust", F.col("next").alias("host"))
+            waves.append(materialize(arrived.agg(F.sum("score").alias("score")), outlive_block=True))
+    totals = (
         reduce(DataFrame.unionByName, waves)
         .groupBy("host")
         .agg(
@@ -132,6 +142,7 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
             F.sum(F.when(F.col("is_trust"), 0.0).otherwise(F.col("score"))).alias("distrust"),
         )
     )
+    return materialize(totals, outlive_block=True)
 
 
 def _best_rule(rules: Sequence[Rule]) -> Column:

@@ -45,6 +45,21 @@ def test_links_are_read_from_anchors_only(spark):
     assert_rows(links, [("me.test", "one.test"), ("me.test", "two.test")])
 
 
+def test_links_that_a_page_does_not_vouch_for_are_left_out(spark):
+    page = (
+        """<a rel="noopener NoFollow" href="http://no.test"><a href=http://no.test rel=ugc>"""
+        """<a href='//no.test' rel='sponsored'><a rel="noopener" href="http://yes.test/nofollow" title="ugc">"""
+    )
+    assert_rows(host_links(frame(spark, [("me.test", page)], "host string, html string")), [("me.test", "yes.test")])
+
+
+def test_a_blocked_folder_condemns_its_host_only_if_it_holds_most_pages(spark):
+    folders = {"news.test": ["ads", "a", "b"], "junk.test": ["ads", "ads", "a"]}
+    pages = frame(spark, [(f"http://{host}/{name}/", None) for host in folders for name in folders[host]], PAGES)
+    allowed = judge_urls(pages, [Rule("block", "test", "/ads/")]).where("verdict = 'allow'")
+    assert_rows(allowed.select("host", "path"), [("news.test", "/a/"), ("news.test", "/b/")])
+
+
 def test_trust_follows_links_and_distrust_runs_against_them(spark):
     pages = [
         linking("good.test", "friend.test"),
