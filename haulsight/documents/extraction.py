@@ -1,6 +1,6 @@
 """Getting labelled text out of documents. A file that cannot be read keeps its row and never fails the job."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from haulsight.documents.labels import LABELS, labelled, only_pdfs
+from haulsight.functions.arrays import OBJECT_BYTES, small_arrays
 from haulsight.functions.json_values import json_string, with_members
 from haulsight.functions.pdf import Page, read_pdf, read_pdf_with_scans
 from haulsight.sources.stage import Stage
@@ -27,7 +28,8 @@ def staged_pdfs(stage: Stage) -> DataFrame:
 def read_pages(files: DataFrame, reader: Reader = read_pdf) -> DataFrame:
     """`(relative_path, pages, error)` for each file; a page is an array of `(text, size, x, y)` strings.
 
-    A reader may leave out the positions if it gives whole lines in reading order.
+    A reader may leave out the positions if it gives whole lines in reading order. Pages take many times the room of
+    their file, so they are handed on a few files at a time.
     """
 
     def read_one(content: bytes) -> dict:
@@ -37,9 +39,13 @@ def read_pages(files: DataFrame, reader: Reader = read_pdf) -> DataFrame:
             return {"error": str(fault) or type(fault).__name__}
         return {"pages": pages, "error": None if any(pages) else "the file shows no text"}
 
+    def size_of(document: dict) -> int:
+        return sum(OBJECT_BYTES + len(string[0] or "") for page in document.get("pages", ()) for string in page)
+
     @F.arrow_udf(from_arrow_type(_DOCUMENT))
-    def read(contents: pa.Array) -> pa.Array:
-        return pa.array([read_one(content.as_py()) for content in contents], _DOCUMENT)
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        documents = (read_one(content.as_py()) for contents in batches for content in contents)
+        return small_arrays(documents, _DOCUMENT, size_of)
 
     return files.withColumn("document", read("content")).select("relative_path", "document.*")
 

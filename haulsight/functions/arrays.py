@@ -1,9 +1,29 @@
-"""Grouping the rows of an Arrow block inside a task."""
+"""Building Arrow blocks, and grouping their rows, inside a task."""
+
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+ARRAY_BYTES = 1 << 20
+
+# About what Python needs for a small tuple and its members, apart from their text.
+OBJECT_BYTES = 200
+
+
+def small_arrays(values: Iterable, kind: pa.DataType, size_of: Callable[..., int]) -> Iterator[pa.Array]:
+    """The values in order, handed on whenever their sizes reach `ARRAY_BYTES`, so that few are held at once."""
+    held, held_bytes = [], 0
+    for value in values:
+        held.append(value)
+        held_bytes += OBJECT_BYTES + size_of(value)
+        if held_bytes >= ARRAY_BYTES:
+            yield pa.array(held, kind)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.array(held, kind)
+
 
 def positions_by_value(column: pa.ChunkedArray) -> dict:
     """The ascending row positions of each distinct value of a column without nulls."""

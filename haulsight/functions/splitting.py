@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulsight.functions.arrays import OBJECT_BYTES, small_arrays
+
 # Chunk length and overlap, in characters.
 CHUNK_SIZE = 1500
 CHUNK_OVERLAP = 200
@@ -54,8 +56,12 @@ def split_text(text: Column | str, boundaries: Sequence[str], size: int, overlap
         spans = chunk_spans(value, boundaries, size, overlap)
         return [(index, start, value[start:end]) for index, (start, end) in enumerate(spans)]
 
+    def size_of(chunks: list[tuple[int, int, str]]) -> int:
+        return sum(OBJECT_BYTES + len(piece) for _, _, piece in chunks)
+
     @F.arrow_udf("array<struct<chunk_index: int, start_offset: int, chunk_text: string>>")
-    def split(texts: pa.Array) -> pa.Array:
-        return pa.array([chunks_of(value or "") for value in texts.to_pylist()], pa.list_(chunk))
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        chunked = (chunks_of(value.as_py() or "") for texts in batches for value in texts)
+        return small_arrays(chunked, pa.list_(chunk), size_of)
 
     return split(text)
