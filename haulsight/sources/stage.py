@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from haulsight.functions.arrays import small_arrays
 from haulsight.operators.sizing import split_bytes, spread
 from haulsight.session import materialize
 from haulsight.sources.filesystem import Folder, literal_path
@@ -96,9 +97,26 @@ class Stage:
         return self.list_files().where((F.col("size_bytes") == 0) | F.col("relative_path").rlike("(^|/)[._]"))
 
     def read(self, files: DataFrame) -> DataFrame:
-        """`(relative_path, content)` for the given rows of `list_files`."""
-        ranges = files.select("relative_path", F.lit(0).alias("start"), "size_bytes")
-        return self.read_ranges(ranges).select("relative_path", "content")
+        """`(relative_path, content)` for the given rows of `list_files`.
+
+        An Arrow iterator function that takes `content` runs in the worker that opens the files, and gets them a few
+        at a time. No whole batch of files is then gathered anywhere.
+        """
+        uri = self.uri
+
+        def contents(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[bytes]:
+            system, root = _connect(uri)
+            for paths, sizes in batches:
+                for path, size in zip(paths.to_pylist(), sizes.to_pylist()):
+                    with system.open_input_file(f"{root}/{path}") as file:
+                        yield _read_bytes(file, 0, size)
+
+        @F.arrow_udf("binary")
+        def fetch(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            return small_arrays(contents(batches), pa.binary(), len)
+
+        shared = self._shared_out(files.select("relative_path", "size_bytes"))
+        return shared.select("relative_path", fetch("relative_path", "size_bytes").alias("content"))
 
     def read_ranges(
         self, ranges: DataFrame, read: RangeReader = _read_bytes, content_type: pa.DataType = pa.binary()

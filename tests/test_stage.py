@@ -1,8 +1,10 @@
 import pytest
 from pyspark.errors import PythonException
 
+from haulsight.documents.extraction import extract_text
 from haulsight.sources.stage import Stage
-from tests.comparison import assert_rows
+from tests.builders import page, pdf
+from tests.comparison import assert_rows, plan_of
 
 FILES = {
     "top.pdf": b"\x00\xff",
@@ -35,3 +37,11 @@ def test_an_empty_stage_lists_nothing(spark, stage):
 def test_an_upload_cannot_leave_the_stage(spark, stage, path):
     with pytest.raises(PythonException, match="below the stage"):
         stage.upload(spark.createDataFrame([(path, "x")], "relative_path string, content string"))
+
+
+def test_files_are_opened_by_the_worker_that_extracts_them(spark, stage):
+    files = [(f"{number}.pdf", pdf([page(f"guide {number}")])) for number in range(9)]
+    stage.upload(spark.createDataFrame(files, "relative_path string, content binary"))
+    texts = extract_text(stage.read(stage.list_files())).select("relative_path", "extracted_text")
+    assert "MapInArrow" not in plan_of(texts) and plan_of(texts).count(") ArrowEvalPython") == 1
+    assert_rows(texts, [(f"{number}.pdf", f"guide {number}") for number in range(9)])
