@@ -40,3 +40,7 @@ def test_chunks_stay_with_their_rows_when_handed_on_in_parts(spark):
     texts = spark.range(26, numPartitions=1).selectExpr("id", "if(id = 9, NULL, repeat(chr(97 + id), 200000)) AS text")
     chunks = split_rows(texts, "text", size=1000, overlap=0).groupBy("id", "chunk_text").count()
     assert sorted(chunks.collect()) == [(row, chr(97 + row) * 1000, 200) for row in range(26) if row != 9]
+
+
+def test_pages_in_layout_mode_are_handed_on_before_the_batch_ends(spark):
+    _assert_few_were_held(extraction.extract_markdown(_blank_files(spark), _counting_reader()), "markdown_text")
