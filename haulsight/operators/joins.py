@@ -13,6 +13,7 @@ from haulsight.session import materialize
 
 MAX_HOT_KEYS = 1000
 MAX_PUSHED_VALUES = 1000
+_MAX_SHORT_LISTS = 4
 _SAMPLE_BYTES = 16 << 20
 _SALT_COLUMNS = 4
 _ROWS_PER_COPY = 2
@@ -94,8 +95,14 @@ def unseen(fresh: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def is_among(rows: DataFrame, name: str, values: Sequence) -> Column:
-    """`name IN values`, as a shallow tree of short lists: Parquet skips pages value by value only for those."""
+    """`name IN values`, at a cost per row that does not grow with their number.
+
+    A few values are given as short lists, since Parquet skips pages value by value only for those. But a row is
+    compared with every member of such lists, so more values are given as one set, in which it is looked up once.
+    """
     longest = max(1, int(rows.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")))
+    if len(values) > _MAX_SHORT_LISTS * longest:
+        return F.col(name).isin(list(values))
 
     def among(some: Sequence) -> Column:
         half = len(some) // 2
