@@ -4,6 +4,7 @@ import math
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulsight.session import materialize
 
@@ -64,3 +65,14 @@ def spread(rows: DataFrame) -> DataFrame:
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     shares = min(cores, math.ceil(size / _SMALLEST_SHARE_BYTES))
     return rows.repartition(shares) if shares > 1 and size < cores * _FULL_SHARE_BYTES else rows
+
+
+def text_shares(rows: DataFrame, text: str, share_bytes: int) -> int:
+    """How many tasks keep the cores busy with at most `share_bytes` of a text column each.
+
+    The text is measured, since the size of a compressed file says little about it.
+    """
+    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(cores, size // (_USUAL_COMPRESSION * _SMALLEST_SHARE_BYTES))
+    return max(1, to_fill_cores, math.ceil(size / share_bytes))

@@ -19,7 +19,7 @@ from haulsight.documents.labels import LABELS
 from haulsight.functions.text import terms
 from haulsight.models.text_vectors import encode, learn_text_model
 from haulsight.operators.joins import skew_join
-from haulsight.operators.sizing import measured, spread
+from haulsight.operators.sizing import measured, spread, text_shares
 from haulsight.session import run_together
 from haulsight.sources.store import Snapshot, Store, Transaction
 
@@ -28,6 +28,9 @@ ENTRIES, POSTINGS, VECTORS = "index_entries", "index_postings", "index_vectors"
 # Where an index gets its vectors: from the column `embedding` of its rows, or from a model learned from their text.
 GIVEN, LEARNED = "given", "learned"
 
+# While they are sorted, postings take about fifteen times the room of their text.
+TEXT_BYTES_PER_TASK = 8 << 20
+
 
 @dataclass(frozen=True)
 class IndexLayout:
@@ -160,15 +163,20 @@ def add_entries(draft: Transaction, rows: DataFrame) -> DataFrame:
 
 
 def add_postings(draft: Transaction, entries: DataFrame) -> None:
-    """Append the entries' postings. Terms are counted within each row, as the runs in its sorted terms."""
+    """Append the entries' postings. Terms are counted within each row, as the runs in its sorted terms.
+
+    More text makes more tasks, not larger ones.
+    """
     layout = _layout(draft)
+    tasks = text_shares(entries, layout.text, TEXT_BYTES_PER_TASK)
     words, ends = F.col("words"), F.col("run_ends")
 
     def ends_run(position: Column) -> Column:
         return ~F.get(words, position - 1).eqNullSafe(F.get(words, position))
 
     postings = (
-        spread(entries.select(*layout.key, *layout.facets, layout.text))
+        entries.select(*layout.key, *layout.facets, layout.text)
+        .repartition(tasks, *layout.key)
         .select(*layout.key, *layout.facets, F.sort_array(terms(layout.text)).alias("words"))
         .withColumn("run_ends", F.filter(F.sequence(F.lit(1), F.size(words)), ends_run))
         .select("*", F.posexplode_outer(ends).alias("run", "end"))
@@ -181,7 +189,7 @@ def add_postings(draft: Transaction, entries: DataFrame) -> None:
             F.size(words).alias("entry_length"),
         )
     )
-    draft.append(POSTINGS, postings)
+    draft.append(POSTINGS, postings, tasks)
 
 
 def add_vectors(draft: Transaction, rows: DataFrame) -> None:

@@ -10,6 +10,7 @@ for, and a lookup opens only the buckets of its values.
 """
 
 import json
+import math
 import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -31,7 +32,10 @@ MAX_FOLDERS = 16
 # Beyond this many buckets in a folder, each holds more files instead.
 MAX_BUCKETS = 1 << 16
 
-_WRITTEN_IN, _BUCKET = "_written_in", "hash_bucket"
+# Among more buckets than this, that of a frequent value can be many times the size of the others.
+_MAX_EVEN_BUCKETS = 64
+
+_WRITTEN_IN, _BUCKET, _WRITER = "_written_in", "hash_bucket", "_writer"
 
 
 @dataclass
@@ -149,14 +153,18 @@ class Transaction(Snapshot):
         self.drop(name)
         return self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows`, creating the table from their schema if need be, and return them as stored."""
+    def append(self, name: str, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Add `rows`, creating the table from their schema if need be, and return them as stored.
+
+        Rows that are much larger than their input should come in even partitions that are small enough to sort, with
+        the number of those as `tasks`. A hashed table is then written in shares of about that size.
+        """
         if name in self._tables:
             rows = _conform(rows, self._tables[name].columns)
         else:
             self.create(name, dict(rows.dtypes))
         table = self._tables[name]
-        folder = self._write_rows(name, table, rows.withColumn(_WRITTEN_IN, F.lit(self.version)))
+        folder = self._write_rows(name, table, rows.withColumn(_WRITTEN_IN, F.lit(self.version)), tasks)
         table.row_folders.append(folder)
         return self._scan([folder], table.columns).drop(_WRITTEN_IN)
 
@@ -182,14 +190,13 @@ class Transaction(Snapshot):
         """False if the table is known to be empty, or absent, without reading it."""
         return name in self._tables and bool(self._tables[name].row_folders)
 
-    def _write_rows(self, name: str, table: _Table, rows: DataFrame) -> str:
+    def _write_rows(self, name: str, table: _Table, rows: DataFrame, tasks: int | None = None) -> str:
         rows = with_known_size(rows) if table.hashed_by else rows
         buckets = 1 << (input_bytes(rows) // split_bytes(rows)).bit_length() if table.hashed_by else 1
         if buckets == 1:
             return self._write(name, (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write)
         buckets = min(buckets, MAX_BUCKETS)
-        # Rebalancing divides the bucket of a frequent value among several tasks and files.
-        dealt = rows.select("*", table.bucket(buckets)).hint("rebalance", _BUCKET)
+        dealt = _by_bucket(rows, table, buckets, tasks)
         folder = self._write(name, dealt.sortWithinPartitions(_BUCKET, *table.sorted_by).write.partitionBy(_BUCKET))
         table.bucket_counts[folder] = buckets
         return folder
@@ -303,6 +310,19 @@ def _marker_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _by_bucket(rows: DataFrame, table: _Table, buckets: int, tasks: int | None) -> DataFrame:
+    """Each bucket's rows together, divided among several tasks and files if they are many.
+
+    Buckets of like size share the `tasks` evenly. Otherwise rebalancing divides each by its compressed size.
+    """
+    rows = rows.select("*", table.bucket(buckets))
+    if tasks is None or buckets > _MAX_EVEN_BUCKETS:
+        return rows.hint("rebalance", _BUCKET)
+    parts = math.ceil(tasks / buckets)
+    writer = (F.col(_BUCKET) * parts + F.spark_partition_id() % parts).cast("int")
+    return rows.withColumn(_WRITER, writer).repartitionById(buckets * parts, _WRITER).drop(_WRITER)
+
+
 def _due_for_merging(folders: Sequence[str], data: Folder, max_folders: int) -> list[str]:
     """None if the folders are few; else the smaller ones, and each larger one that is no larger than those together.
 
