@@ -12,6 +12,7 @@ from tests.faults import Stopped
 
 INDEXING_QUERIES = [
     "documentation_search",
+    "search_hybrid",
 ]
 
 
