@@ -8,6 +8,7 @@ Entries are hashed by document and postings by term, so a search opens only the
 term's bucket is several files. Each file is sorted, and Parquet's page statistics skip the rest of it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -31,6 +32,9 @@ GIVEN, LEARNED = "given", "learned"
 # While they are sorted, postings take about fifteen times the room of their text.
 TEXT_BYTES_PER_TASK = 8 << 20
 
+# How many indexed terms, with repeats, one task counts for the vocabulary.
+TERMS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class IndexLayout:
@@ -89,7 +93,10 @@ class SearchIndex:
 
     def vocabulary(self) -> DataFrame:
         """Per term: the entries that hold it, the documents (first key column) among those, and its total count."""
-        return self.postings.groupBy("term").agg(
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(self.term_count / TERMS_PER_TASK))
+        # Most pairs of term and document are distinct, so a task that counted before this exchange would hold them all.
+        pairs = self.postings.repartition(tasks, "term", self.layout.key[0])
+        return pairs.groupBy("term").agg(
             F.count("*").alias("chunk_count"),
             F.count_distinct(self.layout.key[0]).alias("document_count"),
             F.sum("frequency").alias("occurrences"),

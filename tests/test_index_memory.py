@@ -5,7 +5,7 @@ import pytest
 
 from haulsight.search.index import IndexLayout, build_index
 from haulsight.session import materialize
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 
 LAYOUT = IndexLayout(key=("id",), text="text")
 
@@ -26,3 +26,10 @@ def test_no_task_sorts_more_postings_than_its_share_of_text_gives(spark, store,
     assert sum(written) == 50_000 and max(written) < 5000
     holders = index.postings_of(spark.sql("SELECT 'w49' AS term")).select("id")
     assert_rows(holders, [(number,) for number in range(1000) if number % 100 < 50])
+
+
+def test_the_vocabulary_is_counted_in_as_many_tasks_as_its_terms_call_for(spark, store, monkeypatch):
+    monkeypatch.setattr("haulsight.search.index.TERMS_PER_TASK", 500, raising=False)
+    vocabulary = build_index(store, _texts(spark, 100), LAYOUT).vocabulary()
+    assert ", 10), REPARTITION_BY_NUM" in plan_of(vocabulary)
+    assert_rows(vocabulary, [(f"w{number}", 50, 50, 50) for number in range(100)])
