@@ -14,6 +14,7 @@ INDEXING_QUERIES = [
     "documentation_search",
     "search_hybrid",
     "search_index_refresh",
+    "search_learned_hybrid",
 ]
 
 
