@@ -15,6 +15,7 @@ INDEXING_QUERIES = [
     "search_hybrid",
     "search_index_refresh",
     "search_learned_hybrid",
+    "search_request_stream",
 ]
 
 
