@@ -16,6 +16,7 @@ INDEXING_QUERIES = [
     "search_index_refresh",
     "search_learned_hybrid",
     "search_request_stream",
+    "search_response",
 ]
 
 
