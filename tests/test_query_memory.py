@@ -17,6 +17,7 @@ INDEXING_QUERIES = [
     "search_learned_hybrid",
     "search_request_stream",
     "search_response",
+    "search_top_k",
 ]
 
 
