@@ -18,6 +18,7 @@ INDEXING_QUERIES = [
     "search_request_stream",
     "search_response",
     "search_top_k",
+    "search_vector_refresh",
 ]
 
 
