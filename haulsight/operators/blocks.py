@@ -26,12 +26,15 @@ _TILE = ["_cell", "_row_block", "_probe_block"]
 
 @dataclass(frozen=True)
 class Blocks:
-    """The `columns` of some rows, hashed into `count` blocks so that rows with the same `key` stay together."""
+    """The `columns` of some rows, hashed into `count` blocks so that rows with the same `key` stay together.
+
+    Only on a grid can `count` be a column, which gives each cell its own.
+    """
 
     rows: DataFrame
     columns: Sequence[str]
     key: Sequence[str]
-    count: Column
+    count: int | Column
 
 
 def match_in_blocks(
@@ -77,10 +80,9 @@ def match_whole_blocks(rows: Blocks, probes: Blocks, matcher: Matcher, schema: S
     shared = asking.sparkSession.sparkContext.broadcast(asking.toArrow())
 
     def match_block(block: pa.Table) -> pa.Table:
-        return matcher(shared.value)(block.drop_columns("_row_block"))
+        return matcher(shared.value)(block.drop_columns("_block"))
 
-    block_number = F.pmod(F.xxhash64(*rows.key), rows.count).alias("_row_block")
-    return rows.rows.select(*rows.columns, block_number).groupBy("_row_block").applyInArrow(match_block, schema)
+    return _by_block(rows).applyInArrow(match_block, schema)
 
 
 def match_on_grid(
@@ -89,12 +91,12 @@ def match_on_grid(
     """Run the matcher once for each block of rows and each block of probes in the same cell."""
     nothing = to_arrow_schema(schema).empty_table()
 
-    def tiles(side: Blocks, own: str, other: str, copies: Column) -> GroupedData:
+    def tiles(side: Blocks, own: str, other: str, copies: int | Column) -> GroupedData:
         return side.rows.select(
             *side.columns,
             (F.col(cell) if cell else F.lit("all")).alias("_cell"),
             F.pmod(F.xxhash64(*side.key), side.count).alias(own),
-            F.explode(F.sequence(F.lit(0), copies.cast("bigint") - 1)).alias(other),
+            F.explode(F.sequence(F.lit(0), F.lit(copies).cast("bigint") - 1)).alias(other),
         ).groupBy(*_TILE)
 
     def match_tile(row_block: pa.Table, probe_block: pa.Table) -> pa.Table:
@@ -107,6 +109,12 @@ def match_on_grid(
     return row_tiles.cogroup(probe_tiles).applyInArrow(match_tile, schema)
 
 
+def _by_block(side: Blocks) -> GroupedData:
+    """Each block in a task of its own. Left to itself, Spark would gather and sort many of them in one."""
+    number = F.pmod(F.xxhash64(*side.key), side.count).cast("int").alias("_block")
+    return side.rows.select(*side.columns, number).repartitionById(side.count, "_block").groupBy("_block")
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     return F.octet_length(F.to_json(F.struct(*rows.columns)))
 

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulsight.functions.arrays import dense_ranks, positions_by_value
@@ -46,8 +45,8 @@ def best_in_blocks(
     question_blocks = max(1, math.ceil(weight_count / WEIGHTS_PER_BLOCK))
     columns = dict([*weights.select("question", "max_hits").dtypes, *postings.select(*key).dtypes, ("score", "double")])
     return match_whole_blocks(
-        Blocks(postings, postings.columns, key, F.lit(entry_blocks)),
-        Blocks(weights, weights.columns, ["question"], F.lit(question_blocks)),
+        Blocks(postings, postings.columns, key, entry_blocks),
+        Blocks(weights, weights.columns, ["question"], question_blocks),
         matcher,
         StructType.fromDDL(storage_schema(columns)),
     )
