@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.text import distinct_terms
 from haulsight.operators.joins import Lookup, enrich, skew_join
-from haulsight.search.index import SearchIndex
+from haulsight.search.index import ENTRIES, SearchIndex
 from haulsight.search.lexical import search
 from haulsight.session import materialize
 
@@ -24,9 +24,12 @@ def documents_with_context(index: SearchIndex, queries: DataFrame) -> DataFrame:
 
 
 def _match_counts(index: SearchIndex, hits: DataFrame) -> Lookup:
+    """Matches are counted in the text of the winning documents, since postings cannot be looked up by document."""
     document, position = index.layout.key
     sought = hits.select(document, "terms").distinct().withColumn("term", F.explode("terms"))
-    matches = skew_join(index.postings_of(sought), sought, [document, "term"])
+    winners = index.snapshot.lookup(ENTRIES, hits.select(document))
+    held = winners.select(document, position, F.explode(distinct_terms(index.layout.text)).alias("term"))
+    matches = skew_join(held, sought, [document, "term"])
     counts = matches.groupBy(document, "terms").agg(F.count_distinct(position).alias("matching_chunks"))
     return counts, [document, "terms"]
 

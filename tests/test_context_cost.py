@@ -2,7 +2,7 @@
 
 from haulsight.operators import sizing
 from haulsight.search.context import documents_with_context
-from haulsight.search.index import build_index
+from haulsight.search.index import POSTINGS, build_index
 from haulsight.session import materialize
 from tests.builders import chunk, table
 from tests.comparison import assert_rows, plan_of
@@ -18,3 +18,15 @@ def test_many_terms_and_documents_are_looked_up_in_sets(spark, store, configure,
     hits = documents_with_context(index, queries).drop("score")
     assert "INSET" in "".join(plans) and "Or(In(" not in "".join(plans)
     assert_rows(hits, [(n, 1, f"{n}.pdf", 1, 1, "before", "after") for n in range(50)])
+
+
+def test_counting_matches_does_not_read_the_postings_again(spark, store, monkeypatch):
+    texts = {"a.pdf": ["Pump seal", "gasket", "the SEAL and its seal ring"], "b.pdf": ["a pump of another kind"]}
+    rows = [chunk(path, at, text) for path, parts in texts.items() for at, text in enumerate(parts)]
+    index = build_index(store, table(spark, "library_chunks", rows))
+    queries = table(spark, "search_queries", [{"query_id": 1, "query_text": "seal pump"}])
+    read, opened = index.snapshot.read, []
+    monkeypatch.setattr(index.snapshot, "read", lambda name, near=None: opened.append(name) or read(name, near))
+    hits = documents_with_context(index, queries).drop("score")
+    assert_rows(hits, [(1, 1, "a.pdf", 0, 2, None, "gasket"), (1, 2, "b.pdf", 0, 1, None, None)])
+    assert opened.count(POSTINGS) == 1
