@@ -18,6 +18,12 @@ K1, B = 1.2, 0.75
 
 MAX_REPEATED_MATCHES = 500_000
 
+# Postings take far more room in a shuffle than in Parquet, so their number is bounded in the tasks that deal them out.
+POSTINGS_PER_TASK = 4_000_000
+
+# By default, Spark gives a task no more files than this.
+_FILES_PER_TASK = 32
+
 
 def search(
     index: SearchIndex,
@@ -47,8 +53,10 @@ def search(
         .agg(F.max("max_hits").alias("max_hits"))
     )
     postings = _weighed(index, index.postings_of(question_terms), filters)
-    if not is_small(postings):
-        # Counting and scoring both need the matched postings; a large index is searched for them only once.
+    # Counting and scoring both need the matched postings; a large index is searched for them only once.
+    if index.term_count > POSTINGS_PER_TASK:
+        postings = materialize(postings, rows_per_file=POSTINGS_PER_TASK // _FILES_PER_TASK)
+    elif not is_small(postings):
         postings = materialize(postings)
     weights = materialize(skew_join(question_terms, _rarities(index, postings), ["term"]))
     postings = index.with_attributes(postings, filters).where(_wanted_by_some(weights, filters))

@@ -47,16 +47,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/haulsight/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, outlive_block: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, outlive_block: bool = False, rows_per_file: int | None = None) -> DataFrame:
     """Compute `rows` once into a working table in the shared folder, and read that table.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size of the
     result. The table's new folder is removed when the application ends, or earlier by the innermost
     `short_lived_tables` block. A table that is to `outlive_block` is that block's result and belongs to the next one.
+
+    A task reads a limited number of files, so `rows_per_file` bounds its rows however well they compress.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "working")
-    rows.write.parquet(path)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(path)
     blocks = _short_lived.get()[:-1] if outlive_block else _short_lived.get()
     if blocks:
         blocks[-1].append(Folder(spark, path))

@@ -6,6 +6,10 @@ from pyspark.sql.types import StructType
 
 from haulsight.operators import blocks
 from haulsight.operators.blocks import Blocks
+from haulsight.search import lexical
+from haulsight.search.index import build_index
+from tests.builders import chunk, table
+from tests.comparison import assert_rows
 
 
 def _numbers(spark, count, block_count):
@@ -26,3 +30,19 @@ def test_each_block_is_sorted_and_scored_in_a_task_of_its_own(spark):
     met = _meetings(blocks.match_whole_blocks, _numbers(spark, 1200, 12), _numbers(spark, 5, 1)).collect()
     assert sum(meeting.rows * meeting.probes for meeting in met) == 1200 * 5
     assert sorted(meeting.task for meeting in met) == list(range(12))
+
+
+def test_matched_postings_are_dealt_out_by_tasks_of_bounded_size(spark, store, monkeypatch):
+    score, shares = lexical.best_in_blocks, []
+
+    def count_shares(postings, *arguments):
+        shares.extend(count for _, count in postings.groupBy(F.spark_partition_id()).count().collect())
+        return score(postings, *arguments)
+
+    monkeypatch.setattr(lexical, "best_in_blocks", count_shares)
+    monkeypatch.setattr(lexical, "POSTINGS_PER_TASK", 320, raising=False)
+    index = build_index(store, table(spark, "library_chunks", [chunk("a.pdf", n, "pump seal") for n in range(800)]))
+    queries = table(spark, "search_queries", [{"query_id": 1, "query_text": "pump seal"}])
+    hits = lexical.search(index, queries, max_repeated_matches=-1)
+    assert sum(shares) == 1600 and max(shares) <= 320
+    assert_rows(hits.drop("score"), [(1, n + 1, "a.pdf", n) for n in range(3)])
