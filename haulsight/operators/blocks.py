@@ -4,6 +4,7 @@ A matcher is prepared from a block of probes, and then reduces each block of row
 keeping. Pairs of rows are never formed.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,14 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haulsight.operators.joins import skew_join
-from haulsight.operators.sizing import broadcast_limit
+from haulsight.operators.sizing import broadcast_limit, shuffle_partitions
 from haulsight.session import materialize
 
 BLOCK_BYTES = 8 << 20
 
 Matcher = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
-_TILE = ["_cell", "_row_block", "_probe_block"]
+# A task may buffer all that it writes to a shuffle, so it makes the copies for no more tasks than this.
+_TASKS_PER_COPIER = 8
+
+_TILE = ["_task", "_cell", "_row_block", "_probe_block"]
 
 
 @dataclass(frozen=True)
@@ -56,19 +60,22 @@ def match_in_blocks(
         return _match_in_place(rows, probes.toArrow(), matcher, schema)
     if cell is None:
         sizes = (_total_bytes(rows), probe_bytes)
-        row_count, probe_count = (F.lit(size // block_bytes + 1) for size in sizes)
-        grid_rows, grid_probes = rows, probes
+        row_count, probe_count = (size // block_bytes + 1 for size in sizes)
+        grid_rows, grid_probes, tasks = rows, probes, row_count * probe_count
     else:
         row_sizes, probe_sizes = (side.groupBy(cell).agg(F.sum(_row_bytes(side))) for side in (rows, probes))
         sizes = materialize(row_sizes.join(probe_sizes, cell).toDF(cell, "_row_bytes", "_probe_bytes"))
         row_count, probe_count = (F.ceil(F.col(name) / block_bytes) for name in sizes.columns[1:])
         grid_rows, grid_probes = (skew_join(side, sizes, [cell]) for side in (rows, probes))
+        copied = F.sum(F.col("_row_bytes") * probe_count + F.col("_probe_bytes") * row_count)
+        tasks = max(shuffle_partitions(rows), math.ceil((sizes.agg(copied).first()[0] or 0) / (2 * block_bytes)))
     return match_on_grid(
         Blocks(grid_rows, rows.columns, rows.columns, row_count),
         Blocks(grid_probes, probes.columns, probes.columns, probe_count),
         matcher,
         schema,
         cell,
+        tasks,
     )
 
 
@@ -86,18 +93,32 @@ def match_whole_blocks(rows: Blocks, probes: Blocks, matcher: Matcher, schema: S
 
 
 def match_on_grid(
-    rows: Blocks, probes: Blocks, matcher: Matcher, schema: StructType, cell: str | None = None
+    rows: Blocks, probes: Blocks, matcher: Matcher, schema: StructType, cell: str | None = None, tasks: int = 0
 ) -> DataFrame:
-    """Run the matcher once for each block of rows and each block of probes in the same cell."""
+    """Run the matcher once for each block of rows and each block of probes in the same cell.
+
+    Every two blocks meet in a task of their own, so a larger grid makes more tasks, not larger ones. The grids of
+    cells, which may be tiny, share the given number of `tasks` instead.
+    """
     nothing = to_arrow_schema(schema).empty_table()
+    tasks = tasks or rows.count * probes.count
+    tile = F.hash("_cell") + F.col("_row_block") * probes.count + F.col("_probe_block")
+    task = F.pmod(tile, tasks).cast("int").alias("_task")
 
     def tiles(side: Blocks, own: str, other: str, copies: int | Column) -> GroupedData:
-        return side.rows.select(
-            *side.columns,
-            (F.col(cell) if cell else F.lit("all")).alias("_cell"),
-            F.pmod(F.xxhash64(*side.key), side.count).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(copies).cast("bigint") - 1)).alias(other),
-        ).groupBy(*_TILE)
+        placed = side.rows.withColumns(
+            {"_cell": F.col(cell) if cell else F.lit("all"), own: F.pmod(F.xxhash64(*side.key), side.count)}
+        )
+        if tasks > _TASKS_PER_COPIER and (isinstance(copies, Column) or copies > 1):
+            placed = (
+                placed.withColumn(other, F.pmod(F.hash(*side.key), copies).cast("bigint"))
+                .withColumn("_copier", (task / _TASKS_PER_COPIER).cast("int"))
+                .repartitionById(math.ceil(tasks / _TASKS_PER_COPIER), "_copier")
+            )
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies).cast("bigint") - 1)))
+        # Without aliases, Spark cannot tell the columns apart if both sides come from one table.
+        columns = (F.col(name).alias(name) for name in side.columns)
+        return copied.select(*columns, task, *_TILE[1:]).repartitionById(tasks, "_task").groupBy(*_TILE)
 
     def match_tile(row_block: pa.Table, probe_block: pa.Table) -> pa.Table:
         if not (row_block.num_rows and probe_block.num_rows):

@@ -39,6 +39,11 @@ def split_bytes(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's `spark.sql.shuffle.partitions`: among how many tasks a shuffle is divided, whatever its size."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether everything behind `rows` is within the broadcast limit, so that no group can overload a task."""
     return input_bytes(rows) <= broadcast_limit(rows)
