@@ -72,6 +72,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shares) if shares > 1 and size < cores * _FULL_SHARE_BYTES else rows
 
 
+def in_shares(rows: DataFrame, group: str, row_count: int, rows_per_task: int) -> DataFrame:
+    """The same rows, ready to be grouped by tasks of about `rows_per_task` or fewer.
+
+    Adaptive execution merges small partitions, but never divides a large one for a window or an aggregate.
+    """
+    tasks = math.ceil(row_count / rows_per_task)
+    return rows.repartition(tasks, group) if tasks > shuffle_partitions(rows) else rows
+
+
 def text_shares(rows: DataFrame, text: str, share_bytes: int) -> int:
     """How many tasks keep the cores busy with at most `share_bytes` of a text column each.
 

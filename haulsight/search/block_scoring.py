@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulsight.functions.arrays import dense_ranks, positions_by_value
@@ -39,19 +40,29 @@ def best_in_blocks(
     def matcher(weight_block: pa.Table) -> partial:
         return partial(_best_in_block, weight_block, list(key), list(filters), one_per_document)
 
-    cores = postings.sparkSession.sparkContext.defaultParallelism
-    to_fill_cores = min(4 * cores, posting_count // _FEWEST_POSTINGS_PER_BLOCK)
-    entry_blocks = max(1, to_fill_cores, math.ceil(posting_count / POSTINGS_PER_BLOCK))
     question_blocks = max(1, math.ceil(weight_count / WEIGHTS_PER_BLOCK))
     columns = dict([*weights.select("question", "max_hits").dtypes, *postings.select(*key).dtypes, ("score", "double")])
     return match_whole_blocks(
-        Blocks(postings, postings.columns, key, entry_blocks),
+        Blocks(postings, postings.columns, key, _entry_blocks(postings, posting_count)),
         Blocks(weights, weights.columns, ["question"], question_blocks),
         matcher,
         StructType.fromDDL(storage_schema(columns)),
     )
 
 
+def most_candidates(postings: DataFrame, posting_count: int, weights: DataFrame) -> int:
+    """The most rows that `best_in_blocks` can return, where `weights` also has each term's number of `holders`."""
+    offered = F.max("max_hits").cast("bigint") * _entry_blocks(postings, posting_count)
+    per_question = weights.groupBy("question").agg(F.least(offered, F.sum("holders")).alias("candidates"))
+    return per_question.agg(F.sum("candidates")).first()[0] or 0
+
+
+def _entry_blocks(postings: DataFrame, posting_count: int) -> int:
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(4 * cores, posting_count // _FEWEST_POSTINGS_PER_BLOCK)
+    return max(1, to_fill_cores, math.ceil(posting_count / POSTINGS_PER_BLOCK))
+
+
 def _best_in_block(
     weights: pa.Table, key: list[str], filters: list[str], one_per_document: bool, postings: pa.Table
 ) -> pa.Table:

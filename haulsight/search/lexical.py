@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.text import distinct_terms
 from haulsight.operators.joins import MAX_PUSHED_VALUES, is_among, skew_join
 from haulsight.operators.sizing import is_small
-from haulsight.search.block_scoring import best_in_blocks
+from haulsight.search.block_scoring import best_in_blocks, most_candidates
 from haulsight.search.index import POSTINGS, SearchIndex
 from haulsight.search.ranking import best_first, keep_best, with_hit_limit
 from haulsight.session import materialize
@@ -63,10 +63,12 @@ def search(
 
     work = _workload(weights)
     if work.matches - work.postings <= max_repeated_matches:
-        scores = _joined_scores(postings, weights, key, filters)
+        scores, candidate_count = _joined_scores(postings, weights, key, filters), 0
     else:
         scores = best_in_blocks(postings, work.postings, weights, work.weights, key, filters, one_per_document)
-    best = keep_best(scores, "question", "score", key, max(work.depth, 1), one_per_document).drop("max_hits")
+        candidate_count = most_candidates(postings, work.postings, weights)
+    depth = max(work.depth, 1)
+    best = keep_best(scores, "question", "score", key, depth, one_per_document, candidate_count).drop("max_hits")
     askers = asked.select("query_id", "max_hits", "question")
     hits = skew_join(askers, materialize(best), ["question"]).where(F.col("hit_rank") <= F.col("max_hits"))
     return hits.select("query_id", "hit_rank", *key, "score")

@@ -7,11 +7,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.operators.sizing import in_shares
 from haulsight.operators.windows import first_per_group, group_limit, top_per_group
 from haulsight.session import materialize
 
 DEFAULT_HITS = 3
 SCORE_PLACES = 6
+CANDIDATES_PER_TASK = 500_000
 
 
 def with_hit_limit(queries: DataFrame) -> DataFrame:
@@ -38,20 +40,33 @@ def deepest_limit(queries: DataFrame) -> int:
 
 
 def keep_best(
-    scored: DataFrame, query: str, score: str, key: Sequence[str], depth: int, one_per_document: bool = False
+    scored: DataFrame,
+    query: str,
+    score: str,
+    key: Sequence[str],
+    depth: int,
+    one_per_document: bool = False,
+    candidate_count: int = 0,
 ) -> DataFrame:
     """Each query's first `max_hits` rows with their `hit_rank`, where no `max_hits` exceeds `depth`.
 
     Spark cuts a group before the shuffle only up to a certain limit. Queries that want more are ranked apart, so
     that one of them does not send all the others through a full sort.
+
+    That cut does nothing for rows that are already the best of their blocks. Given about how many those are, as
+    `candidate_count`, more of them make more tasks, not larger ones.
     """
+    shallow = max(group_limit(scored), 1)
+    divide = partial(in_shares, group=query, row_count=candidate_count, rows_per_task=CANDIDATES_PER_TASK)
+    if depth <= shallow:
+        scored = divide(scored)
     if one_per_document:
         scored = first_per_group(scored, [query, key[0]], best_first(score, key))
     rank = partial(top_per_group, groups=[query], order=best_first(score, key), name="hit_rank")
-    shallow = max(group_limit(scored), 1)
     if depth <= shallow:
         ranked = rank(scored, limit=depth)
     else:
         scored, is_deep = materialize(scored), F.col("max_hits") > shallow
-        ranked = rank(scored.where(~is_deep), limit=shallow).unionByName(rank(scored.where(is_deep), limit=depth))
+        ranked = rank(divide(scored.where(~is_deep)), limit=shallow)
+        ranked = ranked.unionByName(rank(scored.where(is_deep), limit=depth))
     return ranked.where(F.col("hit_rank") <= F.col("max_hits"))

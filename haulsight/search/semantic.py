@@ -1,19 +1,26 @@
 """Ranking by meaning: the exact cosine similarity of `embedding` vectors."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulsight.functions.arrays import positions_by_value
 from haulsight.functions.vectors import DIMENSIONS, dot_products, is_usable, to_matrix, unit_rows
-from haulsight.operators.blocks import match_in_blocks
+from haulsight.operators.blocks import Blocks, match_in_blocks, match_on_grid
 from haulsight.schemas import storage_schema
-from haulsight.search.ranking import deepest_limit, keep_best, merits, with_hit_limit
+from haulsight.search.ranking import CANDIDATES_PER_TASK, keep_best, merits, with_hit_limit
+
+VECTORS_PER_BLOCK = 20_000
+
+# A task that scans vectors where they lie sorts every query's best of each batch. Where the queries want more hits
+# than this in all, a task gets only one block of vectors.
+MAX_HITS_IN_PLACE = 25_000
 
 
 def nearest(
@@ -76,11 +83,34 @@ def nearest_in_cells(
         return match
 
     columns = dict([*probes.select("query_id", "max_hits").dtypes, *vectors.select(*key).dtypes, ("cosine", "double")])
-    candidates = match_in_blocks(vectors, probes, matcher, StructType.fromDDL(storage_schema(columns)), cell)
-    hits = keep_best(candidates, "query_id", "cosine", key, deepest_limit(probes))
+    schema, work = StructType.fromDDL(storage_schema(columns)), _workload(probes)
+    if cell or work.hits <= MAX_HITS_IN_PLACE:
+        candidates, candidate_count = match_in_blocks(vectors, probes, matcher, schema, cell), 0
+    else:
+        vector_blocks, probe_blocks = _grid_sides(vectors, probes, key, work)
+        candidates = match_on_grid(vector_blocks, probe_blocks, matcher, schema)
+        candidate_count = vector_blocks.count * work.hits
+    hits = keep_best(candidates, "query_id", "cosine", key, max(work.depth, 1), candidate_count=candidate_count)
     return hits.select("query_id", "hit_rank", *key, "cosine")
 
 
+def _workload(probes: DataFrame) -> Row:
+    """The deepest hit limit, the number of probes, and the most hits that one block of vectors can offer them."""
+    hits = F.sum(F.least("max_hits", F.lit(VECTORS_PER_BLOCK))).alias("hits")
+    return probes.agg(F.max("max_hits").alias("depth"), F.count("*").alias("probes"), hits).fillna(0).first()
+
+
+def _grid_sides(vectors: DataFrame, probes: DataFrame, key: Sequence[str], work: Row) -> tuple[Blocks, Blocks]:
+    """Blocks that keep the cores busy, and of which no two make more than a task's share of candidates."""
+    vector_blocks = max(1, math.ceil(vectors.count() / VECTORS_PER_BLOCK))
+    to_fill_cores = vectors.sparkSession.sparkContext.defaultParallelism / vector_blocks
+    probe_blocks = math.ceil(max(to_fill_cores, work.probes / VECTORS_PER_BLOCK, work.hits / CANDIDATES_PER_TASK))
+    return (
+        Blocks(vectors, vectors.columns, key, vector_blocks),
+        Blocks(probes, probes.columns, ["query_id"], probe_blocks),
+    )
+
+
 def _best_members(askers: np.ndarray, members: np.ndarray, limit: int) -> np.ndarray:
     """For each asker, the positions of its `limit` best members, by rounded cosine and then by position."""
     kept = min(limit, len(members))
