@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.json_values import is_json_null, json_int, json_string, json_strings, with_members
+from haulsight.operators.sizing import in_shares
 from haulsight.search.index import CHUNK_LAYOUT, IndexLayout, SearchIndex
 from haulsight.search.lexical import search
 from haulsight.search.ranking import DEFAULT_HITS
+from haulsight.session import materialize
 from haulsight.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -16,6 +18,9 @@ log = logging.getLogger(__name__)
 OK = "OK"
 REQUEST_LOG = "request_log"
 
+# How many hits, each with its text, one task sorts into responses.
+HITS_PER_TASK = 50_000
+
 
 def parse_requests(requests: DataFrame, layout: IndexLayout = CHUNK_LAYOUT) -> DataFrame:
     """One row per distinct `request_id` with its `status`: the first thing wrong with it, or OK.
@@ -82,9 +87,11 @@ def responses(index: SearchIndex, accepted: DataFrame, hits: DataFrame) -> DataF
     )
     result = F.map_from_arrays("result_columns", F.transform("result_columns", lambda name: values[name]))
     hit = F.struct("hit_rank", F.concat_ws("#", *layout.key).alias("key"), F.to_json(result).alias("json"))
+    hits = materialize(hits.select("request_id", "hit_rank", *layout.key))
+    described = in_shares(index.describe(hits, layout.columns), "request_id", hits.count(), HITS_PER_TASK)
     answers = (
         accepted.select("request_id", "result_columns")
-        .join(index.describe(hits.select("request_id", "hit_rank", *layout.key), layout.columns), "request_id", "left")
+        .join(described, "request_id", "left")
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list(F.when(F.col("hit_rank").isNotNull(), hit))).alias("hits"))
     )
