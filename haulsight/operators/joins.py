technician_notes_search: stop rereading the index just built

Symptom: Searching 1.8 million notes read 59.4 million rows, most of them postings that the same run had just written.
Evidence: 27.1 million postings were shuffled by term (347 MB), then scanned again to copy out the 11.6 million that the questions need; entries and questions were each scanned four times.
Fix: build_index can take the questions and then writes their postings apart from the rest, still storing all of them. Entries are counted and measured in one scan, a search parses its questions once, and a lookup of few keys needs no join.
Effect: at 1 GB of input CPU 1877 -> 1909 s, shuffle 7.70 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.30 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9520 -> 9788 s, shuffle 47.28 -> 27.51 GB, spill 0.00 -> 0.00 GB, read 24.98 -> 14.90 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2030 -> 1859 s, shuffle 7.70 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.30 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -80,12 +80,15 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a table that match a row of `keys`, read with as little of a large table as possible.
 
     The values of the first key column are pushed down to the scan if they are few, and otherwise the range of
-    every key column, so that Parquet skips the files and pages that cannot match.
+    every key column, so that Parquet skips the files and pages that cannot match. Few keys of one column need no join.
     """
     keys = keys.distinct()
     if not is_small(stored):
         keys = materialize(keys)
-        stored = stored.where(_covering_filter(keys))
+        covering, is_exact = _covering_filter(keys)
+        stored = stored.where(covering)
+        if is_exact:
+            return stored.select(*dict.fromkeys([*keys.columns, *stored.columns]))
     return skew_join(stored, keys, keys.columns, "left_semi")
 
 
@@ -111,13 +114,16 @@ def is_among(rows: DataFrame, name: str, values: Sequence) -> Column:
     return among(values)
 
 
-def _covering_filter(keys: DataFrame) -> Column:
+def _covering_filter(keys: DataFrame) -> tuple[Column, bool]:
+    """A condition that all of some distinct keys meet, and whether no other key does."""
     plain = [field.name for field in keys.schema if isinstance(field.dataType, AtomicType)]
-    few = [row[0] for row in keys.select(plain[0]).distinct().take(MAX_PUSHED_VALUES + 1)]
+    is_single = len(keys.columns) == 1
+    leading = keys if is_single else keys.select(plain[0]).distinct()
+    few = [row[0] for row in leading.take(MAX_PUSHED_VALUES + 1)]
     if len(few) <= MAX_PUSHED_VALUES:
-        return is_among(keys, plain[0], few)
+        return is_among(keys, plain[0], few), is_single
     extremes = keys.agg(*(F.array(F.min(name), F.max(name)) for name in plain)).first()
-    return reduce(and_, (F.col(name).between(low, high) for name, (low, high) in zip(plain, extremes)))
+    return reduce(and_, (F.col(name).between(low, high) for name, (low, high) in zip(plain, extremes))), False
 
 
 def _task_count(rows: DataFrame) -> int:

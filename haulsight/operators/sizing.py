@@ -81,12 +81,13 @@ def in_shares(rows: DataFrame, group: str, row_count: int, rows_per_task: int) -
     return rows.repartition(tasks, group) if tasks > shuffle_partitions(rows) else rows
 
 
-def text_shares(rows: DataFrame, text: str, share_bytes: int) -> int:
+def text_shares(rows: DataFrame, text: str, share_bytes: int, size: int | None = None) -> int:
     """How many tasks keep the cores busy with at most `share_bytes` of a text column each.
 
-    The text is measured, since the size of a compressed file says little about it.
+    Unless its `size` is known, the text is measured, since the size of a compressed file says little about it.
     """
-    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    if size is None:
+        size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
     to_fill_cores = min(cores, size // (_USUAL_COMPRESSION * _SMALLEST_SHARE_BYTES))
     return max(1, to_fill_cores, math.ceil(size / share_bytes))

@@ -93,7 +93,7 @@ LEFT JOIN library_chunks later
 def technician_notes_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past service jobs whose notes best match each saved question."""
     data, shown = Dataset(spark, data_dir), ("service_id", "technician_notes")
-    index = build_notes_index(new_store(spark), data["service_records"])
+    index = build_notes_index(new_store(spark), data["service_records"], data["search_queries"])
     return index.describe(search(index, data["search_queries"]), shown).select("query_id", "hit_rank", *shown, "score")
 
 

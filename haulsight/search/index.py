@@ -6,6 +6,9 @@ and length so that a refresh never has to read stored text. `postings` holds one
 
 Entries are hashed by document and postings by term, so a search opens only the buckets of its terms and hits. A common
 term's bucket is several files. Each file is sorted, and Parquet's page statistics skip the rest of it.
+
+A batch of questions opens many buckets. An index that is built for a known batch holds the same postings, but keeps
+those of the batch's terms apart instead of hashing them, so that the search reads no others.
 """
 
 import math
@@ -13,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from haulsight.documents.labels import LABELS
@@ -21,8 +24,8 @@ from haulsight.functions.text import terms
 from haulsight.models.text_vectors import encode, learn_text_model
 from haulsight.operators.joins import skew_join
 from haulsight.operators.sizing import measured, spread, text_shares
-from haulsight.session import run_together
-from haulsight.sources.store import Snapshot, Store, Transaction
+from haulsight.session import FILES_PER_TASK, run_together
+from haulsight.sources.store import ExpectedLookup, Snapshot, Store, Transaction
 
 ENTRIES, POSTINGS, VECTORS = "index_entries", "index_postings", "index_vectors"
 
@@ -35,6 +38,12 @@ TEXT_BYTES_PER_TASK = 8 << 20
 # How many indexed terms, with repeats, one task counts for the vocabulary.
 TERMS_PER_TASK = 1_000_000
 
+# Postings take far more room in a shuffle than in Parquet, so their number is bounded in the tasks that deal them out.
+POSTINGS_PER_TASK = 4_000_000
+
+# The terms of a batch are listed in the plan and in the store's marker. For more than these, postings are hashed.
+MAX_EXPECTED_TERMS = 20_000
+
 
 @dataclass(frozen=True)
 class IndexLayout:
@@ -123,19 +132,25 @@ class SearchIndex:
         return skew_join(hits, details, key)
 
 
-def build_index(store: Store, rows: DataFrame, layout: IndexLayout = CHUNK_LAYOUT) -> SearchIndex:
-    """Index `rows`, replacing any index in the store."""
+def build_index(
+    store: Store, rows: DataFrame, layout: IndexLayout = CHUNK_LAYOUT, queries: DataFrame | None = None
+) -> SearchIndex:
+    """Index `rows`, replacing any index in the store.
+
+    Give `queries(query_text)` if the index is built to answer them. It still answers any other question, though from
+    all its files of postings, until `Store.compact(0)` hashes those.
+    """
     with store.transaction() as draft:
-        replace_index(draft, rows, layout)
+        replace_index(draft, rows, layout, queries)
     return SearchIndex(draft)
 
 
-def replace_index(draft: Transaction, rows: DataFrame, layout: IndexLayout) -> None:
+def replace_index(draft: Transaction, rows: DataFrame, layout: IndexLayout, queries: DataFrame | None = None) -> None:
     """`build_index` as one step of a larger transaction."""
     if layout.vectors == LEARNED:
         learn_text_model(draft, rows, layout.text)
     reset_index(draft, layout, dict(rows.dtypes))
-    extend_index(draft, rows)
+    extend_index(draft, rows, queries)
 
 
 def reset_index(draft: Transaction, layout: IndexLayout, column_types: Mapping[str, str]) -> None:
@@ -150,13 +165,14 @@ def reset_index(draft: Transaction, layout: IndexLayout, column_types: Mapping[s
     draft.properties.update(index_layout=asdict(layout), index_entry_count=0, index_term_count=0)
 
 
-def extend_index(draft: Transaction, rows: DataFrame) -> None:
+def extend_index(draft: Transaction, rows: DataFrame, queries: DataFrame | None = None) -> None:
     """Add rows with new keys. Nothing that is already indexed is read."""
     entries = add_entries(draft, rows)
+    text_bytes = F.sum(F.octet_length(_layout(draft).text)).alias("text_bytes")
+    totals = count_entries(draft, entries, +1, text_bytes)
     writes = [
-        lambda: add_postings(draft, entries),
+        lambda: add_postings(draft, entries, totals.text_bytes or 0, queries),
         lambda: add_vectors(draft, rows if _layout(draft).vectors == GIVEN else entries),
-        lambda: count_entries(draft, entries, +1),
     ]
     run_together(draft.spark, writes)
 
@@ -169,13 +185,16 @@ def add_entries(draft: Transaction, rows: DataFrame) -> DataFrame:
     return draft.append(ENTRIES, entries.select("*", layout.text_digest, length))
 
 
-def add_postings(draft: Transaction, entries: DataFrame) -> None:
+def add_postings(
+    draft: Transaction, entries: DataFrame, text_bytes: int | None = None, queries: DataFrame | None = None
+) -> None:
     """Append the entries' postings. Terms are counted within each row, as the runs in its sorted terms.
 
-    More text makes more tasks, not larger ones.
+    More text makes more tasks, not larger ones. It is measured unless `text_bytes` is given. The postings of the terms
+    in `queries` are kept apart.
     """
     layout = _layout(draft)
-    tasks = text_shares(entries, layout.text, TEXT_BYTES_PER_TASK)
+    tasks = text_shares(entries, layout.text, TEXT_BYTES_PER_TASK, text_bytes)
     words, ends = F.col("words"), F.col("run_ends")
 
     def ends_run(position: Column) -> Column:
@@ -196,7 +215,7 @@ def add_postings(draft: Transaction, entries: DataFrame) -> None:
             F.size(words).alias("entry_length"),
         )
     )
-    draft.append(POSTINGS, postings, tasks)
+    draft.append(POSTINGS, postings, tasks, None if queries is None else _lookup_for(queries))
 
 
 def add_vectors(draft: Transaction, rows: DataFrame) -> None:
@@ -207,11 +226,22 @@ def add_vectors(draft: Transaction, rows: DataFrame) -> None:
         draft.append(VECTORS, rows.select(*layout.key, vector.alias("embedding")))
 
 
-def count_entries(draft: Transaction, entries: DataFrame, sign: int) -> None:
-    """Add entries to the totals that scoring needs, or take them off, so that no search has to scan for those."""
-    count, length = entries.agg(F.count("*"), F.sum("entry_length")).first()
-    draft.properties["index_entry_count"] += sign * count
-    draft.properties["index_term_count"] += sign * (length or 0)
+def count_entries(draft: Transaction, entries: DataFrame, sign: int, *others: Column) -> Row:
+    """Add entries to the totals that scoring needs, or take them off, so that no search has to scan for those.
+
+    Returns their numbers of `entries` and `terms`, with any `others` that are to be aggregated in the same scan.
+    """
+    totals = entries.agg(F.count("*").alias("entries"), F.sum("entry_length").alias("terms"), *others).first()
+    draft.properties["index_entry_count"] += sign * totals.entries
+    draft.properties["index_term_count"] += sign * (totals.terms or 0)
+    return totals
+
+
+def _lookup_for(queries: DataFrame) -> ExpectedLookup | None:
+    asked = queries.select(F.explode(terms("query_text")).alias("term")).distinct().take(MAX_EXPECTED_TERMS + 1)
+    if not 0 < len(asked) <= MAX_EXPECTED_TERMS:
+        return None
+    return ExpectedLookup(sorted(row.term for row in asked), POSTINGS_PER_TASK // FILES_PER_TASK)
 
 
 def _layout(snapshot: Snapshot) -> IndexLayout:

@@ -10,20 +10,14 @@ from haulsight.functions.text import distinct_terms
 from haulsight.operators.joins import MAX_PUSHED_VALUES, is_among, skew_join
 from haulsight.operators.sizing import is_small
 from haulsight.search.block_scoring import best_in_blocks, most_candidates
-from haulsight.search.index import POSTINGS, SearchIndex
+from haulsight.search.index import POSTINGS, POSTINGS_PER_TASK, SearchIndex
 from haulsight.search.ranking import best_first, keep_best, with_hit_limit
-from haulsight.session import materialize
+from haulsight.session import FILES_PER_TASK, materialize
 
 K1, B = 1.2, 0.75
 
 MAX_REPEATED_MATCHES = 500_000
 
-# Postings take far more room in a shuffle than in Parquet, so their number is bounded in the tasks that deal them out.
-POSTINGS_PER_TASK = 4_000_000
-
-# By default, Spark gives a task no more files than this.
-_FILES_PER_TASK = 32
-
 
 def search(
     index: SearchIndex,
@@ -46,18 +40,13 @@ def search(
     asked = with_hit_limit(queries).select(
         "query_id", "max_hits", distinct_terms("query_text").alias("terms"), *filters
     )
-    asked = asked.withColumn("question", F.md5(F.to_json(F.struct("terms", *filters))))
+    asked = materialize(asked.withColumn("question", F.md5(F.to_json(F.struct("terms", *filters)))))
     question_terms = (
         asked.select("*", F.explode("terms").alias("term"))
         .groupBy("question", "term", *(F.col(name).alias(f"wanted_{name}") for name in filters))
         .agg(F.max("max_hits").alias("max_hits"))
     )
-    postings = _weighed(index, index.postings_of(question_terms), filters)
-    # Counting and scoring both need the matched postings; a large index is searched for them only once.
-    if index.term_count > POSTINGS_PER_TASK:
-        postings = materialize(postings, rows_per_file=POSTINGS_PER_TASK // _FILES_PER_TASK)
-    elif not is_small(postings):
-        postings = materialize(postings)
+    postings = _set_apart(index, _weighed(index, index.postings_of(question_terms), filters))
     weights = materialize(skew_join(question_terms, _rarities(index, postings), ["term"]))
     postings = index.with_attributes(postings, filters).where(_wanted_by_some(weights, filters))
 
@@ -99,6 +88,15 @@ def _weighed(index: SearchIndex, postings: DataFrame, filters: Sequence[str]) ->
     return postings.select("term", *index.layout.key, *facets, _saturation(index).alias("saturation"))
 
 
+def _set_apart(index: SearchIndex, postings: DataFrame) -> DataFrame:
+    """Counting and scoring both need the matched postings; a large index is searched for them at most once."""
+    if index.snapshot.expects_lookup(POSTINGS):
+        return postings
+    if index.term_count > POSTINGS_PER_TASK:
+        return materialize(postings, rows_per_file=POSTINGS_PER_TASK // FILES_PER_TASK)
+    return postings if is_small(postings) else materialize(postings)
+
+
 def _wanted_by_some(weights: DataFrame, filters: Sequence[str]) -> Column:
     """Rules out, before any shuffle, the attribute values that no question can accept."""
     wanted = F.lit(True)

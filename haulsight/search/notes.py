@@ -9,12 +9,12 @@ from haulsight.sources.store import Store
 NOTE_LAYOUT = IndexLayout(key=("note_number",), text="technician_notes", attributes=("service_id",))
 
 
-def build_notes_index(store: Store, service: DataFrame) -> SearchIndex:
-    """Index each distinct pair of service id and note.
+def build_notes_index(store: Store, service: DataFrame, queries: DataFrame | None = None) -> SearchIndex:
+    """Index each distinct pair of service id and note. For `queries`, see `build_index`.
 
     Service ids can repeat, so only id and text together identify a note. Numbering the notes in that order gives
     a compact key that breaks ties the same way.
     """
     identity = ["service_id", "technician_notes"]
     notes = service.select(*identity).dropna().distinct().repartitionByRange(*identity).sortWithinPartitions(*identity)
-    return build_index(store, notes.withColumn("note_number", F.monotonically_increasing_id()), NOTE_LAYOUT)
+    return build_index(store, notes.withColumn("note_number", F.monotonically_increasing_id()), NOTE_LAYOUT, queries)

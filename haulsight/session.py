@@ -20,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By default, Spark gives a task no more files than this.
+FILES_PER_TASK = 32
+
 # The working tables of each open `short_lived_tables` block, outermost first.
 _short_lived: ContextVar[tuple[list[Folder], ...]] = ContextVar("short_lived", default=())
 

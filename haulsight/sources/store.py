@@ -6,7 +6,8 @@ midway publishes nothing and readers keep the previous version. A store has one
 removes a file: `Store.unused_folders` says what a retention policy may take.
 
 A table that is looked up by one column can be hashed by it. Each write then makes as many buckets as its size calls
-for, and a lookup opens only the buckets of its values.
+for, and a lookup opens only the buckets of its values. Rows that are written for one known lookup can instead be
+divided into those that it wants and the rest, which takes no shuffle.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulsight.operators.joins import matching
+from haulsight.operators.joins import is_among, matching
 from haulsight.operators.sizing import input_bytes, split_bytes, with_known_size
 from haulsight.schemas import length_limit, no_rows, storage_schema, storage_type
 from haulsight.sources.filesystem import Folder, literal_path
@@ -35,7 +36,18 @@ MAX_BUCKETS = 1 << 16
 # Among more buckets than this, that of a frequent value can be many times the size of the others.
 _MAX_EVEN_BUCKETS = 64
 
-_WRITTEN_IN, _BUCKET, _WRITER = "_written_in", "hash_bucket", "_writer"
+_WRITTEN_IN, _BUCKET, _WRITER, _EXPECTED = "_written_in", "hash_bucket", "_writer", "is_expected"
+
+
+@dataclass(frozen=True)
+class ExpectedLookup:
+    """The values by which a hashed table is about to be looked up, few enough to be listed in its marker.
+
+    A task reads a limited number of files, so `rows_per_file` bounds its rows however well they compress.
+    """
+
+    values: Sequence[str]
+    rows_per_file: int
 
 
 @dataclass
@@ -49,6 +61,7 @@ class _Table:
     deletion_folders: list[str] = field(default_factory=list)
     hashed_by: str | None = None
     bucket_counts: dict[str, int] = field(default_factory=dict)
+    expected_values: dict[str, list[str]] = field(default_factory=dict)
 
     def bucket(self, count: int) -> Column:
         """A row's bucket among `count`. Counts are powers of two, so one bucket tells all the coarser ones."""
@@ -71,17 +84,24 @@ class Snapshot:
         return sorted(self._tables)
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """A table. Given `near`, a hashed table may be cut down to the buckets of the values in those rows."""
+        """A table. Given `near`, a hashed table may be cut down to the parts that hold the values in those rows."""
         table = self._table(name)
-        wanted = None
+        folders, wanted = table.row_folders, None
+        if near is not None:
+            folders = [part for folder in folders for part in self._expected_parts(table, folder, near)]
         if near is not None and table.bucket_counts:
             wanted = near.select(table.bucket(max(table.bucket_counts.values()))).distinct().toArrow()[0].to_pylist()
-        return self._live_rows(table, table.row_folders, wanted).drop(_WRITTEN_IN)
+        return self._live_rows(table, folders, wanted).drop(_WRITTEN_IN)
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match a row of `keys`, which must hold the column that the table is hashed by."""
         return matching(self.read(name, near=keys), keys)
 
+    def expects_lookup(self, name: str) -> bool:
+        """Whether all of a table's rows are divided for an `ExpectedLookup`."""
+        table = self._table(name)
+        return bool(table.row_folders) and all(folder in table.expected_values for folder in table.row_folders)
+
     def marker(self) -> dict:
         return {"properties": self.properties, "tables": {name: asdict(t) for name, t in self._tables.items()}}
 
@@ -118,6 +138,15 @@ class Snapshot:
         present = Folder(self.spark, f"{self.root}/data/{folder}").names()
         return [f"{folder}/{name}" for name in present if name in wanted]
 
+    def _expected_parts(self, table: _Table, folder: str, near: DataFrame) -> list[str]:
+        """Only the rows that a folder keeps apart if it expects every value in `near`; otherwise all of it."""
+        if folder not in table.expected_values:
+            return [folder]
+        if not near.where(~is_among(near, table.hashed_by, table.expected_values[folder])).isEmpty():
+            return [folder]
+        present = Folder(self.spark, f"{self.root}/data/{folder}").names()
+        return [f"{folder}/{name}" for name in present if name == f"{_EXPECTED}=true"]
+
     def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         stored = {**columns, _WRITTEN_IN: "int"}
         if not folders:
@@ -153,18 +182,26 @@ class Transaction(Snapshot):
         self.drop(name)
         return self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, tasks: int | None = None, expected: ExpectedLookup | None = None
+    ) -> DataFrame:
         """Add `rows`, creating the table from their schema if need be, and return them as stored.
 
         Rows that are much larger than their input should come in even partitions that are small enough to sort, with
         the number of those as `tasks`. A hashed table is then written in shares of about that size.
+
+        For an `expected` lookup, each partition is instead written where it is, with the rows of those values apart
+        from the rest. A lookup of other values opens both parts, until compaction hashes them.
         """
         if name in self._tables:
             rows = _conform(rows, self._tables[name].columns)
         else:
             self.create(name, dict(rows.dtypes))
         table = self._tables[name]
-        folder = self._write_rows(name, table, rows.withColumn(_WRITTEN_IN, F.lit(self.version)), tasks)
+        if expected:
+            folder = self._write_divided(name, table, rows, expected)
+        else:
+            folder = self._write_rows(name, table, rows.withColumn(_WRITTEN_IN, F.lit(self.version)), tasks)
         table.row_folders.append(folder)
         return self._scan([folder], table.columns).drop(_WRITTEN_IN)
 
@@ -201,6 +238,15 @@ class Transaction(Snapshot):
         table.bucket_counts[folder] = buckets
         return folder
 
+    def _write_divided(self, name: str, table: _Table, rows: DataFrame, expected: ExpectedLookup) -> str:
+        marked = rows.withColumn(_EXPECTED, is_among(rows, table.hashed_by, expected.values))
+        # Added last, the version takes no room in the sort.
+        ordered = marked.sortWithinPartitions(_EXPECTED, *table.sorted_by).withColumn(_WRITTEN_IN, F.lit(self.version))
+        writer = ordered.write.partitionBy(_EXPECTED).option("maxRecordsPerFile", expected.rows_per_file)
+        folder = self._write(name, writer)
+        table.expected_values[folder] = list(expected.values)
+        return folder
+
     def _write(self, name: str, writer: DataFrameWriter) -> str:
         folder = f"{name.lower()}-{self.version:06d}-{uuid.uuid4().hex[:12]}"
         writer.parquet(f"{self.root}/data/{folder}")
@@ -227,6 +273,8 @@ class Transaction(Snapshot):
             table.deletion_folders = after.deletion_folders + [new for new in table.deletion_folders if new not in old]
             counts = table.bucket_counts | after.bucket_counts
             table.bucket_counts = {folder: counts[folder] for folder in table.row_folders if folder in counts}
+            values = table.expected_values
+            table.expected_values = {folder: values[folder] for folder in table.row_folders if folder in values}
 
 
 class Store:
