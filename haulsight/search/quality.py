search_passage_recall: reuse the postings and matches at hand

Symptom: 0.10 GB of documents took 40.5 million rows read, and 0.51 GB was stopped at 2.34 GB of disk.
Evidence: All 22.1 million postings were shuffled (346 MB) and scanned again for the 8.9 million that the passages need, and the documents were scanned a third time to test hits for passages that the phrase search finds anyway.
Fix: The index is built for the passages, so their postings lie apart, and one pass over the texts both counts the containing documents and judges the hits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1898 -> 1817 s, shuffle 6.94 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.51 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 9179 -> 8841 s, shuffle 48.97 -> 21.67 GB, spill 0.00 -> 0.00 GB, read 43.77 -> 27.43 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 634 -> 565 s, shuffle 1.16 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.81 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -28,19 +28,26 @@ def passage_recall(store: Store, documents: DataFrame, passages: DataFrame, limi
     document really contains the passage.
     """
     texts = spread(documents.select("doc_id", "text"))
-    index = build_index(store, split_rows(texts, "text"), IndexLayout(("doc_id", "chunk_index"), "chunk_text"))
     queries = passages.select(F.col("item_id").alias("query_id"), F.col("text").alias("query_text"))
+    index = build_index(store, split_rows(texts, "text"), IndexLayout(("doc_id", "chunk_index"), "chunk_text"), queries)
     hits = materialize(search(index, queries.withColumn("max_hits", F.lit(limit))).join(queries, "query_id"))
-    hit_documents = documents.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
+    hit_documents = hits.select("doc_id").distinct().withColumn("is_hit", F.lit(True))
+    # One pass over the texts counts the documents with each passage: those that are hits by id, all others under null.
+    found = materialize(
+        find_phrases(texts, "text", queries, "query_text")
+        .join(hit_documents, "doc_id", "left")
+        .groupBy("query_text", F.when(F.col("is_hit"), F.col("doc_id")).alias("doc_id"))
+        .count()
+    )
     outcomes = (
-        skew_join(hits, hit_documents, ["doc_id"])
+        skew_join(hits.where(F.col("doc_id").isNotNull()), found, ["query_text", "doc_id"], "left")
         .groupBy("query_id")
         .agg(
             F.min_by("doc_id", "hit_rank").alias("top_doc_id"),
-            F.min(F.when(F.contains("text", "query_text"), F.col("hit_rank"))).alias("first_relevant_rank"),
+            F.min(F.when(F.col("count").isNotNull(), F.col("hit_rank"))).alias("first_relevant_rank"),
         )
     )
-    containing = find_phrases(texts, "text", queries, "query_text").groupBy("query_text").count()
+    containing = found.groupBy("query_text").agg(F.sum("count").alias("count"))
     return (
         skew_join(queries, containing, ["query_text"], "left")
         .join(outcomes, "query_id", "left")
