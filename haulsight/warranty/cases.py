@@ -9,7 +9,7 @@ from haulsight.functions.money import MONEY, money_sum, percent
 from haulsight.functions.text import normalised_note
 from haulsight.operators.joins import enrich
 from haulsight.schemas import DEALERS, SALES, SERVICE, TECHNICIANS, VEHICLES
-from haulsight.session import materialize
+from haulsight.session import FILES_PER_TASK, materialize
 from haulsight.sources.store import Store
 from haulsight.warranty import claim_checks as checks
 from haulsight.warranty.records import claims, with_model
@@ -18,7 +18,11 @@ from haulsight.warranty.revenue import dealer_shares
 EVIDENCE, CASES = "audit_evidence", "audit_cases"
 CHECKS = ("inflated", "inconsistent", "copied", "double_billed", "repeat", "rollback")
 
+# Working tables hold more claims in a byte than the service table, so their number is bounded in the tasks that read.
+CLAIMS_PER_TASK = 1_000_000
+
 _CLAIM = ("service_id", "service_dealer_id", "technician_id", *checks.WORK)
+_BILLING = ("service_type", "claim_status", "customer_pay")
 
 
 def build_audit_cases(store: Store, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,8 +33,9 @@ def build_audit_cases(store: Store, tables: Mapping[str, DataFrame]) -> DataFram
     """
     service, questioned = tables[SERVICE.name], F.col("questioned_amount")
     dealer = F.col("service_dealer_id").alias("dealer_id")
+    claim_rows = _stored_claims(service)
     with store.transaction() as draft:
-        findings = draft.replace(EVIDENCE, questioned_claims(tables)).groupBy(dealer).agg(
+        findings = draft.replace(EVIDENCE, questioned_claims(tables, claim_rows)).groupBy(dealer).agg(
             *(F.count_if(F.array_contains("reasons", name)).alias(f"{name}_count") for name in CHECKS),
             F.count("*").alias("questioned_count"),
             money_sum("service_amount").alias("questioned_amount"),
@@ -38,7 +43,7 @@ def build_audit_cases(store: Store, tables: Mapping[str, DataFrame]) -> DataFram
         adjusted = percent(F.col("warranty_revenue") - questioned, F.col("total_revenue") - questioned)
         cases = (
             dealer_shares(tables[DEALERS.name], tables[SALES.name], service)
-            .join(claims(service).groupBy(dealer).agg(F.count("*").alias("claim_count")), "dealer_id", "left")
+            .join(claim_rows.groupBy(dealer).agg(F.count("*").alias("claim_count")), "dealer_id", "left")
             .join(findings, "dealer_id", "left")
             .fillna(0, ["claim_count", *findings.columns[1:-1]])
             .withColumn("questioned_amount", F.coalesce(questioned, F.lit(0)).cast(MONEY))
@@ -48,24 +53,28 @@ def build_audit_cases(store: Store, tables: Mapping[str, DataFrame]) -> DataFram
         return draft.replace(CASES, cases)
 
 
-def questioned_claims(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every claim that at least one of the `CHECKS` questions, with their names as its `reasons`."""
+def questioned_claims(tables: Mapping[str, DataFrame], claim_rows: DataFrame | None = None) -> DataFrame:
+    """Every claim that at least one of the `CHECKS` questions, with their names as its `reasons`.
+
+    The checks share one working table of `claim_rows`. Only the odometer check needs the other service records too.
+    """
     service, vehicles, sales, technicians = (tables[table.name] for table in (SERVICE, VEHICLES, SALES, TECHNICIANS))
-    narrow = claims(service).select(
-        *_CLAIM, "claim_status", "customer_pay", F.sha2(normalised_note("technician_notes"), 256).alias("note")
-    )
-    facts = checks.with_contradictions(with_model(narrow, vehicles, "left"), sales, technicians)
+    claim_rows = _stored_claims(service) if claim_rows is None else claim_rows
 
     def marked(found: DataFrame, name: str, *key: str) -> tuple[DataFrame, tuple[str, ...]]:
         return found.select(*key, F.lit(True).alias(name)), key
 
+    # Copies are marked first, so that no later join carries the notes.
+    copies = checks.copied_notes(claim_rows, normalised=True).withColumn("note", F.sha2("note_text", 256))
+    noted = claim_rows.withColumn("note", F.sha2("technician_notes", 256)).drop("technician_notes")
+    narrow = enrich(noted, [marked(copies, "copied", "service_dealer_id", "note")]).drop("note")
+    modelled = _working_table(with_model(narrow, vehicles, "left"))
+    facts = checks.with_contradictions(modelled, sales, technicians).drop(*_BILLING)
     peers = ["model", "fault_code"]
-    copies = checks.copied_notes(service).withColumn("note", F.sha2("note_text", 256))
     lookups = [
-        (checks.inflated_amounts(service, vehicles).select(*peers, "peer_median").distinct(), peers),
-        (checks.repeatedly_billed(service), ["work"]),
-        marked(copies, "copied", "service_dealer_id", "note"),
-        marked(checks.repeated_repairs(service), "repeat", "chassis_number", "fault_code", "service_date"),
+        (checks.inflated_amounts(modelled, vehicles=None).select(*peers, "peer_median").distinct(), peers),
+        (checks.repeatedly_billed(claim_rows), ["work"]),
+        marked(checks.repeated_repairs(claim_rows), "repeat", "chassis_number", "fault_code", "service_date"),
         marked(checks.falling_odometers(service), "rollback", "chassis_number", "service_date"),
     ]
     met = {
@@ -77,5 +86,15 @@ def questioned_claims(tables: Mapping[str, DataFrame]) -> DataFrame:
         "rollback": F.col("rollback"),
     }
     reasons = F.array_compact(F.array(*(F.when(met[name], name) for name in CHECKS)))
-    judged = enrich(materialize(facts).withColumn("work", F.struct(*checks.WORK)), lookups)
+    judged = enrich(_working_table(facts).withColumn("work", F.struct(*checks.WORK)), lookups)
     return judged.select(*_CLAIM, reasons.alias("reasons")).where(F.size("reasons") > 0)
+
+
+def _stored_claims(service: DataFrame) -> DataFrame:
+    """The columns of the claims that the checks read, with each note normalised once."""
+    note = normalised_note("technician_notes").alias("technician_notes")
+    return _working_table(claims(service).select(*_CLAIM, *_BILLING, note))
+
+
+def _working_table(claim_rows: DataFrame) -> DataFrame:
+    return materialize(claim_rows, rows_per_file=CLAIMS_PER_TASK // FILES_PER_TASK)

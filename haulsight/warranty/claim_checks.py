@@ -71,11 +71,14 @@ def double_billing(service: DataFrame) -> DataFrame:
     )
 
 
-def inflated_amounts(service: DataFrame, vehicles: DataFrame, factor: int = INFLATION_FACTOR) -> DataFrame:
-    """Claims above `factor` times the exact median of the positive claims for the same model and fault."""
-    priced = with_model(claims(service, "fault_code").where(F.col("service_amount") > 0), vehicles).select(
-        "service_id", "service_dealer_id", "model", "fault_code", "service_amount"
-    )
+def inflated_amounts(service: DataFrame, vehicles: DataFrame | None, factor: int = INFLATION_FACTOR) -> DataFrame:
+    """Claims above `factor` times the exact median of the positive claims for the same model and fault.
+
+    Records that already have their `model` need no `vehicles`.
+    """
+    positive = claims(service, "fault_code").where(F.col("service_amount") > 0)
+    modelled = complete(positive, "model") if vehicles is None else with_model(positive, vehicles)
+    priced = modelled.select("service_id", "service_dealer_id", "model", "fault_code", "service_amount")
     return (
         with_group_median(priced, ["model", "fault_code"], "service_amount", "peer_median", "peer_count")
         .where(F.col("service_amount") > F.col("peer_median") * factor)
@@ -83,11 +86,14 @@ def inflated_amounts(service: DataFrame, vehicles: DataFrame, factor: int = INFL
     )
 
 
-def copied_notes(service: DataFrame, min_vehicles: int = 3) -> DataFrame:
-    """Notes, ignoring case and spacing, with which one dealer justifies claims on several vehicles."""
+def copied_notes(service: DataFrame, min_vehicles: int = 3, normalised: bool = False) -> DataFrame:
+    """Notes, ignoring case and spacing, with which one dealer justifies claims on several vehicles.
+
+    `normalised` says that `technician_notes` already holds each record's `normalised_note`.
+    """
     noted = (
         claims(service, "service_dealer_id", "chassis_number", "technician_notes")
-        .withColumn("note_text", normalised_note("technician_notes"))
+        .withColumn("note_text", F.col("technician_notes") if normalised else normalised_note("technician_notes"))
         .withColumn("digest", F.xxhash64("service_dealer_id", "note_text"))
     )
     # Nearly all notes are written once. Counting their hashes first keeps their text out of the shuffle.
